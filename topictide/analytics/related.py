@@ -14,7 +14,7 @@ from topictide.kernels.geometry import ROUNDING, directions, row_chunks
 from topictide.kernels.linking import unite
 from topictide.operators.approximate import approximate_neighbours
 from topictide.operators.components import with_component
-from topictide.operators.groups import join_on
+from topictide.operators.groups import apply_to_groups, join_on
 from topictide.operators.nearest import Wanted
 from topictide.session import materialize
 from topictide.settings import Limits
@@ -81,4 +81,4 @@ def _spanning_links(summaries: DataFrame, cosine: float) -> DataFrame:
         return pa.table({"feed": pair["feed"], "node": ids, "other": ids.take(roots)})
 
     schema = "feed string, node bigint, other bigint"
-    return copies.groupBy("feed", "low", "high").applyInArrow(link, schema)
+    return apply_to_groups(copies, ["feed", "low", "high"], link, schema)

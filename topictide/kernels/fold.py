@@ -40,7 +40,7 @@ class Summaries(NamedTuple):
         """Replace the four summary columns of an equally long table."""
         columns = {name: table[name] for name in table.column_names}
         columns.update(self._asdict(), linear_sum=to_lists(self.linear_sum))
-        return pa.table(columns, schema=table.schema)
+        return pa.table(columns)
 
     def take(self, rows: np.ndarray) -> Summaries:
         """The summaries at the given positions."""

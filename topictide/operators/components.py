@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictide.kernels.linking import unite
-from topictide.operators.groups import join_on, route_by_size
+from topictide.operators.groups import apply_to_groups, join_on, route_by_size
 from topictide.session import materialize
 
 
@@ -42,7 +42,7 @@ def _unite_by_key(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         key_values = table.select(keys).take(np.zeros(len(nodes), np.int64))
         return key_values.append_column("node", nodes).append_column("other", roots)
 
-    return links.groupBy(*keys).applyInArrow(unite_key, links.schema)
+    return apply_to_groups(links, keys, unite_key, links.schema)
 
 
 def _contract_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.kernels.fold import Summaries, fold, last_rows
-from topictide.operators.groups import join_on, number_rows, route_by_size
+from topictide.operators.groups import apply_to_groups, join_on, number_rows, route_by_size
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
 from topictide.session import materialize, stage
 from topictide.settings import DEFAULT_RULE, FitRule, Limits
@@ -99,7 +99,7 @@ def _fold_by_key(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFrame:
         folded = trace.put_into(table).drop_columns("fitted").append_column("fitted", fitted)
         return folded.take(last_rows(table["step"].to_numpy(), trace.cf_id))
 
-    return rows.groupBy(*keys).applyInArrow(fold_key, rows.schema)
+    return apply_to_groups(rows, keys, fold_key, rows.schema)
 
 
 def _fold_in_slices(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFrame:

@@ -21,6 +21,7 @@ from topictide.kernels.arrow import cut_into_lists
 from topictide.kernels.fold import Summaries, fold
 from topictide.operators.cells import train_cells
 from topictide.operators.fitting import SUMMARY_COLUMNS
+from topictide.operators.groups import apply_to_groups
 from topictide.session import materialize
 from topictide.settings import DEFAULT_RULE, FitRule, Limits
 
@@ -97,4 +98,4 @@ def _merge_blocks(rows: DataFrame, rule: FitRule) -> DataFrame:
         return merged.append_column("parts", cut_into_lists(given.cf_id[by_summary], sizes))
 
     schema = StructType(list(rows.schema)).add("parts", ArrayType(LongType()))
-    return rows.groupBy("block").applyInArrow(merge, schema).drop("block")
+    return apply_to_groups(rows, ["block"], merge, schema).drop("block")

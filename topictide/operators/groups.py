@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from topictide.functions.scalars import descending
 from topictide.session import materialize
@@ -29,6 +32,24 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def apply_to_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Give each group to `compute` as one Arrow table. The caller must have bounded its size."""
+    declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    # Spark wants its exact Arrow types back, even for columns that it sent in other ones.
+    expected = to_arrow_schema(declared)
+
+    def conforming(group: pa.Table) -> pa.Table:
+        result = compute(group).select(expected.names)
+        return result if result.schema.types == expected.types else result.cast(expected)
+
+    return rows.groupBy(*keys).applyInArrow(conforming, declared)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a lookup table once, and mark it for broadcast if its measured size allows."""
     rows = materialize(rows)

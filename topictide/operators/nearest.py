@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from topictide.functions.vectors import summary_mean
 from topictide.kernels.arrow import cut_into_lists, to_matrix
 from topictide.kernels.geometry import ROUNDING, nearest_means, squared_norms
-from topictide.operators.groups import broadcast_if_small, join_on
+from topictide.operators.groups import apply_to_groups, broadcast_if_small, join_on
 from topictide.settings import Limits
 
 
@@ -133,18 +133,23 @@ class NeighbourSearch:
 
     def _find_in_tiles(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         tagged, model = self._with_grid(rows.select("*", *self._tags()))
-        blocks = _place(tagged, row_id, "_block", "_tile")
-        tiles = _place(model, ["cf_id"], "_tile", "_block")
-        columns, wanted = rows.columns, self._wanted
+        cell, wanted = ["_group", "_block", "_tile"], self._wanted
+        blocks = _place(tagged, row_id, "_block", "_tile").select(*cell, F.struct("*").alias("row"))
+        tiles = _place(model, ["cf_id"], "_tile", "_block").select(
+            *cell, F.struct(*self._model.columns).alias("summary")
+        )
 
-        def search(block: pa.Table, tile: pa.Table) -> pa.Table:
+        def search(both: pa.Table) -> pa.Table:
+            block, tile = (
+                pa.Table.from_struct_array(both[side].drop_null().combine_chunks())
+                for side in ("row", "summary")
+            )
             given = [block[name].combine_chunks() for name in ("_group", "_side", "vector")]
-            found = _search(_index(tile.drop_columns(["_block", "_tile"])), *given, wanted)
-            return block.select(columns).append_column("neighbours", found)
+            return block.append_column("neighbours", _search(_index(tile), *given, wanted))
 
-        cell = ["_group", "_block", "_tile"]
         schema = StructType(list(rows.schema)).add("neighbours", self._result_type)
-        partial = blocks.groupBy(*cell).cogroup(tiles.groupBy(*cell)).applyInArrow(search, schema)
+        cells = blocks.unionByName(tiles, allowMissingColumns=True)
+        partial = apply_to_groups(cells, cell, search, schema)
         return merge_neighbours(partial, [*self._keys, *row_id], wanted)
 
     def _with_grid(self, rows: DataFrame) -> list[DataFrame]:
