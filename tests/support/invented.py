@@ -23,11 +23,11 @@ FEEDS = ["big", "big", "big", "Big", "", "små"]
 UUIDS = ["", " ", "a", "A", "a ", "é", "😀", "￮", "null", *(f"doc-{n}" for n in range(90))]
 ODD_TEXTS = [
     "", " ", "x", "ab", "a\nb\r\nc\n", "ÉCOLE école", "😀😀 灯舟", 'say "hi", \\ then\rgo', "\\N",
-    "#first", "é \xa0", '""', "long " * 200,
+    "#first", "e\u0301\u2028\xa0", '""', "long " * 200,
 ]
 ODD_POSTS = [
     None, "", "no blank line", "H\n\n", "H\n\n\n\n", "H\r\n\r\nbody", "H\n\n--\nonly a signature",
-    "H\n\n> all\n| quoted", "H\n\n \x1fbody\n\xa0--- \nsig\n\n", "H\n\nbody\n- -\nnot one",
+    "H\n\n> all\n| quoted", "H\n\n \x1fbody\n\xa0---\u2028\nsig\n\n", "H\n\nbody\n- -\nnot one",
     "H\n\n  kept \n > indented\nshe said: no\nIn article 5\n", "H\n\na\r\n\r\nb\r\n--\r\nc",
     "H\n\na\n--", "H\n\na\x85>b\n\x85\nc", *ODD_TEXTS,
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictide.functions.scalars import day_of_number, utc_day_number
-from topictide.operators.history import replay_updates
+from topictide.operators.replay import replay_updates
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.commits import write_version
 

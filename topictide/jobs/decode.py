@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from topictide.operators.messages import decode_messages
 from topictide.operators.validity import accepted, rejected, require_valid
-from topictide.sources.commits import run_together, write_version
+from topictide.session import run_together
+from topictide.sources.commits import write_version
 
 
 def decode_to_tables(messages: DataFrame, target: str, *, strict: bool = False) -> DataFrame:

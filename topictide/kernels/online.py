@@ -1,15 +1,15 @@
-"""One micro-batch of one small key: fit, regroup and identify after every arrival."""
+"""Fitting, regrouping and identifying for one small key: after every arrival, or every step."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple
 from typing import NamedTuple
 
 import numpy as np
 
 from topictide.kernels.fold import Summaries, fold, last_rows
-from topictide.kernels.geometry import squared_norms
+from topictide.kernels.geometry import nearest_means
 from topictide.kernels.regroup import Regrouper
 from topictide.kernels.tracker import Identity, IdTracker
 from topictide.settings import FitRule
@@ -22,8 +22,8 @@ KEY_STATE_SCHEMA = (
 )
 
 UPDATE_SCHEMA = (
-    "born_seq:bigint,born_label:bigint,updates:bigint,n_documents:bigint,first_uuid:string,"
-    "added:array<string>"
+    "born_step bigint, born_label bigint, updates bigint, n_documents bigint, first_uuid string, "
+    "added array<string>"
 )
 
 
@@ -52,7 +52,7 @@ def advance(
         np.array([*state.cf_ids, *seqs]),
         np.array([*state.counts, *[1] * len(seqs)]),
         np.concatenate([unpack(state.linear_sums), vectors]),
-        np.concatenate([state.squared_sums, squared_norms(vectors)]),
+        np.concatenate([state.squared_sums, np.ones(len(seqs))]),
     )
     n_fitted = len(state.cf_ids)
     trace, _ = fold(rows, n_fitted, rule)
@@ -83,19 +83,40 @@ def advance(
     return saved, updates
 
 
+def replay_in_steps(
+    steps: np.ndarray, seqs: np.ndarray, uuids: Sequence[str], vectors: np.ndarray, rule: FitRule
+) -> Iterator[dict]:
+    """Take unit vectors from an empty state, and yield the updates at the end of each `step`."""
+    trace, _ = fold(Summaries(seqs, np.ones_like(seqs), vectors, np.ones(len(seqs))), 0, rule)
+    means = trace.means()
+    tracker, known = IdTracker(), np.full(len(seqs), -1)
+    summary_rows, document_rows = {}, {}
+    for rows in np.split(np.arange(len(seqs)), np.flatnonzero(np.diff(steps)) + 1):
+        summary_rows.update(zip(trace.cf_id[rows].tolist(), rows))
+        document_rows.update((uuids[row], row) for row in rows)
+        stored, model = vectors[list(document_rows.values())], list(summary_rows.values())
+        nearest = nearest_means(stored, means[model], tie=rule.tie)[:, 0]
+        moved = np.flatnonzero(nearest != known[: len(nearest)])
+        known[moved] = nearest[moved]
+        moves = list(zip(moved.tolist(), trace.cf_id[model][nearest[moved]].tolist()))
+        step = int(steps[rows[0]])
+        for update in _announce(tracker, moves, step, list(document_rows)):
+            yield {**update, "step": step}
+
+
 def _announce(
-    tracker: IdTracker, moves: list[tuple[int, int]], seq: int, names: Sequence[str]
+    tracker: IdTracker, moves: list[tuple[int, int]], step: int, names: Sequence[str]
 ) -> list[dict]:
-    """Apply one arrival's moves, and describe the clusters that changed."""
+    """Apply one step's (document, label) moves, and describe the clusters that changed."""
     touched = {label for _, label in moves} | {tracker.move(*move) for move in moves}
     occupied = [label for label in touched if tracker.members.get(label)]
     updates = []
     for earliest, label in sorted((min(tracker.members[label]), label) for label in occupied):
-        identity, emitted, added = tracker.identify(label, seq)
+        identity, emitted, added = tracker.identify(label, step)
         if emitted:
             updates.append(
                 {
-                    "born_seq": identity.born_step,
+                    "born_step": identity.born_step,
                     "born_label": identity.born_label,
                     "updates": identity.updates,
                     "n_documents": identity.size,

@@ -6,13 +6,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictide.encoders import Encoder
+from topictide.functions.scalars import computed_once
 from topictide.functions.text import truncate_text
+from topictide.functions.vectors import squared_norm
 from topictide.kernels.arrow import to_lists
 from topictide.operators.messages import decode_messages
 from topictide.operators.validity import OK, is_ok
@@ -42,32 +42,31 @@ def embed_text(
 
 
 def normalize_embeddings(documents: DataFrame, dimension: int) -> DataFrame:
-    """Add `status`, and for usable embeddings the unit `vector` in double precision.
+    """Add `status`, and for usable embeddings their `norm` and unit `vector` as doubles.
 
     The status is `missing`, `wrong_size`, `not_finite`, `zero` or `ok`.
     """
-    embedding = F.col("embedding")
-    # These functions are compiled, unlike lambdas. Spark ranks NaN above infinity, and a search
-    # that fails gives null if the array holds one.
-    peak = F.greatest(F.array_max(embedding), -F.array_min(embedding))
-    has_null = F.array_contains(embedding, F.lit(math.inf).cast("float")).isNull()
+    embedding, norm = F.col("embedding"), F.col("norm")
     status = (
         F.when(embedding.isNull(), "missing")
         .when(F.size(embedding) != dimension, "wrong_size")
-        .when(has_null | (peak >= math.inf), "not_finite")
-        .when(peak == 0, "zero")
-        .otherwise(OK)
+        .when(norm == 0, "zero")
+        .when(norm < math.inf, OK)
+        .otherwise("not_finite")
+    )
+    unit = F.transform(embedding, lambda value: value / norm)
+    return (
+        documents.withColumn("norm", computed_once(F.sqrt(squared_norm(embedding))))
+        .withColumn("status", status)
+        .withColumn("vector", F.when(is_ok(), unit))
+        .withColumn("norm", F.when(is_ok(), norm))
     )
-    usable = array_to_vector(F.when(is_ok(), embedding).otherwise(F.array()))
-    checked = documents.withColumn("status", status).withColumn("_usable", usable)
-    scaled = Normalizer(inputCol="_usable", outputCol="_unit").transform(checked)
-    vector = F.when(is_ok(), vector_to_array(F.col("_unit")).cast("array<double>"))
-    return scaled.withColumn("vector", vector).drop("_usable", "_unit")
 
 
 def vectorize_texts(documents: DataFrame, encoder: Encoder) -> DataFrame:
     """Add each `text`'s unit `vector`, and a `status` that says why there is none."""
-    return normalize_embeddings(embed_text(documents, encoder), encoder.dimension).drop("embedding")
+    embedded = embed_text(documents, encoder)
+    return normalize_embeddings(embedded, encoder.dimension).drop("embedding", "norm")
 
 
 def vectorize_messages(messages: DataFrame, encoder: Encoder) -> DataFrame:

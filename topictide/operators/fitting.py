@@ -10,6 +10,7 @@ it, and the slice's task receives only each vector's shortlist. Either way the r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -46,20 +47,20 @@ def fit_clusters(
     prior: DataFrame | None = None,
 ) -> DataFrame:
     """Fit each key's model on `arrivals` (keys, seq, vector), continuing `prior` if given."""
-    rows = as_summaries(arrivals, *keys, F.lit(False).alias("fitted"))
+    rows = _to_fold(as_summaries(arrivals, *keys), rule, fitted=False)
     if prior is not None:
-        rows = rows.unionByName(prior.select(*keys, F.lit(True).alias("fitted"), *SUMMARY_COLUMNS))
-    rows = rows.withColumns({"step": F.lit(0), "threshold": F.lit(rule.threshold)})
-    return _fit(rows, keys, rule.tie).select(*keys, *SUMMARY_COLUMNS)
+        rows = rows.unionByName(_to_fold(prior.select(*keys, *SUMMARY_COLUMNS), rule, fitted=True))
+    return _fit(rows.withColumn("step", F.lit(0)), keys, rule.tie).select(*keys, *SUMMARY_COLUMNS)
 
 
-def fit_history(arrivals: DataFrame, keys: Sequence[str], rule: FitRule = DEFAULT_RULE) -> DataFrame:
+def fit_history(
+    arrivals: DataFrame, keys: Sequence[str], rule: FitRule = DEFAULT_RULE
+) -> DataFrame:
     """Like `fit_clusters`, but with a row for each summary after each `step` that changed it.
 
     A key's steps must not fall as `seq` rises.
     """
-    settings = [F.lit(False).alias("fitted"), F.lit(rule.threshold).alias("threshold")]
-    rows = as_summaries(arrivals, *keys, "step", *settings)
+    rows = _to_fold(as_summaries(arrivals, *keys, "step"), rule, fitted=False)
     return _fit(rows, keys, rule.tie).select(*keys, "step", *SUMMARY_COLUMNS)
 
 
@@ -67,17 +68,31 @@ def fit_thresholds(
     arrivals: DataFrame, keys: Sequence[str], thresholds: Sequence[float]
 ) -> DataFrame:
     """Like `fit_clusters`, but with one model for each key and `threshold`."""
-    settings = [F.lit(False).alias("fitted"), F.lit(0).alias("step")]
-    rows = as_summaries(arrivals, *keys, *settings).withColumn(
-        "threshold", F.explode(F.lit(sorted(set(thresholds))))
-    )
-    return _fit(rows, [*keys, "threshold"], 0.0).select(*keys, "threshold", *SUMMARY_COLUMNS)
+    models, tie = [*keys, "threshold"], DEFAULT_RULE.tie
+
+    def copied(part: DataFrame) -> DataFrame:
+        return part.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+
+    summaries = as_summaries(arrivals, *keys, F.lit(0).alias("step"))
+    return route_by_size(
+        _to_fold(summaries, DEFAULT_RULE, fitted=False),
+        keys,
+        # Partitioning by the key alone serves all its models, so each vector is shuffled once.
+        small=lambda part: _fold_by_key(copied(part.repartition(*keys)), models, tie),
+        large=lambda part: _fold_in_slices(copied(part), models, tie),
+    ).select(*models, *SUMMARY_COLUMNS)
+
+
+def _to_fold(summaries: DataFrame, rule: FitRule, *, fitted: bool) -> DataFrame:
+    """Mark summaries as part of the model or as still to be absorbed."""
+    marks = {"fitted": fitted, "threshold": float(rule.threshold), "horizon": math.inf}
+    return summaries.withColumns({name: F.lit(value) for name, value in marks.items()})
 
 
 def _fit(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFrame:
     """Absorb the rows that are not yet `fitted`, leaving one row per key, step and summary."""
     return route_by_size(
-        rows.withColumn("horizon", F.lit(float("inf"))),
+        rows,
         keys,
         small=lambda part: _fold_by_key(part, keys, tie),
         large=lambda part: _fold_in_slices(part, keys, tie),
@@ -120,8 +135,9 @@ def _fold_in_slices(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFra
         ).select(*rows.columns)
         while not pending.isEmpty():
             model = _fullest(versions, [*keys, "cf_id"])
-            work = pending.unionByName(model) if model_fits else _shortlist(pending, model, keys, tie)
-            folded = materialize(_fold_by_key(work, keys, tie))
+            if not model_fits:
+                pending, model = _shortlist(pending, model, keys, tie)
+            folded = materialize(_fold_by_key(pending.unionByName(model), keys, tie))
             grown = versions.unionByName(folded.where("fitted"))
             versions = materialize(_fullest(grown, [*keys, "step", "cf_id"]))
             pending = folded.where(~F.col("fitted"))
@@ -135,8 +151,10 @@ def _fullest(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     return versions.groupBy(*columns).agg(latest).select("latest.*")
 
 
-def _shortlist(pending: DataFrame, model: DataFrame, keys: Sequence[str], tie: float) -> DataFrame:
-    """The pending rows and the summaries nearest to them.
+def _shortlist(
+    pending: DataFrame, model: DataFrame, keys: Sequence[str], tie: float
+) -> tuple[DataFrame, DataFrame]:
+    """The pending rows with their horizons, and the summaries nearest to them.
 
     A row's `horizon` is a distance that no summary left behind comes within. Those summaries do
     not move during the slice, so a winner inside the horizon is the winner in the whole model.
@@ -145,7 +163,7 @@ def _shortlist(pending: DataFrame, model: DataFrame, keys: Sequence[str], tie: f
     found = materialize(search.find(pending.withColumnRenamed("linear_sum", "vector"), ["cf_id"]))
     farthest = F.get("neighbours", _SHORTLIST - 1)["distance"]
     rows = found.withColumnRenamed("vector", "linear_sum").withColumn(
-        "horizon", F.coalesce(farthest - tie, F.lit(float("inf")))
+        "horizon", F.coalesce(farthest - tie, F.lit(math.inf))
     )
     listed = found.select(*keys, F.explode("neighbours.cf_id").alias("cf_id")).distinct()
-    return rows.drop("neighbours").unionByName(join_on(model, listed, [*keys, "cf_id"], "left_semi"))
+    return rows.drop("neighbours"), join_on(model, listed, [*keys, "cf_id"], "left_semi")

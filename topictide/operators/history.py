@@ -1,25 +1,21 @@
-"""Many steps at once: replaying stored arrivals, and tracking ids through a history of labels."""
+"""Stable ids for many steps at once, through growth, splits, merges and revivals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictide.functions.scalars import hashed_id
 from topictide.kernels.tracker import IdTracker
-from topictide.operators.documents import latest_versions
-from topictide.operators.fitting import fit_history
 from topictide.operators.groups import join_on, number_rows, route_by_size
-from topictide.operators.nearest import assign_clusters, centroids_of
 from topictide.operators.registry import Registry
 from topictide.operators.tracking import track_step, with_previous_ids
-from topictide.session import materialize, scratch_folder, stage
-from topictide.settings import DEFAULT_RULE, FitRule
+from topictide.session import run_together, scratch_folder, stage
 from topictide.sources.commits import append_batch, read_batches
 
 _TRACKED_SCHEMA = (
@@ -72,7 +68,7 @@ def _track_by_key(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _track_by_step(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Take all keys' first steps together, then their second steps, and so on."""
     spark = history.sparkSession
-    turns = materialize(number_rows(history.select(*keys, "step").distinct(), keys, ["step"], "turn"))
+    turns = stage(number_rows(history.select(*keys, "step").distinct(), keys, ["step"], "turn"))
     queue = stage(join_on(history, turns, [*keys, "step"]), ["turn"])
     table = scratch_folder(spark, "tracked-steps")
 
@@ -85,8 +81,9 @@ def _track_by_step(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         tracked = track_step(with_previous_ids(labels, assignments, keys), registry, turn, birth)
         append_batch(tracked.clusters, table, turn)
         merged = tracked.merged_registry()
-        registry = Registry(keys, stage(merged.entries), stage(merged.members))
-        assignments = stage(tracked.assignments())
+        carried = (merged.entries, merged.members, tracked.assignments())
+        *remembered, assignments = run_together(spark, *[partial(stage, rows) for rows in carried])
+        registry = Registry(keys, *remembered)
 
     clusters = read_batches(spark, table, tracked.clusters.schema).withColumns(
         {
@@ -98,56 +95,3 @@ def _track_by_step(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     births = turns.withColumnsRenamed({"turn": "born_turn", "step": "born_step"})
     dated = join_on(join_on(clusters, turns, [*keys, "turn"]), births, [*keys, "born_turn"])
     return dated.select(*keys, *StructType.fromDDL(_TRACKED_SCHEMA).names)
-
-
-def replay_labels(
-    arrivals: DataFrame, keys: Sequence[str], rule: FitRule = DEFAULT_RULE
-) -> DataFrame:
-    """The label of every document so far, after each `step` at which its key had an arrival.
-
-    Fitting does not depend on assignment, so one pass yields the model of every step, and all
-    steps are then searched side by side. Steps are meant to be few, such as days.
-    """
-    arrivals = stage(arrivals.select(*keys, "step", "seq", "uuid", "vector"))
-    calendar = arrivals.groupBy(*keys).agg(F.collect_set("step").alias("steps"))
-
-    def at_every_step(versions: DataFrame, identity: str) -> DataFrame:
-        until = F.lead("step").over(Window.partitionBy(*keys, identity).orderBy("step"))
-        valid = F.filter(
-            "steps",
-            lambda step: (step >= F.col("step")) & F.coalesce(step < F.col("until"), F.lit(True)),
-        )
-        dated = join_on(versions.withColumn("until", until), calendar, keys)
-        return dated.withColumn("step", F.explode(valid)).drop("until", "steps")
-
-    centroids = centroids_of(fit_history(arrivals, keys, rule), *keys, "step")
-    documents = latest_versions(arrivals, [*keys, "step"], ["vector"]).withColumn(
-        "first_seq", F.min("first_seq").over(Window.partitionBy(*keys, "uuid"))
-    )
-    assigned = assign_clusters(
-        at_every_step(documents, "uuid"),
-        materialize(at_every_step(centroids, "cf_id")),
-        ["uuid"],
-        [*keys, "step"],
-        rule.tie,
-    )
-    return assigned.select(*keys, "step", "uuid", "first_seq", F.col("cf_id").alias("label"))
-
-
-def replay_updates(
-    arrivals: DataFrame, keys: Sequence[str], rule: FitRule = DEFAULT_RULE
-) -> DataFrame:
-    """Replay `arrivals` (keys, step, seq, uuid, vector) from an empty state, a step at a time.
-
-    Returns:
-        One row per key, `step` and changed cluster: `cluster_id`, `born_step`, `updates`,
-        `n_documents` and `first_uuid`, its earliest member.
-    """
-    history = materialize(replay_labels(arrivals, keys, rule))
-    cluster = [*keys, "step", "label"]
-    earliest = history.groupBy(*cluster).agg(F.min_by("uuid", "first_seq").alias("first_uuid"))
-    changed = join_on(track_history(history, keys).where("emitted"), earliest, cluster)
-    cluster_id = hashed_id(*map(F.col, [*keys, "born_step", "born_label"])).alias("cluster_id")
-    return changed.select(
-        *keys, "step", "first_uuid", cluster_id, "born_step", "updates", "n_documents"
-    )

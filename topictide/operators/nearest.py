@@ -21,6 +21,7 @@ from topictide.functions.vectors import summary_mean
 from topictide.kernels.arrow import cut_into_lists, to_matrix
 from topictide.kernels.geometry import ROUNDING, nearest_means, squared_norms
 from topictide.operators.groups import apply_to_groups, broadcast_if_small, join_on
+from topictide.session import materialize
 from topictide.settings import Limits
 
 
@@ -79,8 +80,8 @@ def merge_neighbours(partial: DataFrame, row_id: Sequence[str], wanted: Wanted)
     )
 
     def ranked(neighbour: Column) -> Column:
-        rank = F.greatest(neighbour["distance"], F.col("_reach"))
-        return F.struct(rank.alias("rank"), neighbour["cf_id"].alias("id"), neighbour.alias("found"))
+        rank = F.greatest(neighbour["distance"], F.col("_reach")).alias("rank")
+        return F.struct(rank, neighbour["cf_id"].alias("age"), neighbour.alias("found"))
 
     best = F.slice(F.sort_array(F.transform("neighbours", ranked)), 1, wanted.count)
     return merged.withColumn("neighbours", best["found"]).select(*partial.columns)
@@ -133,7 +134,7 @@ class NeighbourSearch:
 
     def _find_in_tiles(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         tagged, model = self._with_grid(rows.select("*", *self._tags()))
-        cell, wanted = ["_group", "_block", "_tile"], self._wanted
+        cell, wanted = ["_grid", "_block", "_tile"], self._wanted
         blocks = _place(tagged, row_id, "_block", "_tile").select(*cell, F.struct("*").alias("row"))
         tiles = _place(model, ["cf_id"], "_tile", "_block").select(
             *cell, F.struct(*self._model.columns).alias("summary")
@@ -153,24 +154,35 @@ class NeighbourSearch:
         return merge_neighbours(partial, [*self._keys, *row_id], wanted)
 
     def _with_grid(self, rows: DataFrame) -> list[DataFrame]:
-        """Tell the rows and the model how many blocks and tiles their key is cut into."""
+        """Tell the rows and the model their grid, and how many blocks and tiles it has.
+
+        A large key has a grid of its own. Small keys share one-cell grids, enough of them to keep
+        each near the size of a block, which spares Python a call per key.
+        """
         side = self._limits.tile_rows
         both = rows.select("_group", F.lit(True).alias("is_row")).unionByName(
             self._model.select("_group", F.lit(False).alias("is_row"))
         )
-        grid = both.groupBy("_group").agg(
-            *[
-                F.greatest(F.ceil(F.count_if(counted) / side), F.lit(1)).alias(name)
-                for name, counted in (("_blocks", F.col("is_row")), ("_tiles", ~F.col("is_row")))
-            ]
-        )
-        if self._keys:
-            cut = broadcast_if_small(grid.where(F.col("_blocks") * F.col("_tiles") > 1))
-            joined = [join_on(part, cut, ["_group"], "left") for part in (rows, self._model)]
-            return [part.fillna(1, ["_blocks", "_tiles"]) for part in joined]
-        whole = grid.first()
-        counts = {name: F.lit(whole[name]).cast("bigint") for name in ("_blocks", "_tiles")}
-        return [part.withColumns(counts) for part in (rows, self._model)]
+        pieces = [
+            F.greatest(F.ceil(F.count_if(counted) / side), F.lit(1)).alias(name)
+            for name, counted in (("_blocks", F.col("is_row")), ("_tiles", ~F.col("is_row")))
+        ]
+        if not self._keys:
+            whole = both.agg(*pieces, F.lit(0).alias("_grid")).first().asDict()
+            counts = {name: F.lit(count) for name, count in whole.items()}
+            return [part.withColumns(counts) for part in (rows, self._model)]
+
+        sizes = materialize(both.groupBy("_group").agg(*pieces, F.count("*").alias("size")))
+        is_cut = F.col("_blocks") * F.col("_tiles") > 1
+        n_shared = (sizes.where(~is_cut).agg(F.sum("size")).first()[0] or 0) // side + 1
+        cut = broadcast_if_small(sizes.where(is_cut).drop("size"))
+        grid = F.when(is_cut, F.xxhash64("_group")).otherwise(F.xxhash64("_group") % n_shared)
+        return [
+            join_on(part, cut, ["_group"], "left")
+            .fillna(1, ["_blocks", "_tiles"])
+            .withColumn("_grid", grid)
+            for part in (rows, self._model)
+        ]
 
 
 def _place(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.functions.scalars import hashed_id, update_heading
+from topictide.functions.scalars import descending, hashed_id, update_heading
 from topictide.operators.groups import join_on
 from topictide.operators.registry import Registry, stored_at
-from topictide.session import materialize
+from topictide.session import stage
 
 # Makes a new id from the key columns, the step and the cluster's label, which together are unique.
 IdMaker = Callable[..., Column]
@@ -51,52 +51,58 @@ def match_previous_clusters(labels: DataFrame, registry: Registry) -> DataFrame:
         `subset` or `none`) and `n_candidates`; the winning entry as `inherited_id`, `stored` and
         `updates`; and `n_new` and `n_moved`, the members that had no id or another one.
     """
-    cluster = [*registry.keys, "label"]
-    origins = labels.groupBy(*cluster, "previous_id").agg(
-        F.count("*").alias("n"), F.min("first_seq").alias("first_seq")
-    )
-    sizes = labels.groupBy(*cluster).agg(F.count("*").alias("n_documents"))
-    candidates = join_on(_contained_entries(labels, registry), sizes, cluster)
-    preference = F.struct(
-        (F.col("size") < F.col("n_documents")).alias("partial"), "stored", "cluster_id", "updates"
-    )
-    winners = candidates.groupBy(*cluster).agg(
-        F.min(preference).alias("entry"), F.count("*").alias("n_candidates")
+    entry = F.struct("stored", "cluster_id", "updates", "size", "n_carried")
+    is_contained = F.col("n_listed") == F.col("size")
+    by_size = F.struct(descending(F.col("size")), entry.alias("entry"))
+    overlaps = _overlaps(labels, registry)
+    clusters = (
+        join_on(overlaps, registry.entries, [*registry.keys, "cluster_id"], "left")
+        .groupBy(*registry.keys, "label")
+        .agg(
+            F.sum("n_carried").alias("n_documents"),
+            F.min("first_seq").alias("first_seq"),
+            F.sum(F.col("n_carried") * F.col("cluster_id").isNull().cast("int")).alias("n_new"),
+            F.count_if(is_contained).alias("n_candidates"),
+            F.min(F.when(is_contained, entry)).alias("earliest"),
+            F.min(F.when(is_contained, by_size))["entry"].alias("largest"),
+        )
     )
 
-    previous = F.col("previous_id")
-    moved = previous.isNotNull() & ~previous.eqNullSafe(F.col("entry.cluster_id"))
-    partial = F.col("entry.partial")
+    # A contained set as large as the cluster is equal to it.
+    is_equal = F.col("largest.size") == F.col("n_documents")
+    winner = F.when(is_equal, F.col("largest")).otherwise(F.col("earliest"))
+    kind = F.when(is_equal, "equal").when(F.col("n_candidates") > 0, "subset").otherwise("none")
+    n_stayed = F.coalesce(winner["n_carried"], F.lit(0))
+    return clusters.withColumns(
+        {
+            "match_kind": kind,
+            "inherited_id": winner["cluster_id"],
+            "stored": winner["stored"],
+            "updates": F.coalesce(winner["updates"], F.lit(0)),
+            "n_moved": F.col("n_documents") - F.col("n_new") - n_stayed,
+        }
+    ).drop("earliest", "largest")
+
+
+def _overlaps(labels: DataFrame, registry: Registry) -> DataFrame:
+    """Per label and id, how many of the label's documents the id lists, and how many carried it.
+
+    This makes containment a counted equi-join: a set lies inside a cluster if all of it is there.
+    """
+    document, pair = [*registry.keys, "uuid"], [*registry.keys, "label", "cluster_id"]
+    listed = join_on(registry.members, labels.select(*document, "label"), document).select(*pair)
+    carried = labels.withColumnRenamed("previous_id", "cluster_id").select(*pair, "first_seq")
     return (
-        join_on(origins, winners, cluster, "left")
-        .groupBy(*cluster, "entry", "n_candidates")
+        carried.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*pair)
         .agg(
-            F.sum("n").alias("n_documents"),
+            F.count_if(F.col("first_seq").isNull()).alias("n_listed"),
+            F.count("first_seq").alias("n_carried"),
             F.min("first_seq").alias("first_seq"),
-            F.sum(F.when(previous.isNull(), F.col("n")).otherwise(0)).alias("n_new"),
-            F.sum(F.when(moved, F.col("n")).otherwise(0)).alias("n_moved"),
         )
-        .withColumns(
-            {
-                "match_kind": F.when(partial, "subset").when(~partial, "equal").otherwise("none"),
-                "n_candidates": F.coalesce("n_candidates", F.lit(0)),
-                "inherited_id": F.col("entry.cluster_id"),
-                "stored": F.col("entry.stored"),
-                "updates": F.coalesce("entry.updates", F.lit(0)),
-            }
-        )
-        .drop("entry")
     )
 
 
-def _contained_entries(labels: DataFrame, registry: Registry) -> DataFrame:
-    """The entries whose members all have one label: containment as a counted equi-join."""
-    keys = registry.keys
-    listed = join_on(registry.members, labels.select(*keys, "uuid", "label"), [*keys, "uuid"])
-    shared = listed.groupBy(*keys, "cluster_id", "label").agg(F.count("*").alias("size"))
-    return join_on(shared, registry.entries, [*keys, "cluster_id", "size"])
-
-
 def count_updates(matches: DataFrame) -> DataFrame:
     """Mark a cluster as `emitted` if a member is new or moved, and advance its counter if so."""
     changed = matches.withColumn("emitted", F.col("n_new") + F.col("n_moved") > 0)
@@ -160,7 +166,8 @@ class TrackedStep:
         """The registry after the step. Dead entries stay, so that their ids can come back."""
         keys, entries, members = self.before.keys, self.before.entries, self.before.members
         live = self.clusters.withColumnRenamed("n_documents", "size").select(*entries.columns)
-        dead = join_on(entries, live.select(*keys, "cluster_id"), [*keys, "cluster_id"], "left_anti")
+        entry = [*keys, "cluster_id"]
+        dead = join_on(entries, live.select(*entry), entry, "left_anti")
         # An id is inherited only by a superset, so its members are never taken away.
         listed = members.unionByName(self.assignments().select(*members.columns)).distinct()
         return Registry(keys, dead.unionByName(live), listed)
@@ -180,7 +187,7 @@ def track_step(
     number = F.lit(registry.next_step() if step is None else step)
     matches = count_updates(match_previous_clusters(labels, registry))
     clusters = stabilize_cluster_ids(matches, registry.keys, number, new_id)
-    return TrackedStep(labels, registry, materialize(clusters))
+    return TrackedStep(labels, registry, stage(clusters))
 
 
 def collect_cluster_documents(
@@ -191,7 +198,8 @@ def collect_cluster_documents(
     Each list must fit a row. `TrackedStep.announced` gives the same content a member at a time.
     """
     cluster, document = [*keys, "label"], [*keys, "uuid"]
-    members = join_on(labels.select(*cluster, "uuid", F.col("first_seq").alias("at")), clusters, cluster)
+    positions = labels.select(*cluster, "uuid", F.col("first_seq").alias("at"))
+    members = join_on(positions, clusters, cluster)
     with_texts = join_on(members, texts.select(*document, "text"), document, "left")
     listed = F.collect_list(F.struct("at", F.struct("uuid", "text").alias("document")))
     return with_texts.groupBy(*clusters.columns).agg(

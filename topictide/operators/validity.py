@@ -20,7 +20,7 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The rows for a quarantine, with their status as the reason."""
-    return rows.where(~is_ok()).drop("vector")
+    return rows.where(~is_ok()).drop("norm", "vector")
 
 
 def require_valid(rows: DataFrame) -> DataFrame:

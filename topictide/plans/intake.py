@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.analytics import audits
-from topictide.encoders import BigramEncoder
-from topictide.functions.vectors import squared_norm
+from topictide.encoders import BigramEncoder, SentenceEncoder
 from topictide.jobs.decode import decode_to_tables
-from topictide.operators import documents, embedding
-from topictide.operators.validity import is_ok
+from topictide.operators import documents, embedding, messages
+from topictide.operators.validity import accepted
 from topictide.plans.inputs import fresh_sink, read_arrivals, store, usable_arrivals
 from topictide.session import scratch_folder
 from topictide.sources.state import FEED
@@ -21,22 +20,22 @@ from topictide.streaming.sinks import append_stream
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery of the message stream in a table, intact, with attributes by key."""
-    messages = stream_table(spark, data_dir, "messages")
-    landed = append_stream(messages, fresh_sink(spark, "landing")).result()
+    stream = stream_table(spark, data_dir, "messages")
+    landed = append_stream(stream, fresh_sink(spark, "landing")).result()
     return landed.withColumn("attributes", F.sort_array(F.map_entries("attributes")))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the messages into documents and a quarantine, and give each delivery's status."""
-    messages = read_table(spark, data_dir, "messages")
-    decoded = decode_to_tables(messages, scratch_folder(spark, "decoded"))
+    stored = read_table(spark, data_dir, "messages")
+    decoded = decode_to_tables(stored, scratch_folder(spark, "decoded"))
     return decoded.select("seq", "feed", "status", "uuid", "text")
 
 
 def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each broker message in the stream."""
-    messages = stream_table(spark, data_dir, "messages")
-    firsts = delivery.drop_redeliveries(messages, fresh_sink(spark, "first-deliveries")).result()
+    stream = stream_table(spark, data_dir, "messages")
+    firsts = delivery.drop_redeliveries(stream, fresh_sink(spark, "first-deliveries")).result()
     return firsts.select(
         "message_id", "seq", "feed", "received_at", "attributes.uuid", "attributes.text"
     )
@@ -49,8 +48,8 @@ def audit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, redeliveries, invalid messages and delivery lag per feed and hour of the stream."""
-    messages = stream_table(spark, data_dir, "messages")
-    return monitors.watch_throughput(messages, fresh_sink(spark, "throughput")).result()
+    stream = stream_table(spark, data_dir, "messages")
+    return monitors.watch_throughput(stream, fresh_sink(spark, "throughput")).result()
 
 
 def approx_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +63,20 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding.embed_text(texts, BigramEncoder())
 
 
+def embed_text_model(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every valid message with its embedding by a 384-dimensional ONNX sentence model.
+
+    The model's folder defaults to the setting `spark.topictide.sentenceModel`.
+    """
+    encoder = SentenceEncoder(model or spark.conf.get("spark.topictide.sentenceModel"))
+    decoded = accepted(messages.decode_messages(read_table(spark, data_dir, "messages")))
+    return embedding.embed_text(decoded.select("seq", "feed", "uuid", "text"), encoder)
+
+
 def normalize_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's length and unit vector, or the reason why a model would reject it."""
-    return read_arrivals(spark, data_dir).select(
-        "seq",
-        "uuid",
-        "status",
-        F.when(is_ok(), F.sqrt(squared_norm(F.col("embedding")))).alias("norm"),
-        F.col("vector").alias("normalized_text_embedding"),
-    )
+    unit = F.col("vector").alias("normalized_text_embedding")
+    return read_arrivals(spark, data_dir).select("seq", "uuid", "status", "norm", unit)
 
 
 def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:

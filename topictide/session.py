@@ -1,21 +1,27 @@
-"""The Spark session, and the shared folder in which intermediate results outlive executors."""
+"""The Spark session: starting it, keeping results beyond executors, and overlapping actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,9 +30,16 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("topictide").config(map=chosen).getOrCreate()
+    """Start a session with the recommended settings, overridden by `settings`.
+
+    SQL settings that the cluster or `spark-submit` has chosen are left as they are.
+    """
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("topictide").config(map=chosen).getOrCreate()
+    for name, value in SQL_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,8 +70,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `materialize`, but as Parquet, for readers that want a few columns or partitions."""
+    """Like `materialize`, but as Parquet among the application's checkpoints.
+
+    Readers can then skip columns and partitions, and joins are planned from the true size.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    shared_folder(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/stage-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that each fills the others' gaps."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def one_ahead(spark: SparkSession, results: Iterator[Result]) -> Iterator[Result]:
+    """Yield `results`, running the actions behind the next while the caller works on the last."""
+    end = object()
+    fetch = inheritable_thread_target(spark)(lambda: next(results, end))
+    with ThreadPoolExecutor(1) as pool:
+        upcoming = pool.submit(fetch)
+        while (result := upcoming.result()) is not end:
+            upcoming = pool.submit(fetch)
+            yield result

@@ -11,14 +11,14 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topictide.session import run_together
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -39,14 +39,6 @@ def folder_numbers(spark: SparkSession, prefix: str) -> list[int]:
     return sorted({int(name.rpartition("=")[2]) for name in names})
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time, so that each fills the others' gaps."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
-
-
 def _commit(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     if exists(spark, folder):
         return False
@@ -63,13 +55,18 @@ def commit_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return _commit(rows.sparkSession, folder, rows.write.partitionBy(*partition_by).parquet)
 
 
-def commit_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write tables that must agree with one another as subfolders that appear together."""
+def commit_tables(
+    tables: Mapping[str, DataFrame], folder: str, after: Sequence[Callable[[], object]] = ()
+) -> None:
+    """Write tables that must agree with one another as subfolders that appear together.
+
+    The actions in `after` run alongside the writes, and the folder appears only if they succeed.
+    """
     spark = next(iter(tables.values())).sparkSession
 
     def write(draft: str) -> None:
         writes = [partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()]
-        run_together(spark, *writes)
+        run_together(spark, *writes, *after)
 
     _commit(spark, folder, write)
 

@@ -13,11 +13,12 @@ from topictide.sources.tables import SCHEMAS
 
 MALFORMED = "malformed_record"
 
-# Quotes are doubled as in RFC 4180. Naming the line end stops the parser from rewriting
-# carriage returns inside a text.
+# Quotes are doubled as in RFC 4180, and no other character escapes. Naming the line end stops the
+# parser from rewriting carriage returns inside a text.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

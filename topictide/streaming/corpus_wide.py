@@ -13,7 +13,8 @@ same rows and counts nothing twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from topictide.operators.nearest import assign_clusters, centroids_of
 from topictide.operators.registry import ENTRY_SCHEMA, MEMBER_SCHEMA, Registry
 from topictide.operators.tracking import track_step, with_previous_ids
 from topictide.operators.validity import accepted, rejected
-from topictide.session import materialize
+from topictide.session import one_ahead, run_together, stage
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.commits import (
     append_batch,
@@ -37,7 +38,6 @@ from topictide.sources.commits import (
     empty_table,
     folder_numbers,
     read_committed,
-    run_together,
 )
 from topictide.sources.tables import SUMMARY_SCHEMA
 from topictide.streaming.sinks import Sink
@@ -90,13 +90,11 @@ class CorpusClustering:
         """Store one micro-batch, and take the steps that it completes."""
         self._land(batch, batch_id)
         pending = self._pending_steps()
-        for step in pending[:-1] if self.daily else pending:
-            self._take_step(step)
+        self._take_steps(pending[:-1] if self.daily else pending)
 
     def finish(self) -> None:
         """Take all steps that have arrivals, without waiting for their days to end."""
-        for step in self._pending_steps():
-            self._take_step(step)
+        self._take_steps(self._pending_steps())
 
     def updates(self) -> DataFrame:
         """The feed: for each `step`, the full membership of the clusters that it changed."""
@@ -146,22 +144,37 @@ class CorpusClustering:
         finally:
             batch.unpersist()
 
-    def _take_step(self, step: int) -> None:
-        arrivals = self._arrivals().where(F.col("step") <= step)
-        new = as_summaries(arrivals.where(F.col("step") == step))
-        model = fit_global(new, self.rule, prior=self.state_table("summaries")).model
-
-        # Searching replaced versions too costs less than shuffling vectors to find the latest.
-        vectors = arrivals.select("seq", "uuid", "vector")
-        assigned = assign_clusters(vectors, centroids_of(model), ["seq"], tie=self.rule.tie)
-        latest = latest_versions(assigned.withColumnRenamed("cf_id", "label"), [], ["label"])
-        labels = materialize(with_previous_ids(latest, self.state_table("assignments"), []))
+    def _take_steps(self, steps: Sequence[int]) -> None:
+        # The model does not depend on the ids, so it can run a step ahead of them.
+        for step, model, labels in one_ahead(self.spark, self._fit_and_label(steps)):
+            self._track_and_commit(step, model, labels)
+
+    def _fit_and_label(self, steps: Sequence[int]) -> Iterator[tuple[int, DataFrame, DataFrame]]:
+        """For each step, the model after it and every document's nearest summary."""
+        arrivals, model = self._arrivals(), self.state_table("summaries")
+        for step in steps:
+            new = as_summaries(arrivals.where(F.col("step") == step))
+            model = fit_global(new, self.rule, prior=model).model
+            # Searching replaced versions too costs less than shuffling vectors to find the latest.
+            vectors = arrivals.where(F.col("step") <= step).select("seq", "uuid", "vector")
+            assigned = assign_clusters(vectors, centroids_of(model), ["seq"], tie=self.rule.tie)
+            labelled = assigned.withColumnRenamed("cf_id", "label")
+            yield step, model, stage(latest_versions(labelled, [], ["label"]))
+
+    def _track_and_commit(self, step: int, model: DataFrame, labels: DataFrame) -> None:
         before = Registry([], self.state_table("entries"), self.state_table("members"))
-        tracked = track_step(labels, before, step)
-
-        texts = arrivals.select(F.col("seq").alias("last_seq"), "text")
-        announced = tracked.announced().join(texts, "last_seq").drop("last_seq", "label")
-        commit_table(announced, f"{self.sink.target}/updates/step={step}")
+        compared = with_previous_ids(labels, self.state_table("assignments"), [])
+        tracked = track_step(compared, before, step)
+        # Only the matching needs the previous ids, so the writes are spared their join.
+        tracked = replace(tracked, labels=labels)
+
+        texts = self._arrivals().where(F.col("step") <= step).select("seq", "text")
+        announced = tracked.announced().join(texts, F.col("seq") == F.col("last_seq"))
+        publish = partial(
+            commit_table,
+            announced.drop("seq", "last_seq", "label"),
+            f"{self.sink.target}/updates/step={step}",
+        )
         after = tracked.merged_registry()
         tables = {
             "summaries": model,
@@ -169,4 +182,4 @@ class CorpusClustering:
             "entries": after.entries,
             "members": after.members,
         }
-        commit_tables(tables, f"{self.state}/steps/step={step}")
+        commit_tables(tables, f"{self.state}/steps/step={step}", after=[publish])

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from topictide.encoders import Encoder
 from topictide.functions.scalars import hashed_id
@@ -32,8 +32,9 @@ from topictide.operators.embedding import vectorize_messages
 from topictide.operators.groups import join_on, with_next
 from topictide.operators.tracking import format_updates
 from topictide.operators.validity import OK, is_ok, rejected
+from topictide.session import run_together
 from topictide.settings import DEFAULT_RULE, TEXT_RULE, FitRule
-from topictide.sources.commits import append_batch, empty_table, read_batches, run_together
+from topictide.sources.commits import append_batch, empty_table, read_batches
 from topictide.streaming.sinks import RunningJob, Sink, append_stateful_batch
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -119,8 +120,8 @@ def _annotate(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFr
     """
     record = F.when(~is_ok(), F.to_json(F.struct(*rejected(arrivals).columns), _EXACT_JSON))
     rows = arrivals.select(*keys, "seq", "uuid", "text", "status", "vector", record.alias("record"))
-    caused = StructType.fromDDL(f"caused array<struct<{UPDATE_SCHEMA}>>")
-    schema = StructType([*rows.drop("vector").schema, *caused])
+    caused = StructField("caused", ArrayType(StructType.fromDDL(UPDATE_SCHEMA)))
+    schema = StructType([*rows.drop("vector").schema, caused])
 
     def replay(table: pd.DataFrame) -> pd.DataFrame:
         return _take_in_order(KeyState(), table, rule)[1]
@@ -153,5 +154,6 @@ def _take_in_order(
 
 def _updates(annotated: DataFrame, keys: Sequence[str]) -> DataFrame:
     updates = annotated.select(*keys, "seq", F.inline("caused"))
-    cluster_id = hashed_id(*map(F.col, [*keys, "born_seq", "born_label"]))
-    return format_updates(updates.withColumn("cluster_id", cluster_id).drop("born_label"))
+    cluster_id = hashed_id(*map(F.col, [*keys, "born_step", "born_label"]))
+    named = updates.withColumn("cluster_id", cluster_id).drop("born_label")
+    return format_updates(named.withColumnRenamed("born_step", "born_seq"))
