@@ -9,6 +9,15 @@ from tests.support.folders import DataFolder
 from tests.support.invented import write_invented_tables
 from topictide.session import build_session
 
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.ui.showConsoleProgress": "false",
+    # Far from UTC and off the full hour, so that nothing can rely on the session's zone.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 # Under these limits the invented tables count as large: their biggest feed is split over tasks,
 # and no model is broadcast.
 TIGHT_LIMITS = {"taskRows": 60, "blockRows": 24, "broadcastBytes": 256}
@@ -35,17 +44,11 @@ def pytest_configure(config):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            # Far from UTC and off the full hour, so that nothing can rely on the session's zone.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
+def spark(tmp_path_factory):
+    # Started outside the repository, so that the workers cannot import the package.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("session"))
+        session = build_session(SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """The in-task helpers, on worked examples and on random input against brute force."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,11 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import brute_force
-from topictide.kernels.fold import Summaries, fold, last_rows
+from topictide.kernels import regroup
+from topictide.kernels.fold import Summaries, fold
 from topictide.kernels.geometry import directions, nearest_means
 from topictide.kernels.kmeans import sample_centres
 from topictide.kernels.linking import unite
-from topictide.kernels.online import KeyState, advance, replay_in_steps
+from topictide.kernels.online import KeyState, advance
+from topictide.kernels.runs import last_rows
 from topictide.kernels.tracker import IdTracker
 from topictide.settings import DEFAULT_RULE, TEXT_RULE, FitRule
 
@@ -34,16 +37,17 @@ TRACES = {
 @pytest.mark.parametrize("case", TRACES)
 def test_worked_trace(case):
     arrivals, expected = TRACES[case]
-    state, members, emitted = KeyState(), {}, []
+    state, labels, ids, emitted = KeyState(), {}, {}, []
     for seq, word in enumerate(arrivals.split()):
         angle = math.radians(int(word[1:]))
         vector = np.array([[math.cos(angle), math.sin(angle)]])
-        state, (updates,) = advance(state, [seq], [word[0]], vector, DEFAULT_RULE)
+        state, moves, updates = advance(state, [seq], [word[0]], vector, DEFAULT_RULE)
+        labels.update({state.uuids[document - 1]: label for _, document, label in moves})
         rows = []
-        for update in updates:
-            born = update["born_step"], update["born_label"]
-            members[born] = "".join(sorted([*members.get(born, ""), *update["added"]]))
-            rows.append(f"{list(members).index(born) + 1}.{update['updates']}:{members[born]}")
+        for update in sorted(updates, key=lambda update: update.first):
+            number = ids.setdefault((update.born_step, update.born_label), len(ids) + 1)
+            members = "".join(uuid for uuid in sorted(labels) if labels[uuid] == update.label)
+            rows.append(f"{number}.{update.updates}:{members}")
         emitted.append(" ".join(rows))
     assert emitted == expected
 
@@ -53,7 +57,7 @@ def random_arrivals(seed, count, *, with_ties=False):
     points = chance.choice([-1.0, 1.0], (count, 4)) if with_ties else chance.normal(size=(count, 3))
     return [
         {"seq": seq, "step": seq // 7, "uuid": str(chance.integers(30)), "vector": vector}
-        for seq, vector in enumerate(directions(points))
+        for seq, vector in enumerate(directions(points), 1)
     ]
 
 
@@ -61,54 +65,54 @@ def columns(rows, *names):
     return [np.array([row[name] for row in rows]) for name in names]
 
 
-def essentials(step, born, update):
-    return step, born, update["first_uuid"], update["n_documents"], update["updates"]
+def assert_same_updates(updates, uuids, expected):
+    assert sorted(
+        (row.step, uuids[row.first - 1], row.born_step, row.n_documents, row.updates)
+        for row in updates
+    ) == sorted(
+        (row["step"], row["uuids"][0], row["id"][0], len(row["uuids"]), row["updates"])
+        for row in expected
+    )
 
 
 @repeatable
-@given(seeds, st.integers(1, 90), st.booleans())
-def test_any_batching_gives_the_brute_force_updates(seed, batch_size, with_ties):
+@given(seeds, st.integers(1, 90), st.booleans(), st.sampled_from([1, 500, 10**6]))
+def test_any_batching_gives_the_brute_force_updates(seed, batch_size, with_ties, cells):
     arrivals = random_arrivals(seed, 90, with_ties=with_ties)
     state, actual = KeyState(), []
-    for start in range(0, len(arrivals), batch_size):
-        seqs, uuids, vectors = columns(arrivals[start : start + batch_size], "seq", "uuid", "vector")
-        state, caused = advance(state, seqs.tolist(), uuids.tolist(), vectors, TEXT_RULE)
-        for seq, updates in zip(seqs, caused):
-            actual += [essentials(seq, update["born_step"], update) for update in updates]
-    expected = brute_force.replay(arrivals, tie=TEXT_RULE.tie)
-    assert actual == [essentials(row["step"], row["id"][0], row) for row in expected]
+    with patch.object(regroup, "CELLS_PER_CHUNK", cells):
+        for start in range(0, len(arrivals), batch_size):
+            batch = columns(arrivals[start : start + batch_size], "seq", "uuid", "vector")
+            state, _, updates = advance(state, *batch, TEXT_RULE)
+            actual += updates
+    assert_same_updates(actual, state.uuids, brute_force.replay(arrivals, tie=TEXT_RULE.tie))
 
 
 @repeatable
 @given(seeds)
 def test_stepwise_replay_gives_the_brute_force_updates(seed):
     arrivals = random_arrivals(seed, 80)
-    updates = replay_in_steps(*columns(arrivals, "step", "seq", "uuid", "vector"), DEFAULT_RULE)
-    assert [essentials(row["step"], row["born_step"], row) for row in updates] == [
-        essentials(row["step"], row["id"][0], row) for row in brute_force.replay(arrivals, "step")
-    ]
+    seqs, uuids, vectors, steps = columns(arrivals, "seq", "uuid", "vector", "step")
+    _, _, updates = advance(KeyState(), seqs, uuids, vectors, DEFAULT_RULE, steps)
+    assert_same_updates(updates, uuids, brute_force.replay(arrivals, "step"))
 
 
 @repeatable
-@given(st.lists(st.dictionaries(st.integers(0, 5), st.integers(0, 2), min_size=1), max_size=12))
+@given(st.lists(st.dictionaries(st.integers(1, 6), st.integers(0, 2), min_size=1), max_size=25))
 def test_tracker_follows_the_rule_on_sets(history):
-    tracker, memory, present = IdTracker(), brute_force.Memory(), {}
-    for step, labels in enumerate(history):
-        for document in present.keys() - labels.keys():
-            tracker.remove(document)
-        present, clusters = labels, {}
+    memory, labels, moves, expected = brute_force.Memory(), {}, [], []
+    for step, changes in enumerate(history):
+        moves += [(step, *change) for change in changes.items() - labels.items()]
+        labels.update(changes)
+        clusters = {}
         for document, label in sorted(labels.items()):
-            tracker.move(document, label)
             clusters.setdefault(label, []).append(document)
-        for cluster in memory.step(step, clusters):
-            identity, emitted, _ = tracker.identify(cluster["label"], step)
-            assert (identity.born_step, identity.born_label) == cluster["id"]
-            assert (emitted, identity.updates) == (cluster["emitted"], cluster["updates"])
+        expected += [cluster for cluster in memory.step(step, clusters) if cluster["emitted"]]
+    assert_same_updates(IdTracker().advance(moves), range(1, 7), expected)
 
 
 def singles(vectors):
-    ones = np.ones(len(vectors))
-    return Summaries(np.arange(len(vectors)), ones.astype(int), np.array(vectors, float), ones)
+    return Summaries.of_vectors(np.arange(len(vectors)), np.array(vectors, float))
 
 
 @repeatable
@@ -149,3 +153,12 @@ def test_unite_finds_the_lowest_connected_node(links):
 def test_there_are_no_more_centres_than_distinct_points():
     points = np.repeat(np.eye(3), 5, axis=0)
     assert len(sample_centres(points, np.ones(len(points)), 20, passes=5)) == 3
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e25])
+def test_differences_below_single_precision_still_decide(scale):
+    chance = np.random.default_rng(0)
+    means = directions(chance.normal(size=(1, 64))) + 1e-8 * chance.normal(size=(40, 64))
+    vectors = directions(chance.normal(size=(200, 64)))
+    expected = np.linalg.norm(vectors[:, None] - means, axis=2).argsort(axis=1)[:, :2]
+    assert np.array_equal(nearest_means(scale * vectors, scale * means, count=2), expected)

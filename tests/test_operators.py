@@ -10,7 +10,7 @@ from tests.support.brute_force import SerialModel, authored_text, components
 from tests.support.compare import assert_same_rows, rows_of
 from topictide.functions.text import strip_boilerplate
 from topictide.kernels.geometry import directions
-from topictide.operators import fitting, groups, tracking
+from topictide.operators import fitting, ordered, tracking
 from topictide.operators.approximate import approximate_neighbours
 from topictide.operators.components import with_component
 from topictide.operators.documents import upsert_documents
@@ -57,9 +57,9 @@ def test_ordered_operators_split_a_large_null_key(spark, limits):
     ]
     rows = spark.createDataFrame(expected[::-1], "key string, at bigint")
     results = [
-        groups.number_rows(rows, ["key"], ["at"], "number"),
-        groups.with_previous(rows, ["key"], "at"),
-        groups.with_next(rows, ["key"], "at", "next"),
+        ordered.number_rows(rows, ["key"], ["at"], "number"),
+        ordered.with_previous(rows, ["key"], "at"),
+        ordered.with_next(rows, ["key"], "at", "next"),
     ]
     for result in results:
         wanted = [{name: row[name] for name in result.columns} for row in expected]
@@ -119,13 +119,14 @@ def test_index_finds_most_neighbours_and_always_enough(spark, limits, broadcast_
         return set(found.select("seq", F.explode("neighbours.cf_id")).collect())
 
     exact = pairs(NeighbourSearch(centroids_of(model), wanted=Wanted(5)).find(points, ["seq"]))
-    found = pairs(approximate_neighbours(points, model, ["seq"], Wanted(5)))
+    found = pairs(approximate_neighbours(points, model, ["seq"], Wanted(5), exact_below=1))
     assert len(found) == len(exact) and len(found & exact) >= 0.95 * len(exact)
 
     # Only three summaries are on the other side, mostly in cells that are not probed.
     sided = points.withColumn("side", F.col("seq") < 3)
     wanted = Wanted(3, apart="side")
-    across = approximate_neighbours(sided, fitting.as_summaries(sided, "side"), ["seq"], wanted)
+    model = fitting.as_summaries(sided, "side")
+    across = approximate_neighbours(sided, model, ["seq"], wanted, exact_below=1)
     assert len(pairs(across)) == 3 * 900
 
 

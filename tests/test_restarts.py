@@ -125,7 +125,7 @@ def consumer_in(spark, folder, **options):
     return CorpusClustering(spark, f"{folder}/state", Sink(f"{folder}/feed"), **options)
 
 
-def test_daily_steps_survive_cut_days_and_a_stop_between_feed_and_state(
+def test_daily_steps_survive_cut_days_and_stops_within_the_state_and_before_the_feed(
     spark, invented, tmp_path, monkeypatch
 ):
     unbroken = consumer_in(spark, tmp_path / "unbroken", daily=True)
@@ -137,13 +137,13 @@ def test_daily_steps_survive_cut_days_and_a_stop_between_feed_and_state(
     stream = vectors(stream_parquet(spark, source, SCHEMAS["embedded_docs"], 1))
     consumer = consumer_in(spark, tmp_path / "stopped", daily=True)
 
-    def stop_after_the_feed(_tables, _folder, after):
-        after[0]()
+    def stop(*_):
         raise RuntimeError("stopped midway")
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped midway"):
-        patch.setattr(corpus_wide, "commit_tables", stop_after_the_feed)
-        consumer.run(stream)
+    for interrupted in ("track_history", "commit_table"):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped midway"):
+            patch.setattr(corpus_wide, interrupted, stop)
+            consumer.run(stream)
     consumer.run(stream)
     forget_last_commit(f"{consumer.sink.target}/_checkpoint")
     consumer.run(stream)

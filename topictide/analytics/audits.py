@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictide.functions.scalars import utc_day
 from topictide.functions.vectors import summary_variance
+from topictide.operators.groups import stack
 from topictide.operators.messages import decode_messages
 from topictide.operators.validity import accepted
 from topictide.settings import DEFAULT_RULE, FitRule
@@ -114,6 +113,6 @@ def state_footprint(documents: DataFrame, summaries: DataFrame, registry: DataFr
             F.when(dead, F.col("n_listed")).alias("n_listed_dead"),
         ),
     ]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), contributions)
+    rows = stack(*contributions)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns[1:]]
     return rows.groupBy("feed").agg(*totals)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.analytics.membership import DOCUMENT, current_sizes, listings
-from topictide.operators.groups import join_on, number_rows, sum_before, with_next, with_previous
+from topictide.operators.groups import join_on
+from topictide.operators.ordered import number_rows, sum_before, with_next, with_previous
 from topictide.session import materialize
 
 CLUSTER = ("feed", "cluster_id")

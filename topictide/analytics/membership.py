@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from topictide.functions.scalars import descending, utc_day
 from topictide.operators.components import with_component
-from topictide.operators.groups import join_on, top_rows, with_next, with_previous
+from topictide.operators.groups import join_on, top_rows
+from topictide.operators.ordered import with_next, with_previous
 from topictide.session import materialize
 
 DOCUMENT = ("feed", "uuid")

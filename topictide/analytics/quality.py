@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from topictide.analytics.profiles import CLUSTER, clustered
 from topictide.functions.scalars import rounded
 from topictide.functions.vectors import squared_distance, vector_mean, vector_variance
-from topictide.operators.groups import commonest, join_on, with_previous
+from topictide.operators.groups import commonest, join_on
 from topictide.operators.nearest import NeighbourSearch, Wanted
+from topictide.operators.ordered import with_previous
 from topictide.session import materialize
 
 # Mean dissimilarities below this count as none at all.

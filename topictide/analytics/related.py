@@ -14,10 +14,9 @@ from topictide.kernels.geometry import ROUNDING, directions, row_chunks
 from topictide.kernels.linking import unite
 from topictide.operators.approximate import approximate_neighbours
 from topictide.operators.components import with_component
-from topictide.operators.groups import apply_to_groups, join_on
+from topictide.operators.groups import Blocks, Columns, apply_to_groups, join_on
 from topictide.operators.nearest import Wanted
 from topictide.session import materialize
-from topictide.settings import Limits
 
 
 def related_clusters(summaries: DataFrame, count: int = 5) -> DataFrame:
@@ -61,24 +60,19 @@ def _spanning_links(summaries: DataFrame, cosine: float) -> DataFrame:
     A feed is hashed into bounded blocks, and every two blocks meet in a task. The task emits one
     link per summary, to the first that it is connected with there, rather than every close pair.
     """
-    side = Limits.of(summaries.sparkSession).tile_rows
-    grid = summaries.groupBy("feed").agg(F.ceil(F.count("*") / side).alias("blocks"))
-    copies = (
-        join_on(summaries.select("feed", "cf_id", "linear_sum"), grid, ["feed"])
-        .withColumn("block", F.pmod(F.xxhash64("cf_id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    blocks = Blocks(summaries, ["feed"])
+    dealt = blocks.deal(summaries.select("feed", "cf_id", "linear_sum"), "cf_id")
+    copies = blocks.copy(dealt, "partner").withColumns(
+        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
 
-    def link(pair: pa.Table) -> pa.Table:
+    def link(pair: pa.Table) -> Columns:
         points, block = directions(to_matrix(pair["linear_sum"])), pair["block"].to_numpy()
         low, high = (np.flatnonzero(block == pair[end][0].as_py()) for end in ("low", "high"))
         roots, partners = np.arange(len(pair)), points[high].T
         for chunk in row_chunks(len(low), len(high)):
             left, right = np.nonzero(points[low[chunk]] @ partners >= cosine - ROUNDING)
             roots = unite(roots, low[chunk][left], high[right])
-        ids = pair["cf_id"]
-        return pa.table({"feed": pair["feed"], "node": ids, "other": ids.take(roots)})
+        return {"node": pair["cf_id"], "other": pair["cf_id"].take(roots)}
 
-    schema = "feed string, node bigint, other bigint"
-    return apply_to_groups(copies, ["feed", "low", "high"], link, schema)
+    return apply_to_groups(copies, ["feed", "low", "high"], link, "node bigint, other bigint")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 from pyspark import SparkFiles
 
 _CODE_POINTS = 0x110000
+# Few enough for their characters to stay in the processor's cache.
+_TEXTS_PER_PASS = 256
 
 
 class Encoder(Protocol):
@@ -40,23 +43,24 @@ class BigramEncoder:
     never_zero: bool = False
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        lowered = [text.lower() for text in texts]
-        codes = np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4").astype(np.int64)
-        owner = np.repeat(np.arange(len(texts)), [len(text) for text in lowered])
-        inside = owner[:-1] == owner[1:]
-        pairs = (codes[:-1] * _CODE_POINTS + codes[1:])[inside]
-
-        distinct, position = np.unique(pairs, return_inverse=True)
-        hashes = np.array([_pair_hash(pair) for pair in distinct.tolist()], np.int64)[position]
-        counts = np.bincount(
-            owner[1:][inside] * self.dimension + hashes % self.dimension,
-            weights=np.where(hashes >= 2**31, -1.0, 1.0),
-            minlength=len(texts) * self.dimension,
-        ).reshape(len(texts), self.dimension)
+        pair_hash = cache(_pair_hash)
+        counts = np.empty((len(texts), self.dimension))
+        for start in range(0, len(texts), _TEXTS_PER_PASS):
+            chunk = slice(start, start + _TEXTS_PER_PASS)
+            counts[chunk] = self._count([text.lower() for text in texts[chunk]], pair_hash)
         if self.never_zero:
             counts[~counts.any(axis=1), 0] = 1
         return counts
 
+    def _count(self, texts: list[str], pair_hash: Callable[[int], int]) -> np.ndarray:
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        owner = np.repeat(np.arange(len(texts)) * self.dimension, [len(text) for text in texts])
+        pairs, distinct = pd.factorize(codes[:-1] * _CODE_POINTS + codes[1:])
+        hashes = np.fromiter(map(pair_hash, distinct.tolist()), np.int64)
+        signs = np.where(hashes >= 2**31, -1.0, 1.0)[pairs] * (owner[:-1] == owner[1:])
+        cells = owner[1:] + (hashes % self.dimension)[pairs]
+        return np.bincount(cells, signs, len(texts) * self.dimension).reshape(len(texts), -1)
+
 
 def _pair_hash(pair: int) -> int:
     """The first 32 bits of the MD5 of two code points in UTF-8."""

@@ -41,15 +41,6 @@ def descending(number: Column) -> Column:
     return F.bitwise_not(number)
 
 
-def computed_once(value: Column) -> Column:
-    """A column that the optimizer cannot copy into later filters and lambdas.
-
-    It is a generator of one row, so it must be selected on its own rather than inside another
-    expression.
-    """
-    return F.explode_outer(F.array(value))
-
-
 def rounded(value: Column) -> Column:
     """A measure at the precision of reports."""
     return F.round(value, REPORTED_DECIMALS)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,15 +12,11 @@ from pyspark.sql import functions as F
 QUOTE_OPENINGS = (">", "|", "In article", "Quoted from")
 QUOTE_PHRASES = ("writes in", "writes:", "wrote:", "says:", "said:")
 
-_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
-# The look-behind and the possessive quantifiers keep long runs of white space linear.
-_OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
-_INDENT = rf"[{_SPACE}&&[^\n]]*+"
+# Unicode's white space, which ends at U+3000, and the separators U+001C to U+001F.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Possessive quantifiers keep long runs of white space linear.
+_INDENT = r"[\p{IsWhite_Space}\x1C-\x1F&&[^\n]]*+"
 _BEFORE_LAST_DIVIDER = rf"(?s)\A.+(?=\n{_INDENT}-*+{_INDENT}(?:\n|\z))"
-_QUOTE_LINE = "|".join(
-    [rf"\A{re.escape(opening)}" for opening in QUOTE_OPENINGS]
-    + [re.escape(phrase) for phrase in QUOTE_PHRASES]
-)
 
 
 def truncate_text(text: Column, limit: int | None) -> Column:
@@ -40,13 +37,18 @@ def strip_header(text: Column) -> Column:
 
 def strip_signature(text: Column) -> Column:
     """The lines before the last blank or all-hyphen one; the whole text if there are none."""
-    body = F.regexp_substr(F.regexp_replace(text, _OUTER_SPACE, ""), F.lit(_BEFORE_LAST_DIVIDER))
+    body = F.regexp_substr(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(_BEFORE_LAST_DIVIDER))
     return F.coalesce(body, text)
 
 
 def strip_quotes(text: Column) -> Column:
     """Drop quoted lines and the lines that introduce them."""
-    return F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_QUOTE_LINE)), "\n")
+
+    def is_own(line: Column) -> Column:
+        signs = [*map(line.startswith, QUOTE_OPENINGS), *map(line.contains, QUOTE_PHRASES)]
+        return ~reduce(or_, signs)
+
+    return F.array_join(F.filter(F.split(text, "\n"), is_own), "\n")
 
 
 def strip_boilerplate(text: Column) -> Column:

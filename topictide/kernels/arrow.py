@@ -1,11 +1,19 @@
-"""Conversions between Arrow list columns and matrices."""
+"""Conversions between Arrow batches, list columns and matrices."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from topictide.kernels.runs import run_starts
+
+_BATCH_ROWS = 10_000
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of doubles per vector. The vectors must be present and equally long."""
@@ -21,7 +29,45 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return cut_into_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
 
 
-def cut_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+def cut_into_lists(values: pa.Array, lengths: Sequence[int]) -> pa.ListArray:
     """Consecutive lists of the given lengths."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def to_tuples(table: pa.Table, names: Iterable[str]) -> list[tuple]:
+    """The named columns, row by row."""
+    return list(zip(*(table[name].to_numpy().tolist() for name in names)))
+
+
+def to_columns(rows: Sequence[tuple], names: Sequence[str]) -> dict[str, list]:
+    """Rows as named columns."""
+    return {name: [row[at] for row in rows] for at, name in enumerate(names)}
+
+
+def split_by_key(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """One table per key, from batches that are sorted by the key columns."""
+
+    def pieces() -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in batches:
+            coded = [batch[key].dictionary_encode(null_encoding="encode") for key in keys]
+            starts = run_starts(*(column.indices.to_numpy() for column in coded))
+            values = batch.select(keys).take(starts).to_pylist()
+            for value, (start, end) in zip(values, pairwise([*starts, len(batch)])):
+                yield value, batch.slice(start, end - start)
+
+    for _, parts in groupby(pieces(), itemgetter(0)):
+        yield pa.Table.from_batches([part for _, part in parts])
+
+
+def pack_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The rows of many small tables, in batches large enough to be worth a transfer."""
+    held, size = [], 0
+    for table in tables:
+        if size >= _BATCH_ROWS:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+            held, size = [], 0
+        held.append(table)
+        size += len(table)
+    if size:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()

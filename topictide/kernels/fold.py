@@ -15,17 +15,22 @@ from topictide.kernels.arrow import to_lists, to_matrix
 from topictide.kernels.geometry import ROUNDING, squared_distances, squared_norms, tie_reach
 from topictide.settings import FitRule
 
-_CHUNK_ROWS = 64
+_CHUNK_ROWS = 96
 
 
 class Summaries(NamedTuple):
-    """Summaries as parallel arrays. A single vector is a summary with `n` 1."""
+    """Summaries as parallel arrays."""
 
     cf_id: np.ndarray
     n: np.ndarray
     linear_sum: np.ndarray
     squared_sum: np.ndarray
 
+    @classmethod
+    def of_vectors(cls, ids: np.ndarray, vectors: np.ndarray) -> Summaries:
+        """Each unit vector as a summary of its own."""
+        return cls(ids, np.ones(len(ids), np.int64), vectors, np.ones(len(ids)))
+
     @classmethod
     def from_table(cls, table: pa.Table) -> Summaries:
         """Read the four summary columns of a table."""
@@ -36,13 +41,11 @@ class Summaries(NamedTuple):
             table["squared_sum"].to_numpy(),
         )
 
-    def put_into(self, table: pa.Table) -> pa.Table:
-        """Replace the four summary columns of an equally long table."""
-        columns = {name: table[name] for name in table.column_names}
-        columns.update(self._asdict(), linear_sum=to_lists(self.linear_sum))
-        return pa.table(columns)
+    def columns(self) -> dict[str, np.ndarray | pa.Array]:
+        """The four summary columns of a table."""
+        return {**self._asdict(), "linear_sum": to_lists(self.linear_sum)}
 
-    def take(self, rows: np.ndarray) -> Summaries:
+    def take(self, rows: np.ndarray | list[int]) -> Summaries:
         """The summaries at the given positions."""
         return Summaries(*(column[rows] for column in self))
 
@@ -70,46 +73,43 @@ def fold(
     trace = Summaries(*(column.copy() for column in rows))
     points = rows.means()
     means = points.copy()
+    counts = rows.n.tolist()
+    variances = (rows.squared_sum / rows.n - squared_norms(points)).tolist()
     latest_row = list(range(n_fitted))
 
+    def absorb(summary: int, row: int, gap: float) -> float | None:
+        """Add a summary to the row unless the sum is too wide; return the row's share of it."""
+        share = counts[row] / (counts[summary] + counts[row])
+        variance = (1 - share) * (variances[summary] + share * gap) + share * variances[row]
+        if variance > rule.threshold**2 + ROUNDING:
+            return None
+        variances[row] = variance
+        trace.n[row] = counts[row] = counts[summary] + counts[row]
+        trace.cf_id[row] = trace.cf_id[summary]
+        trace.linear_sum[row] += trace.linear_sum[summary]
+        trace.squared_sum[row] += trace.squared_sum[summary]
+        return share
+
     for start in range(n_fitted, len(points), _CHUNK_ROWS):
-        # One product serves the chunk; a row moves one mean, and only that column is redone.
-        chunk = points[start : start + _CHUNK_ROWS]
-        norms = squared_norms(chunk)
-        squared = np.full((len(chunk), len(latest_row) + len(chunk)), np.inf)
-        squared[:, : len(latest_row)] = squared_distances(chunk, means[: len(latest_row)])
-
-        for row, candidates in enumerate(squared, start):
-            reach = tie_reach(float(candidates[candidates.argmin()]), rule.tie)
-            if horizons is not None and row > n_fitted and reach >= horizons[row] ** 2:
+        chunk, size = points[start : start + _CHUNK_ROWS], len(latest_row)
+        squared = squared_distances(chunk, means[: size + len(chunk)])
+        squared[:, size:] = np.inf
+        moved = {}
+        for row, to_row in enumerate(squared_distances(chunk, chunk), start):
+            candidates = squared[row - start]
+            reach = tie_reach(candidates.item(candidates.argmin()), rule.tie)
+            if horizons is not None and row > n_fitted and reach >= horizons.item(row) ** 2:
                 return trace, row
             slot = int((candidates <= reach).argmax())
-            if latest_row and _absorb(trace, latest_row[slot], row, rule.threshold):
+            gap = candidates.item(slot)
+            if latest_row and (share := absorb(latest_row[slot], row, gap)):
+                # Distances to a merged mean follow from those to its parts (Lance and Williams).
+                squared[:, slot] = (1 - share) * (squared[:, slot] - share * gap) + share * to_row
                 latest_row[slot] = row
             else:
                 slot = len(latest_row)
+                squared[:, slot] = to_row
                 latest_row.append(row)
-            means[slot] = mean = trace.linear_sum[row] / trace.n[row]
-            squared[:, slot] = norms - 2 * chunk.dot(mean) + mean.dot(mean)
+            moved[slot] = row
+        means[list(moved)] = trace.take(list(moved.values())).means()
     return trace, len(points)
-
-
-def _absorb(trace: Summaries, summary: int, row: int, threshold: float) -> bool:
-    """Add a summary to the row and give the row its id, unless their sum would be too wide."""
-    n = int(trace.n[summary] + trace.n[row])
-    linear_sum = trace.linear_sum[summary] + trace.linear_sum[row]
-    squared_sum = trace.squared_sum[summary] + trace.squared_sum[row]
-    if squared_sum / n - linear_sum.dot(linear_sum) / n / n > threshold**2 + ROUNDING:
-        return False
-    trace.cf_id[row] = trace.cf_id[summary]
-    trace.n[row] = n
-    trace.linear_sum[row] = linear_sum
-    trace.squared_sum[row] = squared_sum
-    return True
-
-
-def last_rows(*columns: np.ndarray) -> np.ndarray:
-    """The last position of each combination of values, in order of first appearance."""
-    combinations = zip(*(column.tolist() for column in columns))
-    last = {combination: position for position, combination in enumerate(combinations)}
-    return np.fromiter(last.values(), np.int64, len(last))

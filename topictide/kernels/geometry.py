@@ -9,13 +9,15 @@ import numpy as np
 # Squared distances that differ by less than this are equal but for rounding.
 ROUNDING = 1e-14
 
-_CELLS_PER_CHUNK = 1 << 19
-_FEWEST_CHUNK_ROWS = 32
+# How many distances stay in the processor's cache together.
+CELLS_PER_CHUNK = 1 << 18
+
+_FEWEST_CHUNK_ROWS = 128
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
-    """The squared length of each row."""
-    return np.einsum("ij,ij->i", vectors, vectors)
+    """The squared length of each vector, taken along the last axis."""
+    return np.einsum("...i,...i->...", vectors, vectors)
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -38,13 +40,23 @@ def tie_reach(squared: np.ndarray | float, tie: float) -> np.ndarray | float:
 
 
 def first_nearest(squared: np.ndarray, tie: float) -> np.ndarray:
-    """For each row of squared distances, the first column that ties with the smallest."""
-    return (squared <= tie_reach(squared.min(axis=1), tie)[:, None]).argmax(axis=1)
+    """Along the last axis of squared distances, the first that ties with the smallest."""
+    return (squared <= tie_reach(squared.min(axis=-1, keepdims=True), tie)).argmax(axis=-1)
+
+
+def take_nearest(squared: np.ndarray, count: int, tie: float) -> np.ndarray:
+    """Strike each row's `count` smallest distances out; return their columns, padded with -1."""
+    rows, columns = np.arange(len(squared)), np.full((len(squared), count), -1)
+    for place in range(min(count, squared.shape[1])):
+        winners = first_nearest(squared, tie)
+        columns[:, place] = np.where(np.isfinite(squared[rows, winners]), winners, -1)
+        squared[rows, winners] = np.inf
+    return columns
 
 
 def row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Cut the rows of a distance matrix into pieces that stay in the processor's cache."""
-    size = max(_CELLS_PER_CHUNK // max(n_columns, 1), _FEWEST_CHUNK_ROWS)
+    """Cut the rows of a distance matrix into pieces of about `CELLS_PER_CHUNK`."""
+    size = max(CELLS_PER_CHUNK // max(n_columns, 1), _FEWEST_CHUNK_ROWS)
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
@@ -58,15 +70,34 @@ def nearest_means(
     """The positions of each vector's `count` nearest means, padded with -1.
 
     `sides` holds a code for each vector and for each mean; pairs with equal codes are skipped.
+    Single precision settles the clear cases at a third of the cost. A row whose ranking its
+    rounding error could change is searched again in double precision.
     """
-    positions = np.full((len(vectors), count), -1)
-    for chunk in row_chunks(len(vectors), len(means)):
-        squared = squared_distances(vectors[chunk], means)
+
+    def apart(squared: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
         if sides is not None:
-            squared[sides[0][chunk, None] == sides[1]] = np.inf
-        rows = np.arange(len(squared))
-        for place in range(min(count, len(means))):
-            winners = first_nearest(squared, tie)
-            positions[chunk, place] = np.where(np.isfinite(squared[rows, winners]), winners, -1)
-            squared[rows, winners] = np.inf
-    return positions
+            squared[sides[0][rows, None] == sides[1]] = np.inf
+        return squared
+
+    positions = np.empty((len(vectors), count + 1), np.int64)
+    scores, norms = np.empty(positions.shape), squared_norms(means)
+    with np.errstate(over="ignore", invalid="ignore"):
+        left = np.column_stack([-2 * vectors, np.ones(len(vectors))]).astype(np.float32)
+        right = np.column_stack([means, norms]).astype(np.float32)
+        for chunk in row_chunks(len(vectors), len(means)):
+            rough = apart(left[chunk] @ right.T, chunk)
+            for place in range(count + 1):
+                winners = np.arange(len(rough)), rough.argmin(axis=1)
+                positions[chunk, place], scores[chunk, place] = winners[1], rough[winners]
+                rough[winners] = np.inf
+        gaps = np.diff(scores)
+
+    greatest = 2 * (squared_norms(vectors)[:, None] + norms.max())
+    error = (vectors.shape[1] + 4) * np.finfo(np.float32).eps * greatest
+    is_clear = np.isfinite(gaps) & (gaps > tie_reach(greatest, tie) - greatest + error)
+    unclear = np.flatnonzero(~is_clear.all(axis=1))
+    for chunk in row_chunks(len(unclear), len(means)):
+        rows = unclear[chunk]
+        squared = apart(squared_distances(vectors[rows], means), rows)
+        positions[rows, :count] = take_nearest(squared, count, tie)
+    return positions[:, :count]

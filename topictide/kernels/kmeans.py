@@ -1,4 +1,4 @@
-"""Starting centres from a bounded sample."""
+"""K-means on a bounded sample."""
 
 from __future__ import annotations
 
@@ -9,25 +9,8 @@ from topictide.kernels.geometry import ROUNDING, nearest_means, squared_distance
 _TRIALS = 6
 
 
-def sample_centres(points: np.ndarray, weights: np.ndarray, count: int, passes: int) -> np.ndarray:
-    """Up to `count` weighted k-means centres, each of them the nearest for some point."""
-    centres = _spread_out(points, weights, count)
-    labels = nearest_means(points, centres)[:, 0]
-    for _ in range(passes):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, labels, points * weights[:, None])
-        moved = sums / np.bincount(labels, weights)[:, None]
-        previous, labels = labels, nearest_means(points, moved)[:, 0]
-        if len(np.unique(labels)) < len(centres):
-            break
-        centres = moved
-        if np.array_equal(previous, labels):
-            break
-    return centres
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, SODA 2007) with a fixed seed."""
+def spread_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` distinct points, by greedy k-means++ (Arthur and Vassilvitskii, SODA 2007)."""
     random = np.random.default_rng(0)
     chosen = [int(weights.argmax())]
     nearest = squared_distances(points[chosen], points)[0]
@@ -41,3 +24,23 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarr
         chosen.append(int(trials[best]))
         nearest = outcomes[best]
     return points[chosen]
+
+
+def move_centres(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One Lloyd pass. A centre that is nearest to no point disappears."""
+    labels = nearest_means(points, centres)[:, 0]
+    sums = np.column_stack([np.bincount(labels, axis * weights) for axis in points.T])
+    totals = np.bincount(labels, weights)
+    return sums[totals > 0] / totals[totals > 0, None]
+
+
+def sample_centres(points: np.ndarray, weights: np.ndarray, count: int, passes: int) -> np.ndarray:
+    """Up to `count` weighted k-means centres, each of them the nearest for some point."""
+    centres = spread_centres(points, weights, count)
+    moved = move_centres(points, weights, centres)
+    for _ in range(passes):
+        following = move_centres(points, weights, moved)
+        if len(following) < len(centres) or np.array_equal(moved, centres):
+            break
+        centres, moved = moved, following
+    return centres

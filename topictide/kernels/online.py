@@ -1,127 +1,91 @@
-"""Fitting, regrouping and identifying for one small key: after every arrival, or every step."""
+"""Fitting, regrouping and identifying in one task, for a key that is small enough."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from topictide.kernels.fold import Summaries, fold, last_rows
-from topictide.kernels.geometry import nearest_means
-from topictide.kernels.regroup import Regrouper
-from topictide.kernels.tracker import Identity, IdTracker
+from topictide.kernels.fold import Summaries, fold
+from topictide.kernels.regroup import Versions, find_moves
+from topictide.kernels.runs import last_rows
+from topictide.kernels.tracker import ENTRY_FIELDS, Entry, IdTracker, Update, entry_values
 from topictide.settings import FitRule
 
 KEY_STATE_SCHEMA = (
-    "cf_ids array<bigint>, counts array<bigint>, linear_sums binary, squared_sums array<double>, "
-    "uuids array<string>, vectors binary, "
-    "identities array<struct<born_step:bigint,born_label:int,size:int,stored:int,updates:int>>, "
-    "documents array<struct<label:int,current:int,carried:array<int>>>"
-)
-
-UPDATE_SCHEMA = (
-    "born_step bigint, born_label bigint, updates bigint, n_documents bigint, first_uuid string, "
-    "added array<string>"
+    "seqs array<bigint>, uuids array<string>, vectors binary, summaries binary, moves binary, "
+    "entries binary"
 )
 
 
 class KeyState(NamedTuple):
-    """What the state store keeps for a key. Matrices are packed doubles; texts are not kept."""
+    """What a key keeps between batches, as packed matrices. Texts are not kept.
+
+    Arrivals are numbered from 1. A document has the number of its first arrival, and a label that
+    of the arrival that started its summary.
+    """
 
-    cf_ids: Sequence[int] = ()
-    counts: Sequence[int] = ()
-    linear_sums: bytes = b""
-    squared_sums: Sequence[float] = ()
+    seqs: Sequence[int] = ()
     uuids: Sequence[str] = ()
     vectors: bytes = b""
-    identities: Sequence[tuple] = ()
-    documents: Sequence[tuple] = ()
+    summaries: bytes = b""
+    moves: bytes = b""
+    entries: bytes = b""
 
 
 def advance(
-    state: KeyState, seqs: Sequence[int], uuids: Sequence[str], vectors: np.ndarray, rule: FitRule
-) -> tuple[KeyState, list[list[dict]]]:
-    """Take unit vectors in the given order; return the new state and each arrival's updates."""
-
-    def unpack(packed: bytes) -> np.ndarray:
-        return np.frombuffer(packed).reshape(-1, vectors.shape[1])
-
-    rows = Summaries(
-        np.array([*state.cf_ids, *seqs]),
-        np.array([*state.counts, *[1] * len(seqs)]),
-        np.concatenate([unpack(state.linear_sums), vectors]),
-        np.concatenate([state.squared_sums, np.ones(len(seqs))]),
-    )
-    n_fitted = len(state.cf_ids)
-    trace, _ = fold(rows, n_fitted, rule)
-    means, cf_ids = trace.means(), trace.cf_id.tolist()
-
-    label_of = {cf_id: label for label, cf_id in enumerate(dict.fromkeys(cf_ids))}
-    names = list(dict.fromkeys([*state.uuids, *uuids]))
-    number_of = {uuid: number for number, uuid in enumerate(names)}
-    regrouper = Regrouper(unpack(state.vectors), means[:n_fitted], len(seqs), rule.tie)
-    tracker = IdTracker((Identity(*fields) for fields in state.identities), state.documents)
-
-    updates = []
-    for row, (seq, uuid, vector) in enumerate(zip(seqs, uuids, vectors), n_fitted):
-        moves = regrouper.arrive(number_of[uuid], vector, label_of[cf_ids[row]], means[row])
-        updates.append(_announce(tracker, moves, seq, names))
-
-    model = trace.take(last_rows(trace.cf_id))
+    state: KeyState,
+    seqs: Sequence[int],
+    uuids: Sequence[str],
+    vectors: np.ndarray,
+    rule: FitRule,
+    steps: np.ndarray | None = None,
+) -> tuple[KeyState, list[list[int]], list[Update]]:
+    """Take unit vectors in the given order.
+
+    Each arrival is a step with the arrival's number, unless `steps` gives the ascending steps of
+    all arrivals so far, old and new.
+
+    Returns:
+        The new state, the moves (step, document, label) and the updates.
+    """
+    n_old, width = len(state.uuids), vectors.shape[1]
+    uuids, numbers = [*state.uuids, *uuids], np.arange(n_old + len(vectors)) + 1
+    steps = numbers if steps is None else steps
+    before = steps[n_old] - 1
+
+    prior = _unpack_model(state.summaries, width)
+    arrivals = Summaries.of_vectors(numbers[n_old:], vectors)
+    trace, _ = fold(Summaries(*map(np.concatenate, zip(prior, arrivals))), len(prior.n), rule)
+    fitted_at = np.concatenate([np.full(len(prior.n), before), steps[n_old:]])
+    means = Versions.of(trace.cf_id, fitted_at, trace.n, trace.means())
+
+    debuts: dict[str, int] = {}
+    names = np.array([debuts.setdefault(uuid, number) for number, uuid in enumerate(uuids, 1)])
+    stored = np.concatenate([_unpack(state.vectors, np.float64, width), vectors])
+    documents = Versions.of(names, steps, np.ones_like(names), stored)
+    moves = find_moves(documents, means, before, rule.tie)
+
+    entries = [Entry(*row) for row in _unpack(state.entries, np.int64, len(ENTRY_FIELDS)).tolist()]
+    tracker = IdTracker(entries, _unpack(state.moves, np.int64, 3).tolist())
+    updates = list(tracker.advance(moves.tolist()))
+
     saved = KeyState(
-        model.cf_id.tolist(),
-        model.n.tolist(),
-        model.linear_sum.tobytes(),
-        model.squared_sum.tolist(),
-        names,
-        regrouper.vectors.tobytes(),
-        [astuple(identity) for identity in tracker.identities],
-        tracker.snapshot(),
+        [*state.seqs, *seqs],
+        uuids,
+        stored.tobytes(),
+        np.column_stack(trace.take(last_rows(trace.cf_id))).tobytes(),
+        state.moves + moves.tobytes(),
+        np.array([entry_values(entry) for entry in tracker.entries], np.int64).tobytes(),
     )
-    return saved, updates
-
-
-def replay_in_steps(
-    steps: np.ndarray, seqs: np.ndarray, uuids: Sequence[str], vectors: np.ndarray, rule: FitRule
-) -> Iterator[dict]:
-    """Take unit vectors from an empty state, and yield the updates at the end of each `step`."""
-    trace, _ = fold(Summaries(seqs, np.ones_like(seqs), vectors, np.ones(len(seqs))), 0, rule)
-    means = trace.means()
-    tracker, known = IdTracker(), np.full(len(seqs), -1)
-    summary_rows, document_rows = {}, {}
-    for rows in np.split(np.arange(len(seqs)), np.flatnonzero(np.diff(steps)) + 1):
-        summary_rows.update(zip(trace.cf_id[rows].tolist(), rows))
-        document_rows.update((uuids[row], row) for row in rows)
-        stored, model = vectors[list(document_rows.values())], list(summary_rows.values())
-        nearest = nearest_means(stored, means[model], tie=rule.tie)[:, 0]
-        moved = np.flatnonzero(nearest != known[: len(nearest)])
-        known[moved] = nearest[moved]
-        moves = list(zip(moved.tolist(), trace.cf_id[model][nearest[moved]].tolist()))
-        step = int(steps[rows[0]])
-        for update in _announce(tracker, moves, step, list(document_rows)):
-            yield {**update, "step": step}
-
-
-def _announce(
-    tracker: IdTracker, moves: list[tuple[int, int]], step: int, names: Sequence[str]
-) -> list[dict]:
-    """Apply one step's (document, label) moves, and describe the clusters that changed."""
-    touched = {label for _, label in moves} | {tracker.move(*move) for move in moves}
-    occupied = [label for label in touched if tracker.members.get(label)]
-    updates = []
-    for earliest, label in sorted((min(tracker.members[label]), label) for label in occupied):
-        identity, emitted, added = tracker.identify(label, step)
-        if emitted:
-            updates.append(
-                {
-                    "born_step": identity.born_step,
-                    "born_label": identity.born_label,
-                    "updates": identity.updates,
-                    "n_documents": identity.size,
-                    "first_uuid": names[earliest],
-                    "added": [names[document] for document in added],
-                }
-            )
-    return updates
+    return saved, moves.tolist(), updates
+
+
+def _unpack(packed: bytes, dtype: type, width: int) -> np.ndarray:
+    return np.frombuffer(packed, dtype).reshape(-1, width)
+
+
+def _unpack_model(packed: bytes, width: int) -> Summaries:
+    rows = _unpack(packed, np.float64, width + 3)
+    return Summaries(*rows[:, :2].astype(np.int64).T, rows[:, 2:-1], rows[:, -1])

@@ -1,60 +1,130 @@
-"""Keeps the documents of one small key with their nearest mean while the means move."""
+"""When each of a block of documents changes its nearest mean, while the means move.
+
+Documents do not influence one another here, so a key's documents can be followed in any number
+of blocks.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
-from topictide.kernels.geometry import first_nearest, row_chunks, squared_distances, tie_reach
+from topictide.kernels.geometry import (
+    CELLS_PER_CHUNK,
+    ROUNDING,
+    first_nearest,
+    row_chunks,
+    squared_distances,
+    squared_norms,
+)
+from topictide.kernels.runs import run_starts
+
+_NEVER = np.iinfo(np.int64).max
+_LEGS_PER_DOUBLING = 3
+
+
+class Versions(NamedTuple):
+    """Means of `n` vectors. Each stands for a `name` from step `since` until another step."""
+
+    name: np.ndarray
+    since: np.ndarray
+    until: np.ndarray
+    n: np.ndarray
+    vector: np.ndarray
 
+    @classmethod
+    def of(cls, name: np.ndarray, step: np.ndarray, n: np.ndarray, vector: np.ndarray) -> Versions:
+        """Sort rows by name and step, and let each last until the next of its name."""
+        rows = cls(name, step, np.full(len(name), _NEVER), n, vector).take(np.lexsort((step, name)))
+        np.copyto(rows.until[:-1], rows.since[1:], where=rows.name[:-1] == rows.name[1:])
+        return rows
 
-class Regrouper:
-    """Gives the answer of a full search after every arrival, without doing one.
+    def take(self, rows: np.ndarray | slice) -> Versions:
+        """The versions at the given positions."""
+        return Versions(*(column[rows] for column in self))
 
-    An arrival moves one mean. Each document keeps the distance to its own mean and a lower bound
-    for all others (Hamerly, SDM 2010), and is searched again only when the two meet.
+    def during(self, start: int, end: int) -> Versions:
+        """What is left of the versions between two steps."""
+        since, until = np.maximum(self.since, start), np.minimum(self.until, end)
+        return self._replace(since=since, until=until).take(since < until)
+
+
+def find_moves(documents: Versions, means: Versions, after: int, tie: float) -> np.ndarray:
+    """The rows (step, document, label) at which a document gets its first or another nearest mean.
+
+    Only the steps beyond `after` are reported, in ascending order.
     """
+    sighted = _sightings(documents.during(after, _NEVER), means.during(after, _NEVER), tie)
+    rows = np.concatenate([np.column_stack(columns) for columns in sighted])
+    rows = rows[np.lexsort((rows[:, 0], rows[:, 1]))]
+    moves = rows[run_starts(rows[:, 1], rows[:, 2])]
+    moves = moves[moves[:, 0] > after]
+    return moves[np.argsort(moves[:, 0], kind="stable")]
+
+
+def _sightings(documents: Versions, means: Versions, tie: float) -> Iterator[tuple]:
+    """Columns (step, document, nearest label) for a set of steps that includes every change.
+
+    Most documents have one possible winner throughout. For the others the time is halved, which
+    tightens the bounds, until it is cheap to look at every step.
+    """
+    if not len(documents.name):
+        return
+    rows, labels = map(np.concatenate, zip(*_contenders(documents, means, tie)))
+    alone = np.bincount(rows)[rows] == 1
+    yield documents.since[rows[alone]], documents.name[rows[alone]], labels[alone]
+    if alone.all():
+        return
+
+    documents, labels = documents.take(np.unique(rows[~alone])), np.unique(labels[~alone])
+    means = means.take(np.isin(means.name, labels))
+    steps = np.union1d(documents.since, means.since)
+    if len(steps) == 1 or len(documents.name) * len(labels) * len(steps) <= CELLS_PER_CHUNK:
+        for chunk in row_chunks(len(documents.name), len(labels) * len(steps)):
+            yield _at_every_step(documents.take(chunk), means, labels, steps, tie)
+        return
+    middle = steps[len(steps) // 2]
+    for start, end in ((steps[0], middle), (middle, _NEVER)):
+        yield from _sightings(documents.during(start, end), means.during(start, end), tie)
+
+
+def _contenders(documents: Versions, means: Versions, tie: float) -> Iterator[tuple]:
+    """Columns (row of a document, label) for every label that might ever be nearest to it.
+
+    A heavy mean hardly moves, so each path is cut into a few legs, and a ball stands for a leg.
+    """
+    legs = run_starts(means.name, np.floor(_LEGS_PER_DOUBLING * np.log2(means.n)))
+    balls = means.take(legs)._replace(until=np.maximum.reduceat(means.until, legs))
+    drift = means.vector - np.repeat(balls.vector, np.diff(legs, append=len(means.name)), axis=0)
+    radii = np.sqrt(np.maximum.reduceat(squared_norms(drift), legs)) + 2 * ROUNDING**0.5
+    firsts = run_starts(balls.name)
+
+    for chunk in row_chunks(len(documents.name), len(legs)):
+        since, until = documents.since[chunk, None], documents.until[chunk, None]
+        distances = np.sqrt(np.abs(squared_distances(documents.vector[chunk], balls.vector)))
+        meets = (balls.since < until) & (since < balls.until)
+        # The winner is never farther away than any one label that is there from the start.
+        farthest = np.maximum.reduceat((distances + radii) * meets, firsts, axis=1)
+        farthest[since < balls.since[firsts]] = np.inf
+        is_close = meets & (distances - radii <= farthest.min(axis=1, keepdims=True) + tie)
+        rows, columns = np.nonzero(np.logical_or.reduceat(is_close, firsts, axis=1))
+        yield rows + chunk.start, balls.name[firsts[columns]]
+
+
+def _at_every_step(
+    documents: Versions, means: Versions, labels: np.ndarray, steps: np.ndarray, tie: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # Column 0 of the distances is infinite, and stands for a label that does not exist yet.
+    current = np.zeros((len(steps), len(labels)), np.int64)
+    cells = np.searchsorted(steps, means.since), np.searchsorted(labels, means.name)
+    current[cells] = np.arange(len(means.name)) + 1
+    squared = np.full((len(documents.name), len(means.name) + 1), np.inf)
+    squared[:, 1:] = squared_distances(documents.vector, means.vector)
 
-    def __init__(self, vectors: np.ndarray, means: np.ndarray, arrivals: int, tie: float) -> None:
-        """Start from the stored unit vectors and means, with room for `arrivals` more of each."""
-        self._n_documents, self._n_means, self._tie = len(vectors), len(means), tie
-        self._vectors = np.pad(vectors, ((0, arrivals), (0, 0)))
-        self._means = np.pad(means, ((0, arrivals), (0, 0)))
-        self._labels = np.full(len(self._vectors), -1)
-        self._own = np.zeros(len(self._vectors))
-        self._others = np.zeros(len(self._vectors))
-
-    @property
-    def vectors(self) -> np.ndarray:
-        """The latest vector of each document."""
-        return self._vectors[: self._n_documents]
-
-    def arrive(
-        self, document: int, vector: np.ndarray, label: int, mean: np.ndarray
-    ) -> list[tuple[int, int]]:
-        """Set a document's vector and a label's mean; return the (document, label) moves."""
-        self._n_documents = count = max(self._n_documents, document + 1)
-        self._n_means = max(self._n_means, label + 1)
-        self._vectors[document], self._means[label] = vector, mean
-
-        own, others = self._own[:count], self._others[:count]
-        squared = self.vectors.dot(-2 * mean) + (1 + mean.dot(mean))
-        is_member = self._labels[:count] == label
-        np.copyto(own, squared, where=is_member)
-        squared[is_member] = np.inf
-        np.minimum(others, squared, out=others)
-        others[document] = 0
-
-        unsure = np.flatnonzero(others <= tie_reach(own, self._tie))
-        chunks = row_chunks(len(unsure), self._n_means)
-        return [move for chunk in chunks for move in self._search(unsure[chunk])]
-
-    def _search(self, documents: np.ndarray) -> list[tuple[int, int]]:
-        squared = squared_distances(self._vectors[documents], self._means[: self._n_means])
-        labels = first_nearest(squared, self._tie)
-        rows = np.arange(len(documents))
-        self._own[documents] = squared[rows, labels]
-        squared[rows, labels] = np.inf
-        self._others[documents] = squared.min(axis=1)
-        moved = labels != self._labels[documents]
-        self._labels[documents] = labels
-        return list(zip(documents[moved].tolist(), labels[moved].tolist()))
+    nearest = first_nearest(squared[:, np.maximum.accumulate(current)], tie)
+    present = (documents.since[:, None] <= steps) & (steps < documents.until[:, None])
+    nearest[~present] = -1
+    rows, columns = np.nonzero(present & (np.diff(nearest, prepend=-1) != 0))
+    return steps[columns], documents.name[rows], labels[nearest[rows, columns]]

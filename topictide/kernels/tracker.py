@@ -1,120 +1,168 @@
-"""Stable ids for one small key. `operators.tracking` states the same rule as joins."""
+"""Stable ids, one step after the other. `operators.tracking` states the same rule as joins."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, fields
+from heapq import heappop, heappush
+from itertools import groupby, pairwise
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 
-@dataclass
-class Identity:
-    """A stable id, named by the step and the label of the cluster that first had it."""
+class Update(NamedTuple):
+    """A cluster that must be announced. `first` is its earliest member."""
 
+    step: int
+    label: int
     born_step: int
     born_label: int
-    size: int = 0
-    stored: int = 0
+    first: int
+    n_documents: int
+    updates: int
+
+
+@dataclass(slots=True, eq=False)
+class Entry:
+    """A stable id, named by the step and the label of the cluster that first had it.
+
+    It remembers the members that `stored_label` had at `stored_step`, without listing them. The
+    last two fields sum those members' present labels, which tells when they are together again.
+    """
+
+    born_step: int
+    born_label: int
+    stored_step: int = 0
+    first: int = 0
+    stored_label: int = 0
+    n_documents: int = 0
     updates: int = 0
+    live: int = 0
+    label_sum: int = 0
+    label_squares: int = 0
+
+    def is_together(self) -> bool:
+        """Whether all members have one label, which is so when their labels have no variance."""
+        return self.label_sum**2 == self.n_documents * self.label_squares
+
+    def give_to(self, step: int, label: int, first: int, size: int) -> bool:
+        """Become the id of a cluster that holds all members; return whether that is news."""
+        is_news = size != self.n_documents or not self.live
+        if size != self.n_documents:
+            self.stored_step, self.first, self.stored_label = step, first, label
+        self.n_documents = size
+        self.updates += is_news
+        return is_news
+
+
+ENTRY_FIELDS = [field.name for field in fields(Entry)]
+entry_values = attrgetter(*ENTRY_FIELDS)
+
+_stored_step = attrgetter("stored_step")
+
 
+def best_match(inside: Collection[Entry], size: int) -> Entry | None:
+    """Of the entries inside a cluster, the one that equals it, else the earliest stored."""
 
-class Outcome(NamedTuple):
-    """A cluster's id at one step, and the documents that carry it for the first time."""
+    def rank(entry: Entry) -> tuple:
+        return entry.n_documents != size, entry.stored_step, entry.first, entry.stored_label
 
-    identity: Identity
-    emitted: bool
-    added: list[int]
+    return min(inside, key=rank, default=None)
 
 
 class IdTracker:
-    """Follows numbered documents as they move between labels.
+    """Turns moves (step, document, label) into updates. Lower document numbers arrived earlier.
 
-    The set that an id remembers is every document that ever carried it. The tracker counts how
-    much of each set lies under each label, so a step costs only as much as what moved.
+    It needs the past only of documents that will move. All others under a label can be given as
+    one past move of the earliest of them, with their number as a fourth value.
     """
 
-    def __init__(
-        self,
-        identities: Iterable[Identity] = (),
-        documents: Iterable[tuple[int, int, Iterable[int]]] = (),
-    ) -> None:
-        """Start empty, or from the identities and the `snapshot` of an earlier tracker."""
-        self.identities = list(identities)
-        self.members: dict[int, set[int]] = defaultdict(set)
-        self._clock = max((identity.stored for identity in self.identities), default=0)
-        self._label_of: dict[int, int] = {}
-        self._id_of: dict[int, int] = {}
-        self._carried: dict[int, set[int]] = defaultdict(set)
-        self._overlap: dict[int, Counter[int]] = defaultdict(Counter)
-        self._label_id: dict[int, int] = {}
-        self._entrants: dict[int, set[int]] = defaultdict(set)
-        for document, (label, current, carried) in enumerate(documents):
-            self._id_of[document] = current
-            self._carried[document].update(carried)
-            self.move(document, label)
-
-    def snapshot(self) -> list[tuple[int, int, list[int]]]:
-        """Each document's label, its current id and all the ids it has carried."""
-        return [
-            (label, self._id_of[document], sorted(self._carried[document]))
-            for document, label in sorted(self._label_of.items())
-        ]
-
-    def move(self, document: int, label: int) -> int | None:
-        """Put a document under a label, and return the label it had."""
-        previous = self._label_of.get(document)
-        if previous != label:
-            self._leave(document)
-            self._label_of[document] = label
-            self.members[label].add(document)
-            self._entrants[label].add(document)
-            self._overlap[label].update(self._carried[document])
-        return previous
-
-    def remove(self, document: int) -> None:
-        """Note that a document is absent. The sets that list it go on doing so."""
-        self._leave(document)
-        del self._id_of[document]
-
-    def identify(self, label: int, step: int) -> Outcome:
-        """Give an id to the documents under a label, once all moves of the step are made."""
-        members = self.members[label]
-        number = self._inherited(label)
-        if number is None:
-            number = len(self.identities)
-            self.identities.append(Identity(step, label))
-        identity = self.identities[number]
-
-        entrants = self._entrants.pop(label, ())
-        suspects = entrants if self._label_id.get(label) == number else members
-        renamed = [document for document in suspects if self._id_of.get(document) != number]
-        added = sorted(document for document in renamed if number not in self._carried[document])
-        for document in renamed:
-            self._id_of[document] = number
-            self._carried[document].add(number)
-        self._label_id[label] = number
-        if added:
-            self._clock += 1
-            identity.stored = self._clock
-            identity.size = self._overlap[label][number] = len(members)
-        if renamed:
-            identity.updates += 1
-        return Outcome(identity, bool(renamed), added)
-
-    def _inherited(self, label: int) -> int | None:
-        """The id whose set equals the label's members, else the earliest-stored one inside."""
-        size = len(self.members[label])
-        contained = [
-            (shared != size, self.identities[number].stored, number)
-            for number, shared in self._overlap[label].items()
-            if shared == self.identities[number].size
-        ]
-        return min(contained)[2] if contained else None
-
-    def _leave(self, document: int) -> None:
-        label = self._label_of.pop(document, None)
-        if label is not None:
-            self.members[label].remove(document)
-            self._entrants[label].discard(document)
-            self._overlap[label].subtract(self._carried[document])
+    def __init__(self, entries: Iterable[Entry] = (), past: Iterable[Sequence[int]] = ()) -> None:
+        """Start from the entries as they stood after the `past` moves, which are in step order."""
+        self.entries = sorted(entries, key=_stored_step)
+        self._paths: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._sizes: dict[int, int] = defaultdict(int)
+        self._entrants: dict[int, list[int]] = defaultdict(list)
+        self._stored: dict[int, list[Entry]] = defaultdict(list)
+        self._inside: dict[int, set[Entry]] = defaultdict(set)
+        self._live: dict[int, Entry] = {}
+        for move in past:
+            self._place(*move)
+        for entry in self.entries:
+            self._stored[entry.stored_label].append(entry)
+            if entry.is_together():
+                self._inside[entry.label_sum // entry.n_documents].add(entry)
+            if entry.live:
+                self._live[entry.label_sum // entry.n_documents] = entry
+
+    def advance(self, moves: Iterable[Sequence[int]]) -> Iterator[Update]:
+        """Make the moves, and at the end of each step identify the clusters that they changed."""
+        for step, made in groupby(moves, itemgetter(0)):
+            touched = {label for move in made for label in self._move(*move)}
+            before = [self._live.pop(label) for label in touched if label in self._live]
+            occupied = [label for label in touched if self._sizes[label]]
+            yield from filter(None, [self._identify(step, label) for label in occupied])
+            for entry in before:
+                entry.live = 0
+            for label in occupied:
+                self._live[label].live = 1
+
+    def rehearse(self, moves: Iterable[Sequence[int]]) -> set[Entry]:
+        """Make the moves without identifying; return the entries that `advance` could pick."""
+        at_first = {label: set(inside) for label, inside in self._inside.items()}
+        candidates = set()
+        for move in moves:
+            for label in self._move(*move):
+                candidates.update(at_first.pop(label, ()), self._inside[label])
+        return candidates
+
+    def _place(self, step: int, document: int, label: int, weight: int = 1) -> None:
+        path = self._paths[document]
+        if path:
+            self._sizes[path[-1][1]] -= weight
+        path.append((step, label))
+        self._sizes[label] += weight
+        heappush(self._entrants[label], document)
+
+    def _move(self, step: int, document: int, label: int) -> tuple[int, ...]:
+        """Place a document, tell the entries that remember it, and return the labels concerned."""
+        self._place(step, document, label)
+        path = self._paths[document]
+        if len(path) == 1:
+            return (label,)
+        left = path[-2][1]
+        for (since, home), (until, _) in pairwise(path):
+            stored = self._stored[home]
+            start = bisect_left(stored, since, key=_stored_step)
+            for entry in stored[start : bisect_left(stored, until, start, key=_stored_step)]:
+                entry.label_sum += label - left
+                entry.label_squares += label**2 - left**2
+                self._inside[left].discard(entry)
+                if entry.is_together():
+                    self._inside[label].add(entry)
+        return left, label
+
+    def _identify(self, step: int, label: int) -> Update | None:
+        size, entrants = self._sizes[label], self._entrants[label]
+        while self._paths[entrants[0]][-1][1] != label:
+            heappop(entrants)
+
+        entry = best_match(self._inside[label], size)
+        if entry is None:
+            entry = Entry(step, label)
+            self.entries.append(entry)
+            self._inside[label].add(entry)
+        elif entry.n_documents < size:
+            stored = self._stored[entry.stored_label]
+            del stored[bisect_left(stored, entry.stored_step, key=_stored_step)]
+        if entry.n_documents < size:
+            self._stored[label].append(entry)
+            entry.label_sum, entry.label_squares = size * label, size * label**2
+
+        self._live[label] = entry
+        if not entry.give_to(step, label, entrants[0], size):
+            return None
+        born = entry.born_step, entry.born_label
+        return Update(step, label, *born, entry.first, size, entry.updates)

@@ -8,19 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topictide.operators.cells import train_cells
+from topictide.operators.cells import Cells, lottery, train_cells
 from topictide.operators.groups import join_on
-from topictide.operators.nearest import (
-    NEAREST,
-    NeighbourSearch,
-    Wanted,
-    centroids_of,
-    merge_neighbours,
-)
+from topictide.operators.nearest import NEAREST, NeighbourSearch, Wanted, centroids_of
 from topictide.session import materialize
 
-# With fewer summaries than this, nearly every cell would have to be probed.
-_SMALLEST_INDEXED_MODEL = 256
+_CALIBRATION_ROWS = 1000
 
 
 def approximate_neighbours(
@@ -28,13 +21,15 @@ def approximate_neighbours(
     model: DataFrame,
     row_id: Sequence[str],
     wanted: Wanted = NEAREST,
-    effort: float = 1.5,
+    recall: float = 0.98,
+    exact_below: int = 2000,
 ) -> DataFrame:
     """Replace each row's `vector` by its `neighbours`, looking only in the most promising cells.
 
-    The model is divided into about sqrt(size) cells, of which a row probes `effort` times the
-    square root. Distances are true ones, but a nearer summary may lie in a cell that was not
-    probed. A row that finds too few neighbours is searched exactly.
+    The model is divided into about sqrt(size) cells. A row probes as many of them as it takes to
+    find the share `recall` of the true neighbours of a sample of the rows. Distances are true
+    ones, but a nearer summary may lie in a cell that was not probed. A row that finds too few
+    neighbours is searched exactly, and so is a model of fewer than `exact_below` summaries.
     """
     centroids = centroids_of(model, *([wanted.apart] if wanted.apart else []))
 
@@ -42,15 +37,16 @@ def approximate_neighbours(
         return NeighbourSearch(centroids, wanted=wanted).find(chosen, row_id).drop("vector")
 
     size = model.count()
-    if size < _SMALLEST_INDEXED_MODEL:
+    if size < exact_below:
         return search_exactly(rows)
 
     cells = train_cells(model, size, math.isqrt(size))
-    probes = math.ceil(effort * math.sqrt(len(cells.centres)))
     filed = materialize(centroids.withColumn("cell", cells.nearest(F.col("centroid"))[0]))
-    probing = rows.withColumn("cell", F.explode(cells.nearest(F.col("vector"), probes)))
-    partial = NeighbourSearch(filed, ["cell"], wanted).find(probing, row_id)
-    found = materialize(merge_neighbours(partial.drop("cell", "vector"), row_id, wanted))
+    sample = rows.where(lottery(F.struct(*row_id)) * rows.count() <= _CALIBRATION_ROWS)
+    truth = NeighbourSearch(filed, wanted=wanted).find(materialize(sample), row_id)
+    choices = cells.nearest(F.col("vector"), _probes_needed(truth, cells, recall))
+    probed = NeighbourSearch(filed, ["cell"], wanted).find_among(rows, row_id, choices)
+    found = materialize(probed.drop("vector"))
 
     complete = F.size("neighbours") == wanted.count
     lacking = found.where(~complete).select(*row_id)
@@ -58,3 +54,11 @@ def approximate_neighbours(
         return found
     searched_again = search_exactly(join_on(rows, lacking, row_id, "left_semi"))
     return found.where(complete).unionByName(searched_again)
+
+
+def _probes_needed(truth: DataFrame, cells: Cells, recall: float) -> int:
+    """How far down its list of cells a row must go to reach this share of the true neighbours."""
+    ranked = truth.withColumn("choices", cells.nearest(F.col("vector"), len(cells.centres)))
+    finds = ranked.select("choices", F.explode("neighbours.cell").alias("cell"))
+    depth = F.array_position("choices", F.col("cell"))
+    return math.ceil(finds.agg(F.percentile(depth, recall)).first()[0] or 1)

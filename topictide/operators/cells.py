@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.kernels.arrow import to_lists, to_matrix
-from topictide.kernels.geometry import directions, nearest_means
-from topictide.kernels.kmeans import sample_centres
+from topictide.kernels.geometry import directions, row_chunks
+from topictide.kernels.kmeans import move_centres
 
-MAX_CELLS = 1024
+MAX_CELLS = 2048
 
-_SAMPLE_PER_CELL = 32
-_TRAINING_PASSES = 5
+_SAMPLE_PER_CELL = 24
+_TRAINING_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -27,14 +27,15 @@ class Cells:
     shares: np.ndarray
 
     def nearest(self, vector: Column, count: int = 1) -> Column:
-        """The numbers of the `count` cells that point most nearly the vector's way."""
+        """The numbers of the `count` cells that point most nearly the vector's way, best first."""
         centres = self.centres
 
         @F.arrow_udf("array<bigint>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
-            return to_lists(nearest_means(to_matrix(vectors), centres, min(count, len(centres))))
+            return to_lists(_best_aligned(to_matrix(vectors), centres, min(count, len(centres))))
 
-        return nearest_cells(vector)
+        # The mark stops the optimizer from copying the search into every filter on its result.
+        return nearest_cells.asNondeterministic()(vector)
 
 
 def lottery(identity: Column, seed: int = 0) -> Column:
@@ -50,16 +51,29 @@ def train_cells(summaries: DataFrame, size: int, count: int, seed: int = 0) -> C
     count = min(count, MAX_CELLS)
 
     def learn(sample: pa.Table) -> pa.Table:
-        points = directions(to_matrix(sample.sort_by("cf_id")["linear_sum"]))
-        centres = directions(sample_centres(points, np.ones(len(points)), count, _TRAINING_PASSES))
-        used, sizes = np.unique(nearest_means(points, centres), return_counts=True)
+        points = directions(to_matrix(sample.sort_by("ticket")["linear_sum"]))
+        # Starting from random rows puts more cells where the data is dense.
+        centres = points[:count]
+        for _ in range(_TRAINING_PASSES):
+            centres = directions(move_centres(points, np.ones(len(points)), centres))
+        used, sizes = np.unique(_best_aligned(points, centres, 1), return_counts=True)
         return pa.table({"centre": to_lists(centres[used]), "share": sizes / len(points)})
 
     learned = (
-        summaries.where(lottery(F.col("cf_id"), seed) <= count * _SAMPLE_PER_CELL / size)
-        .select("cf_id", "linear_sum")
+        summaries.select(lottery(F.col("cf_id"), seed).alias("ticket"), "linear_sum")
+        .where(F.col("ticket") <= count * _SAMPLE_PER_CELL / size)
         .groupBy()
         .applyInArrow(learn, "centre array<double>, share double")
         .toArrow()
     )
     return Cells(to_matrix(learned["centre"]), learned["share"].to_numpy())
+
+
+def _best_aligned(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    best = np.empty((len(vectors), count), np.int64)
+    for chunk in row_chunks(len(vectors), len(centres)):
+        alignment = vectors[chunk] @ centres.T
+        for place in range(count):
+            best[chunk, place] = alignment.argmax(axis=1)
+            alignment[np.arange(len(alignment)), best[chunk, place]] = -np.inf
+    return best

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictide.kernels.linking import unite
-from topictide.operators.groups import apply_to_groups, join_on, route_by_size
+from topictide.operators.groups import Columns, apply_to_groups, join_on, route_by_size
 from topictide.session import materialize
 
 
@@ -35,14 +35,12 @@ def with_component(
 
 
 def _unite_by_key(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def unite_key(table: pa.Table) -> pa.Table:
+    def unite_key(table: pa.Table) -> Columns:
         nodes = pa.chunked_array(table["node"].chunks + table["other"].chunks).unique().sort()
         ends = [pc.index_in(table[end], nodes).to_numpy() for end in ("node", "other")]
-        roots = nodes.take(unite(np.arange(len(nodes)), *ends))
-        key_values = table.select(keys).take(np.zeros(len(nodes), np.int64))
-        return key_values.append_column("node", nodes).append_column("other", roots)
+        return {"node": nodes, "other": nodes.take(unite(np.arange(len(nodes)), *ends))}
 
-    return apply_to_groups(links, keys, unite_key, links.schema)
+    return apply_to_groups(links, keys, unite_key, links.drop(*keys).schema)
 
 
 def _contract_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:

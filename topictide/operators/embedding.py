@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictide.encoders import Encoder
-from topictide.functions.scalars import computed_once
 from topictide.functions.text import truncate_text
-from topictide.functions.vectors import squared_norm
+from topictide.functions.vectors import squared_norm, unit_vector
 from topictide.kernels.arrow import to_lists
 from topictide.operators.messages import decode_messages
 from topictide.operators.validity import OK, is_ok
@@ -46,20 +45,21 @@ def normalize_embeddings(documents: DataFrame, dimension: int) -> DataFrame:
 
     The status is `missing`, `wrong_size`, `not_finite`, `zero` or `ok`.
     """
-    embedding, norm = F.col("embedding"), F.col("norm")
+    embedding = F.col("embedding")
+    # NaN counts as the greatest number. Looking for it gives null if a value is null.
+    peak = F.greatest(F.array_max(embedding), -F.array_min(embedding))
+    is_finite = (peak < math.inf) & ~F.array_contains(embedding, F.lit(math.nan).cast("float"))
     status = (
         F.when(embedding.isNull(), "missing")
         .when(F.size(embedding) != dimension, "wrong_size")
-        .when(norm == 0, "zero")
-        .when(norm < math.inf, OK)
+        .when(is_finite, F.when(peak > 0, OK).otherwise("zero"))
         .otherwise("not_finite")
     )
-    unit = F.transform(embedding, lambda value: value / norm)
-    return (
-        documents.withColumn("norm", computed_once(F.sqrt(squared_norm(embedding))))
-        .withColumn("status", status)
-        .withColumn("vector", F.when(is_ok(), unit))
-        .withColumn("norm", F.when(is_ok(), norm))
+    return documents.withColumn("status", status).withColumns(
+        {
+            "norm": F.when(is_ok(), F.sqrt(squared_norm(embedding))),
+            "vector": F.when(is_ok(), unit_vector(embedding)),
+        }
     )
 
 

@@ -12,17 +12,28 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.kernels.fold import Summaries, fold, last_rows
-from topictide.operators.groups import apply_to_groups, join_on, number_rows, route_by_size
+from topictide.kernels.fold import Summaries, fold
+from topictide.kernels.runs import last_rows
+from topictide.operators.groups import (
+    Columns,
+    apply_to_groups,
+    join_on,
+    latest_rows,
+    route_by_size,
+    stack,
+)
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
-from topictide.session import materialize, stage
+from topictide.operators.ordered import number_rows
+from topictide.session import materialize, run_together, stage
 from topictide.settings import DEFAULT_RULE, FitRule, Limits
+from topictide.sources.tables import SUMMARY_SCHEMA
 
 SUMMARY_COLUMNS = list(Summaries._fields)
 
@@ -47,77 +58,76 @@ def fit_clusters(
     prior: DataFrame | None = None,
 ) -> DataFrame:
     """Fit each key's model on `arrivals` (keys, seq, vector), continuing `prior` if given."""
-    rows = _to_fold(as_summaries(arrivals, *keys), rule, fitted=False)
-    if prior is not None:
-        rows = rows.unionByName(_to_fold(prior.select(*keys, *SUMMARY_COLUMNS), rule, fitted=True))
-    return _fit(rows.withColumn("step", F.lit(0)), keys, rule.tie).select(*keys, *SUMMARY_COLUMNS)
+    return fit_history(arrivals.withColumn("step", F.lit(0)), keys, rule, prior).drop("step")
 
 
 def fit_history(
-    arrivals: DataFrame, keys: Sequence[str], rule: FitRule = DEFAULT_RULE
+    arrivals: DataFrame,
+    keys: Sequence[str],
+    rule: FitRule = DEFAULT_RULE,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Like `fit_clusters`, but with a row for each summary after each `step` that changed it.
 
-    A key's steps must not fall as `seq` rises.
+    A key's steps must not fall as `seq` rises. The summaries of `prior` appear at step 0.
     """
-    rows = _to_fold(as_summaries(arrivals, *keys, "step"), rule, fitted=False)
-    return _fit(rows, keys, rule.tie).select(*keys, "step", *SUMMARY_COLUMNS)
+    rows = as_summaries(arrivals, *keys, "step", F.lit(False).alias("fitted"))
+    if prior is not None:
+        marks = F.lit(0).alias("step"), F.lit(True).alias("fitted")
+        rows = rows.unionByName(prior.select(*keys, *marks, *SUMMARY_COLUMNS))
+    return route_by_size(
+        rows,
+        keys,
+        small=partial(_fold_by_key, keys=keys, rule=rule),
+        large=lambda part: _fold_in_slices(materialize(part), keys, rule),
+    ).select(*keys, "step", *SUMMARY_COLUMNS)
 
 
 def fit_thresholds(
     arrivals: DataFrame, keys: Sequence[str], thresholds: Sequence[float]
 ) -> DataFrame:
     """Like `fit_clusters`, but with one model for each key and `threshold`."""
-    models, tie = [*keys, "threshold"], DEFAULT_RULE.tie
+    rules = [FitRule(float(threshold)) for threshold in sorted(set(thresholds))]
 
-    def copied(part: DataFrame) -> DataFrame:
-        return part.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+    def fold_key(table: pa.Table) -> Columns:
+        traces = [fold(Summaries.from_table(table), 0, rule)[0] for rule in rules]
+        joined = Summaries(*map(np.concatenate, zip(*traces)))
+        threshold = np.repeat([rule.threshold for rule in rules], len(table))
+        final = last_rows(threshold, joined.cf_id)
+        return {"threshold": threshold[final], **joined.take(final).columns()}
 
-    summaries = as_summaries(arrivals, *keys, F.lit(0).alias("step"))
-    return route_by_size(
-        _to_fold(summaries, DEFAULT_RULE, fitted=False),
-        keys,
-        # Partitioning by the key alone serves all its models, so each vector is shuffled once.
-        small=lambda part: _fold_by_key(copied(part.repartition(*keys)), models, tie),
-        large=lambda part: _fold_in_slices(copied(part), models, tie),
-    ).select(*models, *SUMMARY_COLUMNS)
+    def in_one_task(part: DataFrame) -> DataFrame:
+        schema = f"threshold double, {SUMMARY_SCHEMA}"
+        return apply_to_groups(as_summaries(part, *keys), keys, fold_key, schema, ["cf_id"])
 
+    def side_by_side(part: DataFrame) -> DataFrame:
+        stored = stage(part)
+        fits = [partial(fit_clusters, stored, keys, rule) for rule in rules]
+        models = zip(run_together(part.sparkSession, *fits), rules)
+        return stack(*(fit.withColumn("threshold", F.lit(rule.threshold)) for fit, rule in models))
 
-def _to_fold(summaries: DataFrame, rule: FitRule, *, fitted: bool) -> DataFrame:
-    """Mark summaries as part of the model or as still to be absorbed."""
-    marks = {"fitted": fitted, "threshold": float(rule.threshold), "horizon": math.inf}
-    return summaries.withColumns({name: F.lit(value) for name, value in marks.items()})
+    vectors = arrivals.select(*keys, "seq", "vector")
+    return route_by_size(vectors, keys, small=in_one_task, large=side_by_side)
 
 
-def _fit(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFrame:
-    """Absorb the rows that are not yet `fitted`, leaving one row per key, step and summary."""
-    return route_by_size(
-        rows,
-        keys,
-        small=lambda part: _fold_by_key(part, keys, tie),
-        large=lambda part: _fold_in_slices(part, keys, tie),
-    )
+def _fold_by_key(rows: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
+    """Absorb the rows that are not yet `fitted`, leaving one row per key, step and summary.
 
+    If the rows have a `horizon`, those from the first that passes its own stay unfitted.
+    """
 
-def _fold_by_key(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFrame:
-    """Fold each key in one task. Rows from the first that passes its horizon stay unfitted."""
-
-    def fold_key(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("fitted", "descending"), ("cf_id", "ascending")])
-        trace, done = fold(
-            Summaries.from_table(table),
-            np.count_nonzero(table["fitted"]),
-            FitRule(table["threshold"][0].as_py(), tie),
-            table["horizon"].to_numpy(),
-        )
-        fitted = pa.array(np.arange(len(table)) < done)
-        folded = trace.put_into(table).drop_columns("fitted").append_column("fitted", fitted)
-        return folded.take(last_rows(table["step"].to_numpy(), trace.cf_id))
+    def fold_key(table: pa.Table) -> Columns:
+        horizons = table["horizon"].to_numpy() if "horizon" in table.column_names else None
+        n_fitted, steps = np.count_nonzero(table["fitted"]), table["step"].to_numpy()
+        trace, done = fold(Summaries.from_table(table), n_fitted, rule, horizons)
+        kept = last_rows(steps, trace.cf_id)
+        return {"step": steps[kept], "fitted": kept < done, **trace.take(kept).columns()}
 
-    return apply_to_groups(rows, keys, fold_key, rows.schema)
+    schema = f"step bigint, fitted boolean, {SUMMARY_SCHEMA}"
+    return apply_to_groups(rows, keys, fold_key, schema, [F.desc("fitted"), "cf_id"])
 
 
-def _fold_in_slices(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFrame:
+def _fold_in_slices(rows: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
     """Advance all large keys side by side, one slice of arrivals after the other."""
     limit = Limits.of(rows.sparkSession).task_rows
     numbered = number_rows(rows.where(~F.col("fitted")), keys, ["cf_id"], "position")
@@ -127,30 +137,25 @@ def _fold_in_slices(rows: DataFrame, keys: Sequence[str], tie: float) -> DataFra
     versions = materialize(rows.where("fitted"))
     done = 0
     while done < longest:
-        model_fits = versions.select(*keys, "cf_id").distinct().count() <= limit
+        sizes = versions.groupBy(*keys).agg(F.count_distinct("cf_id").alias("size"))
+        model_fits = sizes.where(F.col("size") > limit).isEmpty()
         end = done + (limit if model_fits else max(limit // _SHORTLIST, 1))
         pending = queue.where(
             F.col("page").between(done // limit, (end - 1) // limit)
             & F.col("position").between(done + 1, end)
         ).select(*rows.columns)
         while not pending.isEmpty():
-            model = _fullest(versions, [*keys, "cf_id"])
+            model = latest_rows(versions, [*keys, "cf_id"], "n")
             if not model_fits:
-                pending, model = _shortlist(pending, model, keys, tie)
-            folded = materialize(_fold_by_key(pending.unionByName(model), keys, tie))
+                pending, model = _shortlist(pending, model, keys, rule.tie)
+            folded = materialize(_fold_by_key(stack(pending, model), keys, rule))
             grown = versions.unionByName(folded.where("fitted"))
-            versions = materialize(_fullest(grown, [*keys, "step", "cf_id"]))
+            versions = materialize(latest_rows(grown, [*keys, "step", "cf_id"], "n"))
             pending = folded.where(~F.col("fitted"))
         done = end
     return versions
 
 
-def _fullest(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The latest version in each group, which is the one that has absorbed the most."""
-    latest = F.max_by(F.struct(*versions.columns), "n").alias("latest")
-    return versions.groupBy(*columns).agg(latest).select("latest.*")
-
-
 def _shortlist(
     pending: DataFrame, model: DataFrame, keys: Sequence[str], tie: float
 ) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +165,7 @@ def _shortlist(
     not move during the slice, so a winner inside the horizon is the winner in the whole model.
     """
     search = NeighbourSearch(centroids_of(model, *keys), keys, Wanted(_SHORTLIST, tie))
-    found = materialize(search.find(pending.withColumnRenamed("linear_sum", "vector"), ["cf_id"]))
+    found = stage(search.find(pending.withColumnRenamed("linear_sum", "vector"), ["cf_id"]))
     farthest = F.get("neighbours", _SHORTLIST - 1)["distance"]
     rows = found.withColumnRenamed("vector", "linear_sum").withColumn(
         "horizon", F.coalesce(farthest - tie, F.lit(math.inf))

@@ -15,15 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from topictide.kernels.arrow import cut_into_lists
 from topictide.kernels.fold import Summaries, fold
 from topictide.operators.cells import train_cells
 from topictide.operators.fitting import SUMMARY_COLUMNS
-from topictide.operators.groups import apply_to_groups
+from topictide.operators.groups import Columns, apply_to_groups
 from topictide.session import materialize
 from topictide.settings import DEFAULT_RULE, FitRule, Limits
+from topictide.sources.tables import SUMMARY_SCHEMA
 
 _CELLS_PER_BLOCK = 2
 # A level that leaves more than this share of its summaries is the last.
@@ -88,14 +88,17 @@ def _into_blocks(rows: DataFrame, size: int, block_rows: int, seed: int) -> Data
 
 
 def _merge_blocks(rows: DataFrame, rule: FitRule) -> DataFrame:
-    def merge(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("fitted", "descending"), ("cf_id", "ascending")])
-        given = Summaries.from_table(block)
-        trace, _ = fold(given, np.count_nonzero(block["fitted"]), rule)
+    def merge(block: pa.Table) -> Columns:
+        given, n_fitted = Summaries.from_table(block), np.count_nonzero(block["fitted"])
+        trace, _ = fold(given, n_fitted, rule)
         by_summary = np.argsort(trace.cf_id, kind="stable")
-        _, sizes = np.unique(trace.cf_id, return_counts=True)
-        merged = trace.put_into(block).take(by_summary[np.cumsum(sizes) - 1])
-        return merged.append_column("parts", cut_into_lists(given.cf_id[by_summary], sizes))
-
-    schema = StructType(list(rows.schema)).add("parts", ArrayType(LongType()))
-    return apply_to_groups(rows, ["block"], merge, schema).drop("block")
+        _, founders, sizes = np.unique(trace.cf_id, return_index=True, return_counts=True)
+        return {
+            **trace.take(by_summary[np.cumsum(sizes) - 1]).columns(),
+            "fitted": founders < n_fitted,
+            "parts": cut_into_lists(given.cf_id[by_summary], sizes),
+        }
+
+    schema = f"{SUMMARY_SCHEMA}, fitted boolean, parts array<bigint>"
+    order = [F.desc("fitted"), "cf_id"]
+    return apply_to_groups(rows, ["block"], merge, schema, order).drop("block")

@@ -1,20 +1,24 @@
-"""Grouped and ordered work that stays distributed when one key holds much of the data."""
+"""Joins and grouped work that stay distributed when one key holds much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topictide.functions.scalars import descending
+from topictide.kernels.arrow import pack_batches, split_by_key
 from topictide.session import materialize
 from topictide.settings import Limits
 
 Transform = Callable[[DataFrame], DataFrame]
+Columns = Mapping[str, Sequence]
 
 
 def join_on(
@@ -32,40 +36,66 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with null in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key's row with the highest `order`, by an aggregation that combines before shuffling."""
+    latest = F.max_by(F.struct(*rows.columns), order).alias("latest")
+    return rows.groupBy(*keys).agg(latest).select("latest.*")
+
+
 def apply_to_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    compute: Callable[[pa.Table], pa.Table],
+    compute: Callable[[pa.Table], Columns],
     schema: StructType | str,
+    order: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Give each group to `compute` as one Arrow table. The caller must have bounded its size."""
-    declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-    # Spark wants its exact Arrow types back, even for columns that it sent in other ones.
-    expected = to_arrow_schema(declared)
+    """Give each group, sorted by `order`, to `compute`. The caller must have bounded its size.
 
-    def conforming(group: pa.Table) -> pa.Table:
-        result = compute(group).select(expected.names)
-        return result if result.schema.types == expected.types else result.cast(expected)
+    The result has the keys and the columns of `schema`. Unlike with `applyInArrow`, small groups
+    share their transfers to and from Python, which would otherwise cost more than their work.
+    """
+    keys = list(keys)
+    added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    declared = StructType([*rows.select(*keys).schema, *added]).toNullable()
+    expected, counted = to_arrow_schema(declared), added.names[0]
+
+    def with_keys(group: pa.Table) -> pa.Table:
+        columns = compute(group)
+        first_row = np.zeros(len(columns[counted]), np.int64)
+        repeated = {key: group[key].take(first_row) for key in keys}
+        return pa.table({**columns, **repeated}, schema=expected)
 
-    return rows.groupBy(*keys).applyInArrow(conforming, declared)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack_batches(map(with_keys, split_by_key(batches, keys)))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, declared)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a lookup table once, and mark it for broadcast if its measured size allows."""
-    rows = materialize(rows)
+    """Mark a stored lookup table for broadcast if its measured size allows."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(rows) if size <= Limits.of(rows.sparkSession).broadcast_bytes else rows
 
 
 def route_by_size(
-    rows: DataFrame, keys: Sequence[str], *, small: Transform, large: Transform
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    small: Transform,
+    large: Transform,
+    limit: int | None = None,
 ) -> DataFrame:
     """Count each key's rows, then apply `small` to keys that fit a task and `large` to the rest.
 
     The two must compute the same thing. `large` is not called unless some key needs it.
     """
-    limit = Limits.of(rows.sparkSession).task_rows
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    limit = limit or Limits.of(rows.sparkSession).task_rows
+    crowded = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if crowded.isEmpty():
         return small(rows)
     crowded = broadcast_if_small(crowded)
@@ -74,6 +104,25 @@ def route_by_size(
     )
 
 
+class Blocks:
+    """Salts each key's rows into as many blocks as keep a block near `Limits.tile_rows`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Count the rows of each key."""
+        needed = F.ceil(F.count("*") / Limits.of(rows.sparkSession).tile_rows).alias("_blocks")
+        self._keys, self._counts = keys, materialize(rows.groupBy(*keys).agg(needed))
+
+    def deal(self, rows: DataFrame, identity: str, name: str = "block") -> DataFrame:
+        """Send each row to one of its key's blocks; rows with equal `identity` stay together."""
+        block = F.pmod(F.xxhash64(identity), "_blocks")
+        return join_on(rows, self._counts, self._keys).withColumn(name, block).drop("_blocks")
+
+    def copy(self, rows: DataFrame, name: str = "block") -> DataFrame:
+        """Send each row to all of its key's blocks."""
+        block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+        return join_on(rows, self._counts, self._keys).withColumn(name, block).drop("_blocks")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
@@ -87,72 +136,3 @@ def commonest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
     winner = F.min(F.struct(descending(F.col("count")), column))[column]
     return counts.groupBy(*keys).agg(winner.alias(column))
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Number all of each key's rows from 1. No two of them may be equal in `order`."""
-    before = sum_before(rows, keys, order, F.lit(1), name)
-    return before.withColumn(name, F.col(name) + 1)
-
-
-def sum_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
-) -> DataFrame:
-    """Add the sum of `value` over the key's earlier rows."""
-    summed = _over_earlier_rows(rows.withColumn(name, value), keys, order, name, F.sum)
-    return summed.withColumn(name, F.coalesce(name, F.lit(0)))
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = ()
-) -> DataFrame:
-    """Add `previous`: a struct of `order` and `columns` from the key's row before, or null."""
-    tagged = rows.withColumn("previous", F.struct(order, *columns))
-    return _over_earlier_rows(tagged, keys, [order], "previous", F.max)
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Add the value of the integer column `order` in the key's next row, or null."""
-    tagged = rows.withColumn(name, F.col(order))
-    return _over_earlier_rows(tagged, keys, [descending(F.col(order))], name, F.min)
-
-
-def _over_earlier_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    aggregate: Callable[[str], Column],
-) -> DataFrame:
-    """Replace column `name` by an associative aggregate of it over the key's earlier rows."""
-
-    def whole(part: DataFrame) -> DataFrame:
-        return part.withColumn(name, aggregate(name).over(_earlier(keys, order)))
-
-    def in_ranges(part: DataFrame) -> DataFrame:
-        # Each range opens with one extra row that stands for all ranges before it. The
-        # checkpoint pins the sampled range bounds, on which both readers must agree.
-        ranges = materialize(
-            part.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        )
-        openings = (
-            ranges.groupBy(*keys, "_range")
-            .agg(aggregate(name).alias(name))
-            .withColumn(name, aggregate(name).over(_earlier(keys, ["_range"])))
-            .withColumn("_opening", F.lit(True))
-        )
-        window = _earlier([*keys, "_range"], [F.asc_nulls_last("_opening"), *order])
-        return (
-            ranges.unionByName(openings, allowMissingColumns=True)
-            .withColumn(name, aggregate(name).over(window))
-            .where(F.col("_opening").isNull())
-            .drop("_range", "_opening")
-        )
-
-    return route_by_size(rows, keys, small=whole, large=in_ranges)
-
-
-def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,97 +1,181 @@
-"""Stable ids for many steps at once, through growth, splits, merges and revivals."""
+"""Stable ids for many steps at once, through growth, splits, merges and revivals.
+
+Every remembered set is some earlier cluster. So one aggregation over the documents finds, for each
+cluster, the later ones that contain it. Only the choice among those depends on the steps before,
+and it is made on a table with a row per cluster, however many documents there are.
+
+A history is a table (keys, step, uuid, first_seq, label). Its steps are meant to be few, such as
+days, because a document's path is compared with itself; take a long one in portions.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from topictide.kernels.tracker import IdTracker
-from topictide.operators.groups import join_on, number_rows, route_by_size
-from topictide.operators.registry import Registry
-from topictide.operators.tracking import track_step, with_previous_ids
-from topictide.session import run_together, scratch_folder, stage
+from topictide.kernels.arrow import to_columns
+from topictide.kernels.tracker import Entry, best_match
+from topictide.operators.groups import (
+    Columns,
+    apply_to_groups,
+    join_on,
+    latest_rows,
+    route_by_size,
+)
+from topictide.operators.ordered import number_rows
+from topictide.session import materialize, scratch_folder, stage
 from topictide.sources.commits import append_batch, read_batches
 
-_TRACKED_SCHEMA = (
-    "step bigint, label bigint, born_step bigint, born_label bigint, n_documents bigint, "
-    "emitted boolean, updates bigint"
-)
+BIRTH = ("born_step", "born_label")
+
+_STORED = ("stored_step", "first", "stored_label")
+_IDENTITY = (*BIRTH, *_STORED, "updates")
+_NUMBERS = ("step", "label", "n_documents", *_IDENTITY)
 
+TRACKED_SCHEMA = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "emitted boolean"])
 
-def track_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give stable ids to the clusters of `history` (keys, step, uuid, first_seq, label).
 
-    A key whose history fits a task is walked there; larger keys advance by `track_step`.
+def track_history(
+    history: DataFrame, keys: Sequence[str], known: DataFrame | None = None
+) -> DataFrame:
+    """Give stable ids to the clusters of a history.
+
+    Args:
+        history: The new steps, and the members of the `known` clusters.
+        keys: The columns that tell models apart.
+        known: To continue an earlier call, the `last_appearances` in its result.
 
     Returns:
-        One row per key, `step` and `label`. `born_step` and `born_label` name the cluster that
-        first had its id; `n_documents`, `emitted` and `updates` describe it at this step.
+        One row per key, new `step` and `label`, with `n_documents`, `emitted` and `updates`.
+        `born_step` and `born_label` name the cluster that first had its id. `stored_step`,
+        `first` and `stored_label` give the id's place in the order of remembered sets.
     """
+    if known is None:
+        blank = {name: F.lit(None).cast("bigint") for name in _IDENTITY}
+        clusters = _with_homes(history.withColumn("is_new", F.lit(True)), keys).withColumns(blank)
+    else:
+        cluster = [*keys, "step", "label"]
+        past = known.select(*keys, "step", F.lit(False).alias("is_new")).distinct()
+        marked = join_on(history, past, [*keys, "step"], "left").fillna({"is_new": True})
+        ids = known.select(*cluster, *_IDENTITY)
+        clusters = join_on(_with_homes(marked, keys), ids, cluster, "left")
     return route_by_size(
-        history.select(*keys, "step", "uuid", "first_seq", "label"),
+        materialize(clusters),
         keys,
-        small=lambda part: _track_by_key(part, keys),
-        large=lambda part: _track_by_step(part, keys),
+        small=partial(_walk_by_key, keys=keys),
+        large=partial(_walk_by_step, keys=keys),
     )
 
 
-def _track_by_key(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    schema = StructType([*history.select(*keys).schema, *StructType.fromDDL(_TRACKED_SCHEMA)])
-    columns = schema.names
-
-    def track(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["step", "first_seq", "label"])
-        documents, labels = rows["uuid"].factorize()[0].tolist(), rows["label"].tolist()
-        steps, starts = np.unique(rows["step"], return_index=True)
-        tracker, present, tracked = IdTracker(), set(), []
-        for step, span in zip(steps.tolist(), map(slice, starts, [*starts[1:], None])):
-            for document in present.difference(documents[span]):
-                tracker.remove(document)
-            present = set(documents[span])
-            for document, label in zip(documents[span], labels[span]):
-                tracker.move(document, label)
-            for label in dict.fromkeys(labels[span]):
-                identity, emitted, _ = tracker.identify(label, step)
-                born = (identity.born_step, identity.born_label)
-                tracked.append((*key, step, label, *born, identity.size, emitted, identity.updates))
-        return pd.DataFrame(tracked, columns=columns)
-
-    return history.groupBy(*keys).applyInPandas(track, schema)
-
-
-def _track_by_step(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Take all keys' first steps together, then their second steps, and so on."""
-    spark = history.sparkSession
-    turns = stage(number_rows(history.select(*keys, "step").distinct(), keys, ["step"], "turn"))
-    queue = stage(join_on(history, turns, [*keys, "step"]), ["turn"])
-    table = scratch_folder(spark, "tracked-steps")
-
-    def birth(*parts: Column) -> Column:
-        return F.array(*parts[-2:])
-
-    registry, assignments = Registry.empty(history, keys, "array<bigint>"), None
-    for turn in range(1, turns.agg(F.max("turn")).first()[0] + 1):
-        labels = queue.where(F.col("turn") == turn).drop("turn", "step")
-        tracked = track_step(with_previous_ids(labels, assignments, keys), registry, turn, birth)
-        append_batch(tracked.clusters, table, turn)
-        merged = tracked.merged_registry()
-        carried = (merged.entries, merged.members, tracked.assignments())
-        *remembered, assignments = run_together(spark, *[partial(stage, rows) for rows in carried])
-        registry = Registry(keys, *remembered)
-
-    clusters = read_batches(spark, table, tracked.clusters.schema).withColumns(
+def last_appearances(tracked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each id, live or dead, the last cluster that had it: the set that the id remembers."""
+    return latest_rows(tracked, [*keys, *BIRTH], "step")
+
+
+def _with_homes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per cluster, with `homes`: the later new clusters that hold all its members."""
+    visit = F.struct("step", "label", "first_seq", "is_new")
+    paths = history.groupBy(*keys, "uuid").agg(F.collect_list(visit).alias("path"))
+    step, later = F.col("step"), F.col("later.step")
+    destinations = (
+        paths.select(*keys, "path", F.inline("path"))
+        .select(*keys, "step", "label", "first_seq", F.explode("path").alias("later"))
+        .where((later == step) | ((later > step) & F.col("later.is_new")))
+        .groupBy(*keys, "step", "label", later.alias("to_step"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("first_seq").alias("first_seq"),
+            F.min("later.label").alias("to_label"),
+            (F.min("later.label") == F.max("later.label")).alias("together"),
+        )
+    )
+    home = F.struct(F.col("to_step").alias("step"), F.col("to_label").alias("label"), "n")
+    reached = F.collect_list(F.when(F.col("together") & (F.col("to_step") > step), home))
+    clusters = destinations.groupBy(*keys, "step", "label").agg(
+        F.max("n").alias("n_documents"),
+        F.min("first_seq").alias("first_seq"),
+        reached.alias("homes"),
+    )
+    whole = F.filter("homes", lambda found: found["n"] == F.col("n_documents"))
+    return clusters.withColumn("homes", whole)
+
+
+def _walk_by_key(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def walk(table: pa.Table) -> Columns:
+        offers, latest, live, tracked = defaultdict(list), {}, set(), []
+        for step, rows in groupby(table.to_pylist(), itemgetter("step")):
+            were_live, live = live, set()
+            for row in rows:
+                label, size = row["label"], row["n_documents"]
+                if row["born_step"] is None:
+                    offered = offers.pop((step, label), ())
+                    inside = [entry for entry, since in offered if latest[entry] == since]
+                    entry = best_match(inside, size) or Entry(step, label)
+                    entry.live = entry in were_live
+                    emitted = entry.give_to(step, label, row["first_seq"], size)
+                    identity = [getattr(entry, name) for name in _IDENTITY]
+                    tracked.append((step, label, size, *identity, emitted))
+                else:
+                    entry = Entry(n_documents=size, **{name: row[name] for name in _IDENTITY})
+                latest[entry] = step
+                live.add(entry)
+                for home in row["homes"]:
+                    offers[home["step"], home["label"]].append((entry, step))
+        return to_columns(tracked, [*_NUMBERS, "emitted"])
+
+    return apply_to_groups(clusters, keys, walk, TRACKED_SCHEMA, ["step"])
+
+
+def _walk_by_step(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Take all keys' first new steps together, then their second ones, and so on."""
+    spark, is_new = clusters.sparkSession, F.col("born_step").isNull()
+    steps = clusters.where(is_new).select(*keys, "step").distinct()
+    turns = stage(number_rows(steps, keys, ["step"], "turn"))
+    queue = stage(join_on(clusters.drop(*_IDENTITY), turns, [*keys, "step"]), ["turn"])
+
+    done = clusters.where(~is_new).select(*keys, *_NUMBERS, "homes", F.lit(False).alias("emitted"))
+    table, schema = scratch_folder(spark, "tracked-steps"), done.schema
+    append_batch(done, table, 0)
+    for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+        current = queue.where(F.col("turn") == turn)
+        append_batch(_identify(current, done, keys).select(*schema.names), table, turn)
+        done = read_batches(spark, table, schema)
+    return read_batches(spark, table, schema).where(F.col("batch") > 0).drop("batch", "homes")
+
+
+def _identify(current: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give ids to the clusters of one step per key, from those of all steps before."""
+    cluster = [*keys, "step", "label"]
+    ends = done.groupBy(*keys).agg(F.max("step").alias("end"))
+    was_live = (F.col("step") == F.col("end")).alias("live")
+    entry = F.struct(*_STORED, *BIRTH, "updates", "n_documents", was_live).alias("entry")
+    remembered = join_on(last_appearances(done, keys), ends, keys)
+    offers = remembered.select(*keys, entry, F.inline("homes"))
+
+    is_equal = F.col("entry.n_documents").eqNullSafe(F.col("n_documents"))
+    winners = (
+        join_on(offers, current.select(*cluster, "n_documents"), cluster)
+        .groupBy(*cluster)
+        .agg(F.min(F.struct(~is_equal, "entry"))["entry"].alias("entry"))
+    )
+    emitted = ~(is_equal & F.col("entry.live"))
+    stored = {
+        name: F.when(is_equal, F.col(f"entry.{name}")).otherwise(F.col(now))
+        for name, now in zip(_STORED, ("step", "first_seq", "label"))
+    }
+    return join_on(current, winners, cluster, "left").withColumns(
         {
-            "turn": F.col("batch"),
-            "born_turn": F.col("cluster_id")[0],
-            "born_label": F.col("cluster_id")[1],
+            "born_step": F.coalesce("entry.born_step", "step"),
+            "born_label": F.coalesce("entry.born_label", "label"),
+            **stored,
+            "updates": F.coalesce("entry.updates", F.lit(0)) + emitted.cast("bigint"),
+            "emitted": emitted,
         }
     )
-    births = turns.withColumnsRenamed({"turn": "born_turn", "step": "born_step"})
-    dated = join_on(join_on(clusters, turns, [*keys, "turn"]), births, [*keys, "born_turn"])
-    return dated.select(*keys, *StructType.fromDDL(_TRACKED_SCHEMA).names)

@@ -8,38 +8,20 @@ one bounded tile however large the key is. Only the winners leave a task, never
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from topictide.functions.vectors import summary_mean
-from topictide.kernels.arrow import cut_into_lists, to_matrix
-from topictide.kernels.geometry import ROUNDING, nearest_means, squared_norms
-from topictide.operators.groups import apply_to_groups, broadcast_if_small, join_on
+from topictide.kernels.arrow import cut_into_lists
+from topictide.kernels.geometry import ROUNDING
+from topictide.kernels.index import CentroidIndex, Wanted, arrange
+from topictide.operators.groups import Columns, apply_to_groups, broadcast_if_small, join_on, stack
 from topictide.session import materialize
 from topictide.settings import Limits
 
-
-@dataclass(frozen=True)
-class Wanted:
-    """Which neighbours a search returns.
-
-    Attributes:
-        count: How many, nearest first.
-        tie: Distances this close count as equal, and the lowest `cf_id` comes first.
-        apart: A column of both rows and centroids; a pair that agrees in it is skipped.
-    """
-
-    count: int = 1
-    tie: float = 0.0
-    apart: str | None = None
-
-
 NEAREST = Wanted()
 
 
@@ -69,24 +51,6 @@ def with_first_neighbour(found: DataFrame) -> DataFrame:
     return nearest.select("*", "neighbours.*").drop("neighbours")
 
 
-def merge_neighbours(partial: DataFrame, row_id: Sequence[str], wanted: Wanted) -> DataFrame:
-    """Reduce the copies of each row, searched in different parts of a model, to one."""
-    carried = [name for name in partial.columns if name not in (*row_id, "neighbours")]
-    nearest = F.min(F.array_min("neighbours.distance"))
-    merged = partial.groupBy(*row_id).agg(
-        *[F.first(name).alias(name) for name in carried],
-        F.flatten(F.collect_list("neighbours")).alias("neighbours"),
-        (nearest + (wanted.tie + ROUNDING)).alias("_reach"),
-    )
-
-    def ranked(neighbour: Column) -> Column:
-        rank = F.greatest(neighbour["distance"], F.col("_reach")).alias("rank")
-        return F.struct(rank, neighbour["cf_id"].alias("age"), neighbour.alias("found"))
-
-    best = F.slice(F.sort_array(F.transform("neighbours", ranked)), 1, wanted.count)
-    return merged.withColumn("neighbours", best["found"]).select(*partial.columns)
-
-
 class NeighbourSearch:
     """A model prepared once, for searching any number of tables or micro-batches."""
 
@@ -104,7 +68,7 @@ class NeighbourSearch:
         size = self._model.agg(F.sum(F.size("centroid") * 8 + F.octet_length(described))).first()[0]
         self._shared = None
         if (size or 0) <= self._limits.broadcast_bytes:
-            self._shared = spark.sparkContext.broadcast(_index(self._model.toArrow()))
+            self._shared = spark.sparkContext.broadcast(arrange(self._model.toArrow()))
 
     def find(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add `neighbours`: the centroids nearest to each row's `vector`, as a list of structs.
@@ -114,15 +78,27 @@ class NeighbourSearch:
         """
         if self._shared is None:
             return self._find_in_tiles(rows, row_id)
+        return self._find_in_place(rows, F.array(self._tags()[0]))
+
+    def find_among(self, rows: DataFrame, row_id: Sequence[str], choices: Column) -> DataFrame:
+        """Like `find`, but under any of an array of values of the only key, which `rows` lack."""
+        (key,) = self._keys
+        if self._shared is None:
+            found = self._find_in_tiles(rows.withColumn(key, F.explode(choices)), row_id)
+            return _merge_neighbours(found.drop(key), row_id, self._wanted)
+        groups = F.transform(key, lambda value: F.to_json(F.struct(value.alias(key))))
+        return self._find_in_place(rows.withColumn(key, choices), groups).drop(key)
+
+    def _find_in_place(self, rows: DataFrame, groups: Column) -> DataFrame:
         shared, wanted = self._shared, self._wanted
 
         @F.arrow_udf(self._result_type)
         def neighbours(groups: pa.Array, sides: pa.Array, vectors: pa.Array) -> pa.Array:
-            return _search(shared.value, groups, sides, vectors, wanted)
+            return CentroidIndex(*shared.value, wanted).search(groups, sides, vectors)
 
         # The mark stops the optimizer from copying the search into every filter on its result.
         once = neighbours.asNondeterministic()
-        return rows.withColumn("neighbours", once(*self._tags(), "vector"))
+        return rows.withColumn("neighbours", once(groups, self._tags()[1], "vector"))
 
     def _tags(self) -> list[Column]:
         """The keys and the `apart` column, each as one string that is never null."""
@@ -140,18 +116,16 @@ class NeighbourSearch:
             *cell, F.struct(*self._model.columns).alias("summary")
         )
 
-        def search(both: pa.Table) -> pa.Table:
-            block, tile = (
-                pa.Table.from_struct_array(both[side].drop_null().combine_chunks())
-                for side in ("row", "summary")
-            )
-            given = [block[name].combine_chunks() for name in ("_group", "_side", "vector")]
-            return block.append_column("neighbours", _search(_index(tile), *given, wanted))
+        def search(both: pa.Table) -> Columns:
+            block, tile = (both[side].drop_null().combine_chunks() for side in ("row", "summary"))
+            index = CentroidIndex(*arrange(pa.Table.from_struct_array(tile)), wanted)
+            groups = cut_into_lists(block.field("_group"), [1] * len(block))
+            found = index.search(groups, block.field("_side"), block.field("vector"))
+            return {"neighbours": found, **dict(zip(block.type.names, block.flatten()))}
 
         schema = StructType(list(rows.schema)).add("neighbours", self._result_type)
-        cells = blocks.unionByName(tiles, allowMissingColumns=True)
-        partial = apply_to_groups(cells, cell, search, schema)
-        return merge_neighbours(partial, [*self._keys, *row_id], wanted)
+        partial = apply_to_groups(stack(blocks, tiles), cell, search, schema).drop(*cell)
+        return _merge_neighbours(partial, [*self._keys, *row_id], wanted)
 
     def _with_grid(self, rows: DataFrame) -> list[DataFrame]:
         """Tell the rows and the model their grid, and how many blocks and tiles it has.
@@ -194,50 +168,19 @@ def _place(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> Da
     )
 
 
-def _index(model: pa.Table) -> tuple[pa.Table, np.ndarray, dict[str, slice]]:
-    """Sort centroids by key and age: their other columns, their matrix and each key's rows."""
-    model = model.sort_by([("_group", "ascending"), ("cf_id", "ascending")])
-    return model.drop_columns("centroid"), to_matrix(model["centroid"]), _runs(model["_group"])
-
-
-def _runs(ordered: pa.Array | pa.ChunkedArray) -> dict[str, slice]:
-    """Where each value of a sorted column lies."""
-    values, counts = pc.value_counts(ordered).flatten()
-    ends = np.cumsum(counts.to_numpy()).tolist()
-    return dict(zip(values.to_pylist(), map(slice, [0, *ends], ends)))
-
-
-def _search(
-    index: tuple[pa.Table, np.ndarray, dict[str, slice]],
-    groups: pa.Array,
-    sides: pa.Array,
-    vectors: pa.Array,
-    wanted: Wanted,
-) -> pa.ListArray:
-    """The list of neighbours for each vector of one batch."""
-    model, means, spans = index
-    present = np.flatnonzero(vectors.is_valid())
-    order = present[pc.sort_indices(groups.take(present)).to_numpy()]
-    matrix = to_matrix(vectors.take(order))
-    if wanted.apart:
-        known = pc.unique(sides)
-        row_sides = pc.index_in(sides.take(order), known).to_numpy()
-        model_sides = pc.index_in(model["_side"], known).fill_null(-1).to_numpy()
-
-    positions = np.full((len(vectors), wanted.count), -1)
-    distances = np.zeros(positions.shape)
-    for group, run in _runs(groups.take(order)).items():
-        if (span := spans.get(group)) is None:
-            continue
-        codes = (row_sides[run], model_sides[span]) if wanted.apart else None
-        nearest = nearest_means(matrix[run], means[span], wanted.count, wanted.tie, codes)
-        positions[order[run]] = np.where(nearest < 0, -1, nearest + span.start)
-        for place, winners in enumerate(nearest.T):
-            # Subtracting is exact near zero, where the matrix product loses half its digits.
-            distances[order[run], place] = squared_norms(matrix[run] - means[span][winners]) ** 0.5
-
-    found = positions >= 0
-    reported = model.drop_columns(["_group", "_side"]).take(positions[found])
-    fields = [*(column.combine_chunks() for column in reported.columns), distances[found]]
-    structs = pa.StructArray.from_arrays(fields, [*reported.column_names, "distance"])
-    return cut_into_lists(structs, found.sum(axis=1))
+def _merge_neighbours(partial: DataFrame, row_id: Sequence[str], wanted: Wanted) -> DataFrame:
+    """Reduce the copies of each row, searched in different parts of a model, to one."""
+    carried = [name for name in partial.columns if name not in (*row_id, "neighbours")]
+    nearest = F.min(F.array_min("neighbours.distance"))
+    merged = partial.groupBy(*row_id).agg(
+        *[F.first(name).alias(name) for name in carried],
+        F.flatten(F.collect_list("neighbours")).alias("neighbours"),
+        (nearest + (wanted.tie + ROUNDING)).alias("_reach"),
+    )
+
+    def ranked(neighbour: Column) -> Column:
+        rank = F.greatest(neighbour["distance"], F.col("_reach")).alias("rank")
+        return F.struct(rank, neighbour["cf_id"].alias("age"), neighbour.alias("found"))
+
+    best = F.slice(F.sort_array(F.transform("neighbours", ranked)), 1, wanted.count)
+    return merged.withColumn("neighbours", best["found"]).select(*partial.columns)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.operators.groups import join_on, number_rows
+from topictide.operators.groups import join_on
+from topictide.operators.ordered import number_rows
 
 STORED_TYPE = "struct<step:bigint,first_seq:bigint,label:bigint>"
 ENTRY_SCHEMA = f"cluster_id string, size bigint, stored {STORED_TYPE}, updates bigint"

@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from topictide.functions.scalars import hashed_id
-from topictide.kernels.arrow import to_matrix
-from topictide.kernels.online import replay_in_steps
+from topictide.kernels.arrow import to_columns, to_matrix
+from topictide.kernels.online import KeyState, advance
+from topictide.kernels.tracker import Update
 from topictide.operators.documents import latest_versions
 from topictide.operators.fitting import fit_history
-from topictide.operators.groups import apply_to_groups, join_on, route_by_size
-from topictide.operators.history import track_history
+from topictide.operators.groups import Columns, apply_to_groups, join_on, route_by_size
+from topictide.operators.history import BIRTH, track_history
 from topictide.operators.nearest import assign_clusters, centroids_of
 from topictide.session import stage
-from topictide.settings import DEFAULT_RULE, FitRule
+from topictide.settings import DEFAULT_RULE, FitRule, Limits
 
-_EMISSION_SCHEMA = (
-    "step bigint, first_uuid string, born_step bigint, born_label bigint, updates bigint, "
-    "n_documents bigint"
-)
+_NUMBERS = ("step", *BIRTH, "updates", "n_documents")
 
 
 def replay_updates(
@@ -39,62 +36,63 @@ def replay_updates(
     updates = route_by_size(
         arrivals.select(*keys, "step", "seq", "uuid", "vector"),
         keys,
-        small=lambda part: _replay_by_key(part, keys, rule),
-        large=lambda part: _replay_in_tables(part, keys, rule),
+        small=partial(_replay_by_key, keys=keys, rule=rule),
+        large=lambda part: _replay_in_tables(stage(part), keys, rule),
+        limit=Limits.of(arrivals.sparkSession).tile_rows,
     )
-    cluster_id = hashed_id(*map(F.col, [*keys, "born_step", "born_label"]))
-    return updates.withColumn("cluster_id", cluster_id).drop("born_label")
+    return with_cluster_id(updates, keys).drop("born_label")
 
 
-def _replay_by_key(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
-    emission = StructType.fromDDL(_EMISSION_SCHEMA)
+def with_cluster_id(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name each id by its key and by the step and the label at which it was born."""
+    return clusters.withColumn("cluster_id", hashed_id(*map(F.col, [*keys, *BIRTH])))
 
-    def replay(table: pa.Table) -> pa.Table:
-        table = table.sort_by("seq")
-        steps, seqs, uuids = (table[name].to_numpy() for name in ("step", "seq", "uuid"))
-        updates = list(replay_in_steps(steps, seqs, uuids, to_matrix(table["vector"]), rule))
-        columns = {name: [update[name] for update in updates] for name in emission.names}
-        first_row = np.zeros(len(updates), np.int64)
-        return pa.table({**columns, **{key: table[key].take(first_row) for key in keys}})
 
-    schema = StructType([*arrivals.select(*keys).schema, *emission])
-    return apply_to_groups(arrivals, keys, replay, schema)
+def label_history(
+    arrivals: DataFrame, centroids: DataFrame, keys: Sequence[str], tie: float
+) -> DataFrame:
+    """Every document's nearest centroid at several steps, all searched side by side.
 
+    Args:
+        arrivals: (keys, step, seq, uuid, vector), and `steps`, the array of steps to report.
+        centroids: (keys, step, cf_id, centroid), with the whole model of each of those steps.
+        keys: The columns that tell models apart.
+        tie: The tolerance for equal distances.
 
-def _replay_in_tables(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
-    history = stage(_label_history(stage(arrivals), keys, rule))
-    cluster = [*keys, "step", "label"]
-    earliest = history.groupBy(*cluster).agg(F.min_by("uuid", "first_seq").alias("first_uuid"))
-    changed = join_on(track_history(history, keys).where("emitted"), earliest, cluster)
-    return changed.drop("label", "emitted")
+    Returns:
+        (keys, step, uuid, first_seq, last_seq, label) for the documents that have arrived by then.
+    """
+    # Searching replaced versions too costs less than shuffling vectors to find the latest.
+    since_arrival = F.filter("steps", lambda step: step >= F.col("step"))
+    copies = arrivals.select(*keys, F.explode(since_arrival).alias("step"), "seq", "uuid", "vector")
+    assigned = assign_clusters(copies, centroids, ["seq"], [*keys, "step"], tie)
+    return latest_versions(assigned.withColumnRenamed("cf_id", "label"), [*keys, "step"], ["label"])
 
 
-def _label_history(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
-    """The label of every document so far, after each `step` at which its key had an arrival.
+def _replay_by_key(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
+    def replay(table: pa.Table) -> Columns:
+        seqs, uuids, steps = (table[name].to_numpy() for name in ("seq", "uuid", "step"))
+        _, _, updates = advance(KeyState(), seqs, uuids, to_matrix(table["vector"]), rule, steps)
+        earliest = [uuids[update.first - 1] for update in updates]
+        return {**to_columns(updates, Update._fields), "first_uuid": earliest}
+
+    schema = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "first_uuid string"])
+    return apply_to_groups(arrivals, keys, replay, schema, ["seq"])
 
-    Fitting does not depend on assignment, so one pass yields the model of every step, and all
-    steps are then searched side by side.
-    """
-    calendar = stage(arrivals.groupBy(*keys).agg(F.collect_set("step").alias("steps")))
 
-    def at_every_step(versions: DataFrame, identity: str) -> DataFrame:
-        until = F.lead("step").over(Window.partitionBy(*keys, identity).orderBy("step"))
-        valid = F.filter(
-            "steps",
-            lambda step: (step >= F.col("step")) & F.coalesce(step < F.col("until"), F.lit(True)),
-        )
-        dated = join_on(versions.withColumn("until", until), calendar, keys)
-        return dated.withColumn("step", F.explode(valid)).drop("until", "steps")
-
-    centroids = centroids_of(fit_history(arrivals, keys, rule), *keys, "step")
-    documents = latest_versions(arrivals, [*keys, "step"], ["vector"]).withColumn(
-        "first_seq", F.min("first_seq").over(Window.partitionBy(*keys, "uuid"))
+def _replay_in_tables(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
+    """Fitting does not depend on assignment, so one pass yields the model of every step."""
+    calendar = stage(arrivals.groupBy(*keys).agg(F.collect_set("step").alias("steps")))
+    until = F.lead("step").over(Window.partitionBy(*keys, "cf_id").orderBy("step"))
+    valid = F.filter(
+        "steps",
+        lambda step: (step >= F.col("step")) & F.coalesce(step < F.col("until"), F.lit(True)),
     )
-    assigned = assign_clusters(
-        at_every_step(documents, "uuid"),
-        stage(at_every_step(centroids, "cf_id")),
-        ["uuid"],
-        [*keys, "step"],
-        rule.tie,
+    changes = centroids_of(fit_history(arrivals, keys, rule), *keys, "step", until.alias("until"))
+    centroids = join_on(changes, calendar, keys).select(
+        *keys, F.explode(valid).alias("step"), "cf_id", "centroid"
     )
-    return assigned.select(*keys, "step", "uuid", "first_seq", F.col("cf_id").alias("label"))
+    history = label_history(join_on(arrivals, calendar, keys), stage(centroids), keys, rule.tie)
+    names = arrivals.select(*keys, F.col("seq").alias("first"), F.col("uuid").alias("first_uuid"))
+    changed = join_on(track_history(history, keys).where("emitted"), names, [*keys, "first"])
+    return changed.select(*keys, *_NUMBERS, "first_uuid")

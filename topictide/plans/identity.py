@@ -80,7 +80,10 @@ def collect_cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_cluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable identities and counters for every cluster of a history of raw labels."""
-    return track_history(_history(spark, data_dir), FEED).withColumnRenamed("label", "model_label")
+    label = F.col("label").alias("model_label")
+    return track_history(_history(spark, data_dir), FEED).select(
+        "feed", "step", label, "born_step", "born_label", "n_documents", "emitted", "updates"
+    )
 
 
 def step_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

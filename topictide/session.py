@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -77,8 +77,13 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     shared_folder(spark)
     folder = f"{spark.sparkContext.getCheckpointDir()}/stage-{uuid.uuid4().hex}"
+    return write_table(rows, folder, partition_by)
+
+
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` to a new Parquet folder, and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -86,14 +91,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def one_ahead(spark: SparkSession, results: Iterator[Result]) -> Iterator[Result]:
-    """Yield `results`, running the actions behind the next while the caller works on the last."""
-    end = object()
-    fetch = inheritable_thread_target(spark)(lambda: next(results, end))
-    with ThreadPoolExecutor(1) as pool:
-        upcoming = pool.submit(fetch)
-        while (result := upcoming.result()) is not end:
-            upcoming = pool.submit(fetch)
-            yield result

@@ -47,8 +47,8 @@ class Limits:
     """
 
     task_rows: int = 100_000
-    block_rows: int = 4096
-    broadcast_bytes: int = 64 * 1024 * 1024
+    block_rows: int = 16_384
+    broadcast_bytes: int = 128 * 1024 * 1024
 
     def __post_init__(self) -> None:
         if self.task_rows < 1 or self.block_rows < 2:

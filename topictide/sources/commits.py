@@ -39,7 +39,8 @@ def folder_numbers(spark: SparkSession, prefix: str) -> list[int]:
     return sorted({int(name.rpartition("=")[2]) for name in names})
 
 
-def _commit(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
+def commit_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
+    """Let `write` fill a draft that becomes `folder`. Return False if that is already there."""
     if exists(spark, folder):
         return False
     draft = posixpath.join(posixpath.dirname(folder.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
@@ -52,23 +53,18 @@ def _commit(spark: SparkSession, folder: str, write: Callable[[str], None]) -> b
 
 def commit_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
     """Write `rows` as a Parquet folder. Return False, and do nothing, if it is already there."""
-    return _commit(rows.sparkSession, folder, rows.write.partitionBy(*partition_by).parquet)
+    return commit_folder(rows.sparkSession, folder, rows.write.partitionBy(*partition_by).parquet)
 
 
-def commit_tables(
-    tables: Mapping[str, DataFrame], folder: str, after: Sequence[Callable[[], object]] = ()
-) -> None:
-    """Write tables that must agree with one another as subfolders that appear together.
-
-    The actions in `after` run alongside the writes, and the folder appears only if they succeed.
-    """
+def commit_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write tables that must agree with one another as subfolders that appear together."""
     spark = next(iter(tables.values())).sparkSession
 
     def write(draft: str) -> None:
         writes = [partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()]
-        run_together(spark, *writes, *after)
+        run_together(spark, *writes)
 
-    _commit(spark, folder, write)
+    commit_folder(spark, folder, write)
 
 
 def append_batch(

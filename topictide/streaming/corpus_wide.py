@@ -2,19 +2,20 @@
 
 The state is a set of tables, and every part of a step is a parallel job:
 
-    <state>/documents/batch=B/step=S    accepted arrivals, written once and never rewritten
-    <state>/steps/step=S/               summaries, assignments, entries and members after step S
-    <target>/updates/step=S             one row per member of each cluster that step S changed
-    <target>/quarantine/batch=B         rejected arrivals, whole, with their status
-
-A step reads only committed folders and is deterministic, so repeating it after a stop writes the
-same rows and counts nothing twice.
+    <state>/documents/batch=B/step=S    usable arrivals, written once and never rewritten
+    <state>/steps/through=S/            summaries, assignments and registry after each step
+    <target>/updates/through=S          a row per step and member of a cluster that it changed
+    <target>/quarantine/batch=B         the other arrivals, whole, with their status
+
+Steps that are due together share their passes over the documents and one folder, named after the
+last. It also repeats the remembered sets of older steps, so the next step needs no other folder.
+The feed is written from the committed state, so a stop at any point counts nothing twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,38 +23,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topictide.functions.scalars import utc_day_number
-from topictide.operators.documents import latest_versions
 from topictide.operators.fitting import as_summaries
 from topictide.operators.global_fit import fit_global
-from topictide.operators.nearest import assign_clusters, centroids_of
-from topictide.operators.registry import ENTRY_SCHEMA, MEMBER_SCHEMA, Registry
-from topictide.operators.tracking import track_step, with_previous_ids
+from topictide.operators.groups import stack
+from topictide.operators.history import TRACKED_SCHEMA, last_appearances, track_history
+from topictide.operators.nearest import centroids_of
+from topictide.operators.replay import label_history, with_cluster_id
+from topictide.operators.tracking import format_updates
 from topictide.operators.validity import accepted, rejected
-from topictide.session import one_ahead, run_together, stage
+from topictide.session import run_together, write_table
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.commits import (
     append_batch,
+    commit_folder,
     commit_table,
-    commit_tables,
     empty_table,
+    exists,
     folder_numbers,
     read_committed,
 )
 from topictide.sources.tables import SUMMARY_SCHEMA
 from topictide.streaming.sinks import Sink
 
+_STEPS_AT_ONCE = 16
+
 _ARRIVAL_SCHEMA = "seq bigint, uuid string, text string, vector array<double>, step bigint"
 _UPDATE_SCHEMA = (
-    "cluster_id string, updates bigint, heading string, n_documents bigint, uuid string, "
-    "first_seq bigint, text string, step bigint"
+    "step bigint, cluster_id string, updates bigint, heading string, n_documents bigint, "
+    "uuid string, first_seq bigint, text string"
 )
 _STATE_SCHEMAS = {
-    "summaries": SUMMARY_SCHEMA,
-    "assignments": (
-        "uuid string, first_seq bigint, last_seq bigint, label bigint, cluster_id string"
-    ),
-    "entries": ENTRY_SCHEMA,
-    "members": MEMBER_SCHEMA,
+    "summaries": f"step bigint, {SUMMARY_SCHEMA}",
+    "assignments": "step bigint, uuid string, first_seq bigint, last_seq bigint, label bigint",
+    "registry": f"{TRACKED_SCHEMA}, cluster_id string",
 }
 
 
@@ -98,31 +100,32 @@ class CorpusClustering:
 
     def updates(self) -> DataFrame:
         """The feed: for each `step`, the full membership of the clusters that it changed."""
-        return read_committed(self.spark, f"{self.sink.target}/updates", _UPDATE_SCHEMA)
+        feed = read_committed(self.spark, f"{self.sink.target}/updates", _UPDATE_SCHEMA)
+        return feed.drop("through")
 
     def state_table(self, name: str) -> DataFrame:
-        """`summaries`, `assignments`, `entries` or `members`, as of the last step."""
-        last = self._last_step()
-        if last is None:
-            return empty_table(self.spark, _STATE_SCHEMAS[name])
-        reader = self.spark.read.schema(_STATE_SCHEMAS[name])
-        return reader.parquet(f"{self.state}/steps/step={last}/{name}")
+        """The last step's rows of `summaries`, `assignments` or `registry`."""
+        return self._stored(name).where(F.col("step") == self._last_step()).drop("step")
 
     def documents(self) -> DataFrame:
         """Each document as of the last step, with its cluster's id, centroid, size and counter."""
         content = self._arrivals().select(F.col("seq").alias("last_seq"), "text", "vector")
         centroids = centroids_of(self.state_table("summaries")).withColumnRenamed("cf_id", "label")
-        entries = self.state_table("entries").select(
-            "cluster_id", "updates", F.col("size").alias("n_documents")
-        )
-        described = self.state_table("assignments").join(entries, "cluster_id")
-        return described.join(centroids, "label").join(content, "last_seq")
+        ids = self.state_table("registry").select("label", "cluster_id", "updates", "n_documents")
+        documents = self.state_table("assignments").join(content, "last_seq")
+        return documents.join(ids, "label").join(centroids, "label")
 
     def _arrivals(self) -> DataFrame:
         return read_committed(self.spark, f"{self.state}/documents", _ARRIVAL_SCHEMA)
 
+    def _stored(self, name: str) -> DataFrame:
+        if (last := self._last_step()) is None:
+            return empty_table(self.spark, _STATE_SCHEMAS[name])
+        reader = self.spark.read.schema(_STATE_SCHEMAS[name])
+        return reader.parquet(f"{self.state}/steps/through={last}/{name}")
+
     def _last_step(self) -> int | None:
-        return max(folder_numbers(self.spark, f"{self.state}/steps/step"), default=None)
+        return max(folder_numbers(self.spark, f"{self.state}/steps/through"), default=None)
 
     def _pending_steps(self) -> list[int]:
         last = self._last_step()
@@ -145,41 +148,41 @@ class CorpusClustering:
             batch.unpersist()
 
     def _take_steps(self, steps: Sequence[int]) -> None:
-        # The model does not depend on the ids, so it can run a step ahead of them.
-        for step, model, labels in one_ahead(self.spark, self._fit_and_label(steps)):
-            self._track_and_commit(step, model, labels)
-
-    def _fit_and_label(self, steps: Sequence[int]) -> Iterator[tuple[int, DataFrame, DataFrame]]:
-        """For each step, the model after it and every document's nearest summary."""
-        arrivals, model = self._arrivals(), self.state_table("summaries")
+        self._publish()
+        for start in range(0, len(steps), _STEPS_AT_ONCE):
+            due = steps[start : start + _STEPS_AT_ONCE]
+            folder = f"{self.state}/steps/through={due[-1]}"
+            commit_folder(self.spark, folder, partial(self._write_state, due))
+            self._publish()
+
+    def _write_state(self, steps: Sequence[int], folder: str) -> None:
+        arrivals, model, models = self._arrivals(), self.state_table("summaries"), []
         for step in steps:
             new = as_summaries(arrivals.where(F.col("step") == step))
             model = fit_global(new, self.rule, prior=model).model
-            # Searching replaced versions too costs less than shuffling vectors to find the latest.
-            vectors = arrivals.where(F.col("step") <= step).select("seq", "uuid", "vector")
-            assigned = assign_clusters(vectors, centroids_of(model), ["seq"], tie=self.rule.tie)
-            labelled = assigned.withColumnRenamed("cf_id", "label")
-            yield step, model, stage(latest_versions(labelled, [], ["label"]))
-
-    def _track_and_commit(self, step: int, model: DataFrame, labels: DataFrame) -> None:
-        before = Registry([], self.state_table("entries"), self.state_table("members"))
-        compared = with_previous_ids(labels, self.state_table("assignments"), [])
-        tracked = track_step(compared, before, step)
-        # Only the matching needs the previous ids, so the writes are spared their join.
-        tracked = replace(tracked, labels=labels)
-
-        texts = self._arrivals().where(F.col("step") <= step).select("seq", "text")
-        announced = tracked.announced().join(texts, F.col("seq") == F.col("last_seq"))
-        publish = partial(
-            commit_table,
-            announced.drop("seq", "last_seq", "label"),
-            f"{self.sink.target}/updates/step={step}",
-        )
-        after = tracked.merged_registry()
-        tables = {
-            "summaries": model,
-            "assignments": tracked.assignments(),
-            "entries": after.entries,
-            "members": after.members,
-        }
-        commit_tables(tables, f"{self.state}/steps/step={step}", after=[publish])
+            models.append(model.withColumn("step", F.lit(step).cast("bigint")))
+        summaries = write_table(stack(*models), f"{folder}/summaries")
+
+        due = F.lit(steps).cast("array<bigint>")
+        so_far = arrivals.where(F.col("step") <= steps[-1]).withColumn("steps", due)
+        labels = label_history(so_far, centroids_of(summaries, "step"), [], self.rule.tie)
+        known = last_appearances(self._stored("registry"), []).withColumn("emitted", F.lit(False))
+        remembered = self._stored("assignments").join(known, ["step", "label"], "left_semi")
+        history = write_table(stack(remembered, labels), f"{folder}/assignments")
+
+        whole = {"corpus": F.lit(0)}
+        tracked = track_history(history.withColumns(whole), list(whole), known.withColumns(whole))
+        write_table(stack(known, with_cluster_id(tracked.drop(*whole), [])), f"{folder}/registry")
+
+    def _publish(self) -> None:
+        """Append the changed clusters of the last committed steps, unless that has been done."""
+        last = self._last_step()
+        folder = f"{self.sink.target}/updates/through={last}"
+        if last is None or exists(self.spark, folder):
+            return
+        changed = self._stored("registry").where("emitted")
+        clusters = changed.select("step", "label", "cluster_id", "updates", "n_documents")
+        texts = self._arrivals().select(F.col("seq").alias("last_seq"), "text")
+        members = self._stored("assignments").join(clusters, ["step", "label"])
+        announced = format_updates(members.join(texts, "last_seq"))
+        commit_table(announced.drop("last_seq", "label"), folder)

@@ -1,42 +1,42 @@
 """One model per key, with an update for every arrival that changes a cluster.
 
-Each arrival depends on all earlier ones of its key, so a key is the unit of parallelism and its
-vectors must fit one task. That suits channels, which are many and small. For one model over a
-large corpus use `corpus_wide`, and for large keys `jobs.resume` or `jobs.backfill`.
+A key starts in the state store (`small_keys`) and moves to distributed tables (`large_keys`) when
+it outgrows a task. The results are the same either way. A key's usable arrivals are numbered from
+1 as `step`, and the target folder gets four tables:
 
-The target folder gets three tables:
-
-- `updates`: one row per arrival and changed cluster. An id's members only ever grow, so a row
-  lists just those `added` to the id, which keeps the table linear rather than quadratic in the
-  size of a cluster. `read_update_documents` restores the whole membership of any row.
-- `documents`: the text of every accepted arrival.
+- `updates`: one row per arrival and changed cluster, which is the members of `label` at `step`.
+- `moves`: each step at which a document got its first or another `label`.
+- `documents`: the text of every usable arrival.
 - `quarantine`: the other arrivals, whole, with a `status` that gives the reason.
+
+Listing all members in every update would be quadratic in the size of a cluster. These tables are
+linear, and `read_update_documents` restores the members of any update from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from topictide.encoders import Encoder
-from topictide.functions.scalars import hashed_id
-from topictide.kernels.online import KEY_STATE_SCHEMA, UPDATE_SCHEMA, KeyState, advance
 from topictide.operators.embedding import vectorize_messages
-from topictide.operators.groups import join_on, with_next
+from topictide.operators.groups import join_on, route_by_size, stack
+from topictide.operators.history import BIRTH
+from topictide.operators.ordered import with_next
+from topictide.operators.replay import with_cluster_id
 from topictide.operators.tracking import format_updates
-from topictide.operators.validity import OK, is_ok, rejected
-from topictide.session import run_together
-from topictide.settings import DEFAULT_RULE, TEXT_RULE, FitRule
+from topictide.operators.validity import is_ok, rejected
+from topictide.session import materialize, run_together, scratch_folder
+from topictide.settings import DEFAULT_RULE, TEXT_RULE, FitRule, Limits
 from topictide.sources.commits import append_batch, empty_table, read_batches
-from topictide.streaming.sinks import RunningJob, Sink, append_stateful_batch
+from topictide.streaming.large_keys import Changes, LargeKeys
+from topictide.streaming.sinks import RunningJob, Sink
+from topictide.streaming.small_keys import annotate, changes_of
 
+_ARRIVAL = ("seq", "uuid", "text", "vector")
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -55,26 +55,35 @@ def cluster_stream(
     arrivals: DataFrame, sink: Sink, keys: Sequence[str], rule: FitRule = DEFAULT_RULE
 ) -> RunningJob:
     """Cluster a stream of (keys, seq, uuid, text, vector, status); the job reads `updates`."""
-    spark = arrivals.sparkSession
-    annotated = _annotate(arrivals, keys, rule)
-    restored = F.from_json("record", rejected(arrivals).schema, _EXACT_JSON).alias("record")
+    spark, unusable = arrivals.sparkSession, rejected(arrivals).schema
+    large_keys = LargeKeys(spark, f"{sink.target}/large_keys", arrivals.select(*keys).schema, rule)
+
+    # Rejected arrivals ride along as JSON, so that one checkpoint covers all outputs and the
+    # encoder runs once.
+    record = F.when(~is_ok(), F.to_json(F.struct(*unusable.names), _EXACT_JSON)).alias("record")
+    restored = F.from_json("record", unusable, _EXACT_JSON).alias("record")
+    annotated = annotate(arrivals.select(*keys, *_ARRIVAL, "status", record), keys, rule)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        documents = batch.where(is_ok()).select(*keys, "seq", "uuid", "text")
-        quarantine = rejected(batch).select(restored).select("record.*")
-        batch.persist()
-        try:
-            append_stateful_batch(_updates(batch, keys), f"{sink.target}/updates", batch_id)
-            run_together(
-                batch.sparkSession,
-                partial(append_batch, documents, f"{sink.target}/documents", batch_id),
-                partial(append_batch, quarantine, f"{sink.target}/quarantine", batch_id),
-            )
-        finally:
-            batch.unpersist()
+        batch = materialize(batch)
+        changes = changes_of(batch, keys)
+        passed_on = batch.where(F.col("vector").isNotNull()).select(*keys, "step", *_ARRIVAL)
+        if passed_on.count():
+            changes = Changes(*map(stack, changes, large_keys.take_batch(passed_on, batch_id)))
+        tables = {
+            **changes._asdict(),
+            "updates": _announced(changes.updates, keys),
+            "quarantine": rejected(batch).select(restored).select("record.*"),
+        }
+        writes = [
+            partial(append_batch, rows, f"{sink.target}/{name}", batch_id)
+            for name, rows in tables.items()
+        ]
+        run_together(batch.sparkSession, *writes)
 
     def read() -> DataFrame:
-        schema = _updates(empty_table(spark, annotated.schema), keys).schema
+        nothing = changes_of(empty_table(spark, annotated.schema), keys).updates
+        schema = _announced(nothing, keys).schema
         return read_batches(spark, f"{sink.target}/updates", schema).drop("batch")
 
     return RunningJob(sink.start(annotated.writeStream.foreachBatch(write)), read)
@@ -83,8 +92,22 @@ def cluster_stream(
 def cluster_updates(
     arrivals: DataFrame, keys: Sequence[str], rule: FitRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The `updates` rows alone, for a stream that has its own sink or for replaying a table."""
-    return _updates(_annotate(arrivals, keys, rule), keys)
+    """The rows that `cluster_stream` would write to `updates`, for a table of arrivals."""
+    spark = arrivals.sparkSession
+
+    def in_tables(part: DataFrame) -> DataFrame:
+        folder, unnumbered = scratch_folder(spark, "large-keys"), F.lit(None).cast("bigint")
+        large_keys = LargeKeys(spark, folder, part.select(*keys).schema, rule)
+        return large_keys.take_batch(part.withColumn("step", unnumbered), 0).updates
+
+    updates = route_by_size(
+        materialize(arrivals.where(is_ok()).select(*keys, *_ARRIVAL, "status")),
+        keys,
+        small=lambda part: changes_of(annotate(part, keys, rule), keys).updates,
+        large=in_tables,
+        limit=Limits.of(spark).tile_rows,
+    )
+    return _announced(updates, keys)
 
 
 def read_update_documents(updates: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
@@ -93,67 +116,25 @@ def read_update_documents(updates: DataFrame, target: str, keys: Sequence[str])
     Returns:
         (keys, seq, cluster_id, uuid, first_seq, text), with the text as it stood at that `seq`.
     """
-    read = updates.sparkSession.read
-    document = [*keys, "uuid"]
-    additions = read.parquet(f"{target}/updates").select(
-        "cluster_id", F.col("seq").alias("added_at"), F.explode("added").alias("uuid")
+    document, step = [*keys, "uuid"], F.col("step")
+    moves, arrivals = (
+        updates.sparkSession.read.parquet(f"{target}/{name}").withColumnRenamed("step", "since")
+        for name in ("moves", "documents")
     )
-    members = updates.select(*keys, "seq", "cluster_id").join(additions, "cluster_id")
-    members = members.where(F.col("added_at") <= F.col("seq"))
-
-    arrivals = read.parquet(f"{target}/documents").withColumnRenamed("seq", "since")
-    positions = arrivals.groupBy(*document).agg(F.min("since").alias("first_seq"))
-    versions = join_on(with_next(arrivals, document, "since", "until"), positions, document)
-    outdated = F.coalesce(F.col("until") <= F.col("seq"), F.lit(False))
-    return (
-        join_on(members, versions, document)
-        .where((F.col("since") <= F.col("seq")) & ~outdated)
-        .select(*keys, "seq", "cluster_id", "uuid", "first_seq", "text")
-    )
-
-
-def _annotate(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
-    """Give each arrival the list of updates that it `caused`.
 
-    Rejected arrivals ride along as a JSON `record`, so that one checkpoint covers all outputs
-    and the encoder runs once.
-    """
-    record = F.when(~is_ok(), F.to_json(F.struct(*rejected(arrivals).columns), _EXACT_JSON))
-    rows = arrivals.select(*keys, "seq", "uuid", "text", "status", "vector", record.alias("record"))
-    caused = StructField("caused", ArrayType(StructType.fromDDL(UPDATE_SCHEMA)))
-    schema = StructType([*rows.drop("vector").schema, caused])
-
-    def replay(table: pd.DataFrame) -> pd.DataFrame:
-        return _take_in_order(KeyState(), table, rule)[1]
-
-    def resume(_: tuple, parts: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        before = KeyState(*kept.get) if kept.exists else KeyState()
-        after, annotated = _take_in_order(before, pd.concat(parts), rule)
-        if after is not before:
-            kept.update(after)
-        yield annotated
-
-    if not rows.isStreaming:
-        return rows.groupBy(*keys).applyInPandas(replay, schema)
-    return rows.groupBy(*keys).applyInPandasWithState(
-        resume, schema, KEY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    def as_of_step(rows: DataFrame, versions: DataFrame, on: Sequence[str]) -> DataFrame:
+        dated = join_on(rows, with_next(versions, document, "since", "until"), on)
+        is_valid = (F.col("since") <= step) & F.coalesce(step < F.col("until"), F.lit(True))
+        return dated.where(is_valid).drop("since", "until")
+
+    chosen = updates.select(*keys, "step", "label", "seq", "cluster_id")
+    members = as_of_step(chosen, moves.select(*document, "since", "label"), [*keys, "label"])
+    texts = as_of_step(members, arrivals.select(*document, "since", "text"), document)
+    positions = arrivals.groupBy(*document).agg(F.min_by("seq", "since").alias("first_seq"))
+    return join_on(texts, positions, document).select(
+        *keys, "seq", "cluster_id", "uuid", "first_seq", "text"
     )
 
 
-def _take_in_order(
-    state: KeyState, rows: pd.DataFrame, rule: FitRule
-) -> tuple[KeyState, pd.DataFrame]:
-    rows = rows.sort_values("seq", ignore_index=True)
-    usable, caused = rows[rows["status"] == OK], []
-    if len(usable):
-        seqs, uuids = usable["seq"].tolist(), usable["uuid"].tolist()
-        state, caused = advance(state, seqs, uuids, np.stack(usable["vector"].to_numpy()), rule)
-    by_row = dict(zip(usable.index, caused))
-    return state, rows.drop(columns="vector").assign(caused=[by_row.get(at) for at in rows.index])
-
-
-def _updates(annotated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    updates = annotated.select(*keys, "seq", F.inline("caused"))
-    cluster_id = hashed_id(*map(F.col, [*keys, "born_step", "born_label"]))
-    named = updates.withColumn("cluster_id", cluster_id).drop("born_label")
-    return format_updates(named.withColumnRenamed("born_step", "born_seq"))
+def _announced(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return format_updates(with_cluster_id(updates, keys).drop(*BIRTH))

@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topictide.operators.groups import latest_rows
 from topictide.sources.commits import append_batch, read_batches
 
 
@@ -66,8 +66,7 @@ def upsert_stream(aggregated: DataFrame, keys: Sequence[str], sink: Sink) -> Run
 
     def read() -> DataFrame:
         changes = read_batches(aggregated.sparkSession, sink.target, aggregated.schema)
-        latest = F.max_by(F.struct(*aggregated.columns), "batch").alias("latest")
-        return changes.groupBy(*keys).agg(latest).select("latest.*")
+        return latest_rows(changes, keys, "batch").drop("batch")
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write)
     return RunningJob(sink.start(writer), read)
