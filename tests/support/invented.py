@@ -110,7 +110,8 @@ def _messages(chance):
     messages = []
     for at, row in enumerate(_deliveries(chance, 160)):
         uuid, text = row.pop("uuid"), row.pop("text")
-        broken = [None, {}, {"text": text}, {"uuid": uuid, "TEXT": text}, {"uuid": "", "text": None}]
+        broken = [None, {}, {"text": text}]
+        broken += [{"uuid": uuid, "TEXT": text}, {"uuid": "", "text": None}]
         sent = {
             "message_id": chance.getrandbits(62),
             "publish_time": row["received_at"] - timedelta(microseconds=(at - 9) * 10**9 + 1),
@@ -169,11 +170,12 @@ def _saved_state(chance):
             for members in chance.sample(variants, chance.randint(0, 3)):
                 registry.append({"feed": feed, "members": sorted(members)})
     features += [{**features[0], "cf_id": 900}, {**features[1], "cf_id": 901, "feed": "idle"}]
+    derived = list(registry)
     registry += [{"feed": "big", "members": [uuid, "😀 gone"]} for uuid in UUIDS[9:70]]
     registry.append({"feed": "idle", "members": ["a"]})
     for order, entry in enumerate(chance.sample(registry, len(registry))):
         entry.update(cluster_id=f"id-{order}", stored_order=5 * order - 20, updates=order % 4 + 1)
-    listed = {(row["feed"], uuid): row["cluster_id"] for row in registry[:-62] for uuid in row["members"]}
+    listed = {(row["feed"], uuid): row["cluster_id"] for row in derived for uuid in row["members"]}
     for row in documents:
         own = listed.get((row["feed"], row["uuid"]))
         row["cluster_id"] = chance.choice([own] * 30 + [None, "id-1", "unregistered"])
@@ -210,11 +212,12 @@ def _update_log(chance):
             number = chance.choice([0] * 9 + [1, 2, 3, 4, 5, step])
             pool = UUIDS[:6] if number < 3 else UUIDS[number % 90 : number % 90 + 3]
             uuids = {*pool[:1], *chance.sample(pool, chance.randint(0, 2))}
+            delay = chance.choice([0, 0, 0, 1, 2000])
             rows[feed, number, step] = {
                 "cluster_id": f"{feed}:{number}",
                 "feed": feed,
                 "step": FIRST_SEQ + step,
-                "emitted_at": START + timedelta(minutes=30 * step + chance.choice([0, 0, 0, 1, 2000])),
+                "emitted_at": START + timedelta(minutes=30 * step + delay),
                 "updates": chance.randint(1, 3),
                 "documents": [
                     {"uuid": uuid, "text": chance.choice(["", "t", "t", "T "])}

@@ -118,7 +118,8 @@ def test_resume_saved_state(spark, data):
 def test_reembed_saved_docs(spark, data):
     actual = rows_of(consumers.reembed_saved_docs(spark, data.path))
     vectors = {(row["feed"], row["uuid"]): row["vector"] for row in actual}
-    saved = [{**row, "vector": vectors[row["feed"], row["uuid"]]} for row in data.rows("saved_docs")]
+    stored = data.rows("saved_docs")
+    saved = [{**row, "vector": vectors[row["feed"], row["uuid"]]} for row in stored]
     assert_unit_vector_per_text(saved)
 
     registry, expected = grouped(data.rows("saved_registry"), "feed"), []
@@ -188,7 +189,8 @@ def test_corpus_to_clusters(spark, data):
         for post in data.rows("posts")
         if post["split_name"] == "train" and post["category"] in TRAIN_CATEGORIES
     }
-    assert_same_rows(only(actual, "post_id", "category"), only(posts.values(), "post_id", "category"))
+    labelled = only(posts.values(), "post_id", "category")
+    assert_same_rows(only(actual, "post_id", "category"), labelled)
     for row in actual:
         row["text"] = brute_force.authored_text(posts[row["post_id"]]["text"] or "")[:140]
     assert len(grouped(actual, "text", "cluster_id")) == len(grouped(actual, "text"))

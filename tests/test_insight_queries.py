@@ -40,7 +40,8 @@ def required_accuracy(n_training, levels):
 
 @pytest.mark.also_split
 def test_classify_documents(spark, data):
-    actual, documents = rows_of(insight.classify_documents(spark, data.path)), data.rows("saved_docs")
+    actual = rows_of(insight.classify_documents(spark, data.path))
+    documents = data.rows("saved_docs")
     assert_same_rows(only(actual, "feed", "uuid"), only(documents, "feed", "uuid"))
     predicted = {(row["feed"], row["uuid"]): row["predicted"] for row in actual}
     by_vector = {(tuple(row["vector"]), predicted[row["feed"], row["uuid"]]) for row in documents}

@@ -124,6 +124,6 @@ def test_a_second_backfill_replaces_the_first(spark, invented, tmp_path, run):
     run(*command, "--threshold", 0.2)
     run(*command)
     run("query", "backfill_daily_updates", invented.path, tmp_path / "once")
-    replaced, once = (read_latest_version(spark, f"{tmp_path}/{name}") for name in ("updates", "once"))
-    assert_same_rows(rows_of(replaced), rows_of(once))
+    replaced = read_latest_version(spark, f"{tmp_path}/updates")
+    assert_same_rows(rows_of(replaced), rows_of(read_latest_version(spark, f"{tmp_path}/once")))
     assert list(tmp_path.glob("updates/version=2/day=2024-03-01"))

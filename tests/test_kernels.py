@@ -1,6 +1,8 @@
 """The in-task helpers, on worked examples and on random input against brute force."""
 
 import math
+from copy import copy
+from itertools import groupby
 from unittest.mock import patch
 
 import numpy as np
@@ -109,6 +111,27 @@ def test_tracker_follows_the_rule_on_sets(history):
             clusters.setdefault(label, []).append(document)
         expected += [cluster for cluster in memory.step(step, clusters) if cluster["emitted"]]
     assert_same_updates(IdTracker().advance(moves), range(1, 7), expected)
+    assert_same_updates(tracked_in_slices(moves, steps_per_slice=2), range(1, 7), expected)
+
+
+def tracked_in_slices(moves, steps_per_slice):
+    """Give each slice only the past of its movers, and only the entries that a rehearsal picks."""
+    entries, past = [], []
+    for _, made in groupby(moves, lambda move: move[0] // steps_per_slice):
+        made = list(made)
+        movers = {document for _, document, _ in made}
+        paths = [move for move in past if move[1] in movers]
+        staying = {}
+        for document, label in {document: label for _, document, label in past}.items():
+            if document not in movers:
+                staying.setdefault(label, []).append(document)
+        counted = [(0, min(members), label, len(members)) for label, members in staying.items()]
+
+        copies = {copy(entry): entry for entry in entries}
+        picked = IdTracker(copies, paths).rehearse(made)
+        tracker = IdTracker([copies[entry] for entry in picked], counted + paths)
+        yield from tracker.advance(made)
+        entries, past = [*tracker.entries, *(copies.keys() - picked)], past + made
 
 
 def singles(vectors):

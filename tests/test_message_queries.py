@@ -10,7 +10,9 @@ from topictide.plans import intake, producer
 
 def assert_published(rows, position, texts):
     shortened = {key: text[:140].replace("\n", " ") for key, text in texts.items()}
-    expected = [{position: key, "text": cut, "data": cut.encode()} for key, cut in shortened.items()]
+    expected = [
+        {position: key, "text": cut, "data": cut.encode()} for key, cut in shortened.items()
+    ]
     assert_same_rows(without(rows, "uuid"), expected)
     assert_one_to_one(rows, "uuid", position)
 

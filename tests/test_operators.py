@@ -15,6 +15,8 @@ from topictide.operators.approximate import approximate_neighbours
 from topictide.operators.components import with_component
 from topictide.operators.documents import upsert_documents
 from topictide.operators.global_fit import fit_global
+from topictide.operators.groups import apply_to_groups
+from topictide.operators.history import last_appearances, track_history
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
 from topictide.operators.registry import Registry
 from topictide.plans.inputs import usable_arrivals
@@ -66,6 +68,35 @@ def test_ordered_operators_split_a_large_null_key(spark, limits):
         assert_same_rows(rows_of(result), wanted)
 
 
+def test_groups_arrive_whole_and_sorted_across_arrow_batches(spark):
+    number = F.col("id")
+    rows = spark.range(30_000).select(
+        F.when(number % 2 == 0, number % 500).alias("key"), (number < 9).alias("early"), "id"
+    )
+
+    def describe(group):
+        return {"n": [len(group)], "first": group["id"][:1]}
+
+    keys = ["key", "early"]
+    actual = apply_to_groups(rows, keys, describe, "n bigint, first bigint", [F.desc("id")])
+    expected = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.max("id").alias("first"))
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+@pytest.mark.parametrize("task_rows", [3, 1000])
+def test_a_history_can_be_tracked_in_portions_on_either_route(spark, invented, limits, task_rows):
+    history = read_table(spark, invented.path, "label_history")
+    history = history.withColumnRenamed("model_label", "label")
+    expected = rows_of(track_history(history, FEED))
+
+    limits(taskRows=task_rows)
+    early = track_history(history.where("step < 4"), FEED)
+    known = last_appearances(early, FEED)
+    remembered = history.join(known, ["feed", "step", "label"], "left_semi")
+    late = track_history(remembered.unionByName(history.where("step >= 4")), FEED, known)
+    assert_same_rows(rows_of(early) + rows_of(late), expected)
+
+
 def test_a_sliced_fit_is_exact_when_shortlists_run_out(spark, limits, monkeypatch):
     limits(taskRows=16)
     monkeypatch.setattr(fitting, "_SHORTLIST", 2)
@@ -163,7 +194,8 @@ def test_which_remembered_set_a_cluster_inherits_from(spark):
         for label, members in enumerate(clusters.split())
         for uuid in members
     ]
-    lists = spark.createDataFrame(saved, ["feed", "cluster_id", "stored_order", "updates", "members"])
+    columns = ["feed", "cluster_id", "stored_order", "updates", "members"]
+    lists = spark.createDataFrame(saved, columns)
     schema = "feed string, uuid string, first_seq long, label long, previous_id string"
     step = tracking.track_step(
         spark.createDataFrame(labels, schema),
@@ -178,7 +210,8 @@ def test_which_remembered_set_a_cluster_inherits_from(spark):
 
 def test_tracking_the_same_clusters_again_changes_nothing(spark, invented):
     state = read_state(spark, invented.path)
-    labels = read_table(spark, invented.path, "model_labels").withColumnRenamed("model_label", "label")
+    labels = read_table(spark, invented.path, "model_labels")
+    labels = labels.withColumnRenamed("model_label", "label")
 
     def track(previous, registry):
         return tracking.track_step(tracking.with_previous_ids(labels, previous, FEED), registry)

@@ -11,6 +11,7 @@ from tests.support.folders import deliver, forget_last_commit
 from topictide.encoders import BigramEncoder
 from topictide.operators.embedding import normalize_embeddings, vectorize_messages
 from topictide.operators.validity import accepted, rejected
+from topictide.sources.commits import folder_numbers
 from topictide.sources.tables import DIMENSION, SCHEMAS, read_table, stream_parquet, stream_table
 from topictide.streaming import corpus_wide, delivery, keyed, monitors
 from topictide.streaming.corpus_wide import CorpusClustering
@@ -73,7 +74,10 @@ def test_restart_of_a_plain_job(spark, invented, tmp_path, table, start):
 
 @pytest.mark.parametrize(
     ("table", "job"),
-    [("documents", publish), *(("embedded_docs", job) for job in (tag, alert, count_topics, cluster))],
+    [
+        ("documents", publish),
+        *(("embedded_docs", job) for job in (tag, alert, count_topics, cluster)),
+    ],
 )
 def test_restart_of_a_configured_job(spark, invented, tmp_path, table, job):
     model = read_table(spark, invented.path, "saved_features")
@@ -90,12 +94,25 @@ def assert_restart_changes_nothing(spark, tables, folder, table, start):
     assert_same_rows(rows_of(restarted), expected)
 
 
-def test_keyed_consumer_keeps_documents_and_quarantine_across_a_restart(spark, invented, tmp_path):
+@pytest.mark.parametrize("outgrows", [False, True])
+def test_keyed_consumer_keeps_documents_and_quarantine_across_a_restart(
+    spark, invented, tmp_path, limits, outgrows
+):
     def start(stream, sink):
         return keyed.cluster_texts(stream, sink, BigramEncoder())
 
-    updates = run_with_stops(spark, tmp_path, "messages", in_order(invented, "messages"), start)
+    messages = in_order(invented, "messages")
+    if outgrows:
+        # The largest channel then leaves the state store in the second of three batches.
+        channels = grouped(messages[: len(messages) // 2], "channel")
+        limits(taskRows=4 * max(map(len, channels.values())))
+    updates = run_with_stops(spark, tmp_path, "messages", messages, start)
     target = str(tmp_path / "target")
+    assert folder_numbers(spark, f"{target}/large_keys/arrivals/batch") == [1, 2] * outgrows
+    forget_last_commit(f"{target}/_checkpoint")
+    source = stream_parquet(spark, str(tmp_path / "source"), SCHEMAS["messages"], 1)
+    assert_same_rows(rows_of(start(source, Sink(target)).result()), rows_of(updates))
+
     table = vectorize_messages(read_table(spark, invented.path, "messages"), BigramEncoder())
     assert_same_rows(rows_of(updates), rows_of(keyed.cluster_updates(table, ["channel"])))
     for row in updates.collect():
@@ -117,7 +134,8 @@ def listed_members(messages):
         for update in replay(rows, tie=1e-9):
             versions = grouped([row for row in rows if row["seq"] <= update["step"]], "uuid")
             for uuid in update["uuids"]:
-                content = {"first_seq": versions[uuid][0]["seq"], "text": versions[uuid][-1]["text"]}
+                first, last = versions[uuid][0], versions[uuid][-1]
+                content = {"first_seq": first["seq"], "text": last["text"]}
                 yield {"channel": channel, "seq": update["step"], "uuid": uuid, **content}
 
 

@@ -18,7 +18,8 @@ from topictide.sources.tables import SCHEMAS
 @pytest.mark.parametrize("file_format", ["json", "csv", "parquet"])
 def test_a_corpus_survives_files_unaltered(spark, tmp_path, file_format):
     chance, hostile = random.Random(0), '\r\n",\\ \t#a\ufeff\u2028\x00'
-    texts = ODD_POSTS + ["".join(chance.choices(hostile, k=chance.randrange(6))) for _ in range(2000)]
+    generated = ["".join(chance.choices(hostile, k=chance.randrange(6))) for _ in range(2000)]
+    texts = ODD_POSTS + generated
     rows = [(at, chance.choice(texts), chance.choice(texts), text) for at, text in enumerate(texts)]
     posts, folder = spark.createDataFrame(rows, SCHEMAS["posts"]), str(tmp_path / "corpus")
     save_corpus(posts, folder, file_format)

@@ -104,7 +104,7 @@ class SentenceEncoder:
         inputs = {wanted.name: offered[wanted.name] for wanted in self._model.get_inputs()}
         tokens = self._model.run(None, inputs)[0]
         weights = mask / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-        return np.einsum("btd,bt->bd", tokens, weights.astype(tokens.dtype))
+        return (weights.astype(tokens.dtype)[:, None] @ tokens)[:, 0]
 
     @cached_property
     def _tokenizer(self):

@@ -17,13 +17,6 @@ def squared_norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value**2)
 
 
-def unit_vector(vector: Column) -> Column:
-    """The vector divided by its length, which must not be zero."""
-    # Inside a lambda the length would be computed again for every value.
-    lengths = F.array_repeat(F.sqrt(squared_norm(vector)), F.size(vector))
-    return F.zip_with(vector, lengths, lambda value, length: value / length)
-
-
 def squared_distance(left: Column, right: Column) -> Column:
     """The squared Euclidean distance."""
     return squared_norm(F.zip_with(left, right, lambda a, b: a.cast("double") - b))

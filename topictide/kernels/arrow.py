@@ -40,6 +40,18 @@ def to_tuples(table: pa.Table, names: Iterable[str]) -> list[tuple]:
     return list(zip(*(table[name].to_numpy().tolist() for name in names)))
 
 
+def to_records(table: pa.Table) -> list[dict]:
+    """The rows as dicts, several times faster than `to_pylist` where columns have no nulls."""
+
+    def values(column: pa.ChunkedArray) -> list:
+        if column.null_count == len(column):
+            return [None] * len(column)
+        return column.to_pylist() if column.null_count else column.to_numpy().tolist()
+
+    names = table.column_names
+    return [dict(zip(names, row)) for row in zip(*map(values, table.columns))]
+
+
 def to_columns(rows: Sequence[tuple], names: Sequence[str]) -> dict[str, list]:
     """Rows as named columns."""
     return {name: [row[at] for row in rows] for at, name in enumerate(names)}

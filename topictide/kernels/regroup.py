@@ -15,6 +15,7 @@ from topictide.kernels.geometry import (
     CELLS_PER_CHUNK,
     ROUNDING,
     first_nearest,
+    nearest_means,
     row_chunks,
     squared_distances,
     squared_norms,
@@ -23,6 +24,7 @@ from topictide.kernels.runs import run_starts
 
 _NEVER = np.iinfo(np.int64).max
 _LEGS_PER_DOUBLING = 3
+_FEW_STEPS = 32
 
 
 class Versions(NamedTuple):
@@ -70,6 +72,10 @@ def _sightings(documents: Versions, means: Versions, tie: float) -> Iterator[tup
     Most documents have one possible winner throughout. For the others the time is halved, which
     tightens the bounds, until it is cheap to look at every step.
     """
+    steps = np.union1d(documents.since, means.since)
+    if len(steps) <= _FEW_STEPS and len(documents.name) * len(means.name) > CELLS_PER_CHUNK:
+        yield from (_at_one_step(documents, means, step, tie) for step in steps)
+        return
     if not len(documents.name):
         return
     rows, labels = map(np.concatenate, zip(*_contenders(documents, means, tie)))
@@ -81,9 +87,8 @@ def _sightings(documents: Versions, means: Versions, tie: float) -> Iterator[tup
     documents, labels = documents.take(np.unique(rows[~alone])), np.unique(labels[~alone])
     means = means.take(np.isin(means.name, labels))
     steps = np.union1d(documents.since, means.since)
-    if len(steps) == 1 or len(documents.name) * len(labels) * len(steps) <= CELLS_PER_CHUNK:
-        for chunk in row_chunks(len(documents.name), len(labels) * len(steps)):
-            yield _at_every_step(documents.take(chunk), means, labels, steps, tie)
+    if len(documents.name) * len(labels) * len(steps) <= CELLS_PER_CHUNK:
+        yield _at_every_step(documents, means, labels, steps, tie)
         return
     middle = steps[len(steps) // 2]
     for start, end in ((steps[0], middle), (middle, _NEVER)):
@@ -113,9 +118,15 @@ def _contenders(documents: Versions, means: Versions, tie: float) -> Iterator[tu
         yield rows + chunk.start, balls.name[firsts[columns]]
 
 
+def _at_one_step(documents: Versions, means: Versions, step: int, tie: float) -> tuple:
+    present, model = documents.during(step, step + 1), means.during(step, step + 1)
+    nearest = nearest_means(present.vector, model.vector, tie=tie)[:, 0]
+    return present.since, present.name, model.name[nearest]
+
+
 def _at_every_step(
     documents: Versions, means: Versions, labels: np.ndarray, steps: np.ndarray, tie: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple:
     # Column 0 of the distances is infinite, and stands for a label that does not exist yet.
     current = np.zeros((len(steps), len(labels)), np.int64)
     cells = np.searchsorted(steps, means.since), np.searchsorted(labels, means.name)

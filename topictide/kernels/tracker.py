@@ -133,15 +133,17 @@ class IdTracker:
         if len(path) == 1:
             return (label,)
         left = path[-2][1]
+        shift, square_shift = label - left, label**2 - left**2
         for (since, home), (until, _) in pairwise(path):
             stored = self._stored[home]
             start = bisect_left(stored, since, key=_stored_step)
             for entry in stored[start : bisect_left(stored, until, start, key=_stored_step)]:
-                entry.label_sum += label - left
-                entry.label_squares += label**2 - left**2
-                self._inside[left].discard(entry)
-                if entry.is_together():
+                entry.label_sum += shift
+                entry.label_squares += square_shift
+                if entry.label_sum == entry.n_documents * label and entry.is_together():
                     self._inside[label].add(entry)
+        remaining = self._inside[left] - self._inside[label]
+        self._inside[left] = set(filter(Entry.is_together, remaining))
         return left, label
 
     def _identify(self, step: int, label: int) -> Update | None:

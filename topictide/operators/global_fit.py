@@ -25,7 +25,8 @@ from topictide.session import materialize
 from topictide.settings import DEFAULT_RULE, FitRule, Limits
 from topictide.sources.tables import SUMMARY_SCHEMA
 
-_CELLS_PER_BLOCK = 2
+# Cells well below the size of a block keep all cores busy and seldom need salting.
+_CELLS_PER_BLOCK = 8
 # A level that leaves more than this share of its summaries is the last.
 _WORTHWHILE_SHARE = 0.9
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topictide.kernels.arrow import to_columns
+from topictide.kernels.arrow import to_columns, to_records
 from topictide.kernels.tracker import Entry, best_match
 from topictide.operators.groups import (
     Columns,
@@ -110,7 +110,7 @@ def _with_homes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _walk_by_key(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
     def walk(table: pa.Table) -> Columns:
         offers, latest, live, tracked = defaultdict(list), {}, set(), []
-        for step, rows in groupby(table.to_pylist(), itemgetter("step")):
+        for step, rows in groupby(to_records(table), itemgetter("step")):
             were_live, live = live, set()
             for row in rows:
                 label, size = row["label"], row["n_documents"]

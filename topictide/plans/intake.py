@@ -70,7 +70,9 @@ def embed_text_model(spark: SparkSession, data_dir: str, model: str | None = Non
     """
     encoder = SentenceEncoder(model or spark.conf.get("spark.topictide.sentenceModel"))
     decoded = accepted(messages.decode_messages(read_table(spark, data_dir, "messages")))
-    return embedding.embed_text(decoded.select("seq", "feed", "uuid", "text"), encoder)
+    # Inference costs far more than a shuffle, so it should not depend on how the files split.
+    texts = decoded.select("seq", "feed", "uuid", "text").repartition("seq")
+    return embedding.embed_text(texts, encoder)
 
 
 def normalize_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

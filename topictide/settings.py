@@ -42,12 +42,12 @@ class Limits:
 
     Attributes:
         task_rows: A key with more rows than this is split over tasks.
-        block_rows: How many summaries a parallel fit merges in one piece.
+        block_rows: The most summaries that a parallel fit merges in one piece.
         broadcast_bytes: A model larger than this is shuffled in tiles instead of broadcast.
     """
 
     task_rows: int = 100_000
-    block_rows: int = 16_384
+    block_rows: int = 32_768
     broadcast_bytes: int = 128 * 1024 * 1024
 
     def __post_init__(self) -> None:

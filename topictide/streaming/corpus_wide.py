@@ -2,7 +2,7 @@
 
 The state is a set of tables, and every part of a step is a parallel job:
 
-    <state>/documents/batch=B/step=S    usable arrivals, written once and never rewritten
+    <state>/documents/batch=B/          the arrivals by step, written once and never rewritten
     <state>/steps/through=S/            summaries, assignments and registry after each step
     <target>/updates/through=S          a row per step and member of a cluster that it changed
     <target>/quarantine/batch=B         the other arrivals, whole, with their status
@@ -30,8 +30,8 @@ from topictide.operators.history import TRACKED_SCHEMA, last_appearances, track_
 from topictide.operators.nearest import centroids_of
 from topictide.operators.replay import label_history, with_cluster_id
 from topictide.operators.tracking import format_updates
-from topictide.operators.validity import accepted, rejected
-from topictide.session import run_together, write_table
+from topictide.operators.validity import is_ok, rejected
+from topictide.session import write_table
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.commits import (
     append_batch,
@@ -47,7 +47,9 @@ from topictide.streaming.sinks import Sink
 
 _STEPS_AT_ONCE = 16
 
-_ARRIVAL_SCHEMA = "seq bigint, uuid string, text string, vector array<double>, step bigint"
+_ARRIVAL_SCHEMA = (
+    "seq bigint, uuid string, text string, vector array<double>, usable boolean, step bigint"
+)
 _UPDATE_SCHEMA = (
     "step bigint, cluster_id string, updates bigint, heading string, n_documents bigint, "
     "uuid string, first_seq bigint, text string"
@@ -116,7 +118,8 @@ class CorpusClustering:
         return documents.join(ids, "label").join(centroids, "label")
 
     def _arrivals(self) -> DataFrame:
-        return read_committed(self.spark, f"{self.state}/documents", _ARRIVAL_SCHEMA)
+        landed = read_committed(self.spark, f"{self.state}/documents", _ARRIVAL_SCHEMA)
+        return landed.where("usable")
 
     def _stored(self, name: str) -> DataFrame:
         if (last := self._last_step()) is None:
@@ -129,23 +132,22 @@ class CorpusClustering:
 
     def _pending_steps(self) -> list[int]:
         last = self._last_step()
-        landed = folder_numbers(self.spark, f"{self.state}/documents/batch=*/step")
+        landed = folder_numbers(self.spark, f"{self.state}/documents/batch=*/usable=true/step")
         return [step for step in landed if last is None or step > last]
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         step = utc_day_number(F.col("received_at")) if self.daily else F.lit(batch_id)
         if (last := self._last_step()) is not None:
             step = F.greatest(step, F.lit(last + 1))
-        usable = accepted(batch).select("seq", "uuid", "text", "vector", step.alias("step"))
-        batch.persist()
-        try:
-            run_together(
-                batch.sparkSession,
-                partial(append_batch, usable, f"{self.state}/documents", batch_id, ["step"]),
-                partial(append_batch, rejected(batch), f"{self.sink.target}/quarantine", batch_id),
-            )
-        finally:
-            batch.unpersist()
+        # One write takes both kinds of row, so the encoder runs once and nothing is cached.
+        record = F.when(~is_ok(), F.struct(*rejected(batch).columns))
+        marked = batch.withColumns({"record": record, "usable": is_ok(), "step": step})
+        rows = marked.select("seq", "uuid", "text", "vector", "record", "usable", "step")
+        append_batch(rows, f"{self.state}/documents", batch_id, ["usable", "step"])
+
+        landed = read_committed(self.spark, f"{self.state}/documents/batch={batch_id}", rows.schema)
+        quarantine = landed.where(~F.col("usable")).select("record.*")
+        append_batch(quarantine, f"{self.sink.target}/quarantine", batch_id)
 
     def _take_steps(self, steps: Sequence[int]) -> None:
         self._publish()
