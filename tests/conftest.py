@@ -12,6 +12,8 @@ from topictide.session import build_session
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
+    # Test queries end before the JVM's optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC and off the full hour, so that nothing can rely on the session's zone.

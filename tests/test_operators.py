@@ -10,13 +10,12 @@ from tests.support.brute_force import SerialModel, authored_text, components
 from tests.support.compare import assert_same_rows, rows_of
 from topictide.functions.text import strip_boilerplate
 from topictide.kernels.geometry import directions
-from topictide.operators import fitting, ordered, tracking
+from topictide.operators import fitting, history, ordered, tracking
 from topictide.operators.approximate import approximate_neighbours
 from topictide.operators.components import with_component
 from topictide.operators.documents import upsert_documents
 from topictide.operators.global_fit import fit_global
 from topictide.operators.groups import apply_to_groups
-from topictide.operators.history import last_appearances, track_history
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
 from topictide.operators.registry import Registry
 from topictide.plans.inputs import usable_arrivals
@@ -83,18 +82,14 @@ def test_groups_arrive_whole_and_sorted_across_arrow_batches(spark):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-@pytest.mark.parametrize("task_rows", [3, 1000])
-def test_a_history_can_be_tracked_in_portions_on_either_route(spark, invented, limits, task_rows):
-    history = read_table(spark, invented.path, "label_history")
-    history = history.withColumnRenamed("model_label", "label")
-    expected = rows_of(track_history(history, FEED))
-
+@pytest.mark.parametrize("task_rows", [8, 1000])
+def test_a_long_history_is_tracked_in_portions(spark, invented, limits, monkeypatch, task_rows):
+    labels = read_table(spark, invented.path, "label_history")
+    labels = labels.withColumnRenamed("model_label", "label")
+    at_once = rows_of(history.track_history(labels, FEED))
     limits(taskRows=task_rows)
-    early = track_history(history.where("step < 4"), FEED)
-    known = last_appearances(early, FEED)
-    remembered = history.join(known, ["feed", "step", "label"], "left_semi")
-    late = track_history(remembered.unionByName(history.where("step >= 4")), FEED, known)
-    assert_same_rows(rows_of(early) + rows_of(late), expected)
+    monkeypatch.setattr(history, "STEPS_AT_ONCE", 3)
+    assert_same_rows(rows_of(history.track_history(labels, FEED)), at_once)
 
 
 def test_a_sliced_fit_is_exact_when_shortlists_run_out(spark, limits, monkeypatch):

@@ -158,7 +158,7 @@ def test_daily_steps_survive_cut_days_and_stops_within_the_state_and_before_the_
     def stop(*_):
         raise RuntimeError("stopped midway")
 
-    for interrupted in ("track_history", "commit_table"):
+    for interrupted in ("track_steps", "commit_table"):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped midway"):
             patch.setattr(corpus_wide, interrupted, stop)
             consumer.run(stream)

@@ -4,12 +4,12 @@ Every remembered set is some earlier cluster. So one aggregation over the docume
 cluster, the later ones that contain it. Only the choice among those depends on the steps before,
 and it is made on a table with a row per cluster, however many documents there are.
 
-A history is a table (keys, step, uuid, first_seq, label). Its steps are meant to be few, such as
-days, because a document's path is compared with itself; take a long one in portions.
+A history is a table (keys, step, uuid, first_seq, label).
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
@@ -28,6 +28,7 @@ from topictide.operators.groups import (
     join_on,
     latest_rows,
     route_by_size,
+    stack,
 )
 from topictide.operators.ordered import number_rows
 from topictide.session import materialize, scratch_folder, stage
@@ -35,6 +36,9 @@ from topictide.sources.commits import append_batch, read_batches
 
 BIRTH = ("born_step", "born_label")
 
+# The aggregation copies a row once for each later step, so steps are taken in portions.
+STEPS_AT_ONCE = 16
+
 _STORED = ("stored_step", "first", "stored_label")
 _IDENTITY = (*BIRTH, *_STORED, "updates")
 _NUMBERS = ("step", "label", "n_documents", *_IDENTITY)
@@ -42,10 +46,31 @@ _NUMBERS = ("step", "label", "n_documents", *_IDENTITY)
 TRACKED_SCHEMA = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "emitted boolean"])
 
 
-def track_history(
+def track_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `track_steps`, for a whole history of any length."""
+    spark, steps = history.sparkSession, history.select(*keys, "step").distinct()
+    longest = steps.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if longest <= STEPS_AT_ONCE:
+        return track_steps(history, keys)
+
+    turns = number_rows(steps, keys, ["step"], "turn")
+    portions = turns.withColumn("portion", F.floor((F.col("turn") - 1) / STEPS_AT_ONCE))
+    queue = stage(join_on(history, portions, [*keys, "step"]), ["portion"])
+    table, known, remembered = scratch_folder(spark, "tracked-portions"), None, queue.limit(0)
+    for portion in range(math.ceil(longest / STEPS_AT_ONCE)):
+        rows = stack(remembered, queue.where(F.col("portion") == portion))
+        tracked = track_steps(rows, keys, known)
+        append_batch(tracked, table, portion)
+        done = read_batches(spark, table, tracked.schema).drop("batch")
+        known = stage(last_appearances(done, keys))
+        remembered = stage(join_on(rows, known, [*keys, "step", "label"], "left_semi"))
+    return done
+
+
+def track_steps(
     history: DataFrame, keys: Sequence[str], known: DataFrame | None = None
 ) -> DataFrame:
-    """Give stable ids to the clusters of a history.
+    """Give stable ids to the clusters of up to `STEPS_AT_ONCE` new steps per key.
 
     Args:
         history: The new steps, and the members of the `known` clusters.
@@ -83,12 +108,12 @@ def _with_homes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per cluster, with `homes`: the later new clusters that hold all its members."""
     visit = F.struct("step", "label", "first_seq", "is_new")
     paths = history.groupBy(*keys, "uuid").agg(F.collect_list(visit).alias("path"))
-    step, later = F.col("step"), F.col("later.step")
+    step = F.col("step")
+    onward = F.filter("path", lambda at: (at.step == step) | (at.is_new & (at.step > step)))
     destinations = (
         paths.select(*keys, "path", F.inline("path"))
-        .select(*keys, "step", "label", "first_seq", F.explode("path").alias("later"))
-        .where((later == step) | ((later > step) & F.col("later.is_new")))
-        .groupBy(*keys, "step", "label", later.alias("to_step"))
+        .select(*keys, "step", "label", "first_seq", F.explode(onward).alias("later"))
+        .groupBy(*keys, "step", "label", F.col("later.step").alias("to_step"))
         .agg(
             F.count("*").alias("n"),
             F.min("first_seq").alias("first_seq"),

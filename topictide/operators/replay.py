@@ -94,5 +94,5 @@ def _replay_in_tables(arrivals: DataFrame, keys: Sequence[str], rule: FitRule) -
     )
     history = label_history(join_on(arrivals, calendar, keys), stage(centroids), keys, rule.tie)
     names = arrivals.select(*keys, F.col("seq").alias("first"), F.col("uuid").alias("first_uuid"))
-    changed = join_on(track_history(history, keys).where("emitted"), names, [*keys, "first"])
-    return changed.select(*keys, *_NUMBERS, "first_uuid")
+    changed = track_history(stage(history), keys).where("emitted")
+    return join_on(changed, names, [*keys, "first"]).select(*keys, *_NUMBERS, "first_uuid")

@@ -26,7 +26,7 @@ from topictide.functions.scalars import utc_day_number
 from topictide.operators.fitting import as_summaries
 from topictide.operators.global_fit import fit_global
 from topictide.operators.groups import stack
-from topictide.operators.history import TRACKED_SCHEMA, last_appearances, track_history
+from topictide.operators.history import STEPS_AT_ONCE, TRACKED_SCHEMA, last_appearances, track_steps
 from topictide.operators.nearest import centroids_of
 from topictide.operators.replay import label_history, with_cluster_id
 from topictide.operators.tracking import format_updates
@@ -45,8 +45,6 @@ from topictide.sources.commits import (
 from topictide.sources.tables import SUMMARY_SCHEMA
 from topictide.streaming.sinks import Sink
 
-_STEPS_AT_ONCE = 16
-
 _ARRIVAL_SCHEMA = (
     "seq bigint, uuid string, text string, vector array<double>, usable boolean, step bigint"
 )
@@ -151,8 +149,8 @@ class CorpusClustering:
 
     def _take_steps(self, steps: Sequence[int]) -> None:
         self._publish()
-        for start in range(0, len(steps), _STEPS_AT_ONCE):
-            due = steps[start : start + _STEPS_AT_ONCE]
+        for start in range(0, len(steps), STEPS_AT_ONCE):
+            due = steps[start : start + STEPS_AT_ONCE]
             folder = f"{self.state}/steps/through={due[-1]}"
             commit_folder(self.spark, folder, partial(self._write_state, due))
             self._publish()
@@ -173,7 +171,7 @@ class CorpusClustering:
         history = write_table(stack(remembered, labels), f"{folder}/assignments")
 
         whole = {"corpus": F.lit(0)}
-        tracked = track_history(history.withColumns(whole), list(whole), known.withColumns(whole))
+        tracked = track_steps(history.withColumns(whole), list(whole), known.withColumns(whole))
         write_table(stack(known, with_cluster_id(tracked.drop(*whole), [])), f"{folder}/registry")
 
     def _publish(self) -> None:
