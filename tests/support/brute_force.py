@@ -146,6 +146,19 @@ def replay(arrivals, step="seq", tie=0.0):
     ]
 
 
+def listed_members(messages):
+    """One row per member of every update that decoded messages cause in their channel."""
+    embedded = [{**row, "vector": text_vector(row["text"])} for row in messages]
+    usable = [row for row in embedded if row["vector"] is not None]
+    for channel, rows in grouped(usable, "channel").items():
+        for update in replay(rows, tie=1e-9):
+            versions = grouped([row for row in rows if row["seq"] <= update["step"]], "uuid")
+            record = {"channel": channel, "seq": update["step"], "updates": update["updates"]}
+            for uuid in update["uuids"]:
+                first, last = versions[uuid][0], versions[uuid][-1]
+                yield {**record, "uuid": uuid, "first_seq": first["seq"], "text": last["text"]}
+
+
 def components(nodes, links):
     """{node: the lowest node connected with it}."""
     lowest = {node: node for node in nodes}

@@ -47,6 +47,15 @@ def test_cluster_texts(spark, data):
     assert_same_feed(actual, emissions(arrivals, "channel", tie=1e-9), "channel", "seq")
 
 
+def test_latest_update_documents(spark, data):
+    expected = []
+    for rows in grouped(brute_force.listed_members(data.decoded()), "channel").values():
+        by_message = grouped(rows, "seq")
+        expected += by_message[max(by_message)]
+    actual = rows_of(consumers.latest_update_documents(spark, data.path))
+    assert_same_rows(without(actual, "heading"), expected)
+
+
 @pytest.mark.also_split
 def test_cluster_stream(spark, data):
     actual = consumers.cluster_stream(spark, data.path).withColumnRenamed("born_seq", "born")

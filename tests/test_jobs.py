@@ -41,7 +41,7 @@ def test_a_second_run_from_end_to_end_changes_nothing(invented, tmp_path, run):
     assert files_in(tmp_path) == written
 
 
-def test_both_consumers_agree_when_each_batch_is_one_message(spark, tmp_path, run):
+def test_both_consumers_agree_when_each_batch_is_one_message(spark, tmp_path, run, capsys):
     topic = tmp_path / "topic"
     for seq, (uuid, text) in enumerate(["aa", "ba", "cz", "bz", "ba"]):
         deliver(topic, "messages", [{"seq": seq, "attributes": {"uuid": uuid, "text": text * 5}}])
@@ -59,6 +59,10 @@ def test_both_consumers_agree_when_each_batch_is_one_message(spark, tmp_path, ru
     assert keyed.count() == 7
     assert_same_rows(rows_of(whole), rows_of(keyed.select(*whole.columns)))
 
+    run("tail", tmp_path / "keyed", "--updates", 2)
+    shown = [line.split("|") for line in capsys.readouterr().out.splitlines() if "Update:" in line]
+    assert sorted(cells[3].strip() + cells[4] for cells in shown) == ["aaaaaa", "baaaaa", "czzzzz"]
+
 
 def test_decoding_splits_the_messages_unless_it_is_strict(spark, invented, tmp_path, run):
     command = ("decode", f"{invented.path}/messages.parquet", tmp_path)

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.brute_force import replay, text_vector
+from tests.support.brute_force import listed_members
 from tests.support.compare import assert_same_rows, grouped, rows_of
 from tests.support.folders import deliver, forget_last_commit
 from topictide.encoders import BigramEncoder
@@ -124,19 +124,8 @@ def test_keyed_consumer_keeps_documents_and_quarantine_across_a_restart(
     assert_same_rows(quarantine, rows_of(rejected(table)))
 
     listed = keyed.read_update_documents(updates, target, ["channel"])
-    assert_same_rows(rows_of(listed.drop("cluster_id")), list(listed_members(invented.decoded())))
-
-
-def listed_members(messages):
-    embedded = [{**row, "vector": text_vector(row["text"])} for row in messages]
-    usable = [row for row in embedded if row["vector"] is not None]
-    for channel, rows in grouped(usable, "channel").items():
-        for update in replay(rows, tie=1e-9):
-            versions = grouped([row for row in rows if row["seq"] <= update["step"]], "uuid")
-            for uuid in update["uuids"]:
-                first, last = versions[uuid][0], versions[uuid][-1]
-                content = {"first_seq": first["seq"], "text": last["text"]}
-                yield {"channel": channel, "seq": update["step"], "uuid": uuid, **content}
+    members = listed.select("channel", "seq", "updates", "uuid", "first_seq", "text")
+    assert_same_rows(rows_of(members), list(listed_members(invented.decoded())))
 
 
 def consumer_in(spark, folder, **options):

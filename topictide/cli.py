@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topictide.encoders import BigramEncoder, Encoder, SentenceEncoder
 from topictide.jobs.backfill import backfill_daily_updates
@@ -26,7 +27,7 @@ from topictide.sources.state import FEED, read_state
 from topictide.sources.tables import DIMENSION, SCHEMAS
 from topictide.sources.topics import read_messages, read_published
 from topictide.streaming.corpus_wide import CorpusClustering
-from topictide.streaming.keyed import cluster_texts
+from topictide.streaming.keyed import cluster_texts, read_update_documents
 from topictide.streaming.sinks import Sink
 
 NAMED_QUERIES = {
@@ -62,11 +63,19 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
 
 
 def _consume_by_key(spark: SparkSession, args: Namespace) -> None:
-    """Cluster a topic's messages one by one, with a model for each small key."""
+    """Cluster a topic's messages one by one, with a model for each key."""
     messages = read_messages(spark, args.source, args.batch_limit)
     cluster_texts(messages, _sink(args), _encoder(args), args.keys, _text_rule(args)).result()
 
 
+def _tail(spark: SparkSession, args: Namespace) -> None:
+    """Show the last updates that consume-by-key wrote, each with its documents."""
+    last = spark.read.parquet(f"{args.source}/updates").orderBy(F.desc("seq")).limit(args.updates)
+    members = read_update_documents(last, args.source, args.keys)
+    newest_first = members.orderBy(F.desc("seq"), "cluster_id", "first_seq")
+    newest_first.select("seq", "heading", "uuid", "text").show(args.rows, truncate=False)
+
+
 def _end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Publish a corpus and cluster it, with the topic, the state and the feed in one folder."""
     chosen = (args.categories, args.split, _text_rule(args))
@@ -155,6 +164,11 @@ def _parser() -> ArgumentParser:
     consume.add_argument("--daily", action="store_true", help="one step per UTC day of arrival")
     by_key = command("consume-by-key", _consume_by_key, paths, fit, text, stream)
     by_key.add_argument("--keys", nargs="+", default=["channel"])
+    tail = command("tail", _tail)
+    tail.add_argument("source", help="the target of consume-by-key")
+    tail.add_argument("--keys", nargs="+", default=["channel"])
+    tail.add_argument("--updates", type=int, default=10, help="how many updates to look at")
+    tail.add_argument("--rows", type=int, default=100, help="most documents to show")
     command("end-to-end", _end_to_end, paths, corpus, fit, text)
     decode = command("decode", _decode, paths)
     decode.add_argument("--strict", action="store_true", help="fail on an invalid message")

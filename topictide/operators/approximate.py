@@ -42,7 +42,7 @@ def approximate_neighbours(
 
     cells = train_cells(model, size, math.isqrt(size))
     filed = materialize(centroids.withColumn("cell", cells.nearest(F.col("centroid"))[0]))
-    sample = rows.where(lottery(F.struct(*row_id)) * rows.count() <= _CALIBRATION_ROWS)
+    sample = rows.where(lottery(F.struct(*row_id), seed=1) * rows.count() <= _CALIBRATION_ROWS)
     truth = NeighbourSearch(filed, wanted=wanted).find(materialize(sample), row_id)
     choices = cells.nearest(F.col("vector"), _probes_needed(truth, cells, recall))
     probed = NeighbourSearch(filed, ["cell"], wanted).find_among(rows, row_id, choices)

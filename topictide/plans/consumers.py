@@ -35,6 +35,17 @@ def cluster_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_update_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader of each channel saw last: the changed clusters, with all their documents."""
+    messages, sink = stream_table(spark, data_dir, "messages"), fresh_sink(spark, "channel-feed")
+    updates = keyed.cluster_texts(messages, sink, BigramEncoder()).result()
+    ends = updates.groupBy("channel").agg(F.max("step").alias("step"))
+    latest = updates.join(ends, ["channel", "step"], "left_semi")
+    return keyed.read_update_documents(latest, sink.target, ["channel"]).select(
+        "channel", "seq", "heading", "updates", "uuid", "first_seq", "text"
+    )
+
+
 def cluster_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the clusters that each embedded arrival created or changed."""
     arrivals = stream_arrivals(spark, data_dir)

@@ -113,8 +113,7 @@ def cluster_updates(
 def read_update_documents(updates: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
     """Expand chosen rows of the `updates` table to one row per member.
 
-    Returns:
-        (keys, seq, cluster_id, uuid, first_seq, text), with the text as it stood at that `seq`.
+    This adds the member's `uuid` and `first_seq`, and its `text` as it stood at the update.
     """
     document, step = [*keys, "uuid"], F.col("step")
     moves, arrivals = (
@@ -127,13 +126,10 @@ def read_update_documents(updates: DataFrame, target: str, keys: Sequence[str])
         is_valid = (F.col("since") <= step) & F.coalesce(step < F.col("until"), F.lit(True))
         return dated.where(is_valid).drop("since", "until")
 
-    chosen = updates.select(*keys, "step", "label", "seq", "cluster_id")
-    members = as_of_step(chosen, moves.select(*document, "since", "label"), [*keys, "label"])
+    members = as_of_step(updates, moves.select(*document, "since", "label"), [*keys, "label"])
     texts = as_of_step(members, arrivals.select(*document, "since", "text"), document)
     positions = arrivals.groupBy(*document).agg(F.min_by("seq", "since").alias("first_seq"))
-    return join_on(texts, positions, document).select(
-        *keys, "seq", "cluster_id", "uuid", "first_seq", "text"
-    )
+    return join_on(texts, positions, document)
 
 
 def _announced(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
