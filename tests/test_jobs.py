@@ -1,5 +1,7 @@
 """Batch jobs and the command line: what they write, and that running them again is harmless."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,8 +62,9 @@ def test_both_consumers_agree_when_each_batch_is_one_message(spark, tmp_path, ru
     assert_same_rows(rows_of(whole), rows_of(keyed.select(*whole.columns)))
 
     run("tail", tmp_path / "keyed", "--updates", 2)
-    shown = [line.split("|") for line in capsys.readouterr().out.splitlines() if "Update:" in line]
-    assert sorted(cells[3].strip() + cells[4] for cells in shown) == ["aaaaaa", "baaaaa", "czzzzz"]
+    shown = re.findall(r"(Update|New cluster):[^|]+\|(\w) *\|(\w+)", capsys.readouterr().out)
+    revived = [("Update", "a", "aaaaa"), ("Update", "b", "aaaaa")]
+    assert sorted(shown) == [("New cluster", "c", "zzzzz"), *revived]
 
 
 def test_decoding_splits_the_messages_unless_it_is_strict(spark, invented, tmp_path, run):
