@@ -143,6 +143,7 @@ def test_daily_steps_survive_cut_days_and_stops_within_the_state_and_before_the_
         deliver(source, "embedded_docs", rows[start : start + 60])
     stream = vectors(stream_parquet(spark, source, SCHEMAS["embedded_docs"], 1))
     consumer = consumer_in(spark, tmp_path / "stopped", daily=True)
+    monkeypatch.setattr(corpus_wide, "STEPS_AT_ONCE", 1)
 
     def stop(*_):
         raise RuntimeError("stopped midway")

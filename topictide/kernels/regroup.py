@@ -127,6 +127,7 @@ def _at_one_step(documents: Versions, means: Versions, step: int, tie: float) ->
 def _at_every_step(
     documents: Versions, means: Versions, labels: np.ndarray, steps: np.ndarray, tie: float
 ) -> tuple:
+    """Lay out each label's current version for all steps, and report where the winner changes."""
     # Column 0 of the distances is infinite, and stands for a label that does not exist yet.
     current = np.zeros((len(steps), len(labels)), np.int64)
     cells = np.searchsorted(steps, means.since), np.searchsorted(labels, means.name)

@@ -28,8 +28,9 @@ class Update(NamedTuple):
 class Entry:
     """A stable id, named by the step and the label of the cluster that first had it.
 
-    It remembers the members that `stored_label` had at `stored_step`, without listing them. The
-    last two fields sum those members' present labels, which tells when they are together again.
+    It remembers the members that `stored_label` had at `stored_step`, without listing them;
+    `first` is the earliest of them. It is `live` while a cluster carries it. The last two fields
+    sum the members' present labels, which tells when they are together again.
     """
 
     born_step: int
@@ -82,7 +83,10 @@ class IdTracker:
     def __init__(self, entries: Iterable[Entry] = (), past: Iterable[Sequence[int]] = ()) -> None:
         """Start from the entries as they stood after the `past` moves, which are in step order."""
         self.entries = sorted(entries, key=_stored_step)
+        # By document: the (step, label) of each of its moves.
         self._paths: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        # By label: its size, a heap of all who entered it, the entries that were stored from it,
+        # those that now lie wholly inside it, and the one that it carries.
         self._sizes: dict[int, int] = defaultdict(int)
         self._entrants: dict[int, list[int]] = defaultdict(list)
         self._stored: dict[int, list[Entry]] = defaultdict(list)

@@ -133,6 +133,8 @@ def _with_homes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _walk_by_key(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each cluster offers its id to its homes. An offer lapses once another cluster has the id."""
+
     def walk(table: pa.Table) -> Columns:
         offers, latest, live, tracked = defaultdict(list), {}, set(), []
         for step, rows in groupby(to_records(table), itemgetter("step")):

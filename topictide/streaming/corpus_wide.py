@@ -70,7 +70,7 @@ class CorpusClustering:
         rule: The radius threshold and the tolerance for ties.
         daily: Make a step of each UTC day of `received_at`, numbered from 1970, rather than of
             each micro-batch. A day is closed when a later one is seen, or by `finish`. Rows that
-            come for a closed day join the next step.
+            come for a closed day, or without a time, join the next step.
     """
 
     spark: SparkSession
@@ -91,8 +91,12 @@ class CorpusClustering:
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch, and take the steps that it completes."""
         self._land(batch, batch_id)
-        pending = self._pending_steps()
-        self._take_steps(pending[:-1] if self.daily else pending)
+        due = self._pending_steps()
+        if self.daily:
+            # A backlog ends with `finish`, so its closed days can wait until a portion is full.
+            closed, portion = due[:-1], 1 if self.sink.interval else STEPS_AT_ONCE
+            due = closed[: len(closed) // portion * portion]
+        self._take_steps(due)
 
     def finish(self) -> None:
         """Take all steps that have arrivals, without waiting for their days to end."""
@@ -134,7 +138,8 @@ class CorpusClustering:
         return [step for step in landed if last is None or step > last]
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        step = utc_day_number(F.col("received_at")) if self.daily else F.lit(batch_id)
+        day = F.coalesce(utc_day_number(F.col("received_at")), F.lit(0))
+        step = day if self.daily else F.lit(batch_id)
         if (last := self._last_step()) is not None:
             step = F.greatest(step, F.lit(last + 1))
         # One write takes both kinds of row, so the encoder runs once and nothing is cached.
@@ -156,6 +161,7 @@ class CorpusClustering:
             self._publish()
 
     def _write_state(self, steps: Sequence[int], folder: str) -> None:
+        """Fit the steps one after the other, then regroup and identify for all of them at once."""
         arrivals, model, models = self._arrivals(), self.state_table("summaries"), []
         for step in steps:
             new = as_summaries(arrivals.where(F.col("step") == step))

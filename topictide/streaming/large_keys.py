@@ -109,6 +109,7 @@ class LargeKeys:
         return len(folder_numbers(self.spark, f"{self.folder}/slices/slice"))
 
     def _land(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Store a batch, numbering each key's arrivals on from its last, and cut it into slices."""
         keys, landed = self._keys, self._arrivals()
         numbered = number_rows(arrivals, keys, [F.asc_nulls_last("step"), "seq"], "place")
         ends = landed.groupBy(*keys).agg(F.max("step").alias("end"))
@@ -126,6 +127,7 @@ class LargeKeys:
         append_batch(named, f"{self.folder}/arrivals", batch_id, ["slice"])
 
     def _take_slice(self, number: int) -> None:
+        """Fit, regroup and identify for one slice, and commit its four tables together."""
         keys, before = self._keys, range(number)
         arrivals = self._arrivals().select(*keys, "slice", "step", "document", "vector")
         new = arrivals.where(F.col("slice") == number)
