@@ -15,11 +15,6 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def use_small_batches(spark: SparkSession) -> None:
     """Send Python a few megabytes at a time, unless the session has chosen a size itself."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
