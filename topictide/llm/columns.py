@@ -20,6 +20,11 @@ def digest_of(value: Column | str) -> Column:
     return F.unhex(F.md5(value))
 
 
+def uniform_hash(*values: Column | str) -> Column:
+    """A repeatable number from 0 up to 1, for drawing samples."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2.0**53
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name that `rows` lacks, in any case of letters."""
     taken = {column.lower() for column in rows.columns}

@@ -5,14 +5,20 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.llm import bpe
 from topictide.llm.chats import format_chats
 from topictide.llm.decontamination import find_contamination
+from topictide.llm.embedding_dedup import dedup_embeddings
+from topictide.llm.language import fit_language_model, identify_language
 from topictide.llm.licenses import scan_licenses
+from topictide.llm.lines import dedup_lines
+from topictide.llm.ngram_join import PartEnum, jaccard_components
+from topictide.llm.substrings import remove_repeated_passages
 from topictide.llm.tasks import batch_function
+from topictide.llm.toxicity import fit_toxicity_model, score_toxicity
 from topictide.sources.tables import table_path
 
 
@@ -21,6 +27,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of `doc_id` leaves this remainder; null for a null id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
 
@@ -64,3 +75,49 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations that no other repeats or continues, rendered as ChatML."""
     return format_chats(read(spark, folder, "conversations"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where a link is 90% Jaccard similarity of three-word shingles."""
+    grouped = jaccard_components(read(spark, folder, "documents"), PartEnum(size=3, percent=90))
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of the rest."""
+    cut = remove_repeated_passages(read(spark, folder, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier one, and how many those are."""
+    return dedup_lines(read(spark, folder, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        F.col("kept_text").alias("text"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98."""
+    linked = dedup_embeddings(read(spark, folder, "embeddings"), threshold=0.98)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen nothing of the `held_out` fifth."""
+    documents, held_out = read(spark, folder, "documents"), in_fold(0, 5)
+    labels = read(spark, folder, "labels")
+    model = fit_toxicity_model(documents.where(~held_out), labels.where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "score", "predicted"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has seen nothing of the `held_out` quarter."""
+    documents, held_out = read(spark, folder, "documents"), in_fold(2, 4)
+    return identify_language(documents, fit_language_model(documents.where(~held_out))).select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score"
+    )
