@@ -11,8 +11,8 @@ from tests.llm.support import (
 from topictide.llm.lines import MinHash, dedup_lines
 
 
-def similarity(one, other):
-    one, other = ({line[at : at + 5] for at in range(max(len(line) - 4, 1))} for line in (one, other))
+def similarity(*lines):
+    one, other = ({line[at : at + 5] for at in range(max(len(line) - 4, 1))} for line in lines)
     return len(one & other) / len(one | other)
 
 
@@ -21,8 +21,8 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold_and_no_strangers():
     pairs = [pair for pair in pairs if 0.8 <= similarity(*pair) < 0.83]
 
     def meet(one, other):
-        signatures, bands = MinHash().signatures([one.encode(), other.encode()])
-        return (signatures[:bands] == signatures[bands:]).any()
+        signatures, owners = MinHash().signatures([one.encode(), other.encode()])
+        return (signatures[owners == 0] == signatures[owners == 1]).any()
 
     assert len(pairs) > 100
     assert sum(meet(*pair) for pair in pairs) >= 0.98 * len(pairs)
@@ -35,10 +35,8 @@ def test_the_first_line_of_each_group_stays(spark):
     rows = [(doc_id, "\n".join(lines[doc_id::30])) for doc_id in range(30)]
     ordered = [line for _, text in rows for line in text.split("\n")]
     groups = lowest_connected(len(ordered), lambda a, b: similarity(ordered[a], ordered[b]) >= 0.8)
-    expected = [
-        (doc_id, "\n".join(ordered[at] for at in range(5 * doc_id, 5 * doc_id + 5) if groups[at] == at))
-        for doc_id in range(30)
-    ]
+    kept = [[ordered[at] for at in sorted(set(groups)) if at // 5 == doc_id] for doc_id, _ in rows]
+    expected = enumerate(map("\n".join, kept))
     found = dedup_lines(documents(spark, rows), tile_bytes=10_000)
     assert_same(found.select("doc_id", "kept_text"), expected)
 

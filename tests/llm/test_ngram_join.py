@@ -67,8 +67,8 @@ def test_sets_at_the_threshold_always_share_a_signature(union, percent, split, s
     differences = union * (100 - percent) // 100
     only_left = round(differences * split)
     left, right = features[: union - differences + only_left], features[only_left:]
-    scheme = PartEnum(percent=percent)
-    assert set(scheme.sign(left)) & set(scheme.sign(right))
+    signatures, owners = PartEnum(percent=percent).sign([left, right])
+    assert set(signatures[owners == 0]) & set(signatures[owners == 1])
 
 
 def test_unrelated_texts_share_no_signature():

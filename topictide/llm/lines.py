@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.llm.columns import digest_of, text_of, with_lookup, with_outputs
-from topictide.llm.hashing import code_points, scramble, window_hashes
+from topictide.llm.hashing import code_points, scramble, sorted_distinct, window_hashes
 from topictide.llm.shuffles import settle
 from topictide.llm.similar_sets import TILE_BYTES, similar_groups
 from topictide.llm.union_find import with_group
@@ -43,13 +43,12 @@ class MinHash:
     def _padded(self, line: bytes) -> str:
         return line.decode(errors="replace").ljust(self.size, "\n")
 
-    def shingles(self, text: bytes) -> set[bytes]:
-        """The set of a line."""
-        wide, width = self._padded(text).encode("utf-32-le"), 4 * self.size
-        return {wide[start : start + width] for start in range(0, len(wide) - width + 1, 4)}
+    def shingles(self, text: bytes) -> np.ndarray:
+        """The set of a line, as 64-bit hashes."""
+        return sorted_distinct(window_hashes(code_points(self._padded(text)), self.size))
 
-    def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, int]:
-        """A hash of each band of each line in turn, and how many each line has."""
+    def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each band of each line in turn, and the position of its line."""
         lines = [self._padded(text) for text in texts]
         lengths = np.array([len(line) for line in lines])
         hashes = window_hashes(code_points("".join(lines)), self.size).astype(np.uint32)
@@ -65,7 +64,7 @@ class MinHash:
         signatures = scramble(np.arange(self.bands))[:, None]
         for row in minima.reshape(self.rows, self.bands, -1):
             signatures = scramble(signatures + row)
-        return signatures.T.ravel(), self.bands
+        return signatures.T.ravel(), np.repeat(np.arange(len(lines)), self.bands)
 
 
 def dedup_lines(

@@ -30,6 +30,8 @@ from topictide.operators.groups import join_on
 
 _WORD = r"[^\x20\x09-\x0D]"
 _PARTS = 3
+# Partitions for each possible difference: half are needed, and the rest are to spare.
+_PARTITION_SHARE = 9 / 16
 _BYTES_PER_WORD = 4
 
 
@@ -48,57 +50,58 @@ class PartEnum:
         if self.size < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"size must be positive and percent from 1 to 100: {self}")
 
-    def shingles(self, text: bytes) -> set[bytes]:
-        """The set of a text."""
-        words = text.lower().split()
-        shifted = (words[start:] for start in range(min(self.size, len(words))))
-        return set(map(b" ".join, zip(*shifted)))
-
-    def hashes(self, text: bytes) -> np.ndarray:
+    def shingles(self, text: bytes) -> np.ndarray:
         """The set of a text, as 64-bit hashes."""
         words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
         if len(words) == 0:
             return words
         return sorted_distinct(window_hashes(words, min(self.size, len(words))))
 
-    def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, list[int]]:
-        """The signatures of all the texts in turn, and how many each has."""
-        each = [self.sign(self.hashes(text)) for text in texts]
-        return np.concatenate(each), [len(signatures) for signatures in each]
-
-    def sign(self, hashes: np.ndarray) -> np.ndarray:
-        """The signatures of a set in its own band of sizes and, if partners reach it, the next."""
-        size, found, smallest = len(hashes), [], 1
-        while smallest <= self._largest_partner(size):
-            largest = self._largest_partner(smallest)
-            if size <= largest:
-                found.append(self._sign_in_band(hashes, largest))
-            smallest = largest + 1
-        return np.concatenate(found)
-
-    def _largest_partner(self, size: int) -> int:
+    def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The signatures of some texts, and for each the position of its text."""
+        return self.sign([self.shingles(text) for text in texts])
+
+    def sign(self, sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Sign each set in its own band of sizes and, if its partners can lie there, the next."""
+        sizes, tops = np.array([len(own) for own in sets]), [0]
+        reach = self._largest_partner(int(sizes.max()))
+        while tops[-1] < reach:
+            tops.append(self._largest_partner(tops[-1] + 1))
+        own, last = np.searchsorted(tops, [sizes, self._largest_partner(sizes)])
+        signers = np.concatenate([np.arange(len(sets)), np.flatnonzero(last > own)])
+        largest = np.take(tops, np.concatenate([own, last[last > own]]))
+        signatures, owners = self._sign_in_bands([sets[signer] for signer in signers], largest)
+        return signatures, signers[owners]
+
+    def _largest_partner(self, size):
         return 100 * size // self.percent
 
-    def _differences(self, size: int, other_size: int) -> int:
+    def _differences(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """The most shingles that only one of two linked sets can have."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
-    def _sign_in_band(self, hashes: np.ndarray, largest: int) -> np.ndarray:
-        partitions = self._differences(largest, largest) * 9 // 16 + 1
-        slots = partitions * _PARTS
-        part = ((hashes >> 32) * slots >> 32).astype(np.intp)
-        sums = np.zeros(slots, np.uint64)
+    def _sign_in_bands(
+        self, sets: Sequence[np.ndarray], largest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sign each set in the band that ends at its value of `largest`."""
+        hashes, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
+        partitions = (self._differences(largest, largest) * _PARTITION_SHARE).astype(int) + 1
+        parts = partitions * _PARTS
+        first, owners = np.cumsum(parts) - parts, np.repeat(np.arange(len(sets)), parts)
+        place = np.arange(len(owners)) - first[owners]
+
+        part = first.repeat(sizes) + ((hashes >> 32).view(np.int64) * parts.repeat(sizes) >> 32)
+        sums = np.zeros(len(owners), np.uint64)
         np.add.at(sums, part, hashes)
-        names = scramble(np.arange(slots) + (largest << 32))
-        signatures = scramble(_leave_one_out(sums) + names)
-        filled = _leave_one_out(np.bincount(part, minlength=slots))
+        signatures = scramble(_leave_one_out(sums) + scramble(place + (largest[owners] << 32)))
+        filled = _leave_one_out(np.bincount(part, minlength=len(owners)))
 
         # A partition's first difference spoils two of its signatures and a second one the third.
         # All sets rank signatures alike, so the best that two of them share is withheld by neither.
-        partner = min(largest, self._largest_partner(len(hashes)))
-        differences = self._differences(len(hashes), partner)
-        shared = slots - differences - min(differences, partitions)
-        return signatures[np.argsort(filled, kind="stable")[shared - 1 :]]
+        differences = self._differences(sizes, np.minimum(largest, self._largest_partner(sizes)))
+        shared = parts - differences - np.minimum(differences, partitions)
+        kept = np.lexsort((filled, owners))[place >= shared[owners] - 1]
+        return signatures[kept], owners[kept]
 
 
 def _leave_one_out(parts: np.ndarray) -> np.ndarray:
@@ -123,7 +126,7 @@ def jaccard_components(
     """
 
     def set_sizes(texts: pa.BinaryArray) -> list[int]:
-        return [len(scheme.hashes(text)) for text in texts.to_pylist()]
+        return [len(scheme.shingles(text)) for text in texts.to_pylist()]
 
     sizes = batch_function(documents.sparkSession, set_sizes, "bigint")
     return with_lookup(

@@ -11,20 +11,21 @@ compared across tiles, so no link is lost.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, groupby, islice
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
+from topictide.kernels.arrow import pack_batches
 from topictide.kernels.linking import unite
 from topictide.llm.collisions import shared_entries, split_hashes
 from topictide.llm.columns import digest_of
@@ -39,7 +40,8 @@ _ROW_BYTES = 1024
 _PRODUCT_COLUMNS = 2048
 _LINKS = "node binary, other binary"
 
-TileWork = Callable[[int, Sequence[bytes], Sequence[bytes]], Iterable[tuple]]
+# Takes a tile's pivot, digests and shingle sets, and returns columns or nothing.
+TileWork = Callable[[int, Sequence[bytes], Sequence[np.ndarray]], list | None]
 
 
 class Scheme(Protocol):
@@ -47,11 +49,11 @@ class Scheme(Protocol):
 
     percent: int
 
-    def shingles(self, text: bytes) -> set[bytes]:
-        """The set of a text."""
+    def shingles(self, text: bytes) -> np.ndarray:
+        """The set of a text: a 64-bit hash of each distinct shingle."""
 
-    def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, Sequence[int] | int]:
-        """The 64-bit signatures of all the texts in turn, and how many each has."""
+    def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit signatures of some texts, and for each the position of its text."""
 
 
 def similar_groups(
@@ -72,7 +74,7 @@ def similar_groups(
         return F.ceil(F.sum(F.least(weights, F.lit(tile_bytes // 2))) / tile_bytes)
 
     def links_in(placed: DataFrame) -> DataFrame:
-        return _in_tiles(placed, bodies, lambda _, *tile: _forest(*tile, scheme), _LINKS)
+        return _in_tiles(placed, bodies, scheme, partial(_forest, scheme.percent), _LINKS)
 
     layout = members.groupBy("pivot").agg(
         tiles("weight").alias("tiles"), F.max(F.struct("reach", "handle"))["handle"].alias("hub")
@@ -94,8 +96,8 @@ def _neighbourhoods(texts: DataFrame, scheme: Scheme, signatures: float) -> Data
     """Rows (pivot, handle, reach), where `reach` counts the signatures that a text has matched."""
 
     def entries(batch: pa.RecordBatch) -> Columns:
-        hashes, counts = scheme.signatures(batch["text"].to_pylist())
-        return {**split_hashes(hashes), "handle": np.repeat(batch["handle"].to_numpy(), counts)}
+        hashes, owners = scheme.signatures(batch["text"].to_pylist())
+        return {**split_hashes(hashes), "handle": batch["handle"].take(owners)}
 
     shared = settle(shared_entries(texts, entries, "key int, handle bigint", signatures))
     signature = ["bucket", "key"]
@@ -132,20 +134,24 @@ def _hopeful(members: DataFrame, bodies: DataFrame, scheme: Scheme) -> DataFrame
     This empties a neighbourhood that only a common passage brought together.
     """
 
-    def holders(pivot: int, digests: Sequence[bytes], texts: Sequence[bytes]) -> Iterator[tuple]:
-        held = {}
-        for digest, text in zip(digests, texts):
-            shingles = scheme.shingles(text)
-            holder = digest, len(shingles)
-            held.update({each: (None, None) if each in held else holder for each in shingles})
-        return ((pivot, xxh3_64_intdigest(each) >> 1, *holder) for each, holder in held.items())
-
-    schema = "pivot bigint, shingle bigint, digest binary, size int"
-    held = _in_tiles(members.withColumn("tile", _one_of("tiles")), bodies, holders, schema)
-    tiles = F.count("*").over(Window.partitionBy("pivot", "shingle"))
-    private = held.withColumn("tiles", tiles).where(F.col("tiles") == 1)
-    counted = private.groupBy("pivot", "digest", "size").count()
-    hopeless = counted.where(100 * F.col("count") > (100 - scheme.percent) * F.col("size").cast("long"))
+    def holders(pivot: int, digests: Sequence[bytes], sets: Sequence[np.ndarray]) -> list:
+        """Each shingle of a tile and, if one text has it, how many such that text can spare."""
+        sizes = np.array([len(own) for own in sets])
+        shingles, first, counts = np.unique(np.concatenate(sets), True, return_counts=True)
+        holder = pa.array(np.searchsorted(np.cumsum(sizes), first, "right"), mask=counts > 1)
+        spare = pa.array(sizes * (100 - scheme.percent) // 100).take(holder)
+        pivots = np.full(len(shingles), pivot)
+        return [pivots, shingles.view(np.int64), pa.array(digests).take(holder), spare]
+
+    schema = "pivot bigint, shingle bigint, digest binary, spare bigint"
+    hopeless = (
+        _in_tiles(members.withColumn("tile", _one_of("tiles")), bodies, scheme, holders, schema)
+        .withColumn("tiles", F.count("*").over(Window.partitionBy("pivot", "shingle")))
+        .where(F.col("tiles") == 1)
+        .groupBy("pivot", "digest", "spare")
+        .count()
+        .where(F.col("count") > F.col("spare"))
+    )
     return members.join(hopeless, ["pivot", "digest"], "left_anti")
 
 
@@ -163,60 +169,55 @@ def _across_tiles(members: DataFrame, tiles: Callable[[Column | str], Column]) -
     return members.withColumn("tile", F.explode(cells))
 
 
-def _in_tiles(placed: DataFrame, bodies: DataFrame, work: TileWork, schema: str) -> DataFrame:
-    """Fetch the texts of rows (pivot, tile, digest), and give `work` each tile's."""
+def _in_tiles(
+    placed: DataFrame, bodies: DataFrame, scheme: Scheme, work: TileWork, schema: str
+) -> DataFrame:
+    """Fetch the texts of rows (pivot, tile, digest), and give `work` each tile in digest order."""
     expected = to_arrow_schema(StructType.fromDDL(schema))
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for (pivot, _), tile in groupby(rows, itemgetter(0, 1)):
             _, _, digests, texts = zip(*tile)
-            yield from work(pivot, digests, texts)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = results(batches)
-        while rows := list(islice(found, 10_000)):
-            yield pa.record_batch(list(zip(*rows)), expected)
+            if columns := work(pivot, digests, [scheme.shingles(text) for text in texts]):
+                yield pa.Table.from_arrays(columns, schema=expected)
 
     tiles = placed.join(bodies, "digest").select("pivot", "tile", "digest", "text")
     ordered = tiles.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile", "digest")
-    return ordered.mapInArrow(run, schema)
+    return ordered.mapInArrow(lambda batches: pack_batches(results(batches)), schema)
 
 
-def _forest(digests: Sequence[bytes], texts: Sequence[bytes], scheme: Scheme) -> list[tuple]:
+def _forest(
+    percent: int, _pivot: int, digests: Sequence[bytes], sets: Sequence[np.ndarray]
+) -> list | None:
     """A link from each text to the first that it is connected with by exact similarity."""
-    if len(texts) == 2:
-        one, other = map(scheme.shingles, texts)
-        overlap = len(one & other)
-        linked = _similar(overlap, len(one), len(other), scheme.percent)
-        return [(digests[1], digests[0])] if linked else []
-    roots = unite(np.arange(len(texts)), *_similar_pairs(texts, scheme)).tolist()
-    return [(digests[at], digests[root]) for at, root in enumerate(roots) if at != root]
+    if len(sets) == 2:
+        overlap = len(np.intersect1d(*sets, assume_unique=True))
+        return [digests[1:], digests[:1]] if _similar(overlap, *map(len, sets), percent) else None
+    roots = unite(np.arange(len(sets)), *_similar_pairs(sets, percent)).tolist()
+    return list(zip(*((digests[at], digests[root]) for at, root in enumerate(roots) if at != root)))
 
 
 def _similar(overlap, size, other_size, percent: int):
     return 100 * overlap >= percent * (size + other_size - overlap)
 
 
-def _similar_pairs(texts: Sequence[bytes], scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
+def _similar_pairs(sets: Sequence[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Count overlaps by products of a presence matrix, without the shingles that one text has."""
-    code_of = defaultdict(count().__next__).__getitem__
-    sets = [np.fromiter(map(code_of, scheme.shingles(text)), np.int32) for text in texts]
-    sizes = np.array([len(codes) for codes in sets])
-    rows, columns = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    common = np.bincount(columns)[columns] > 1
-    hopeful = 100 * np.bincount(rows[common], minlength=len(sets)) >= scheme.percent * sizes
-    common &= hopeful[rows]
-    chosen, rows = np.unique(rows[common], return_inverse=True)
-    shingles, columns = np.unique(columns[common], return_inverse=True)
+    sizes = np.array([len(own) for own in sets])
+    rows, (columns, _) = np.repeat(np.arange(len(sets)), sizes), pd.factorize(np.concatenate(sets))
+    common = np.bincount(columns) > 1
+    hopeful = 100 * np.bincount(rows, common[columns]) >= percent * sizes
+    chosen, shingles, kept = np.flatnonzero(hopeful), common.sum(), common[columns] & hopeful[rows]
+    rows, columns = np.cumsum(hopeful)[rows[kept]] - 1, np.cumsum(common)[columns[kept]] - 1
 
     overlaps = np.zeros((len(chosen), len(chosen)), np.int64)
-    for start in range(0, len(shingles), _PRODUCT_COLUMNS):
-        width = min(_PRODUCT_COLUMNS, len(shingles) - start)
+    for start in range(0, shingles, _PRODUCT_COLUMNS):
+        width = min(_PRODUCT_COLUMNS, shingles - start)
         inside = (columns >= start) & (columns < start + width)
         presence = np.zeros((len(chosen), width), np.float32)
         presence[rows[inside], columns[inside] - start] = 1
         overlaps += (presence @ presence.T).astype(np.int16)
-    similar = _similar(overlaps, sizes[chosen, None], sizes[chosen], scheme.percent)
+    similar = _similar(overlaps, sizes[chosen, None], sizes[chosen], percent)
     left, right = np.nonzero(np.tril(similar, -1))
     return chosen[left], chosen[right]
