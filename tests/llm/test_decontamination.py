@@ -91,5 +91,6 @@ def test_odd_rows_with_one_shard_and_several(spark, shard_bytes):
 def test_empty_tables_and_extra_columns(spark):
     one, items = documents(spark, [(1, "solo act")]), benchmark(spark, ITEMS)
     assert find_contamination(documents(spark, []), items).count() == 0
-    assert_same(find_contamination(one, benchmark(spark, [])), [(1, "solo act", 2, [], 0, [], False)])
+    against_nothing = find_contamination(one, benchmark(spark, []))
+    assert_same(against_nothing, [(1, "solo act", 2, [], 0, [], False)])
     assert_keeps_other_columns(one, lambda rows: find_contamination(rows, items), "n_hit")

@@ -48,7 +48,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     cosines = np.where(np.arange(3000) < 2000, 0.9801, 0.9799)[:, None]
     matrix = np.concatenate([first, cosines * first + np.sqrt(1 - cosines**2) * aside])
     rows = vectors(spark, [(at, vector, None) for at, vector in enumerate(matrix.tolist())])
-    found = by_id(dedup_embeddings(rows, index=CellIndex(sample_rows=1000), label_col=None), "vec_id")
+    linked = dedup_embeddings(rows, index=CellIndex(sample_rows=1000), label_col=None)
+    found = by_id(linked, "vec_id")
     assert sum(found[at]["n_links"] for at in range(2000)) >= 0.99 * 2000
     assert not any(found[at]["n_links"] for at in range(2000, 3000))
 

@@ -52,7 +52,8 @@ def test_notices_in_prose_and_odd_rows(spark):
     expected = [(1, ["Apache-2.0", "MIT"]), (2, ["CC-BY-NC-4.0"])]
     assert_same(scanned.select("doc_id", "licenses"), expected + [(row[0], []) for row in rows[2:]])
     found = by_id(scanned)
-    assert {found[key]["canonical_sha256"] for key in (4, 5, None)} == {hashlib.sha256().hexdigest()}
+    wordless = {found[key]["canonical_sha256"] for key in (4, 5, None)}
+    assert wordless == {hashlib.sha256().hexdigest()}
     assert not any(row["license_id"] for row in found.values())
 
 

@@ -12,7 +12,7 @@ from topictide.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
 
 def brute_force(rows, window):
     texts = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for _, text in rows]
-    windows = [[tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for own in texts]
+    windows = [list(zip(*(own[step:] for step in range(window)))) for own in texts]
     counts = Counter(each for own in windows for each in own)
     expected = []
     for (doc_id, _), own, own_windows in zip(rows, texts, windows):

@@ -57,7 +57,7 @@ def format_chats(
     """
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(F.call_function("div", F.col("turn"), F.lit(part_turns)), F.lit(0)).alias("part"),
+        F.zeroifnull(F.call_function("div", F.col("turn"), F.lit(part_turns))).alias("part"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         digest_of(text_of("text")).alias("digest"),

@@ -84,7 +84,7 @@ def fit_language_model(
     bits, chosen = _landmark_bits(sample.orderBy("rank", "lang").limit(landmarks))
     kernel = PerWorker(spark, SpectrumKernel, bits, chosen)
     similarities = batch_function(
-        spark, lambda texts: to_lists(kernel.get()(texts.to_pylist())), "array<double>"
+        spark, lambda texts: to_lists(kernel.get()(texts.to_pylist())), "array<float>"
     )
     examples = sample.select("rank", "lang", similarities(F.col("text")).alias("features"))
     examples = examples.orderBy("rank", "lang").limit(sample_rows).toArrow()
