@@ -44,7 +44,7 @@ def test_any_callable_with_a_dimension_can_encode(spark):
     assert list(map(tuple, rows)) == [("ok", [0.6, 0.8]), ("zero", None), ("missing", None)]
 
 
-def test_sentence_encoder_averages_tokens_without_the_padding(tmp_path, monkeypatch):
+def test_sentence_encoder_averages_all_windows_without_the_padding(tmp_path, monkeypatch):
     tokenizers, runtime = pytest.importorskip("tokenizers"), pytest.importorskip("onnxruntime")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, "?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
@@ -58,4 +58,4 @@ def test_sentence_encoder_averages_tokens_without_the_padding(tmp_path, monkeypa
 
     encoder = SentenceEncoder(str(tmp_path), dimension=3, max_tokens=4, batch_size=3)
     vectors = encoder(["a a a b b b", "b", "", "a z"])
-    assert vectors.tolist() == [[0, 0.75, 0.25], [0, 0, 1], [0, 0, 0], [0.5, 0.5, 0]]
+    assert vectors.tolist() == [[0, 0.5, 0.5], [0, 0, 1], [0, 0, 0], [0.5, 0.5, 0]]

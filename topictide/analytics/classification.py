@@ -14,13 +14,14 @@ from topictide.operators.fitting import as_summaries
 from topictide.operators.global_fit import fit_global
 from topictide.operators.groups import commonest
 from topictide.operators.nearest import assign_clusters, centroids_of
-from topictide.session import materialize
-from topictide.settings import FitRule, Limits
+from topictide.session import stage
+from topictide.settings import FitRule
 
 # Tighter than a topic, so that a prototype seldom spans two categories.
 PROTOTYPE_RULE = FitRule(threshold=0.6)
 
 _TERM_BUCKETS = 1 << 16
+_MOST_CATEGORIES = 1024
 _SMOOTHING = 0.02
 
 
@@ -35,12 +36,12 @@ def classify_documents(
     """
     vectors = documents.select("feed", "uuid", F.col("first_seq").alias("seq"), "vector")
     votes = votes.where(F.col("category").isNotNull())
-    labelled = materialize(vectors.join(votes, ["feed", "uuid"], "left_semi"))
+    labelled = stage(vectors.join(votes, ["feed", "uuid"], "left_semi"))
     fit = fit_global(as_summaries(labelled), rule)
 
     members = labelled.join(fit.membership().withColumnRenamed("part", "seq"), "seq")
     winners = commonest(votes.join(members, ["feed", "uuid"]), ["cf_id"], "category")
-    prototypes = materialize(centroids_of(fit.model).join(winners, "cf_id"))
+    prototypes = stage(centroids_of(fit.model).join(winners, "cf_id"))
     assigned = assign_clusters(vectors, prototypes, ["seq"])
     return assigned.select("feed", "uuid", F.col("category").alias("predicted"))
 
@@ -51,7 +52,7 @@ def classify_posts(training: DataFrame, posts: DataFrame) -> DataFrame:
     if model is None:
         return posts.select("post_id", "category", F.lit(None).cast("string").alias("predicted"))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)
-    predicted = naming.transform(model.transform(_term_counts(posts, model.numFeatures)))
+    predicted = naming.transform(model.transform(_term_counts(posts)))
     return predicted.select("post_id", "category", "predicted")
 
 
@@ -63,7 +64,7 @@ def score_novelty(training: DataFrame, posts: DataFrame) -> DataFrame:
     _, model = _train(training)
     if model is None:
         return posts.select("post_id", "category", F.lit(0.0).alias("novelty"))
-    scored = model.setPredictionCol("").transform(_term_counts(posts, model.numFeatures))
+    scored = model.setPredictionCol("").transform(_term_counts(posts))
     likelihoods = F.zip_with(
         vector_to_array(F.col("rawPrediction")),
         F.lit(model.pi.toArray()),
@@ -74,17 +75,19 @@ def score_novelty(training: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _train(posts: DataFrame) -> tuple[list[str], NaiveBayesModel | None]:
-    """The sorted categories and a model for them, with as many buckets as a broadcast allows."""
+    """The sorted categories and a model for them, which takes half a megabyte for each."""
     labelled = posts.where(F.col("category").isNotNull())
     if labelled.isEmpty():
         return [], None
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     numbering = indexer.fit(labelled)
-    affordable = Limits.of(posts.sparkSession).broadcast_bytes // 8 // len(numbering.labels)
-    counts = _term_counts(numbering.transform(labelled), max(min(_TERM_BUCKETS, affordable), 1))
+    if len(numbering.labels) > _MOST_CATEGORIES:
+        raise ValueError(f"a model for over {_MOST_CATEGORIES} categories is too large to share")
+    counts = _term_counts(numbering.transform(labelled))
     return numbering.labels, NaiveBayes(smoothing=_SMOOTHING, probabilityCol="").fit(counts)
 
 
-def _term_counts(posts: DataFrame, buckets: int) -> DataFrame:
+def _term_counts(posts: DataFrame) -> DataFrame:
     words = clean_posts(posts).withColumn("terms", terms(F.col("text")))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets).transform(words)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS)
+    return hashing.transform(words)

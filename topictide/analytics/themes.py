@@ -16,7 +16,7 @@ from topictide.operators.nearest import assign_clusters, centroids_of
 from topictide.session import materialize
 
 _SAMPLE_PER_THEME = 100
-_MAX_PASSES = 50
+_SAMPLE_PASSES = 50
 # Themes are settled once a pass would move no more than this share of the summaries.
 _SETTLED_SHARE = 0.02
 
@@ -48,11 +48,14 @@ def refine_centroids(model: DataFrame, documents: DataFrame, passes: int = 5) ->
     return centroids.withColumn("shift", shift).drop("start")
 
 
-def macro_topics(summaries: DataFrame, count: int = 20) -> DataFrame:
+def macro_topics(summaries: DataFrame, count: int = 20, most_passes: int = 200) -> DataFrame:
     """Divide all feeds' summaries into `count` themes by k-means on their means, weighted by `n`.
 
     Returns:
         Per summary, `theme_id`, its theme's lowest `cf_id`, and the `distance` to the theme's mean.
+
+    Raises:
+        RuntimeError: The themes have not settled after `most_passes` passes.
     """
     points = summaries.select(
         F.col("cf_id").alias("summary"), "feed", "n", summary_mean().alias("vector")
@@ -60,11 +63,11 @@ def macro_topics(summaries: DataFrame, count: int = 20) -> DataFrame:
 
     def reassign(rows: DataFrame, themes: DataFrame) -> DataFrame:
         assigned = assign_clusters(rows, themes.select("cf_id", "centroid"), ["summary"])
-        return materialize(assigned.drop("distance"))
+        return materialize(assigned)
 
     following = reassign(points, _starting_themes(points, count))
-    for _ in range(_MAX_PASSES):
-        members = following.drop("was")
+    for _ in range(most_passes):
+        members = following.drop("was", "distance")
         themes = materialize(
             members.groupBy("cf_id").agg(
                 F.min("summary").alias("theme_id"),
@@ -72,12 +75,12 @@ def macro_topics(summaries: DataFrame, count: int = 20) -> DataFrame:
             )
         )
         following = reassign(members.withColumnRenamed("cf_id", "was"), themes)
-        moved_share, empties_a_theme = following.agg(
-            F.avg((F.col("cf_id") != F.col("was")).cast("int")),
-            F.size(F.collect_set("cf_id")) < F.size(F.collect_set("was")),
-        ).first()
-        if empties_a_theme or (moved_share or 0) <= _SETTLED_SHARE:
+        moved_share = following.agg(F.avg((F.col("cf_id") != F.col("was")).cast("int"))).first()[0]
+        if (moved_share or 0) <= _SETTLED_SHARE:
             break
+        following = reseed_themes(following)
+    else:
+        raise RuntimeError(f"the themes have not settled after {most_passes} passes")
     # There are at most `count` themes to broadcast.
     return members.join(F.broadcast(themes), "cf_id").select(
         F.col("summary").alias("cf_id"),
@@ -87,6 +90,22 @@ def macro_topics(summaries: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
+def reseed_themes(assigned: DataFrame) -> DataFrame:
+    """A theme that all its members left keeps the one that fits its new theme worst.
+
+    `assigned` has each `summary`, the theme it `was` in, and its new `cf_id` and `distance`.
+    """
+    worst = F.max_by("summary", F.struct("distance", "summary")).alias("summary")
+    while True:
+        filled = assigned.select(F.col("cf_id").alias("was")).distinct()
+        emptied = assigned.groupBy("was").agg(worst).join(filled, "was", "left_anti").collect()
+        if not emptied:
+            return assigned
+        stays = F.col("summary").isin([row.summary for row in emptied])
+        theme = F.when(stays, F.col("was")).otherwise(F.col("cf_id"))
+        assigned = assigned.withColumn("cf_id", theme)
+
+
 def _starting_themes(points: DataFrame, count: int) -> DataFrame:
     """Centres from a bounded sample of the distinct points, in which heavy ones are favoured."""
     distinct = materialize(points.groupBy("vector").agg(F.sum("n").alias("n")))
@@ -97,7 +116,7 @@ def _starting_themes(points: DataFrame, count: int) -> DataFrame:
     def learn(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("ticket")
         weights = sample["weight"].to_numpy()
-        centres = sample_centres(to_matrix(sample["vector"]), weights, count, _MAX_PASSES)
+        centres = sample_centres(to_matrix(sample["vector"]), weights, count, _SAMPLE_PASSES)
         return pa.table({"cf_id": np.arange(len(centres)), "centroid": to_lists(centres)})
 
     return materialize(

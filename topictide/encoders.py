@@ -78,7 +78,7 @@ class SentenceEncoder:
         folder: Holds `model.onnx` and `tokenizer.json`. Either an absolute path that exists on
             every executor, or the name of a folder shipped with `--archives` or `addFile`.
         dimension: The width of the model's token vectors.
-        max_tokens: The longest input that the model accepts.
+        max_tokens: The longest input that the model accepts. A longer text is pooled over windows.
         batch_size: Texts per forward pass.
     """
 
@@ -97,14 +97,17 @@ class SentenceEncoder:
         return vectors
 
     def _forward(self, texts: list[str]) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch(texts)
-        ids = np.array([text.ids for text in encoded], np.int64)
-        mask = np.array([text.attention_mask for text in encoded], np.int64)
+        by_text = [[first, *first.overflowing] for first in self._tokenizer.encode_batch(texts)]
+        windows = [window for own in by_text for window in own]
+        ids = np.array([window.ids for window in windows], np.int64)
+        mask = np.array([window.attention_mask for window in windows], np.int64)
         offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
         inputs = {wanted.name: offered[wanted.name] for wanted in self._model.get_inputs()}
         tokens = self._model.run(None, inputs)[0]
-        weights = mask / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-        return (weights.astype(tokens.dtype)[:, None] @ tokens)[:, 0]
+        sums = (mask.astype(tokens.dtype)[:, None] @ tokens)[:, 0]
+        starts = np.cumsum([0, *map(len, by_text[:-1])])
+        counts = np.add.reduceat(mask.sum(axis=1, keepdims=True), starts)
+        return np.add.reduceat(sums, starts) / np.maximum(counts, 1)
 
     @cached_property
     def _tokenizer(self):

@@ -22,14 +22,13 @@ def approximate_neighbours(
     row_id: Sequence[str],
     wanted: Wanted = NEAREST,
     recall: float = 0.98,
-    exact_below: int = 2000,
 ) -> DataFrame:
     """Replace each row's `vector` by its `neighbours`, looking only in the most promising cells.
 
     The model is divided into about sqrt(size) cells. A row probes as many of them as it takes to
     find the share `recall` of the true neighbours of a sample of the rows. Distances are true
     ones, but a nearer summary may lie in a cell that was not probed. A row that finds too few
-    neighbours is searched exactly, and so is a model of fewer than `exact_below` summaries.
+    neighbours is searched exactly.
     """
     centroids = centroids_of(model, *([wanted.apart] if wanted.apart else []))
 
@@ -37,7 +36,7 @@ def approximate_neighbours(
         return NeighbourSearch(centroids, wanted=wanted).find(chosen, row_id).drop("vector")
 
     size = model.count()
-    if size < exact_below:
+    if size == 0:
         return search_exactly(rows)
 
     cells = train_cells(model, size, math.isqrt(size))
