@@ -1,11 +1,8 @@
 """The session, and the data folders that the named queries are tested on."""
 
-import os
-from pathlib import Path
-
 import pytest
 
-from tests.support.folders import DataFolder
+from tests.support.folders import DataFolder, given_folder
 from tests.support.invented import write_invented_tables
 from topictide.session import build_session
 
@@ -22,7 +19,7 @@ SETTINGS = {
 
 # Under these limits the invented tables count as large: their biggest feed is split over tasks,
 # and no model is broadcast.
-TIGHT_LIMITS = {"taskRows": 60, "blockRows": 24, "broadcastBytes": 256}
+TIGHT_LIMITS = {"taskRows": 60, "broadcastBytes": 256}
 
 
 def pytest_addoption(parser):
@@ -81,4 +78,4 @@ def data(request, invented, limits):
         limits(**TIGHT_LIMITS)
     if request.param.startswith("invented"):
         return invented
-    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return DataFolder(given_folder(request.param))

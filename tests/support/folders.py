@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,12 @@ from tests.support.brute_force import unit_or_none
 from topictide.sources.tables import DIMENSION, SCHEMAS
 
 
+def given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 class DataFolder:
     def __init__(self, path):
         self.path = str(path)

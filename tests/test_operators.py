@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import SerialModel, authored_text, components
 from tests.support.compare import assert_same_rows, rows_of
+from topictide.analytics.themes import macro_topics, reseed_themes
 from topictide.functions.text import strip_boilerplate
 from topictide.kernels.geometry import directions
 from topictide.operators import fitting, history, ordered, tracking
 from topictide.operators.approximate import approximate_neighbours
 from topictide.operators.components import with_component
 from topictide.operators.documents import upsert_documents
-from topictide.operators.global_fit import fit_global
+from topictide.operators.global_fit import FitLayout, fit_global
 from topictide.operators.groups import apply_to_groups
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
 from topictide.operators.registry import Registry
+from topictide.operators.regrouping import PLACEMENT_SCHEMA, regroup_documents
 from topictide.plans.inputs import usable_arrivals
+from topictide.session import stage
 from topictide.settings import FitRule
+from topictide.sources.commits import empty_table
 from topictide.sources.state import FEED, read_state
 from topictide.sources.tables import read_table
 
@@ -106,26 +110,64 @@ def test_a_sliced_fit_is_exact_when_shortlists_run_out(spark, limits, monkeypatc
     assert_same_rows(rows_of(model.drop("key")), expected)
 
 
-def test_global_fit_finds_planted_topics_however_rows_are_partitioned(spark, limits):
-    limits(blockRows=50)
+def test_global_fit_finds_planted_topics_however_rows_are_partitioned(spark):
+    layout = FitLayout(block_rows=50, rounds=4)
     summaries = fitting.as_summaries(arrivals_of(spark, planted(600, topics=12, noise=0.02)))
     for partitioned in (summaries.coalesce(1), summaries.repartition(7)):
-        members = fit_global(partitioned, FitRule(0.12)).membership()
+        members = fit_global(partitioned, FitRule(0.12), layout=layout).membership()
         assert dict(members.collect()) == {seq: seq % 12 for seq in range(600)}
 
 
-def test_global_fit_spreads_copies_of_one_vector_over_blocks(spark, limits):
-    limits(blockRows=100)
-    fit = fit_global(fitting.as_summaries(arrivals_of(spark, planted(3000, topics=1, noise=0))))
+def test_global_fit_gives_the_same_rows_under_tight_limits(spark, limits):
+    summaries = stage(fitting.as_summaries(arrivals_of(spark, planted(600, topics=40, noise=0.2))))
+    roomy = rows_of(fit_global(summaries).membership("n"))
+    limits(taskRows=8, broadcastBytes=0)
+    assert_same_rows(rows_of(fit_global(summaries).membership("n")), roomy)
+
+
+def test_global_fit_spreads_copies_of_one_vector_over_blocks(spark):
+    copies = fitting.as_summaries(arrivals_of(spark, planted(3000, topics=1, noise=0)))
+    fit = fit_global(copies, layout=FitLayout(block_rows=100))
     assert [row.n for row in fit.model.collect()] == [3000]
     assert fit.levels[0].agg(F.max(F.size("parts"))).first()[0] < 150
 
 
-def test_global_fit_ends_without_one_task_when_nothing_merges(spark, limits):
-    limits(blockRows=50)
+def test_global_fit_ends_without_one_task_when_nothing_merges(spark):
     summaries = fitting.as_summaries(arrivals_of(spark, planted(400, topics=400)))
-    fit = fit_global(summaries, FitRule(0.01))
+    fit = fit_global(summaries, FitRule(0.01), layout=FitLayout(block_rows=50))
     assert (len(fit.levels), fit.model.count()) == (2, 400)
+    assert fit_global(summaries.limit(0)).model.count() == 0
+
+
+def test_regrouping_against_moved_centroids_equals_a_full_search(spark):
+    chance, vectors = np.random.default_rng(1), planted(300, topics=20, dimension=3, noise=0.3)
+    means, placed = vectors[:25].copy(), empty_table(spark, PLACEMENT_SCHEMA)
+    arrivals = stage(arrivals_of(spark, vectors).withColumn("uuid", F.expr("string(seq % 250)")))
+    for step in range(3):
+        moved = chance.random(len(means)) < (0.3 if step else 1)
+        means[moved] += chance.normal(0, 0.2, means[moved].shape)
+        # One centroid moves right onto another, so that their documents are tied.
+        means[step], moved[step] = means[20 - step], True
+        rows = zip(range(len(means)), [1] * len(means), means.tolist(), moved.tolist())
+        model = spark.createDataFrame(rows, ["cf_id", "n", "linear_sum", "moved"])
+        so_far = arrivals.where(F.col("seq") < 100 * (step + 1))
+        so_far = so_far.withColumn("is_new", F.col("seq") >= 100 * step)
+        placed = stage(regroup_documents(so_far, placed, stage(model), tie=1e-9))
+        nearest = np.linalg.norm(vectors[: 100 * (step + 1), None] - means, axis=2).argmin(axis=1)
+        expected = {str(seq % 250): label for seq, label in enumerate(nearest.tolist())}
+        assert sorted(placed.select("uuid", "label").collect()) == sorted(expected.items())
+
+
+def test_an_emptied_theme_is_reseeded_even_if_that_empties_another(spark):
+    rows = [(1, 0, 1, 0.5), (2, 1, 2, 0.1), (3, 1, 2, 0.3), (4, 2, 2, 0.9)]
+    assigned = spark.createDataFrame(rows, "summary long, was long, cf_id long, distance double")
+    reseeded = reseed_themes(assigned).select("summary", "cf_id")
+    assert dict(reseeded.collect()) == {1: 0, 2: 2, 3: 1, 4: 2}
+
+
+def test_themes_that_have_not_settled_are_an_error(spark, invented):
+    with pytest.raises(RuntimeError, match="not settled"):
+        macro_topics(read_table(spark, invented.path, "saved_features"), most_passes=0)
 
 
 def test_prior_summaries_grow_but_never_merge(spark):
@@ -145,14 +187,14 @@ def test_index_finds_most_neighbours_and_always_enough(spark, limits, broadcast_
         return set(found.select("seq", F.explode("neighbours.cf_id")).collect())
 
     exact = pairs(NeighbourSearch(centroids_of(model), wanted=Wanted(5)).find(points, ["seq"]))
-    found = pairs(approximate_neighbours(points, model, ["seq"], Wanted(5), exact_below=1))
+    found = pairs(approximate_neighbours(points, model, ["seq"], Wanted(5)))
     assert len(found) == len(exact) and len(found & exact) >= 0.95 * len(exact)
 
     # Only three summaries are on the other side, mostly in cells that are not probed.
     sided = points.withColumn("side", F.col("seq") < 3)
     wanted = Wanted(3, apart="side")
     model = fitting.as_summaries(sided, "side")
-    across = approximate_neighbours(sided, model, ["seq"], wanted, exact_below=1)
+    across = approximate_neighbours(sided, model, ["seq"], wanted)
     assert len(pairs(across)) == 3 * 900
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.invented import ODD_POSTS
-from topictide.session import shared_folder
+from topictide.session import releasing_stages, run_together, shared_folder, stage
 from topictide.sources import commits, topics
 from topictide.sources.corpus import MALFORMED, CorpusLayout, load_corpus, save_corpus
 from topictide.sources.tables import SCHEMAS
@@ -97,6 +97,15 @@ def test_a_batch_is_added_once_and_a_failed_one_not_at_all(spark, tmp_path):
     assert spark.read.parquet(table).count() == 6
 
 
+def test_only_the_tables_staged_within_a_step_are_released(spark):
+    outside = stage(spark.range(3))
+    with releasing_stages():
+        inside = [stage(outside), *run_together(spark, lambda: stage(outside))]
+        files = [table.inputFiles()[0] for table in (outside, *inside)]
+        assert all(commits.exists(spark, file) for file in files)
+    assert [commits.exists(spark, file) for file in files] == [True, False, False]
+
+
 def session_on(master, setting):
     context = SimpleNamespace(master=master, chosen=None)
     context.getCheckpointDir = lambda: context.chosen

@@ -17,6 +17,8 @@ MAX_CELLS = 2048
 
 _SAMPLE_PER_CELL = 24
 _TRAINING_PASSES = 4
+# Rounding must not decide the side of a vector that lies on a plane, as a cell's centre does.
+_ON_PLANE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,26 @@ class Cells:
         # The mark stops the optimizer from copying the search into every filter on its result.
         return nearest_cells.asNondeterministic()(vector)
 
+    def region(self, vector: Column, count: int, seed: int = 0) -> Column:
+        """One of about `count` regions, which may be far more than there are cells.
+
+        A cell with the share of several regions is halved, again and again, by random planes
+        through its centre. So similar vectors still tend to meet however large the data are.
+        """
+        centres = self.centres
+        cuts = np.log2(np.maximum(self.shares * count, 1)).astype(np.int64)
+        planes = np.random.default_rng(seed).normal(size=(centres.shape[1], cuts.max(initial=0)))
+
+        @F.arrow_udf("bigint")
+        def regions(vectors: pa.Array) -> pa.Array:
+            points = directions(to_matrix(vectors))
+            cell = nearest_means(points, centres)[:, 0]
+            aside = points - centres[cell] * (points * centres[cell]).sum(axis=1, keepdims=True)
+            sides = (aside @ planes > _ON_PLANE) @ (1 << np.arange(planes.shape[1]))
+            return pa.array(cell + len(centres) * (sides % (1 << cuts[cell])))
+
+        return regions.asNondeterministic()(vector)
+
 
 def lottery(identity: Column, seed: int = 0) -> Column:
     """A number from 0 to 1 that looks random but does not depend on partitioning or retries."""
@@ -49,21 +71,14 @@ def train_cells(summaries: DataFrame, size: int, count: int, seed: int = 0) -> C
     The sample only decides where rows meet; every row is still processed.
     """
     count = min(count, MAX_CELLS)
-
-    def learn(sample: pa.Table) -> pa.Table:
-        points = directions(to_matrix(sample.sort_by("ticket")["linear_sum"]))
-        # Starting from random rows puts more cells where the data is dense.
-        centres = points[:count]
-        for _ in range(_TRAINING_PASSES):
-            centres = directions(move_centres(points, np.ones(len(points)), centres))
-        used, sizes = np.unique(nearest_means(points, centres), return_counts=True)
-        return pa.table({"centre": to_lists(centres[used]), "share": sizes / len(points)})
-
-    learned = (
-        summaries.select(lottery(F.col("cf_id"), seed).alias("ticket"), "linear_sum")
-        .where(F.col("ticket") <= count * _SAMPLE_PER_CELL / size)
-        .groupBy()
-        .applyInArrow(learn, "centre array<double>, share double")
-        .toArrow()
-    )
-    return Cells(to_matrix(learned["centre"]), learned["share"].to_numpy())
+    tickets = summaries.select(lottery(F.col("cf_id"), seed).alias("ticket"), "linear_sum")
+    sample = tickets.where(F.col("ticket") * size <= count * _SAMPLE_PER_CELL).toArrow()
+    points = directions(to_matrix(sample.sort_by("ticket")["linear_sum"]))
+    if not len(points):
+        return Cells(points, np.zeros(0))
+    # Starting from random rows puts more cells where the data is dense.
+    centres = points[:count]
+    for _ in range(_TRAINING_PASSES):
+        centres = directions(move_centres(points, np.ones(len(points)), centres))
+    used, sizes = np.unique(nearest_means(points, centres), return_counts=True)
+    return Cells(centres[used], sizes / len(points))

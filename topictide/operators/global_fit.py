@@ -1,9 +1,9 @@
 """One model for all the data, fitted in parallel.
 
-Summaries are routed to bounded blocks of similar direction and merged within each block. The
-survivors are routed afresh and merged again, until they fit one block or stop shrinking. Every
-merge respects the radius threshold, and the result does not depend on how the input is
-partitioned, but the grouping is not that of a serial pass.
+In each round, summaries are routed to bounded blocks of similar direction and merged within each
+block. The survivors are routed afresh for the next. There are several blocks at every size, and no
+last merge in one task. Every merge respects the radius threshold, and the result depends neither
+on how the input is partitioned nor on memory limits, but the grouping is not that of a serial pass.
 """
 
 from __future__ import annotations
@@ -20,20 +20,40 @@ from topictide.kernels.arrow import cut_into_lists
 from topictide.kernels.fold import Summaries, fold
 from topictide.operators.cells import train_cells
 from topictide.operators.fitting import SUMMARY_COLUMNS
-from topictide.operators.groups import Columns, apply_to_groups
-from topictide.session import materialize
-from topictide.settings import DEFAULT_RULE, FitRule, Limits
+from topictide.operators.groups import Columns, apply_to_groups, join_on
+from topictide.session import stage
+from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.tables import SUMMARY_SCHEMA
 
-# Cells well below the size of a block keep all cores busy and seldom need salting.
-_CELLS_PER_BLOCK = 8
-# A level that leaves more than this share of its summaries is the last.
-_WORTHWHILE_SHARE = 0.9
+# Regions well below the size of a block keep all cores busy and seldom need salting.
+_REGIONS_PER_BLOCK = 8
+
+
+@dataclass(frozen=True)
+class FitLayout:
+    """How a parallel fit divides its work. Like the threshold, this shapes the model.
+
+    Attributes:
+        blocks: The fewest regions of the vector space in a round; large inputs get more.
+        block_rows: The most summaries, give or take a little, that are merged in one piece.
+        rounds: How often summaries are routed and merged. More rounds give fewer summaries.
+    """
+
+    blocks: int = 4
+    block_rows: int = 32_768
+    rounds: int = 2
+
+    def __post_init__(self) -> None:
+        if self.blocks < 1 or self.block_rows < 2 or self.rounds < 1:
+            raise ValueError(f"a fit needs a round, a block, and two rows in it: {self}")
+
+
+DEFAULT_LAYOUT = FitLayout()
 
 
 @dataclass(frozen=True)
 class GlobalFit:
-    """The levels of a fit. Each row of a level lists the `parts` that it was merged from."""
+    """The outcome of each round. Each row of a level lists the `parts` that it was merged from."""
 
     levels: list[DataFrame]
 
@@ -42,6 +62,11 @@ class GlobalFit:
         """The final summaries (cf_id, n, linear_sum, squared_sum)."""
         return self.levels[-1].select(*SUMMARY_COLUMNS)
 
+    @property
+    def changes(self) -> DataFrame:
+        """The final summaries, with `moved` for all but the prior ones that absorbed nothing."""
+        return self.levels[-1].select(*SUMMARY_COLUMNS, "moved")
+
     def membership(self, *described: Column | str) -> DataFrame:
         """Each input's id as `part`, with the `cf_id` and `described` columns of its summary."""
         members = self.levels[-1].select(F.explode("parts").alias("part"), "cf_id", *described)
@@ -53,39 +78,39 @@ class GlobalFit:
 
 
 def fit_global(
-    summaries: DataFrame, rule: FitRule = DEFAULT_RULE, prior: DataFrame | None = None
+    summaries: DataFrame,
+    rule: FitRule = DEFAULT_RULE,
+    prior: DataFrame | None = None,
+    layout: FitLayout = DEFAULT_LAYOUT,
 ) -> GlobalFit:
-    """Merge `summaries`, which may be single vectors, into one model.
+    """Merge stored `summaries`, which may be single vectors, into one model.
 
     A merged summary takes the lowest `cf_id` of its parts. The summaries of a `prior` model can
     absorb others, but keep their ids and never merge with one another.
     """
-    block_rows = Limits.of(summaries.sparkSession).block_rows
     rows = summaries.select(*SUMMARY_COLUMNS, F.lit(False).alias("fitted"))
     if prior is not None:
         rows = rows.unionByName(prior.select(*SUMMARY_COLUMNS, F.lit(True).alias("fitted")))
-
-    levels: list[DataFrame] = []
-    size = rows.count()
-    while size > block_rows:
-        blocks = _into_blocks(rows, size, block_rows, seed=len(levels))
-        levels.append(materialize(_merge_blocks(blocks, rule)))
+    rows, levels = rows.withColumn("moved", ~F.col("fitted")), []
+    for seed in range(layout.rounds):
+        levels.append(stage(_merge_blocks(_into_blocks(rows, layout, seed), rule)))
         rows = levels[-1].drop("parts")
-        size, previous_size = rows.count(), size
-        if size > max(block_rows, _WORTHWHILE_SHARE * previous_size) and len(levels) > 1:
-            return GlobalFit(levels)
-    last = _merge_blocks(rows.withColumn("block", F.lit(0)), rule)
-    return GlobalFit([*levels, materialize(last)])
+    return GlobalFit(levels)
 
 
-def _into_blocks(rows: DataFrame, size: int, block_rows: int, seed: int) -> DataFrame:
-    """Add `block`: the row's cell, and a salt that cuts crowded cells down to `block_rows`."""
-    cells = train_cells(rows, size, _CELLS_PER_BLOCK * math.ceil(size / block_rows), seed)
-    salts = F.lit(np.ceil(cells.shares * size / block_rows).astype(np.int64))
-    salt = F.pmod(F.xxhash64("cf_id", F.lit(seed)), salts[F.col("block")])
-    return rows.withColumn("block", cells.nearest(F.col("linear_sum"))[0]).withColumn(
-        "block", F.col("block") + salt * len(cells.shares)
-    )
+def _into_blocks(rows: DataFrame, layout: FitLayout, seed: int) -> DataFrame:
+    """Add the row's `region`, and a `salt` that cuts crowded regions down to a block."""
+    size = rows.count()
+    regions = max(layout.blocks, math.ceil(_REGIONS_PER_BLOCK * size / layout.block_rows))
+    cells = train_cells(rows, size, regions, seed)
+    placed = rows.withColumn("region", cells.region(F.col("linear_sum"), regions, seed))
+    if size <= layout.block_rows:
+        # No region can be crowded, so they need not be counted.
+        return placed.withColumn("salt", F.lit(0))
+    placed = stage(placed)
+    salts = placed.groupBy("region").agg(F.ceil(F.count("*") / layout.block_rows).alias("salt"))
+    salt = F.pmod(F.xxhash64("cf_id", F.lit(seed)), "salt")
+    return join_on(placed, salts, ["region"]).withColumn("salt", salt)
 
 
 def _merge_blocks(rows: DataFrame, rule: FitRule) -> DataFrame:
@@ -97,9 +122,10 @@ def _merge_blocks(rows: DataFrame, rule: FitRule) -> DataFrame:
         return {
             **trace.take(by_summary[np.cumsum(sizes) - 1]).columns(),
             "fitted": founders < n_fitted,
+            "moved": block["moved"].to_numpy()[founders] | (sizes > 1),
             "parts": cut_into_lists(given.cf_id[by_summary], sizes),
         }
 
-    schema = f"{SUMMARY_SCHEMA}, fitted boolean, parts array<bigint>"
+    schema = f"{SUMMARY_SCHEMA}, fitted boolean, moved boolean, parts array<bigint>"
     order = [F.desc("fitted"), "cf_id"]
-    return apply_to_groups(rows, ["block"], merge, schema, order).drop("block")
+    return apply_to_groups(rows, ["region", "salt"], merge, schema, order).drop("region", "salt")

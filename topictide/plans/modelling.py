@@ -12,7 +12,7 @@ from topictide.operators.approximate import approximate_neighbours
 from topictide.operators.global_fit import fit_global
 from topictide.operators.validity import accepted
 from topictide.plans.inputs import fresh_sink, store, stream_arrivals, usable_arrivals
-from topictide.session import materialize
+from topictide.session import materialize, stage
 from topictide.sources.state import FEED
 from topictide.sources.tables import read_table, stream_parquet
 from topictide.streaming import monitors
@@ -35,7 +35,7 @@ def fit_clusters_continue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_clusters_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that absorbed each arrival, in one model fitted in parallel over all feeds."""
-    fit = fit_global(fitting.as_summaries(usable_arrivals(spark, data_dir)))
+    fit = fit_global(stage(fitting.as_summaries(usable_arrivals(spark, data_dir))))
     store(fit.model, "model")
     return fit.membership("n", models.reported_radius()).withColumnRenamed("part", "seq")
 

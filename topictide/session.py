@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,8 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`.
@@ -80,7 +84,28 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     shared_folder(spark)
     folder = f"{spark.sparkContext.getCheckpointDir()}/stage-{uuid.uuid4().hex}"
-    return write_table(rows, folder, partition_by)
+    stored = write_table(rows, folder, partition_by)
+    if releases := _RELEASES.get():
+        file_system, location = locate(spark, folder)
+        releases.callback(file_system.delete, location, True)
+    return stored
+
+
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """On leaving, remove the tables that `stage` has made inside, and nothing else.
+
+    Long-running jobs wrap each step in this, once its results are stored elsewhere.
+    """
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -92,5 +117,6 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that each fills the others' gaps."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

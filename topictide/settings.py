@@ -31,28 +31,25 @@ TEXT_RULE = FitRule(tie=1e-9)
 
 _LIMIT_SETTINGS = {
     "task_rows": "spark.topictide.taskRows",
-    "block_rows": "spark.topictide.blockRows",
     "broadcast_bytes": "spark.topictide.broadcastBytes",
 }
 
 
 @dataclass(frozen=True)
 class Limits:
-    """How much data may meet in one place.
+    """How much data may meet in one place. Limits change plans, never results.
 
     Attributes:
         task_rows: A key with more rows than this is split over tasks.
-        block_rows: The most summaries that a parallel fit merges in one piece.
         broadcast_bytes: A model larger than this is shuffled in tiles instead of broadcast.
     """
 
     task_rows: int = 100_000
-    block_rows: int = 32_768
     broadcast_bytes: int = 128 * 1024 * 1024
 
     def __post_init__(self) -> None:
-        if self.task_rows < 1 or self.block_rows < 2:
-            raise ValueError(f"a task needs at least one row and a block two: {self}")
+        if self.task_rows < 1:
+            raise ValueError(f"a task needs at least one row: {self}")
 
     @property
     def tile_rows(self) -> int:

@@ -13,28 +13,22 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictide.session import run_together
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from topictide.session import locate, run_together
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def folder_numbers(spark: SparkSession, prefix: str) -> list[int]:
     """The ascending distinct numbers N of the folders `<prefix>=N`. The prefix may be a glob."""
-    file_system, pattern = _locate(spark, f"{prefix}=*")
+    file_system, pattern = locate(spark, f"{prefix}=*")
     names = [found.getPath().getName() for found in file_system.globStatus(pattern) or ()]
     return sorted({int(name.rpartition("=")[2]) for name in names})
 
@@ -45,8 +39,8 @@ def commit_folder(spark: SparkSession, folder: str, write: Callable[[str], None]
         return False
     draft = posixpath.join(posixpath.dirname(folder.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
     write(draft)
-    file_system, location = _locate(spark, folder)
-    if exists(spark, folder) or not file_system.rename(_locate(spark, draft)[1], location):
+    file_system, location = locate(spark, folder)
+    if exists(spark, folder) or not file_system.rename(locate(spark, draft)[1], location):
         raise OSError(f"could not commit {draft} as {folder}; is another job writing there?")
     return True
 
@@ -74,24 +68,28 @@ def append_batch(
     return commit_table(rows, f"{table}/batch={batch_id}", partition_by)
 
 
-def append_missing(rows: DataFrame, table: str, key: Column) -> None:
-    """Add those of `rows` whose key the table lacks.
-
-    Only keys within the range of the new ones are read, so Parquet skips most of an old table
-    when keys rise with time.
-    """
+def append_missing(rows: DataFrame, table: str, key: str) -> None:
+    """Add those of `rows` whose `key` the table lacks."""
     spark = rows.sparkSession
     batches = folder_numbers(spark, f"{table}/batch")
     if batches:
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        stored = read_batches(spark, table, rows.schema).where(key.between(lowest, highest))
-        known = stored.select(key.alias("_known"))
-        rows = rows.join(known, key == F.col("_known"), "left_anti")
+        rows = missing_rows(rows, read_batches(spark, table, rows.schema), key)
         if rows.isEmpty():
             return
     append_batch(rows, table, max(batches, default=-1) + 1)
 
 
+def missing_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those of `rows` whose `key` is not stored.
+
+    Only keys within the range of the new ones are read, so Parquet skips most of an old table
+    when keys rise with time.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    known = stored.select(key).where(F.col(key).between(lowest, highest))
+    return rows.join(known, key, "left_anti").select(*rows.columns)
+
+
 def read_committed(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
     """Everything committed under a folder; empty before the first commit."""
     if not exists(spark, table):
@@ -109,12 +107,18 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def commit_version(spark: SparkSession, table: str, write: Callable[[str], None]) -> str:
+    """Let `write` fill the next version of a table, and return that version's folder."""
+    version = max(folder_numbers(spark, f"{table}/version"), default=0) + 1
+    folder = f"{table}/version={version}"
+    commit_folder(spark, folder, write)
+    return folder
+
+
 def write_version(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table's content by adding a version, and return the rows as stored."""
     spark = rows.sparkSession
-    version = max(folder_numbers(spark, f"{table}/version"), default=0) + 1
-    folder = f"{table}/version={version}"
-    commit_table(rows, folder, partition_by)
+    folder = commit_version(spark, table, rows.write.partitionBy(*partition_by).parquet)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

@@ -2,14 +2,16 @@
 
 The state is a set of tables, and every part of a step is a parallel job:
 
-    <state>/documents/batch=B/          the arrivals by step, written once and never rewritten
-    <state>/steps/through=S/            summaries, assignments and registry after each step
-    <target>/updates/through=S          a row per step and member of a cluster that it changed
-    <target>/quarantine/batch=B         the other arrivals, whole, with their status
-
-Steps that are due together share their passes over the documents and one folder, named after the
-last. It also repeats the remembered sets of older steps, so the next step needs no other folder.
-The feed is written from the committed state, so a stop at any point counts nothing twice.
+    <state>/documents/batch=B/              the arrivals by step, written once
+    <state>/steps/through=S/summaries       the model after step S
+    <state>/steps/through=S/assignments     each document's cluster, without text or vector
+    <state>/steps/through=S/registry        the live clusters, with their ids and counters
+    <state>/steps/through=S/members         the members that ids have gained in this step
+    <target>/updates/through=S              a row per member of each cluster that the step changed
+    <target>/quarantine/batch=B             the other arrivals, whole, with their status
+
+Each step is committed on its own, and its feed is written from the committed state, so a stop at
+any point loses at most one step's work and counts nothing twice.
 """
 
 from __future__ import annotations
@@ -23,22 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topictide.functions.scalars import utc_day_number
+from topictide.operators import tracking
 from topictide.operators.fitting import as_summaries
-from topictide.operators.global_fit import fit_global
-from topictide.operators.groups import stack
-from topictide.operators.history import STEPS_AT_ONCE, TRACKED_SCHEMA, last_appearances, track_steps
+from topictide.operators.global_fit import DEFAULT_LAYOUT, FitLayout, fit_global
+from topictide.operators.groups import latest_rows
 from topictide.operators.nearest import centroids_of
-from topictide.operators.replay import label_history, with_cluster_id
-from topictide.operators.tracking import format_updates
+from topictide.operators.regrouping import PLACEMENT_SCHEMA, regroup_documents
+from topictide.operators.registry import ENTRY_SCHEMA, MEMBER_SCHEMA, Registry
 from topictide.operators.validity import is_ok, rejected
-from topictide.session import write_table
+from topictide.session import releasing_stages, run_together, write_table
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.commits import (
     append_batch,
     commit_folder,
     commit_table,
     empty_table,
-    exists,
     folder_numbers,
     read_committed,
 )
@@ -53,12 +54,18 @@ _UPDATE_SCHEMA = (
     "uuid string, first_seq bigint, text string"
 )
 _STATE_SCHEMAS = {
-    "summaries": f"step bigint, {SUMMARY_SCHEMA}",
-    "assignments": "step bigint, uuid string, first_seq bigint, last_seq bigint, label bigint",
-    "registry": f"{TRACKED_SCHEMA}, cluster_id string",
+    "summaries": f"{SUMMARY_SCHEMA}, moved boolean",
+    "assignments": PLACEMENT_SCHEMA,
+    "registry": f"{ENTRY_SCHEMA}, label bigint, emitted boolean",
+    "members": MEMBER_SCHEMA,
 }
 
 
+def read_feed(spark: SparkSession, target: str) -> DataFrame:
+    """A consumer's feed: for each `step`, the full membership of the clusters that it changed."""
+    return read_committed(spark, f"{target}/updates", _UPDATE_SCHEMA).drop("through")
+
+
 @dataclass(frozen=True)
 class CorpusClustering:
     """The corpus-wide consumer.
@@ -71,6 +78,7 @@ class CorpusClustering:
         daily: Make a step of each UTC day of `received_at`, numbered from 1970, rather than of
             each micro-batch. A day is closed when a later one is seen, or by `finish`. Rows that
             come for a closed day, or without a time, join the next step.
+        layout: The blocks and rounds of each step's fit.
     """
 
     spark: SparkSession
@@ -78,6 +86,7 @@ class CorpusClustering:
     sink: Sink
     rule: FitRule = DEFAULT_RULE
     daily: bool = False
+    layout: FitLayout = DEFAULT_LAYOUT
 
     def start(self, arrivals: DataFrame) -> StreamingQuery:
         """Start consuming a stream of (seq, uuid, text, vector, status)."""
@@ -92,56 +101,56 @@ class CorpusClustering:
         """Store one micro-batch, and take the steps that it completes."""
         self._land(batch, batch_id)
         due = self._pending_steps()
-        if self.daily:
-            # A backlog ends with `finish`, so its closed days can wait until a portion is full.
-            closed, portion = due[:-1], 1 if self.sink.interval else STEPS_AT_ONCE
-            due = closed[: len(closed) // portion * portion]
-        self._take_steps(due)
+        self._take_steps(due[:-1] if self.daily else due)
 
     def finish(self) -> None:
         """Take all steps that have arrivals, without waiting for their days to end."""
         self._take_steps(self._pending_steps())
 
+    def steps(self) -> list[int]:
+        """The steps that have been committed, ascending."""
+        return folder_numbers(self.spark, f"{self.state}/steps/through")
+
     def updates(self) -> DataFrame:
-        """The feed: for each `step`, the full membership of the clusters that it changed."""
-        feed = read_committed(self.spark, f"{self.sink.target}/updates", _UPDATE_SCHEMA)
-        return feed.drop("through")
+        """The feed as it stands."""
+        return read_feed(self.spark, self.sink.target)
 
     def state_table(self, name: str) -> DataFrame:
         """The last step's rows of `summaries`, `assignments` or `registry`."""
-        return self._stored(name).where(F.col("step") == self._last_step()).drop("step")
+        return self._stored(name, self.steps()[-1:])
 
     def documents(self) -> DataFrame:
         """Each document as of the last step, with its cluster's id, centroid, size and counter."""
-        content = self._arrivals().select(F.col("seq").alias("last_seq"), "text", "vector")
         centroids = centroids_of(self.state_table("summaries")).withColumnRenamed("cf_id", "label")
-        ids = self.state_table("registry").select("label", "cluster_id", "updates", "n_documents")
-        documents = self.state_table("assignments").join(content, "last_seq")
-        return documents.join(ids, "label").join(centroids, "label")
+        return self._members(self.steps()[-1:], "text", "vector").join(centroids, "label")
 
     def _arrivals(self) -> DataFrame:
         landed = read_committed(self.spark, f"{self.state}/documents", _ARRIVAL_SCHEMA)
         return landed.where("usable")
 
-    def _stored(self, name: str) -> DataFrame:
-        if (last := self._last_step()) is None:
+    def _stored(self, name: str, steps: Sequence[int]) -> DataFrame:
+        if not steps:
             return empty_table(self.spark, _STATE_SCHEMAS[name])
-        reader = self.spark.read.schema(_STATE_SCHEMAS[name])
-        return reader.parquet(f"{self.state}/steps/through={last}/{name}")
+        folders = [f"{self.state}/steps/through={step}/{name}" for step in steps]
+        return self.spark.read.schema(_STATE_SCHEMAS[name]).parquet(*folders)
 
-    def _last_step(self) -> int | None:
-        return max(folder_numbers(self.spark, f"{self.state}/steps/through"), default=None)
+    def _members(self, step: Sequence[int], *content: str) -> DataFrame:
+        """The documents of a step, if one is given, with their cluster and `content` columns."""
+        clusters = self._stored("registry", step).withColumnRenamed("size", "n_documents")
+        versions = self._arrivals().select("uuid", F.col("seq").alias("last_seq"), *content)
+        placed = self._stored("assignments", step).drop("distance", "horizon")
+        return placed.join(clusters.drop("stored"), "label").join(versions, ["uuid", "last_seq"])
 
     def _pending_steps(self) -> list[int]:
-        last = self._last_step()
+        done = self.steps()
         landed = folder_numbers(self.spark, f"{self.state}/documents/batch=*/usable=true/step")
-        return [step for step in landed if last is None or step > last]
+        return [step for step in landed if not done or step > done[-1]]
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         day = F.coalesce(utc_day_number(F.col("received_at")), F.lit(0))
         step = day if self.daily else F.lit(batch_id)
-        if (last := self._last_step()) is not None:
-            step = F.greatest(step, F.lit(last + 1))
+        if done := self.steps():
+            step = F.greatest(step, F.lit(done[-1] + 1))
         # One write takes both kinds of row, so the encoder runs once and nothing is cached.
         record = F.when(~is_ok(), F.struct(*rejected(batch).columns))
         marked = batch.withColumns({"record": record, "usable": is_ok(), "step": step})
@@ -153,42 +162,51 @@ class CorpusClustering:
         append_batch(quarantine, f"{self.sink.target}/quarantine", batch_id)
 
     def _take_steps(self, steps: Sequence[int]) -> None:
-        self._publish()
-        for start in range(0, len(steps), STEPS_AT_ONCE):
-            due = steps[start : start + STEPS_AT_ONCE]
-            folder = f"{self.state}/steps/through={due[-1]}"
-            commit_folder(self.spark, folder, partial(self._write_state, due))
-            self._publish()
-
-    def _write_state(self, steps: Sequence[int], folder: str) -> None:
-        """Fit the steps one after the other, then regroup and identify for all of them at once."""
-        arrivals, model, models = self._arrivals(), self.state_table("summaries"), []
+        """Commit step after step. The feed of each is written while the next is under way."""
+        done = self.steps()
         for step in steps:
-            new = as_summaries(arrivals.where(F.col("step") == step))
-            model = fit_global(new, self.rule, prior=model).model
-            models.append(model.withColumn("step", F.lit(step).cast("bigint")))
-        summaries = write_table(stack(*models), f"{folder}/summaries")
-
-        due = F.lit(steps).cast("array<bigint>")
-        so_far = arrivals.where(F.col("step") <= steps[-1]).withColumn("steps", due)
-        labels = label_history(so_far, centroids_of(summaries, "step"), [], self.rule.tie)
-        known = last_appearances(self._stored("registry"), []).withColumn("emitted", F.lit(False))
-        remembered = self._stored("assignments").join(known, ["step", "label"], "left_semi")
-        history = write_table(stack(remembered, labels), f"{folder}/assignments")
-
-        whole = {"corpus": F.lit(0)}
-        tracked = track_steps(history.withColumns(whole), list(whole), known.withColumns(whole))
-        write_table(stack(known, with_cluster_id(tracked.drop(*whole), [])), f"{folder}/registry")
-
-    def _publish(self) -> None:
-        """Append the changed clusters of the last committed steps, unless that has been done."""
-        last = self._last_step()
-        folder = f"{self.sink.target}/updates/through={last}"
-        if last is None or exists(self.spark, folder):
-            return
-        changed = self._stored("registry").where("emitted")
-        clusters = changed.select("step", "label", "cluster_id", "updates", "n_documents")
-        texts = self._arrivals().select(F.col("seq").alias("last_seq"), "text")
-        members = self._stored("assignments").join(clusters, ["step", "label"])
-        announced = format_updates(members.join(texts, "last_seq"))
-        commit_table(announced.drop("last_seq", "label"), folder)
+            folder, write = f"{self.state}/steps/through={step}", partial(self._advance, done, step)
+            commit = partial(commit_folder, self.spark, folder, write)
+            run_together(self.spark, partial(self._publish, done), commit)
+            done = [*done, step]
+        self._publish(done)
+
+    @releasing_stages()
+    def _advance(self, done: Sequence[int], step: int, folder: str) -> None:
+        """Fit a step's arrivals, regroup all documents, and identify the clusters."""
+        arrivals = self._arrivals().where(F.col("step") <= step)
+        arrivals = arrivals.withColumn("is_new", F.col("step") == step)
+        prior, before = (self._stored(name, done[-1:]) for name in ("summaries", "assignments"))
+        fit = fit_global(as_summaries(arrivals.where("is_new")), self.rule, prior, self.layout)
+
+        def identify() -> None:
+            placed = regroup_documents(arrivals, before, fit.changes, self.rule.tie)
+            self._identify(write_table(placed, f"{folder}/assignments"), done, step, folder)
+
+        store_model = partial(fit.changes.write.parquet, f"{folder}/summaries")
+        run_together(self.spark, identify, store_model)
+
+    def _identify(self, placed: DataFrame, done: Sequence[int], step: int, folder: str) -> None:
+        """Write the step's live clusters, and only what it adds to the remembered sets."""
+        # An entry changes only when it is announced, which raises its counter.
+        announced = self._stored("registry", done).where("emitted").drop("label", "emitted")
+        entries = latest_rows(announced, ["cluster_id"], "updates")
+        registry = Registry([], entries, self._stored("members", done))
+        before, named = (self._stored(name, done[-1:]) for name in ("assignments", "registry"))
+        labels = tracking.with_previous_ids(placed, before.join(named, "label"), [])
+
+        matches = tracking.count_updates(tracking.match_previous_clusters(labels, registry))
+        clusters = tracking.stabilize_cluster_ids(matches, [], F.lit(step))
+        clusters = clusters.withColumnRenamed("n_documents", "size").select(*named.columns)
+        clusters = write_table(clusters, f"{folder}/registry")
+        member = registry.members.columns
+        listed = placed.join(clusters.where("emitted"), "label").select(*member)
+        listed.join(registry.members, member, "left_anti").write.parquet(f"{folder}/members")
+
+    def _publish(self, done: Sequence[int]) -> None:
+        """Append the changed clusters of those committed steps that the feed still lacks."""
+        prefix = f"{self.sink.target}/updates/through"
+        for step in sorted(set(done).difference(folder_numbers(self.spark, prefix))):
+            members = self._members([step], "text").withColumn("step", F.lit(step).cast("bigint"))
+            announced = tracking.format_updates(members.where("emitted"))
+            commit_table(announced.drop("last_seq", "label", "emitted"), f"{prefix}={step}")
