@@ -1,9 +1,20 @@
 """Queries that clean, publish, embed and count texts, compared with plain Python."""
 
+from collections import Counter
+from contextlib import suppress
+from operator import itemgetter
+
 import pytest
 
 from tests.support.brute_force import authored_text, bigram_counts
-from tests.support.compare import assert_one_to_one, assert_same_rows, grouped, rows_of, without
+from tests.support.compare import (
+    assert_one_to_one,
+    assert_same_rows,
+    grouped,
+    only,
+    rows_of,
+    without,
+)
 from topictide.operators.corpus import TRAIN_CATEGORIES
 from topictide.plans import intake, producer
 
@@ -42,6 +53,51 @@ def test_publish_stream_uses_the_assigned_ids(spark, data):
     assert_same_rows(assigned, without(published, "text", "data"))
 
 
+def test_publish_shared_topic(spark, data):
+    actual = sorted(rows_of(producer.publish_shared_topic(spark, data.path)), key=itemgetter("seq"))
+    own = {"origin": "documents", "feed": "documents", "channel": "documents"}
+    arrivals = data.rows("embedded_docs")
+    expected = [{**row, "origin": "arrivals", "source_id": row["seq"]} for row in arrivals]
+    expected += [{**row, **own, "source_id": row["doc_id"]} for row in data.rows("documents")]
+    expected.sort(key=itemgetter("origin", "source_id"))
+    uuids = Counter(row["uuid"] for row in actual)
+    for row, source in zip(actual, expected, strict=True):
+        text = (source["text"] or "")[:140].replace("\n", " ")
+        assert (row["text"], row["data"]) == (text, text.encode())
+        assert all(row[name] == source[name] for name in (*own, "source_id"))
+        assert row["uuid"] == source["uuid"] if "uuid" in source else uuids[row["uuid"]] == 1
+        assert None not in row.values() and row["publish_time"] <= row["received_at"]
+    assert len(grouped(actual, "seq")) == len(grouped(actual, "message_id")) == len(actual)
+    assert sorted(actual, key=itemgetter("received_at")) == actual
+
+
+def test_republish_quarantine(spark, data):
+    valid, expected = data.decoded(), []
+    newest = {(row["feed"], row["uuid"]): row["seq"] for row in valid}
+    deliveries = grouped(sorted(data.rows("messages"), key=itemgetter("seq")), "message_id")
+    for message_id in deliveries.keys() - grouped(valid, "message_id").keys():
+        first = deliveries[message_id][0]
+        uuid, text = map((first["attributes"] or {}).get, ("uuid", "text"))
+        if text is None and first["data"] is not None:
+            with suppress(UnicodeDecodeError):
+                text = first["data"].decode()
+        fate = {"outcome": "lost", "uuid": None, "new_uuid": False, "text": None}
+        if newest.get((first["feed"], uuid), first["seq"]) > first["seq"]:
+            fate["outcome"] = "superseded"
+        elif text is not None:
+            fate.update(outcome="republished", uuid=uuid, new_uuid=uuid is None)
+            fate["text"] = text.replace("\n", " ")
+        expected.append({**first, **fate})
+
+    result = producer.republish_quarantine(spark, data.path)
+    actual = rows_of(result)
+    uuids = Counter(row["uuid"] for row in actual + valid)
+    for row in grouped(actual, "new_uuid")[True]:
+        assert row["uuid"] and uuids[row["uuid"]] == 1
+        row["uuid"] = None
+    assert_same_rows(actual, only(expected, *result.columns))
+
+
 def test_embed_text(spark, data):
     expected = [
         {"doc_id": row["doc_id"], "text": row["text"]}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from topictide.operators.messages import decode_messages
 from topictide.operators.validity import accepted, rejected, require_valid
-from topictide.session import run_together
+from topictide.session import run_together, stage
 from topictide.sources.commits import write_version
 
 
@@ -19,8 +19,7 @@ def decode_to_tables(messages: DataFrame, target: str, *, strict: bool = False)
     fails the job instead, and nothing is committed. Returns all messages, decoded.
     """
     decoded = decode_messages(messages)
-    if strict:
-        require_valid(decoded).count()
+    decoded = stage(require_valid(decoded) if strict else decoded, ["status"])
     run_together(
         messages.sparkSession,
         partial(write_version, accepted(decoded).drop("data", "attributes"), f"{target}/documents"),

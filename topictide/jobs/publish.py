@@ -7,16 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from topictide.encoders import Encoder
-from topictide.operators.corpus import (
-    TRAIN_CATEGORIES,
-    clean_posts,
-    select_categories,
-    take_documents,
-)
+from topictide.operators.corpus import TRAIN_CATEGORIES, clean_posts, select_categories
 from topictide.operators.embedding import vectorize_messages
 from topictide.operators.messages import MESSAGE_LENGTH, texts_to_messages
 from topictide.settings import DEFAULT_RULE, FitRule
-from topictide.sources.topics import read_messages, write_messages
+from topictide.sources.topics import read_messages, read_publications, write_messages
 from topictide.streaming.corpus_wide import CorpusClustering
 from topictide.streaming.sinks import Sink
 
@@ -31,21 +26,22 @@ def publish_corpus(
     length: int | None = MESSAGE_LENGTH,
     trial_size: int | None = None,
 ) -> None:
-    """Clean and shorten the chosen posts, and publish each as a message whose `seq` is its id.
+    """Clean and shorten the chosen posts, and publish each as a message, in the order of their ids.
 
     Args:
         corpus: The source, as `load_corpus` returns it.
         topic: The target. A folder never gets the same post twice.
         categories: The categories to publish.
         split: The split to publish, or None for all.
-        origin: A name for the corpus, which keeps its uuids apart from those of others.
+        origin: A name for the corpus, which keeps its posts and uuids apart from those of others.
         length: How many code points to keep, or None for whole texts.
         trial_size: Publish only this many posts from the start of the corpus.
     """
     chosen = select_categories(corpus, categories, split)
     if trial_size is not None:
-        chosen = take_documents(chosen, trial_size)
-    write_messages(texts_to_messages(clean_posts(chosen), origin, "post_id", length), topic)
+        chosen = chosen.orderBy("post_id").limit(trial_size)
+    messages = texts_to_messages(clean_posts(chosen), origin, "post_id", length)
+    write_messages(messages, topic, origin)
 
 
 def corpus_to_clusters(
@@ -65,7 +61,8 @@ def corpus_to_clusters(
     publish_corpus(corpus, topic, categories, split)
     consumer = CorpusClustering(spark, f"{folder}/state", Sink(f"{folder}/feed"), rule)
     consumer.run(vectorize_messages(read_messages(spark, topic), encoder))
-    clustered = consumer.documents().withColumnRenamed("first_seq", "post_id")
+    posts = read_publications(spark, topic).select("source_id", "seq").toDF("post_id", "first_seq")
+    clustered = consumer.documents().join(posts, "first_seq")
     return corpus.join(clustered, "post_id").select(
         "post_id", "category", "cluster_id", "n_documents"
     )

@@ -34,12 +34,18 @@ def encode_messages(documents: DataFrame) -> DataFrame:
 def texts_to_messages(
     texts: DataFrame, origin: str, position: str, limit: int | None = MESSAGE_LENGTH
 ) -> DataFrame:
-    """Shorten, identify and encode each `text`. The unique integer `position` becomes `seq`."""
+    """Shorten, identify and encode each `text`. The unique integer `position` is its `source_id`.
+
+    Rows keep the `feed`, `channel` and `uuid` that they have; a repeated uuid is an edit.
+    """
     shortened = texts.select(
-        F.col(position).cast("bigint").alias("seq"),
+        F.col(position).cast("bigint").alias("source_id"),
         truncate_text(F.col("text"), limit).alias("text"),
+        *(name for name in ("feed", "channel", "uuid") if name in texts.columns),
     )
-    return encode_messages(assign_document_ids(shortened, origin, ["seq"]))
+    if "uuid" not in texts.columns:
+        shortened = assign_document_ids(shortened, origin, ["source_id"])
+    return encode_messages(shortened)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

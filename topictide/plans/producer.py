@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.functions import text
-from topictide.jobs import publish
+from topictide.jobs import publish, republish
 from topictide.operators import corpus, messages
 from topictide.plans.inputs import fresh_sink
 from topictide.session import scratch_folder
@@ -22,7 +22,7 @@ def publish_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, shorten and publish the training posts of four categories; read the topic back."""
     topic = scratch_folder(spark, "topic")
     publish.publish_corpus(load_corpus(spark, table_path(data_dir, "posts")), topic)
-    return _unpacked(topics.read_published(spark, topic), "post_id")
+    return _unpacked(topics.read_publications(spark, topic), "post_id")
 
 
 def publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,25 @@ def publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unpacked(job.result(), "doc_id")
 
 
+def publish_shared_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two producers share a topic, with a retry of the first; read the whole topic back."""
+    topic = scratch_folder(spark, "topic")
+    arrivals, documents = ("arrivals", "embedded_docs", "seq"), ("documents", "documents", "doc_id")
+    for origin, table, position in (arrivals, documents, arrivals):
+        texts = read_table(spark, data_dir, table)
+        topics.write_messages(messages.texts_to_messages(texts, origin, position), topic, origin)
+    published = topics.read_publications(spark, topic)
+    envelope = published.drop("data", "attributes").columns
+    return published.select(*envelope, "attributes.uuid", "attributes.text", "data")
+
+
+def republish_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair and publish again the messages that never arrived valid, and give each one's fate."""
+    topic, quarantine = scratch_folder(spark, "topic"), scratch_folder(spark, "quarantine")
+    deliveries = read_table(spark, data_dir, "messages")
+    return republish.republish_quarantine(deliveries, topic, quarantine)
+
+
 def select_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the training and test categories, numbered within their split as targets."""
     posts = read_table(spark, data_dir, "posts")
@@ -81,16 +100,16 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the saved documents again, to seed a new consumer; read the topic back."""
     topic = scratch_folder(spark, "topic")
-    topics.write_messages(_saved_messages(spark, data_dir), topic)
-    return _unpacked(topics.read_published(spark, topic), "first_seq")
+    topics.write_messages(_saved_messages(spark, data_dir), topic, "saved")
+    return _unpacked(topics.read_publications(spark, topic), "first_seq")
 
 
 def _saved_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    saved = read_table(spark, data_dir, "saved_docs").withColumnRenamed("first_seq", "seq")
-    return messages.encode_messages(saved.select("seq", "feed", "uuid", "text"))
+    saved = read_table(spark, data_dir, "saved_docs").withColumnRenamed("first_seq", "source_id")
+    return messages.encode_messages(saved.select("source_id", "feed", "uuid", "text"))
 
 
 def _unpacked(published: DataFrame, position: str) -> DataFrame:
     return published.select(
-        F.col("seq").alias(position), "attributes.uuid", "attributes.text", "data"
+        F.col("source_id").alias(position), "attributes.uuid", "attributes.text", "data"
     )

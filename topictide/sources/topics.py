@@ -1,6 +1,9 @@
 """Message topics: a folder of Parquet files, or Kafka where its connector is installed.
 
-A message has a payload `data`, string `attributes`, and a unique `seq` that orders it.
+A message has a payload `data`, string `attributes`, and a unique `seq` that orders it. Like a
+broker, a folder gives each message its position, id and times. It also records which `origin`
+published which `source_id`, and so recognises a repeated publication. Producers may share a folder
+as long as they take turns.
 """
 
 from __future__ import annotations
@@ -9,12 +12,12 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from topictide.sources.commits import append_missing
+from topictide.sources.commits import append_batch, folder_numbers, missing_rows, read_committed
 from topictide.sources.tables import SCHEMAS, stream_parquet
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
+_PUBLICATION_SCHEMA = f"origin string, source_id bigint, {SCHEMAS['messages']}"
 
 
 def read_messages(spark: SparkSession, topic: str, batch_limit: int | None = None) -> DataFrame:
@@ -22,7 +25,7 @@ def read_messages(spark: SparkSession, topic: str, batch_limit: int | None = Non
 
     `batch_limit` bounds a micro-batch, in files for a folder and in records for Kafka.
     """
-    if not _is_kafka(topic):
+    if not is_kafka(topic):
         return stream_parquet(spark, topic, SCHEMAS["messages"], batch_limit)
     reader = spark.readStream.format("kafka").options(
         **kafka_options(topic, "subscribe"), includeHeaders=True, startingOffsets="earliest"
@@ -37,24 +40,46 @@ def read_published(spark: SparkSession, topic: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["messages"]).parquet(topic, recursiveFileLookup=True)
 
 
-def write_messages(messages: DataFrame, topic: str) -> None:
-    """Publish a table of messages.
+def read_publications(spark: SparkSession, topic: str) -> DataFrame:
+    """The messages that `write_messages` has put in a folder, with `origin` and `source_id`."""
+    return read_committed(spark, topic, _PUBLICATION_SCHEMA).drop("batch")
 
-    A folder takes only the uuids that it lacks, so a rerun publishes nothing twice. Kafka
-    delivers at least once.
-    """
-    if _is_kafka(topic):
-        to_kafka_records(messages).write.save(format="kafka", **kafka_options(topic, "topic"))
-    else:
-        append_missing(messages, topic, F.col("attributes")["uuid"])
 
+def write_messages(messages: DataFrame, topic: str, origin: str) -> None:
+    """Publish (source_id, data, attributes), where `source_id` is unique within `origin`.
 
-def message_writer(messages: DataFrame, topic: str) -> DataStreamWriter:
-    """A writer that publishes a stream of messages. It must be a folder's only producer."""
-    if _is_kafka(topic):
-        records = to_kafka_records(messages)
-        return records.writeStream.format("kafka").options(**kafka_options(topic, "topic"))
-    return messages.writeStream.format("parquet").option("path", topic)
+    A folder takes only the source ids that it lacks, in their order and after all that it holds.
+    So a rerun adds nothing, while an edit, which repeats only a uuid, gets through. `feed` and
+    `channel` are the origin unless the table has such columns. Kafka delivers at least once.
+    """
+    if is_kafka(topic):
+        to_kafka_records(messages).write.save(format="kafka", **kafka_options(topic, "topic"))
+        return
+    spark, offset, last_micros = messages.sparkSession, 0, None
+    batches = folder_numbers(spark, f"{topic}/batch")
+    if batches:
+        held = read_publications(spark, topic)
+        messages = missing_rows(messages, held.where(F.col("origin") == origin), "source_id")
+        if (first := messages.agg(F.min("source_id")).first()[0]) is None:
+            return
+        # Only a folder's first batch can be empty, so the last one has the latest message.
+        latest = read_publications(spark, f"{topic}/batch={batches[-1]}")
+        ends = latest.agg(F.max("seq"), F.unix_micros(F.max("received_at")))
+        last_seq, last_micros = ends.first()
+        offset = 0 if last_seq is None else max(last_seq + 1 - first, 0)
+
+    seq, now = F.col("source_id").cast("bigint") + offset, F.current_timestamp()
+    envelope = {
+        **{name: F.lit(origin) for name in ("feed", "channel") if name not in messages.columns},
+        "origin": F.lit(origin),
+        "source_id": F.col("source_id").cast("bigint"),
+        "seq": seq,
+        "message_id": seq,
+        "publish_time": now,
+        "received_at": F.greatest(now, F.timestamp_micros(F.lit(last_micros).cast("bigint"))),
+    }
+    if not append_batch(messages.withColumns(envelope), topic, max(batches, default=-1) + 1):
+        raise OSError(f"another producer has just written to {topic}; publish again")
 
 
 def kafka_options(topic: str, name_option: str) -> dict[str, str]:
@@ -95,5 +120,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _is_kafka(topic: str) -> bool:
+def is_kafka(topic: str) -> bool:
+    """Whether a topic is Kafka's rather than a folder."""
     return topic.startswith("kafka://")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from topictide.analytics.membership import current_membership
 from topictide.operators.messages import MESSAGE_LENGTH, first_deliveries, texts_to_messages
-from topictide.sources.commits import append_missing, read_batches
-from topictide.sources.topics import message_writer, read_published
+from topictide.sources.commits import append_batch, append_missing, read_batches
+from topictide.sources.topics import read_publications, write_messages
 from topictide.streaming.repeats import drop_repeats
 from topictide.streaming.sinks import RunningJob, Sink, append_stream, upsert_stream
 
@@ -17,19 +17,27 @@ def publish_stream(
     texts: DataFrame, sink: Sink, origin: str, position: str, limit: int | None = MESSAGE_LENGTH
 ) -> RunningJob:
     """Publish each row's `text` to the sink's topic, under an id from `origin` and `position`."""
+
+    def write(batch: DataFrame, _: int) -> None:
+        write_messages(batch, sink.target, origin)
+
     messages = texts_to_messages(texts, origin, position, limit)
-    query = sink.start(message_writer(messages, sink.target))
-    return RunningJob(query, lambda: read_published(texts.sparkSession, sink.target))
+    query = sink.start(messages.writeStream.foreachBatch(write))
+    return RunningJob(query, lambda: read_publications(texts.sparkSession, sink.target))
 
 
 def drop_redeliveries(messages: DataFrame, sink: Sink) -> RunningJob:
     """Append each `message_id`'s first delivery to a table, which can itself be read as a topic.
 
     The table is the memory of what has been passed on, so repeats are recognised however late.
+    Deliveries without an id cannot be judged, and go to the table `<target>-quarantine`.
     """
 
-    def write(batch: DataFrame, _: int) -> None:
-        append_missing(first_deliveries(batch), sink.target, F.col("message_id"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        identified = F.col("message_id").isNotNull()
+        append_missing(first_deliveries(batch.where(identified)), sink.target, "message_id")
+        if not (unidentified := batch.where(~identified)).isEmpty():
+            append_batch(unidentified, f"{sink.target.rstrip('/')}-quarantine", batch_id)
 
     def read() -> DataFrame:
         return read_batches(messages.sparkSession, sink.target, messages.schema).drop("batch")
