@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.analytics.membership import DOCUMENT, current_sizes, listings
-from topictide.operators.groups import join_on
+from topictide.operators.groups import join_on, stack
 from topictide.operators.ordered import number_rows, sum_before, with_next, with_previous
-from topictide.session import materialize
+from topictide.session import materialize, stage
 
 CLUSTER = ("feed", "cluster_id")
 
@@ -102,22 +102,23 @@ def cluster_lifecycle(log: DataFrame) -> DataFrame:
 def cluster_revivals(log: DataFrame) -> DataFrame:
     """Emissions of an id whose members other clusters listed since its `previous_step`.
 
-    A range join would pair every gap of a document with every listing of it. Instead each
-    document's listings are numbered in one pass with the two ends of its gaps, so that a gap
-    knows exactly which numbers fall inside it.
+    A range join would pair every gap of a document with every listing of it. Instead only the
+    listings that open a run count, and they are numbered in one pass with the two ends of the
+    document's gaps, so that a gap knows exactly which numbers fall inside it.
     """
-    emissions = with_next(distinct_emissions(log), ["cluster_id"], "step", "next_step")
-    moments = [
+    emissions = distinct_emissions(log)
+    ends = [
         F.struct(F.col(step).alias("at"), F.lit(role).alias("role"))
-        for step, role in (("next_step", _GAP_END), ("step", _LISTING), ("step", _GAP_START))
+        for step, role in (("next_step", _GAP_END), ("step", _GAP_START))
     ]
-    is_listing = F.col("role") == _LISTING
-    events = (
-        emissions.select(*CLUSTER, "step", "next_step", "uuids", F.inline(F.array(*moments)))
-        .where(is_listing | F.col("next_step").isNotNull())
-        .withColumn("uuid", F.explode("uuids"))
-        .drop("uuids")
+    gaps = (
+        with_next(emissions, ["cluster_id"], "step", "next_step")
+        .where(F.col("next_step").isNotNull())
+        .select(*CLUSTER, "step", "next_step", F.explode("uuids").alias("uuid"))
+        .select("*", F.inline(F.array(*ends)))
     )
+    events = stage(stack(gaps, run_openings(emissions).withColumn("role", F.lit(_LISTING))))
+    is_listing = F.col("role") == _LISTING
     order = ["at", "role", "cluster_id"]
     numbered = materialize(sum_before(events, DOCUMENT, order, is_listing.cast("int"), "number"))
 
@@ -140,6 +141,21 @@ def cluster_revivals(log: DataFrame) -> DataFrame:
     )
 
 
+def run_openings(emissions: DataFrame) -> DataFrame:
+    """The listings (feed, uuid, cluster_id, at) but those by the last cluster to list it alone."""
+    steps = stage(
+        emissions.select(*CLUSTER, F.col("step").alias("at"), F.explode("uuids").alias("uuid"))
+        .groupBy(*DOCUMENT, "at")
+        .agg(F.collect_list("cluster_id").alias("listers"))
+    )
+    return (
+        with_previous(steps, DOCUMENT, "at", ["listers"])
+        .withColumn("cluster_id", F.explode("listers"))
+        .where(~F.array("cluster_id").eqNullSafe(F.col("previous.listers")))
+        .select(*DOCUMENT, "cluster_id", "at")
+    )
+
+
 def rebuild_registry(log: DataFrame) -> DataFrame:
     """Recover each id's `members`, counter and `place` in its feed's registry.
 

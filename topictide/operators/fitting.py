@@ -4,7 +4,7 @@ A model is a table of summaries (keys, cf_id, n, linear_sum, squared_sum); `cf_i
 of the arrival that started the summary.
 
 A key that fits a task is folded there. A larger one is folded a bounded slice at a time, with its
-model in a checkpointed table. Once that model is itself too large for a task, the cluster searches
+model in tables. Once that model is itself too large for a task, the cluster searches
 it, and the slice's task receives only each vector's shortlist. Either way the result is the same.
 """
 
@@ -31,13 +31,15 @@ from topictide.operators.groups import (
 )
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
 from topictide.operators.ordered import number_rows
-from topictide.session import materialize, run_together, stage
+from topictide.session import materialize, run_together, scratch_folder, stage
 from topictide.settings import DEFAULT_RULE, FitRule, Limits
+from topictide.sources.commits import append_batch, read_batches
 from topictide.sources.tables import SUMMARY_SCHEMA
 
 SUMMARY_COLUMNS = list(Summaries._fields)
 
 _SHORTLIST = 8
+_CHANGES_PER_SNAPSHOT = 16
 
 
 def as_summaries(arrivals: DataFrame, *carried: Column | str) -> DataFrame:
@@ -71,7 +73,7 @@ def fit_history(
 
     A key's steps must not fall as `seq` rises. The summaries of `prior` appear at step 0.
     """
-    rows = as_summaries(arrivals, *keys, "step", F.lit(False).alias("fitted"))
+    rows = as_summaries(arrivals, *keys, F.col("step").cast("bigint"), F.lit(False).alias("fitted"))
     if prior is not None:
         marks = F.lit(0).alias("step"), F.lit(True).alias("fitted")
         rows = rows.unionByName(prior.select(*keys, *marks, *SUMMARY_COLUMNS))
@@ -121,9 +123,10 @@ def _fold_by_key(rows: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFra
         n_fitted, steps = np.count_nonzero(table["fitted"]), table["step"].to_numpy()
         trace, done = fold(Summaries.from_table(table), n_fitted, rule, horizons)
         kept = last_rows(steps, trace.cf_id)
-        return {"step": steps[kept], "fitted": kept < done, **trace.take(kept).columns()}
+        marks = {"fitted": kept < done, "changed": (kept >= n_fitted) & (kept < done)}
+        return {"step": steps[kept], **marks, **trace.take(kept).columns()}
 
-    schema = f"step bigint, fitted boolean, {SUMMARY_SCHEMA}"
+    schema = f"step bigint, fitted boolean, changed boolean, {SUMMARY_SCHEMA}"
     return apply_to_groups(rows, keys, fold_key, schema, [F.desc("fitted"), "cf_id"])
 
 
@@ -134,26 +137,59 @@ def _fold_in_slices(rows: DataFrame, keys: Sequence[str], rule: FitRule) -> Data
     queue = stage(numbered.withColumn("page", F.floor((F.col("position") - 1) / limit)), ["page"])
     longest = queue.agg(F.max("position")).first()[0] or 0
 
-    versions = materialize(rows.where("fitted"))
-    done = 0
+    log, done, model_fits = _ModelLog(rows.where("fitted"), keys), 0, True
     while done < longest:
-        sizes = versions.groupBy(*keys).agg(F.count_distinct("cf_id").alias("size"))
-        model_fits = sizes.where(F.col("size") > limit).isEmpty()
+        model_fits = model_fits and log.largest_model() <= limit
         end = done + (limit if model_fits else max(limit // _SHORTLIST, 1))
         pending = queue.where(
             F.col("page").between(done // limit, (end - 1) // limit)
             & F.col("position").between(done + 1, end)
         ).select(*rows.columns)
         while not pending.isEmpty():
-            model = latest_rows(versions, [*keys, "cf_id"], "n")
+            model = join_on(log.current(), pending.select(*keys).distinct(), keys, "left_semi")
             if not model_fits:
                 pending, model = _shortlist(pending, model, keys, rule.tie)
             folded = materialize(_fold_by_key(stack(pending, model), keys, rule))
-            grown = versions.unionByName(folded.where("fitted"))
-            versions = materialize(latest_rows(grown, [*keys, "step", "cf_id"], "n"))
-            pending = folded.where(~F.col("fitted"))
+            log.append(folded.where("changed"))
+            pending = folded.where(~F.col("fitted")).drop("changed")
         done = end
-    return versions
+    return log.versions()
+
+
+class _ModelLog:
+    """The summaries of large keys, as a log of changes and an occasional snapshot."""
+
+    def __init__(self, prior: DataFrame, keys: Sequence[str]) -> None:
+        self._spark, self._keys, self._schema = prior.sparkSession, keys, prior.schema
+        self._table = scratch_folder(self._spark, "fitted-slices")
+        append_batch(prior, self._table, 0)
+        self._snapshot, self._snapshot_batch, self._last_batch = self._changes(after=-1), 0, 0
+
+    def _changes(self, after: int) -> DataFrame:
+        logged = read_batches(self._spark, self._table, self._schema)
+        return logged.where(F.col("batch") > after).drop("batch")
+
+    def append(self, changed: DataFrame) -> None:
+        """Record the summaries that a slice has started or grown."""
+        self._last_batch += 1
+        append_batch(changed.select(*self._schema.names), self._table, self._last_batch)
+        if self._last_batch % _CHANGES_PER_SNAPSHOT == 0:
+            self._snapshot, self._snapshot_batch = materialize(self.current()), self._last_batch
+
+    def current(self) -> DataFrame:
+        """The latest version of every summary."""
+        summary = [*self._keys, "cf_id"]
+        recent = self._changes(after=self._snapshot_batch)
+        unchanged = join_on(self._snapshot, recent.select(*summary), summary, "left_anti")
+        return unchanged.unionByName(latest_rows(recent, summary, "n"))
+
+    def largest_model(self) -> int:
+        """The most summaries that a key has."""
+        return self.current().groupBy(*self._keys).count().agg(F.max("count")).first()[0] or 0
+
+    def versions(self) -> DataFrame:
+        """Each summary as it stood after each step that changed it."""
+        return latest_rows(self._changes(after=-1), [*self._keys, "step", "cf_id"], "n")
 
 
 def _shortlist(

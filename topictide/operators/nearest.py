@@ -19,7 +19,7 @@ from topictide.kernels.arrow import cut_into_lists
 from topictide.kernels.geometry import ROUNDING
 from topictide.kernels.index import CentroidIndex, Wanted, arrange
 from topictide.operators.groups import Columns, apply_to_groups, broadcast_if_small, join_on, stack
-from topictide.session import materialize
+from topictide.session import materialize, stage
 from topictide.settings import Limits
 
 NEAREST = Wanted()
@@ -76,9 +76,17 @@ class NeighbourSearch:
         A struct has the centroid's other columns and its Euclidean `distance`. The columns
         `row_id` must tell the rows of a key apart.
         """
-        if self._shared is None:
+        if self._shared is not None:
+            return self._find_in_place(rows, F.array(self._tags()[0]))
+        identity = [*self._keys, *row_id]
+        searched = {*identity, "vector", self._wanted.apart}
+        needed = [name for name in rows.columns if name in searched]
+        if needed == rows.columns:
             return self._find_in_tiles(rows, row_id)
-        return self._find_in_place(rows, F.array(self._tags()[0]))
+        # Other columns, such as texts, are joined on afterwards instead of copied to every tile.
+        rows = stage(rows)
+        found = self._find_in_tiles(rows.select(*needed), row_id)
+        return join_on(rows, found.select(*identity, "neighbours"), identity)
 
     def find_among(self, rows: DataFrame, row_id: Sequence[str], choices: Column) -> DataFrame:
         """Like `find`, but under any of an array of values of the only key, which `rows` lack."""
