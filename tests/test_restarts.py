@@ -10,12 +10,14 @@ from tests.support.compare import assert_same_rows, grouped, rows_of
 from tests.support.folders import deliver, forget_last_commit
 from topictide.encoders import BigramEncoder
 from topictide.operators.embedding import normalize_embeddings, vectorize_messages
+from topictide.operators.groups import stack
 from topictide.operators.validity import accepted, rejected
 from topictide.sources.commits import folder_numbers
 from topictide.sources.tables import DIMENSION, SCHEMAS, read_table, stream_parquet, stream_table
 from topictide.streaming import corpus_wide, delivery, keyed, monitors
 from topictide.streaming.corpus_wide import CorpusClustering
-from topictide.streaming.sinks import Sink, append_stream
+from topictide.streaming.routing import OutgrownKeys
+from topictide.streaming.sinks import RunningJob, Sink, append_stream
 
 
 def run_with_stops(spark, folder, table, rows, start):
@@ -38,7 +40,10 @@ def vectors(stream):
 
 
 def publish(stream, sink, _):
-    return delivery.publish_stream(stream, sink, "documents", "doc_id")
+    job = delivery.publish_stream(stream, sink, "documents", "doc_id")
+    # Positions and times are given by the topic, and tell when each batch was published.
+    stamps = ("seq", "message_id", "publish_time", "received_at")
+    return RunningJob(job.query, lambda: job.read().drop(*stamps))
 
 
 def tag(stream, sink, model):
@@ -143,12 +148,11 @@ def test_daily_steps_survive_cut_days_and_stops_within_the_state_and_before_the_
         deliver(source, "embedded_docs", rows[start : start + 60])
     stream = vectors(stream_parquet(spark, source, SCHEMAS["embedded_docs"], 1))
     consumer = consumer_in(spark, tmp_path / "stopped", daily=True)
-    monkeypatch.setattr(corpus_wide, "STEPS_AT_ONCE", 1)
 
     def stop(*_):
         raise RuntimeError("stopped midway")
 
-    for interrupted in ("track_steps", "commit_table"):
+    for interrupted in ("write_table", "commit_table"):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped midway"):
             patch.setattr(corpus_wide, interrupted, stop)
             consumer.run(stream)
@@ -163,6 +167,44 @@ def test_daily_steps_survive_cut_days_and_stops_within_the_state_and_before_the_
     assert spark.read.parquet(f"{consumer.sink.target}/quarantine").count() == len(rows) - fitted
 
 
+def test_a_backlog_commits_each_day_and_resumes_on_the_day_of_its_stop(
+    spark, invented, tmp_path, monkeypatch
+):
+    consumer, fit, committed = consumer_in(spark, tmp_path, daily=True), corpus_wide.fit_global, []
+
+    def stop_on_the_second_day(*arguments):
+        committed.append(len(consumer.steps()))
+        if committed == [0, 1]:
+            raise RuntimeError("stopped midway")
+        return fit(*arguments)
+
+    monkeypatch.setattr(corpus_wide, "fit_global", stop_on_the_second_day)
+    stream = vectors(stream_table(spark, invented.path, "embedded_docs"))
+    with pytest.raises(Exception, match="stopped midway"):
+        consumer.run(stream)
+    assert {row.step for row in consumer.updates().collect()} == set(consumer.steps())
+    consumer.run(stream)
+    assert (committed, len(consumer.steps())) == ([0, 1, 1, 2], 3)
+
+
+def test_a_running_stream_routes_a_key_aside_once_it_is_listed(spark, tmp_path, limits):
+    limits(taskRows=4)
+    backlog = spark.createDataFrame([("large",), ("large",), ("small",)], "feed string")
+    outgrown = OutgrownKeys(f"{tmp_path}/keys", ["feed"], backlog)
+    source, aside = tmp_path / "source", []
+    for _ in range(2):
+        deliver(source, "embedded_docs", [{"feed": feed} for feed in ("large", "small", None)])
+    small, large = outgrown.split(stream_parquet(spark, str(source), "feed string", 1))
+
+    def record(batch, batch_id):
+        aside.append({row.feed for row in batch.collect() if row.large})
+        outgrown.add(batch.where("feed IS NULL"), batch_id)
+
+    routed = stack(small, large.withColumn("large", F.lit(True)))
+    Sink(str(tmp_path)).start(routed.writeStream.foreachBatch(record)).awaitTermination()
+    assert aside == [{"large"}, {"large", None}]
+
+
 @pytest.mark.parametrize("daily", [False, True])
 def test_rows_that_come_after_their_step_join_the_next(spark, invented, tmp_path, daily):
     source, consumer = str(tmp_path / "source"), consumer_in(spark, tmp_path, daily=daily)

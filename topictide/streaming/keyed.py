@@ -1,8 +1,8 @@
 """One model per key, with an update for every arrival that changes a cluster.
 
 A key starts in the state store (`small_keys`) and moves to distributed tables (`large_keys`) when
-it outgrows a task. The results are the same either way. A key's usable arrivals are numbered from
-1 as `step`, and the target folder gets four tables:
+it outgrows a task. From then on its rows bypass the stateful task (`routing`). The results are the
+same either way. A key's usable arrivals are numbered from 1 as `step`. The target gets four tables:
 
 - `updates`: one row per arrival and changed cluster, which is the members of `label` at `step`.
 - `moves`: each step at which a document got its first or another `label`.
@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 
 from topictide.encoders import Encoder
 from topictide.operators.embedding import vectorize_messages
-from topictide.operators.groups import join_on, route_by_size, stack
+from topictide.operators.groups import Transform, join_on, route_by_size, stack
 from topictide.operators.history import BIRTH
 from topictide.operators.ordered import with_next
 from topictide.operators.replay import with_cluster_id
 from topictide.operators.tracking import format_updates
 from topictide.operators.validity import is_ok, rejected
-from topictide.session import materialize, run_together, scratch_folder
+from topictide.session import materialize, releasing_stages, run_together, scratch_folder, stage
 from topictide.settings import DEFAULT_RULE, TEXT_RULE, FitRule, Limits
-from topictide.sources.commits import append_batch, empty_table, read_batches
+from topictide.sources.commits import append_batch, empty_table, exists, read_batches
 from topictide.streaming.large_keys import Changes, LargeKeys
+from topictide.streaming.routing import OutgrownKeys
 from topictide.streaming.sinks import RunningJob, Sink
 from topictide.streaming.small_keys import annotate, changes_of
 
@@ -46,30 +47,55 @@ def cluster_texts(
     encoder: Encoder,
     keys: Sequence[str] = ("channel",),
     rule: FitRule = TEXT_RULE,
+    backlog: DataFrame | None = None,
 ) -> RunningJob:
     """The whole consumer: decode, embed, normalise and cluster a stream of messages."""
-    return cluster_stream(vectorize_messages(messages, encoder), sink, keys, rule)
+    prepare = partial(vectorize_messages, encoder=encoder)
+    return cluster_stream(messages, sink, keys, rule, backlog, prepare)
 
 
 def cluster_stream(
-    arrivals: DataFrame, sink: Sink, keys: Sequence[str], rule: FitRule = DEFAULT_RULE
+    stream: DataFrame,
+    sink: Sink,
+    keys: Sequence[str],
+    rule: FitRule = DEFAULT_RULE,
+    backlog: DataFrame | None = None,
+    prepare: Transform = lambda arrivals: arrivals,
 ) -> RunningJob:
-    """Cluster a stream of (keys, seq, uuid, text, vector, status); the job reads `updates`."""
-    spark, unusable = arrivals.sparkSession, rejected(arrivals).schema
+    """Cluster a stream of (keys, seq, uuid, text, vector, status); the job reads `updates`.
+
+    Args:
+        stream: The arrivals, or rows with the keys that `prepare` turns into them.
+        sink: Where the tables go.
+        keys: The columns that tell models apart.
+        rule: The radius threshold and the tolerance for ties.
+        backlog: A table of what the stream already holds. On a first start, the keys that are
+            large there go straight to the tables, and never pass through one task.
+        prepare: Row-by-row work, which is done once for each row after it has been routed.
+    """
+    spark, arrivals = stream.sparkSession, prepare(stream)
+    unusable = rejected(arrivals).schema
+    if backlog is None or exists(spark, f"{sink.target}/updates"):
+        backlog = empty_table(spark, stream.select(*keys).schema)
+    outgrown = OutgrownKeys(f"{sink.target}/large_keys/outgrown", keys, backlog)
     large_keys = LargeKeys(spark, f"{sink.target}/large_keys", arrivals.select(*keys).schema, rule)
 
     # Rejected arrivals ride along as JSON, so that one checkpoint covers all outputs and the
     # encoder runs once.
     record = F.when(~is_ok(), F.to_json(F.struct(*unusable.names), _EXACT_JSON)).alias("record")
     restored = F.from_json("record", unusable, _EXACT_JSON).alias("record")
-    annotated = annotate(arrivals.select(*keys, *_ARRIVAL, "status", record), keys, rule)
+    columns = [*keys, *_ARRIVAL, "status", record]
+    small, large = (prepare(part).select(*columns) for part in outgrown.split(stream))
+    annotated = stack(annotate(small, keys, rule), large)
 
+    @releasing_stages()
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = stage(batch)
         changes = changes_of(batch, keys)
         passed_on = batch.where(F.col("vector").isNotNull()).select(*keys, "step", *_ARRIVAL)
         if passed_on.count():
             changes = Changes(*map(stack, changes, large_keys.take_batch(passed_on, batch_id)))
+            outgrown.add(passed_on, batch_id)
         tables = {
             **changes._asdict(),
             "updates": _announced(changes.updates, keys),
