@@ -13,12 +13,13 @@ from topictide.encoders import Encoder
 from topictide.operators.documents import upsert_documents
 from topictide.operators.embedding import vectorize_texts
 from topictide.operators.fitting import fit_clusters
+from topictide.operators.groups import broadcast_if_small
 from topictide.operators.nearest import assign_clusters, centroids_of
 from topictide.operators.tracking import track_step
 from topictide.operators.validity import accepted, rejected, require_valid
 from topictide.session import materialize, stage
 from topictide.settings import DEFAULT_RULE, FitRule
-from topictide.sources.state import FEED, SavedState, state_versions, write_state
+from topictide.sources.state import FEED, SavedState, require_no_state, write_state
 
 
 def resume_saved_state(
@@ -26,22 +27,25 @@ def resume_saved_state(
 ) -> DataFrame:
     """Merge a backlog of (feed, seq, uuid, text, vector, status) into a state, as one step.
 
-    Arrivals that the state has already seen are ignored, so `target` can be the state's own
-    folder and the job can be run again and again on a growing table. Unusable arrivals go to the
-    version's table `quarantine`.
+    The state records each `seq` that it has taken and ignores it afterwards, so `target` can be the
+    state's own folder and the job can be run again and again on a growing table. An arrival that
+    turns up late is simply the next one. Unusable arrivals go to the version's table `quarantine`.
 
     Returns:
         The documents of feeds with a model, with `cf_id`, `cluster_id`, `inherited_id`, `updates`.
     """
-    if state.through_seq is not None:
-        arrivals = arrivals.where(F.col("seq") > state.through_seq)
+    taken = arrivals.select("seq")
+    if state.taken is not None:
+        # The new numbers are found first, so that a long backlog's vectors need not be shuffled.
+        new = stage(taken.join(state.taken, "seq", "left_anti"))
+        arrivals = arrivals.join(broadcast_if_small(new), "seq", "left_semi")
+        taken = state.taken.union(new)
     usable = accepted(arrivals)
-    last_seq = arrivals.agg(F.max("seq")).first()[0]
     merged = SavedState(
         upsert_documents(state.documents, usable, FEED).drop("outcome"),
         fit_clusters(usable, FEED, rule, prior=state.summaries),
         state.registry,
-        _through_seq(state) if last_seq is None else last_seq,
+        taken,
     )
     return _regroup_and_write(merged, target, rule, quarantine=rejected(arrivals))
 
@@ -57,25 +61,18 @@ def reembed_saved_state(
     Returns:
         The documents, with their new `vector`, `cf_id`, `cluster_id`, `inherited_id`, `updates`.
     """
-    if state_versions(state.documents.sparkSession, target):
-        raise FileExistsError(f"{target} already holds a state")
+    require_no_state(state.documents.sparkSession, target)
     texts = state.documents.drop("vector").withColumn("seq", F.col("first_seq"))
     embedded = materialize(require_valid(vectorize_texts(texts, encoder)))
     refitted = SavedState(
         embedded.select(*state.documents.columns),
         fit_clusters(embedded, FEED, rule),
         state.registry,
-        _through_seq(state),
+        state.taken,
     )
     return _regroup_and_write(refitted, target, rule)
 
 
-def _through_seq(state: SavedState) -> int:
-    if state.through_seq is not None:
-        return state.through_seq
-    return state.documents.agg(F.max("first_seq")).first()[0] or 0
-
-
 def _regroup_and_write(
     state: SavedState, target: str, rule: FitRule, **reports: DataFrame
 ) -> DataFrame:
@@ -94,7 +91,7 @@ def _regroup_and_write(
     documents = tracked.assignments().select(*columns)
     documents = documents.unionByName(assigned.where(~has_model).select(*columns))
     write_state(
-        SavedState(documents, summaries, tracked.merged_registry(), state.through_seq),
+        SavedState(documents, summaries, tracked.merged_registry(), state.taken),
         target,
         updates=tracked.announced().drop("vector", "distance", "label"),
         **reports,

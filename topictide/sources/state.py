@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from topictide.operators.registry import ENTRY_SCHEMA, MEMBER_SCHEMA, Registry
-from topictide.sources.commits import commit_tables, folder_numbers
+from topictide.sources.commits import commit_tables, empty_table, folder_numbers
 from topictide.sources.tables import SCHEMAS, read_table
 
 FEED = ("feed",)
 
+_TAKEN_SCHEMA = "seq bigint"
+
 
 @dataclass(frozen=True)
 class SavedState:
@@ -21,18 +23,24 @@ class SavedState:
         documents: (feed, uuid, first_seq, text, vector, cluster_id).
         summaries: (feed, cf_id, n, linear_sum, squared_sum).
         registry: The remembered member sets and their counters.
-        through_seq: The last arrival that the state has seen, where that is known.
+        taken: The `seq` of every arrival that `resume` has fitted or quarantined, if it has run.
     """
 
     documents: DataFrame
     summaries: DataFrame
     registry: Registry
-    through_seq: int | None = None
+    taken: DataFrame | None = None
 
 
 def state_versions(spark: SparkSession, folder: str) -> list[int]:
-    """The `through_seq` of each state that `write_state` has put in the folder, ascending."""
-    return folder_numbers(spark, f"{folder}/through_seq")
+    """The states in the folder, each named by the number of arrivals it has taken, ascending."""
+    return folder_numbers(spark, f"{folder}/taken")
+
+
+def require_no_state(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder whose versions a new line of states would be mixed up with."""
+    if state_versions(spark, folder):
+        raise FileExistsError(f"{folder} already holds a state")
 
 
 def read_state(spark: SparkSession, folder: str) -> SavedState:
@@ -46,7 +54,7 @@ def read_state(spark: SparkSession, folder: str) -> SavedState:
         )
 
     def read(name: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{folder}/through_seq={versions[-1]}/{name}")
+        return spark.read.schema(schema).parquet(f"{folder}/taken={versions[-1]}/{name}")
 
     return SavedState(
         read("documents", SCHEMAS["saved_docs"].replace("array<float>", "array<double>")),
@@ -56,16 +64,20 @@ def read_state(spark: SparkSession, folder: str) -> SavedState:
             read("entries", f"feed string, {ENTRY_SCHEMA}"),
             read("members", f"feed string, {MEMBER_SCHEMA}"),
         ),
-        versions[-1],
+        read("taken", _TAKEN_SCHEMA),
     )
 
 
 def write_state(state: SavedState, folder: str, **reports: DataFrame) -> None:
     """Add the state to the folder as one version, together with any named `reports`."""
+    taken = state.taken
+    if taken is None:
+        taken = empty_table(state.documents.sparkSession, _TAKEN_SCHEMA)
     tables = {
+        "taken": taken,
         "documents": state.documents,
         "summaries": state.summaries,
         "entries": state.registry.entries,
         "members": state.registry.members,
     }
-    commit_tables({**tables, **reports}, f"{folder}/through_seq={state.through_seq:d}")
+    commit_tables({**tables, **reports}, f"{folder}/taken={taken.count()}")
