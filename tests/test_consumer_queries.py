@@ -62,6 +62,13 @@ def test_cluster_stream(spark, data):
     assert_same_feed(rows_of(actual), emissions(data.arrivals(), "channel"), "channel", "seq")
 
 
+@pytest.mark.also_split
+def test_cluster_stream_by_feed(spark, data):
+    actual = consumers.cluster_stream_by_feed(spark, data.path)
+    actual = rows_of(actual.withColumnRenamed("born_seq", "born"))
+    assert_same_feed(actual, emissions(data.arrivals(), "feed"), "feed", "seq")
+
+
 @pytest.mark.also_split
 def test_backfill_daily_updates(spark, data):
     actual = consumers.backfill_daily_updates(spark, data.path).withColumnRenamed("born_on", "born")
@@ -140,6 +147,26 @@ def test_reembed_saved_docs(spark, data):
     assert_sound_ids(actual, data)
 
 
+def test_expire_saved_state(spark, data):
+    positions = [row["first_seq"] for row in data.rows("saved_docs")]
+    carried = {
+        (row["feed"], row["uuid"]): row["cluster_id"]
+        for row in data.rows("saved_docs")
+        if 2 * row["first_seq"] >= min(positions) + max(positions)
+    }
+    entries = data.rows("saved_registry")
+    for entry in entries:
+        left = [uuid for uuid in entry["members"] if (entry["feed"], uuid) in carried]
+        votes = sum(carried[entry["feed"], uuid] == entry["cluster_id"] for uuid in left)
+        entry.update(n_removed=len(entry["members"]) - len(left), members=left)
+        entry.update(left=tuple(left), claim=(-votes, entry["stored_order"]))
+    for (_, left), rivals in grouped(entries, "feed", "left").items():
+        for place, entry in enumerate(sorted(rivals, key=lambda entry: entry["claim"])):
+            entry["outcome"] = "emptied" if not left else "superseded" if place else "kept"
+    actual = consumers.expire_saved_state(spark, data.path)
+    assert_same_rows(rows_of(actual), only(entries, *actual.columns))
+
+
 def assert_unit_vector_per_text(rows):
     assert np.allclose(np.linalg.norm([row["vector"] for row in rows], axis=1), 1)
     for copies in grouped(rows, "text").values():
@@ -169,7 +196,24 @@ def test_cluster_texts_global(spark, data):
 
 @pytest.mark.also_split
 def test_cluster_stream_global(spark, data):
-    days = grouped(rows_of(consumers.cluster_stream_global(spark, data.path)), "day")
+    assert_lawful_daily_feed(rows_of(consumers.cluster_stream_global(spark, data.path)), data)
+
+
+def test_announce_global_updates(spark, invented):
+    actual = rows_of(consumers.announce_global_updates(spark, invented.path))
+    assert_lawful_daily_feed(actual, invented)
+    for (day, cluster_id), rows in grouped(actual, "day", "cluster_id").items():
+        so_far = [row for row in by_day(invented.arrivals()) if row["day"] <= day]
+        versions = grouped(so_far, "uuid")
+        rows.sort(key=lambda row: versions[row["uuid"]][0]["seq"])
+        heading = ("Update:" if rows[0]["updates"] > 1 else "New cluster:").ljust(13) + cluster_id
+        for place, row in enumerate(rows, 1):
+            expected = place, heading, versions[row["uuid"]][-1]["text"]
+            assert (row["place"], row["heading"], row["text"]) == expected
+
+
+def assert_lawful_daily_feed(feed, data):
+    days = grouped(feed, "day")
     arrivals = grouped(by_day(data.arrivals()), "day")
     assert set(days) <= set(arrivals)
 

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.brute_force import authored_text
 from tests.support.compare import assert_same_rows, grouped, only, rows_of
+from topictide.analytics.maps import map_documents
 from topictide.operators.corpus import TEST_CATEGORIES
 from topictide.plans import insight
 
@@ -85,3 +87,27 @@ def test_detect_unseen_category(spark, data):
     unseen = np.array([row["category"] == "comp.graphics" for row in actual])
     if unseen.sum() >= 5:
         assert np.mean(np.sign(scores[unseen, None] - scores[~unseen]) + 1) / 2 >= 0.75
+
+
+@pytest.mark.parametrize("query", [insight.classify_posts, insight.detect_unseen_category])
+def test_text_classifiers_give_the_same_rows_under_tight_limits(spark, invented, limits, query):
+    roomy = rows_of(query(spark, invented.path))
+    limits(taskRows=8, broadcastBytes=256)
+    assert_same_rows(rows_of(query(spark, invented.path)), roomy)
+
+
+def test_map_documents(spark, data):
+    documents = data.rows("saved_docs")
+    vectors = np.array([row["vector"] for row in documents])
+    centred = vectors - vectors.mean(axis=0)
+    for name, axis in zip("xy", np.linalg.svd(centred, full_matrices=False)[2]):
+        for row, value in zip(documents, centred @ axis * np.sign(max(axis, key=abs))):
+            row[name] = float(value)
+    actual = insight.map_documents(spark, data.path)
+    assert_same_rows(rows_of(actual), only(documents, *actual.columns))
+
+
+@pytest.mark.parametrize("count", [0, 1, 3])
+def test_documents_without_any_spread_lie_at_the_origin(spark, count):
+    copies = spark.range(count).withColumn("vector", F.lit([0.6, 0.8, 0.0]))
+    assert map_documents(copies).select("x", "y").collect() == [(0, 0)] * count

@@ -1,6 +1,7 @@
 """Batch jobs and the command line: what they write, and that running them again is harmless."""
 
 import re
+from operator import attrgetter, itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,10 +62,20 @@ def test_both_consumers_agree_when_each_batch_is_one_message(spark, tmp_path, ru
     assert keyed.count() == 7
     assert_same_rows(rows_of(whole), rows_of(keyed.select(*whole.columns)))
 
-    run("tail", tmp_path / "keyed", "--updates", 2)
-    shown = re.findall(r"(Update|New cluster):[^|]+\|(\w) *\|(\w+)", capsys.readouterr().out)
     revived = [("Update", "a", "aaaaa"), ("Update", "b", "aaaaa")]
-    assert sorted(shown) == [("New cluster", "c", "zzzzz"), *revived]
+    for feed in ("keyed", "whole"):
+        run("tail", tmp_path / feed, "--updates", 2)
+        shown = re.findall(r"(Update|New cluster):[^|]+\|(\w) *\|(\w+)", capsys.readouterr().out)
+        assert sorted(shown) == [("New cluster", "c", "zzzzz"), *revived]
+
+    run("announce", tmp_path / "whole", tmp_path / "text")
+    first, second = (
+        "".join(path.read_text() for path in sorted(tmp_path.glob(f"text/*/step={step}/*.txt")))
+        for step in (0, 1)
+    )
+    cluster_id, member = first.split()[2], '  1. {"uuid":"a","text":"aaaaa"}\n'
+    assert first == f"New cluster: {cluster_id}\n{member}"
+    assert second == f'Update:      {cluster_id}\n{member}  2. {{"uuid":"b","text":"aaaaa"}}\n'
 
 
 def test_decoding_splits_the_messages_unless_it_is_strict(spark, invented, tmp_path, run):
@@ -93,9 +104,12 @@ def assert_consistent(state):
     assert_same_rows(rows_of(state.registry.entries.select(*entry, "size")), rows_of(sizes))
 
 
-def test_resuming_on_a_growing_backlog_fits_each_arrival_once(spark, invented, tmp_path, run):
+@pytest.mark.parametrize("later_half_first", [False, True])
+def test_resuming_on_a_growing_backlog_fits_each_arrival_once(
+    spark, invented, tmp_path, run, later_half_first
+):
     backlog, target = tmp_path / "backlog", str(tmp_path / "state")
-    rows = sorted(invented.rows("embedded_docs"), key=lambda row: row["seq"])
+    rows = sorted(invented.rows("embedded_docs"), key=itemgetter("seq"), reverse=later_half_first)
     deliver(backlog, "embedded_docs", rows[:70])
     run("resume", backlog, target, "--state", invented.path)
     before = read_state(spark, target).documents
@@ -103,7 +117,7 @@ def test_resuming_on_a_growing_backlog_fits_each_arrival_once(spark, invented, t
     for _ in range(2):
         run("resume", backlog, target, "--state", target)
 
-    assert state_versions(spark, target) == [rows[69]["seq"], rows[-1]["seq"]]
+    assert state_versions(spark, target) == [70, len(rows)]
     state, usable = read_state(spark, target), len(invented.arrivals())
     assert total_weight(state) == total_weight(read_state(spark, invented.path)) + usable
     assert spark.read.parquet(f"{target}/*/quarantine").count() == len(rows) - usable
@@ -112,7 +126,7 @@ def test_resuming_on_a_growing_backlog_fits_each_arrival_once(spark, invented, t
     entry = ["feed", "cluster_id"]
     renamed = state.documents.select(*entry, "uuid").subtract(before.select(*entry, "uuid"))
     changed = state.documents.join(renamed, entry, "left_semi").select(*entry, "uuid", "text")
-    announced = spark.read.parquet(f"{target}/through_seq={state.through_seq}/updates")
+    announced = spark.read.parquet(f"{target}/taken={len(rows)}/updates")
     assert_same_rows(rows_of(announced.select(*changed.columns)), rows_of(changed))
 
 
@@ -134,3 +148,15 @@ def test_a_second_backfill_replaces_the_first(spark, invented, tmp_path, run):
     replaced = read_latest_version(spark, f"{tmp_path}/updates")
     assert_same_rows(rows_of(replaced), rows_of(read_latest_version(spark, f"{tmp_path}/once")))
     assert list(tmp_path.glob("updates/version=2/day=2024-03-01"))
+
+
+def test_an_expired_state_can_be_resumed_and_expires_no_further(spark, invented, tmp_path, run):
+    run("expire", invented.path, tmp_path / "once", "--before", 50)
+    run("expire", tmp_path / "once", tmp_path / "twice", "--before", 50)
+    once, twice = (read_state(spark, f"{tmp_path}/{name}") for name in ("once", "twice"))
+    assert once.documents.count() == len(invented.rows("saved_docs")) - 50
+    for name in ("documents", "summaries", "registry.entries", "registry.members"):
+        table = attrgetter(name)
+        assert_same_rows(rows_of(table(twice)), rows_of(table(once)))
+    run("resume", f"{invented.path}/embedded_docs.parquet", tmp_path, "--state", tmp_path / "once")
+    assert_consistent(read_state(spark, str(tmp_path)))

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.encoders import BigramEncoder, Encoder, SentenceEncoder
+from topictide.jobs.announce import announce_updates
 from topictide.jobs.backfill import backfill_daily_updates
 from topictide.jobs.decode import decode_to_tables
+from topictide.jobs.expire import expire_saved_state
 from topictide.jobs.publish import corpus_to_clusters, publish_corpus
+from topictide.jobs.republish import republish_quarantine
 from topictide.jobs.resume import reembed_saved_state, resume_saved_state
 from topictide.operators.corpus import TRAIN_CATEGORIES
 from topictide.operators.embedding import normalize_embeddings, vectorize_messages
@@ -25,8 +28,8 @@ from topictide.sources.commits import write_version
 from topictide.sources.corpus import load_corpus
 from topictide.sources.state import FEED, read_state
 from topictide.sources.tables import DIMENSION, SCHEMAS
-from topictide.sources.topics import read_messages, read_published
-from topictide.streaming.corpus_wide import CorpusClustering
+from topictide.sources.topics import is_kafka, read_messages, read_published
+from topictide.streaming.corpus_wide import CorpusClustering, read_feed
 from topictide.streaming.keyed import cluster_texts, read_update_documents
 from topictide.streaming.sinks import Sink
 
@@ -65,15 +68,40 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
 def _consume_by_key(spark: SparkSession, args: Namespace) -> None:
     """Cluster a topic's messages one by one, with a model for each key."""
     messages = read_messages(spark, args.source, args.batch_limit)
-    cluster_texts(messages, _sink(args), _encoder(args), args.keys, _text_rule(args)).result()
+    backlog = None if is_kafka(args.source) else read_published(spark, args.source)
+    job = cluster_texts(messages, _sink(args), _encoder(args), args.keys, _text_rule(args), backlog)
+    job.result()
 
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
-    """Show the last updates that consume-by-key wrote, each with its documents."""
-    last = spark.read.parquet(f"{args.source}/updates").orderBy(F.desc("seq")).limit(args.updates)
-    members = read_update_documents(last, args.source, args.keys)
-    newest_first = members.orderBy(F.desc("seq"), "cluster_id", "first_seq")
-    newest_first.select("seq", "heading", "uuid", "text").show(args.rows, truncate=False)
+    """Show the last updates that either consumer wrote, each with its documents."""
+    updates = spark.read.parquet(f"{args.source}/updates")
+    # The corpus-wide feed lists its members; the keyed one keeps them in other tables.
+    if "text" in updates.columns:
+        order, update = "step", ["step", "cluster_id"]
+        last = updates.select(*update).distinct().orderBy(F.desc(order), "cluster_id")
+        members = updates.join(last.limit(args.updates), update)
+    else:
+        order = "seq"
+        last = updates.orderBy(F.desc(order), "cluster_id").limit(args.updates)
+        members = read_update_documents(last, args.source, args.keys)
+    newest_first = members.orderBy(F.desc(order), "cluster_id", "first_seq")
+    newest_first.select(order, "heading", "uuid", "text").show(args.rows, truncate=False)
+
+
+def _announce(spark: SparkSession, args: Namespace) -> None:
+    """Write the feed of consume as text files for readers, a folder for each step."""
+    announce_updates(read_feed(spark, args.source), args.target)
+
+
+def _republish(spark: SparkSession, args: Namespace) -> None:
+    """Repair a folder's invalid messages from their payloads, and publish them again."""
+    republish_quarantine(read_published(spark, args.source), args.target, args.quarantine)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Copy a saved state without its old documents, keeping the ids of surviving clusters."""
+    expire_saved_state(read_state(spark, args.source), args.before, args.target)
 
 
 def _end_to_end(spark: SparkSession, args: Namespace) -> None:
@@ -165,10 +193,15 @@ def _parser() -> ArgumentParser:
     by_key = command("consume-by-key", _consume_by_key, paths, fit, text, stream)
     by_key.add_argument("--keys", nargs="+", default=["channel"])
     tail = command("tail", _tail)
-    tail.add_argument("source", help="the target of consume-by-key")
+    tail.add_argument("source", help="the target of consume or consume-by-key")
     tail.add_argument("--keys", nargs="+", default=["channel"])
     tail.add_argument("--updates", type=int, default=10, help="how many updates to look at")
     tail.add_argument("--rows", type=int, default=100, help="most documents to show")
+    command("announce", _announce, paths)
+    republish = command("republish", _republish, paths)
+    republish.add_argument("--quarantine", required=True, help="table for what cannot be repaired")
+    expire = command("expire", _expire, paths)
+    expire.add_argument("--before", type=int, required=True, help="the lowest first_seq to keep")
     command("end-to-end", _end_to_end, paths, corpus, fit, text)
     decode = command("decode", _decode, paths)
     decode.add_argument("--strict", action="store_true", help="fail on an invalid message")

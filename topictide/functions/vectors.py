@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 def squared_norm(vector: Column) -> Column:
     """The squared Euclidean length; null if the vector or one of its values is."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value**2)
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The scalar product."""
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def squared_distance(left: Column, right: Column) -> Column:

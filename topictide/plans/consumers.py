@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topictide.encoders import BigramEncoder
 from topictide.functions.scalars import day_of_number
 from topictide.functions.text import flatten_newlines, truncate_text
-from topictide.jobs import backfill, publish, resume
+from topictide.jobs import announce, backfill, expire, publish, resume
 from topictide.operators.embedding import vectorize_messages
 from topictide.operators.messages import MESSAGE_LENGTH
 from topictide.operators.text_clusters import cluster_text_table
@@ -55,6 +55,15 @@ def cluster_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_stream_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, however large, the clusters that each embedded arrival created or changed."""
+    sink, backlog = fresh_sink(spark, "feeds"), read_table(spark, data_dir, "embedded_docs")
+    job = keyed.cluster_stream(stream_arrivals(spark, data_dir), sink, FEED, backlog=backlog)
+    return job.result().select(
+        "seq", "first_uuid", "feed", "cluster_id", "born_seq", "updates", "n_documents"
+    )
+
+
 def cluster_texts_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document of the message stream, with its cluster in one model for all feeds."""
     consumer = CorpusClustering(spark, scratch_folder(spark, "state"), fresh_sink(spark, "feed"))
@@ -66,11 +75,17 @@ def cluster_texts_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_stream_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the clusters that each day changed, in one model for all feeds."""
-    state, sink = scratch_folder(spark, "state"), fresh_sink(spark, "feed")
-    consumer = CorpusClustering(spark, state, sink, daily=True)
-    consumer.run(stream_arrivals(spark, data_dir))
     day = day_of_number(F.col("step")).alias("day")
-    return consumer.updates().select(day, "uuid", "cluster_id", "updates")
+    return _daily_feed(spark, data_dir).select(day, "uuid", "cluster_id", "updates")
+
+
+def announce_global_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write that daily feed as text for readers, and give each member's line in it."""
+    feed, target = _daily_feed(spark, data_dir), scratch_folder(spark, "announcements")
+    day = day_of_number(F.col("step")).alias("day")
+    return announce.announce_updates(feed, target).select(
+        day, "uuid", "cluster_id", "updates", "heading", "place", "text"
+    )
 
 
 def corpus_to_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +108,12 @@ def reembed_saved_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("feed", "uuid", "vector", "cf_id", "cluster_id", "inherited_id")
 
 
+def expire_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire the older half of the saved documents, and give what is left of each id's set."""
+    state, target = read_state(spark, data_dir), scratch_folder(spark, "state")
+    return expire.expire_saved_state(state, expire.halfway_cutoff(state), target)
+
+
 def backfill_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the clusters that each day of stored arrivals created or changed."""
     arrivals = usable_arrivals(spark, data_dir)
@@ -104,3 +125,10 @@ def cluster_documents_by_source(spark: SparkSession, data_dir: str) -> DataFrame
     published = flatten_newlines(truncate_text(F.col("text"), MESSAGE_LENGTH)).alias("text")
     texts = read_table(spark, data_dir, "documents").select("doc_id", "source", published)
     return cluster_text_table(texts, "doc_id", ["source"], BigramEncoder())
+
+
+def _daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, sink = scratch_folder(spark, "state"), fresh_sink(spark, "feed")
+    consumer = CorpusClustering(spark, state, sink, daily=True)
+    consumer.run(stream_arrivals(spark, data_dir))
+    return consumer.updates()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topictide.analytics import classification, profiles, quality
+from topictide.analytics import classification, maps, profiles, quality
 from topictide.operators.corpus import TEST_CATEGORIES, TRAIN_CATEGORIES, select_categories
 from topictide.sources.tables import read_table
 
@@ -31,6 +31,12 @@ def cluster_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cluster_label_quality(read_table(spark, data_dir, "saved_docs"), votes)
 
 
+def map_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved document's place on the plane that keeps them most spread out."""
+    placed = maps.map_documents(read_table(spark, data_dir, "saved_docs"))
+    return placed.select("feed", "uuid", "cluster_id", "x", "y")
+
+
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every saved document, learned from the training split's hand labels."""
     votes = _split(read_table(spark, data_dir, "doc_labels"), "train")
