@@ -37,7 +37,7 @@ def test_label_model_finds_accuracies_and_echoes_without_labels():
     votes = chance.random((len(truth), 5)) < rates[truth]
     echo = votes[:, 4] ^ (chance.random(len(truth)) < 0.02)
     votes, counts = np.unique(np.c_[votes, echo].astype(int), axis=0, return_counts=True)
-    fitted = fit_label_model(votes, counts, np.full(len(votes), np.nan), votes.mean(axis=1))
+    fitted = fit_label_model(votes, counts, np.full(len(votes), np.nan))
     assert fitted.prior == pytest.approx(0.2, abs=0.02)
     assert fitted.rates[:, :5] == pytest.approx(rates, abs=0.04)
     assert fitted.parents[5] == 4 or fitted.parents[4] == 5

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_PRESUMED_ACCURACY, _PRESUMED_ROWS = 0.7, 2
 _SMOOTHING = 0.1
 _MOST_STEPS = 200
 _TOLERANCE = 1e-6
@@ -53,16 +54,18 @@ class LabelModel:
         return 1 / (1 + np.exp(clean - positive) * (1 - self.prior) / self.prior)
 
 
-def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray
-) -> LabelModel:
-    """Fit to rows of `votes` that occur `counts` times, starting from a `guess` at their labels.
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
+    """Fit to rows of `votes` that occur `counts` times and have a `known` label, or else NaN.
 
-    `known` holds the label of a row where there is one, and otherwise NaN.
+    Votes cannot show whether a voter that always fires alone is right. So the fit starts from a
+    presumed accuracy, which for each voter also weighs as much as a few labelled rows.
     """
-    belief = np.where(np.isnan(known), guess, known)
+    presumed = 1 - (1 - _PRESUMED_ACCURACY) ** votes.sum(axis=1)
+    imagined = _PRESUMED_ROWS * counts * (votes @ (1 / np.maximum(counts @ votes, 1)))
+    prior = imagined * np.stack([1 - presumed, presumed])
+    belief = np.where(np.isnan(known), presumed, known)
     for _ in range(_MOST_STEPS):
-        model = _most_likely(votes, counts * np.stack([1 - belief, belief]))
+        model = _most_likely(votes, prior + counts * np.stack([1 - belief, belief]))
         before, belief = belief, np.where(np.isnan(known), model.posterior(votes), known)
         if np.allclose(before, belief, rtol=0, atol=_TOLERANCE):
             break
@@ -74,9 +77,11 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     size = votes.shape[1]
     shown = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * size)
     together = (shown.T * weights[:, None, :]) @ shown
-    pairs = together.reshape(2, size, 2, size, 2).transpose(0, 1, 3, 2, 4) + _SMOOTHING
-    pairs /= pairs.sum(axis=(3, 4), keepdims=True)
     shares = (weights.sum(axis=1) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
+    # Smoothing in proportion keeps a voter that never fires from counting against the rarer label.
+    together += _SMOOTHING * shares[:, None, None]
+    pairs = together.reshape(2, size, 2, size, 2).transpose(0, 1, 3, 2, 4)
+    pairs /= pairs.sum(axis=(3, 4), keepdims=True)
     apart = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True)
     information = np.tensordot(shares, (pairs * np.log(pairs / apart)).sum(axis=(3, 4)), 1)
     return LabelModel(shares[1], _heaviest_tree(information), pairs)

@@ -155,9 +155,7 @@ def _fit_label_model(voted: DataFrame, voters: Voters) -> tuple[LabelModel, int]
     if len(tally) > _MOST_BALLOTS:
         raise ValueError(f"the votes form over {_MOST_BALLOTS} patterns; use fewer voters")
     ballots, known, counts = (column.to_numpy() for column in tally.columns)
-    votes = voters.unpack(ballots)
-    guess = votes[:, : len(voters.lexicons)].any(axis=1)
-    return fit_label_model(votes, counts, known, guess), int(counts.sum())
+    return fit_label_model(voters.unpack(ballots), counts, known), int(counts.sum())
 
 
 def _fit_classifier(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, float]:
