@@ -1,8 +1,7 @@
 """Small tables for the corpus operators. All their texts are made up for the tests."""
 
-import os
 import random
-from pathlib import Path
+from collections import Counter
 
 import pyarrow as pa
 
@@ -49,7 +48,8 @@ def by_id(rows, column="doc_id"):
 def assert_same(rows, expected):
     """The DataFrame holds exactly these tuples, in any order."""
     actual = [tuple(row.values()) for row in records(rows)]
-    assert sorted(actual, key=repr) == sorted(expected, key=repr)
+    actual, expected = Counter(map(repr, actual)), Counter(map(repr, expected))
+    assert actual == expected, f"got {actual - expected!s:.999}\nnot {expected - actual!s:.999}"
 
 
 def assert_keeps_other_columns(rows, operator, result):
@@ -72,7 +72,3 @@ def lowest_connected(count, linked):
                 low, high = sorted((lowest[left], lowest[right]))
                 lowest = [low if value == high else value for value in lowest]
     return lowest
-
-
-def data_folder(name="sf0.01"):
-    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +21,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Store `rows` in the shared folder, and let Spark free the shuffles that made them at once.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action inside as soon as it ends.
 
     A job then needs the disk of its largest step rather than of all its steps.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, True)
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
     try:
-        return stage(rows)
+        yield
     finally:
-        settings.set(_CLEANUP_SETTING, before)
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Store `rows` in the shared folder, and free the shuffles that made them."""
+    with freeing_shuffles(rows.sparkSession):
+        return stage(rows)
 
 
 def having_key(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
