@@ -18,8 +18,8 @@ from topictide.llm.language import UNDETERMINED, fit_language_model, identify_la
 from topictide.llm.lines import dedup_lines
 from topictide.llm.ngram_join import PartEnum, drop_near_duplicates
 from topictide.llm.queries import read
-from topictide.llm.shuffles import settle
-from topictide.session import build_session
+from topictide.llm.shuffles import freeing_shuffles
+from topictide.session import build_session, releasing_stages, scratch_folder, write_table
 
 # Below this score a text resembles none of the corpus's languages.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -74,8 +74,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        with releasing_stages(), freeing_shuffles(spark):
+            docs = write_table(apply_stage(spark, docs, sf_dir), scratch_folder(spark, name))
     return docs
 
 
