@@ -80,7 +80,7 @@ def fit_history(
     return route_by_size(
         rows,
         keys,
-        small=partial(_fold_by_key, keys=keys, rule=rule),
+        small=lambda part: _fold_by_key(part, keys, rule).drop("changed"),
         large=lambda part: _fold_in_slices(materialize(part), keys, rule),
     ).select(*keys, "step", *SUMMARY_COLUMNS)
 
@@ -115,7 +115,8 @@ def fit_thresholds(
 def _fold_by_key(rows: DataFrame, keys: Sequence[str], rule: FitRule) -> DataFrame:
     """Absorb the rows that are not yet `fitted`, leaving one row per key, step and summary.
 
-    If the rows have a `horizon`, those from the first that passes its own stay unfitted.
+    If the rows have a `horizon`, those from the first that passes its own stay unfitted. The
+    summaries that were started or grown here are marked as `changed`.
     """
 
     def fold_key(table: pa.Table) -> Columns:

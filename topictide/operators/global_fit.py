@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topictide.functions.vectors import summary_mean, summary_variance
 from topictide.kernels.arrow import cut_into_lists
 from topictide.kernels.fold import Summaries, fold
 from topictide.operators.cells import train_cells
 from topictide.operators.fitting import SUMMARY_COLUMNS
-from topictide.operators.groups import Columns, apply_to_groups, join_on
+from topictide.operators.groups import Columns, Transform, apply_to_groups, join_on
+from topictide.operators.nearest import NeighbourSearch, centroids_of
 from topictide.session import stage
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.tables import SUMMARY_SCHEMA
@@ -86,24 +88,49 @@ def fit_global(
     """Merge stored `summaries`, which may be single vectors, into one model.
 
     A merged summary takes the lowest `cf_id` of its parts. The summaries of a `prior` model can
-    absorb others, but keep their ids and never merge with one another.
+    absorb others, but keep their ids and never merge with one another. A row that its nearest
+    prior summary has room for is routed along with that one, so that old topics do not fray.
     """
     rows = summaries.select(*SUMMARY_COLUMNS, F.lit(False).alias("fitted"))
     if prior is not None:
         rows = rows.unionByName(prior.select(*SUMMARY_COLUMNS, F.lit(True).alias("fitted")))
     rows, levels = rows.withColumn("moved", ~F.col("fitted")), []
+    with_heading = _headings(prior, rule)
     for seed in range(layout.rounds):
-        levels.append(stage(_merge_blocks(_into_blocks(rows, layout, seed), rule)))
+        levels.append(stage(_merge_blocks(_into_blocks(rows, with_heading, layout, seed), rule)))
         rows = levels[-1].drop("parts")
     return GlobalFit(levels)
 
 
-def _into_blocks(rows: DataFrame, layout: FitLayout, seed: int) -> DataFrame:
+def _headings(prior: DataFrame | None, rule: FitRule) -> Transform:
+    """A function that adds `heading`, the direction by which each row is to be routed."""
+    if prior is None:
+        return lambda rows: rows.withColumn("heading", F.col("linear_sum"))
+    heading = F.col("linear_sum").cast("array<float>").alias("heading")
+    variance = summary_variance().alias("variance")
+    search = NeighbourSearch(centroids_of(prior, heading, "n", variance))
+    nearest = F.get("neighbours", 0)
+    share = F.col("n") / (F.col("n") + nearest["n"])
+    spread = nearest["variance"] + share * nearest["distance"] ** 2
+    has_room = (1 - share) * spread + share * variance <= rule.threshold**2
+
+    def with_heading(rows: DataFrame) -> DataFrame:
+        points = rows.withColumn("vector", F.when(~F.col("fitted"), summary_mean()))
+        chosen = F.when(has_room, nearest["heading"]).otherwise(heading)
+        return search.find(points, ["cf_id"]).select(*rows.columns, chosen.alias("heading"))
+
+    return with_heading
+
+
+def _into_blocks(
+    rows: DataFrame, with_heading: Transform, layout: FitLayout, seed: int
+) -> DataFrame:
     """Add the row's `region`, and a `salt` that cuts crowded regions down to a block."""
     size = rows.count()
     regions = max(layout.blocks, math.ceil(_REGIONS_PER_BLOCK * size / layout.block_rows))
     cells = train_cells(rows, size, regions, seed)
-    placed = rows.withColumn("region", cells.region(F.col("linear_sum"), regions, seed))
+    region = cells.region(F.col("heading"), regions, seed)
+    placed = with_heading(rows).withColumn("region", region).drop("heading")
     if size <= layout.block_rows:
         # No region can be crowded, so they need not be counted.
         return placed.withColumn("salt", F.lit(0))

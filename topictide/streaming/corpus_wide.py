@@ -176,7 +176,8 @@ class CorpusClustering:
         """Fit a step's arrivals, regroup all documents, and identify the clusters."""
         arrivals = self._arrivals().where(F.col("step") <= step)
         arrivals = arrivals.withColumn("is_new", F.col("step") == step)
-        prior, before = (self._stored(name, done[-1:]) for name in ("summaries", "assignments"))
+        prior = self._stored("summaries", done[-1:]) if done else None
+        before = self._stored("assignments", done[-1:])
         fit = fit_global(as_summaries(arrivals.where("is_new")), self.rule, prior, self.layout)
 
         def identify() -> None:
