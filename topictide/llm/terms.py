@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from topictide.llm.letters import Letters
+from topictide.llm.shuffles import freeing_shuffles
 from topictide.llm.tasks import use_small_batches
 
 # A stem is the start of a word and a hyphen, and stands for all words that begin so.
@@ -68,11 +69,8 @@ def telling_terms(examples: DataFrame, base_rate: float, most: int) -> list[Row]
     tallies = examples.mapInArrow(tally, "term string, n bigint, sum double")
     precision = F.sum("sum") / F.sum("n")
     divergence = surprise(precision, base_rate) + surprise(1 - precision, 1 - base_rate)
-    return (
-        tallies.groupBy("term")
-        .agg(precision.alias("precision"), F.round(F.sum("n") * divergence, 6).alias("evidence"))
-        .where(F.col("precision") > (1 + base_rate) / 2)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(most)
-        .collect()
-    )
+    evidence = F.round(F.sum("n") * divergence, 6)
+    terms = tallies.groupBy("term").agg(precision.alias("precision"), evidence.alias("evidence"))
+    telling = terms.where(F.col("precision") > (1 + base_rate) / 2)
+    with freeing_shuffles(examples.sparkSession):
+        return telling.orderBy(F.desc("evidence"), "term").limit(most).collect()

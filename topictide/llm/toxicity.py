@@ -25,10 +25,10 @@ from pyspark.sql.types import StructType
 from topictide.kernels.arrow import cut_into_lists
 from topictide.llm.columns import text_of, uniform_hash, with_outputs
 from topictide.llm.label_model import LabelModel, fit_label_model
+from topictide.llm.shuffles import settle
 from topictide.llm.tasks import batch_function
 from topictide.llm.terms import find_terms, telling_terms
 from topictide.llm.voters import DEFAULT_VOTERS, Voters
-from topictide.session import stage
 
 # The least (evidence, precision) of a term in each lexicon that is learned from hand labels.
 _LEARNED_LEXICONS = {"certain": (14, 0.9), "likely": (10, 0.75), "possible": (6, 0.5)}
@@ -79,7 +79,7 @@ def fit_toxicity_model(
 
     belief = batch_function(texts.sparkSession, posterior, "double")(ballot)
     sample = texts.where(uniform_hash("id", "text") * total < sample_rows)
-    sample = stage(_once_each(sample).withColumn("target", F.coalesce("target", belief)))
+    sample = settle(_once_each(sample).withColumn("target", F.coalesce("target", belief)))
     found = telling_terms(sample, label_model.prior, most_terms)
     telling = {each.term for each in found if each.evidence >= _LEAST_EVIDENCE}
     vocabulary = sorted(telling.union(voters.vocabulary))
@@ -130,7 +130,7 @@ def _with_known_labels(
     known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("double")).dropna()
     known = known.groupBy("id").agg(F.avg("toxic").alias("target"))
     thinned = known.where(uniform_hash("id") * known.count() < most)
-    bounded = stage(thinned.orderBy(uniform_hash("id"), "id").limit(most))
+    bounded = settle(thinned.orderBy(uniform_hash("id"), "id").limit(most))
     return texts.join(F.broadcast(bounded), "id", "left")
 
 
@@ -181,7 +181,7 @@ def _fit_classifier(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray
     schema = StructType().add("features", VectorUDT()).add("target", "double")
     shares = F.array(F.sum(1 - F.col("target")), F.sum("target"))
     examples = sample.mapInArrow(vectorize, schema).groupBy("features").agg(shares.alias("shares"))
-    examples = stage(examples.select("features", F.posexplode("shares").alias("label", "weight")))
+    examples = settle(examples.select("features", F.posexplode("shares").alias("label", "weight")))
     regression = LogisticRegression(
         weightCol="weight", regParam=_PENALTY / size, standardization=False, maxIter=_MOST_PASSES
     )
