@@ -111,7 +111,7 @@ def test_a_sliced_fit_is_exact_when_shortlists_run_out(spark, limits, monkeypatc
 
 
 def test_global_fit_finds_planted_topics_however_rows_are_partitioned(spark):
-    layout = FitLayout(block_rows=50, rounds=4)
+    layout = FitLayout(block_rows=50, levels=4)
     summaries = fitting.as_summaries(arrivals_of(spark, planted(600, topics=12, noise=0.02)))
     for partitioned in (summaries.coalesce(1), summaries.repartition(7)):
         members = fit_global(partitioned, FitRule(0.12), layout=layout).membership()

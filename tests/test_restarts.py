@@ -170,11 +170,11 @@ def test_daily_steps_survive_cut_days_and_stops_within_the_state_and_before_the_
 def test_a_backlog_commits_each_day_and_resumes_on_the_day_of_its_stop(
     spark, invented, tmp_path, monkeypatch
 ):
-    consumer, fit, committed = consumer_in(spark, tmp_path, daily=True), corpus_wide.fit_global, []
+    consumer, fit, fits = consumer_in(spark, tmp_path, daily=True), corpus_wide.fit_global, []
 
     def stop_on_the_second_day(*arguments):
-        committed.append(len(consumer.steps()))
-        if committed == [0, 1]:
+        fits.append(arguments)
+        if len(fits) == 2:
             raise RuntimeError("stopped midway")
         return fit(*arguments)
 
@@ -182,9 +182,10 @@ def test_a_backlog_commits_each_day_and_resumes_on_the_day_of_its_stop(
     stream = vectors(stream_table(spark, invented.path, "embedded_docs"))
     with pytest.raises(Exception, match="stopped midway"):
         consumer.run(stream)
-    assert {row.step for row in consumer.updates().collect()} == set(consumer.steps())
+    (first_day,) = consumer.steps()
+    assert {row.step for row in consumer.updates().collect()} == {first_day}
     consumer.run(stream)
-    assert (committed, len(consumer.steps())) == ([0, 1, 1, 2], 3)
+    assert (len(fits), len(consumer.steps())) == (4, 3)
 
 
 def test_a_running_stream_routes_a_key_aside_once_it_is_listed(spark, tmp_path, limits):

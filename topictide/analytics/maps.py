@@ -16,7 +16,7 @@ _DECIMALS = 8
 def map_documents(documents: DataFrame) -> DataFrame:
     """Add `x` and `y`: each centred `vector` along the two principal axes of them all.
 
-    Only the covariance matrix reaches the driver. Each axis points the way of its largest
+    Only the covariance matrix is collected. Each axis points the way of its largest
     component, so that reruns agree. A lone document lies at the origin.
     """
     vector = F.col("vector").cast("array<double>")

@@ -1,6 +1,6 @@
 """One model for all the data, fitted in parallel.
 
-In each round, summaries are routed to bounded blocks of similar direction and merged within each
+At each level, summaries are routed to bounded blocks of similar direction and merged within each
 block. The survivors are routed afresh for the next. There are several blocks at every size, and no
 last merge in one task. Every merge respects the radius threshold, and the result depends neither
 on how the input is partitioned nor on memory limits, but the grouping is not that of a serial pass.
@@ -36,18 +36,18 @@ class FitLayout:
     """How a parallel fit divides its work. Like the threshold, this shapes the model.
 
     Attributes:
-        blocks: The fewest regions of the vector space in a round; large inputs get more.
+        blocks: The fewest regions of the vector space at a level; large inputs get more.
         block_rows: The most summaries, give or take a little, that are merged in one piece.
-        rounds: How often summaries are routed and merged. More rounds give fewer summaries.
+        levels: How often summaries are routed and merged. More levels give fewer summaries.
     """
 
     blocks: int = 4
     block_rows: int = 32_768
-    rounds: int = 2
+    levels: int = 2
 
     def __post_init__(self) -> None:
-        if self.blocks < 1 or self.block_rows < 2 or self.rounds < 1:
-            raise ValueError(f"a fit needs a round, a block, and two rows in it: {self}")
+        if self.blocks < 1 or self.block_rows < 2 or self.levels < 1:
+            raise ValueError(f"a fit needs a level, a block, and two rows in it: {self}")
 
 
 DEFAULT_LAYOUT = FitLayout()
@@ -55,7 +55,7 @@ DEFAULT_LAYOUT = FitLayout()
 
 @dataclass(frozen=True)
 class GlobalFit:
-    """The outcome of each round. Each row of a level lists the `parts` that it was merged from."""
+    """The levels of a fit. Each row of a level lists the `parts` that it was merged from."""
 
     levels: list[DataFrame]
 
@@ -96,7 +96,7 @@ def fit_global(
         rows = rows.unionByName(prior.select(*SUMMARY_COLUMNS, F.lit(True).alias("fitted")))
     rows, levels = rows.withColumn("moved", ~F.col("fitted")), []
     with_heading = _headings(prior, rule)
-    for seed in range(layout.rounds):
+    for seed in range(layout.levels):
         levels.append(stage(_merge_blocks(_into_blocks(rows, with_heading, layout, seed), rule)))
         rows = levels[-1].drop("parts")
     return GlobalFit(levels)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
@@ -13,6 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -120,3 +121,30 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         targets = [inheritable_thread_target(spark)(action) for action in actions]
         running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
+
+
+def run_in_line(
+    spark: SparkSession, phases: Sequence[Callable[[Item], None]], items: Sequence[Item]
+) -> None:
+    """Pass items through phases like an assembly line, on which all phases work at once.
+
+    A phase takes the items in order, each when the phase before is done with it. After a failure,
+    the items ahead of the failed one are still finished.
+    """
+
+    def run(needed: Sequence[Future], phase: Callable[[Item], None], item: Item) -> None:
+        for earlier in needed:
+            earlier.result()
+        phase(item)
+
+    with ExitStack() as stack:
+        stations, ahead = [stack.enter_context(ThreadPoolExecutor(1)) for _ in phases], []
+        for item in items:
+            own = []
+            for place, (station, phase) in enumerate(zip(stations, phases)):
+                needed = own[-1:] + ahead[place : place + 1]
+                target = inheritable_thread_target(spark)(run)
+                own.append(station.submit(target, needed, phase, item))
+            ahead = own
+    for last in ahead:
+        last.result()

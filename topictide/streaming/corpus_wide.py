@@ -3,20 +3,21 @@
 The state is a set of tables, and every part of a step is a parallel job:
 
     <state>/documents/batch=B/              the arrivals by step, written once
-    <state>/steps/through=S/summaries       the model after step S
-    <state>/steps/through=S/assignments     each document's cluster, without text or vector
-    <state>/steps/through=S/registry        the live clusters, with their ids and counters
-    <state>/steps/through=S/members         the members that ids have gained in this step
+    <state>/summaries/through=S             the model after step S
+    <state>/assignments/through=S           each document's cluster, without text or vector
+    <state>/registry/through=S/clusters     the live clusters, with their ids and counters
+    <state>/registry/through=S/members      the members that ids have gained in this step
     <target>/updates/through=S              a row per member of each cluster that the step changed
     <target>/quarantine/batch=B             the other arrivals, whole, with their status
 
-Each step is committed on its own, and its feed is written from the committed state, so a stop at
-any point loses at most one step's work and counts nothing twice.
+A step is fitted, regrouped, identified and published. Each of these phases reads only committed
+tables and commits its own, so a stop at any point counts nothing twice and loses only the phases
+under way. With a backlog, the phases work on consecutive steps at the same time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,7 +34,7 @@ from topictide.operators.nearest import centroids_of
 from topictide.operators.regrouping import PLACEMENT_SCHEMA, regroup_documents
 from topictide.operators.registry import ENTRY_SCHEMA, MEMBER_SCHEMA, Registry
 from topictide.operators.validity import is_ok, rejected
-from topictide.session import releasing_stages, run_together, write_table
+from topictide.session import releasing_stages, run_in_line, write_table
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.commits import (
     append_batch,
@@ -53,11 +54,12 @@ _UPDATE_SCHEMA = (
     "step bigint, cluster_id string, updates bigint, heading string, n_documents bigint, "
     "uuid string, first_seq bigint, text string"
 )
-_STATE_SCHEMAS = {
-    "summaries": f"{SUMMARY_SCHEMA}, moved boolean",
-    "assignments": PLACEMENT_SCHEMA,
-    "registry": f"{ENTRY_SCHEMA}, label bigint, emitted boolean",
-    "members": MEMBER_SCHEMA,
+# Each state table's place for a step, and its schema.
+_STATE_TABLES = {
+    "summaries": ("summaries/through={}", f"{SUMMARY_SCHEMA}, moved boolean"),
+    "assignments": ("assignments/through={}", PLACEMENT_SCHEMA),
+    "clusters": ("registry/through={}/clusters", f"{ENTRY_SCHEMA}, label bigint, emitted boolean"),
+    "members": ("registry/through={}/members", MEMBER_SCHEMA),
 }
 
 
@@ -100,23 +102,23 @@ class CorpusClustering:
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch, and take the steps that it completes."""
         self._land(batch, batch_id)
-        due = self._pending_steps()
+        due = self._landed_steps()
         self._take_steps(due[:-1] if self.daily else due)
 
     def finish(self) -> None:
         """Take all steps that have arrivals, without waiting for their days to end."""
-        self._take_steps(self._pending_steps())
+        self._take_steps(self._landed_steps())
 
     def steps(self) -> list[int]:
-        """The steps that have been committed, ascending."""
-        return folder_numbers(self.spark, f"{self.state}/steps/through")
+        """The steps whose state is wholly committed, ascending."""
+        return folder_numbers(self.spark, f"{self.state}/registry/through")
 
     def updates(self) -> DataFrame:
         """The feed as it stands."""
         return read_feed(self.spark, self.sink.target)
 
     def state_table(self, name: str) -> DataFrame:
-        """The last step's rows of `summaries`, `assignments` or `registry`."""
+        """The last step's rows of `summaries`, `assignments` or `clusters`."""
         return self._stored(name, self.steps()[-1:])
 
     def documents(self) -> DataFrame:
@@ -129,28 +131,27 @@ class CorpusClustering:
         return landed.where("usable")
 
     def _stored(self, name: str, steps: Sequence[int]) -> DataFrame:
+        place, schema = _STATE_TABLES[name]
         if not steps:
-            return empty_table(self.spark, _STATE_SCHEMAS[name])
-        folders = [f"{self.state}/steps/through={step}/{name}" for step in steps]
-        return self.spark.read.schema(_STATE_SCHEMAS[name]).parquet(*folders)
+            return empty_table(self.spark, schema)
+        folders = [f"{self.state}/{place.format(step)}" for step in steps]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _members(self, step: Sequence[int], *content: str) -> DataFrame:
         """The documents of a step, if one is given, with their cluster and `content` columns."""
-        clusters = self._stored("registry", step).withColumnRenamed("size", "n_documents")
+        clusters = self._stored("clusters", step).withColumnRenamed("size", "n_documents")
         versions = self._arrivals().select("uuid", F.col("seq").alias("last_seq"), *content)
         placed = self._stored("assignments", step).drop("distance", "horizon")
         return placed.join(clusters.drop("stored"), "label").join(versions, ["uuid", "last_seq"])
 
-    def _pending_steps(self) -> list[int]:
-        done = self.steps()
-        landed = folder_numbers(self.spark, f"{self.state}/documents/batch=*/usable=true/step")
-        return [step for step in landed if not done or step > done[-1]]
+    def _landed_steps(self) -> list[int]:
+        return folder_numbers(self.spark, f"{self.state}/documents/batch=*/usable=true/step")
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         day = F.coalesce(utc_day_number(F.col("received_at")), F.lit(0))
         step = day if self.daily else F.lit(batch_id)
-        if done := self.steps():
-            step = F.greatest(step, F.lit(done[-1] + 1))
+        if fitted := folder_numbers(self.spark, f"{self.state}/summaries/through"):
+            step = F.greatest(step, F.lit(fitted[-1] + 1))
         # One write takes both kinds of row, so the encoder runs once and nothing is cached.
         record = F.when(~is_ok(), F.struct(*rejected(batch).columns))
         marked = batch.withColumns({"record": record, "usable": is_ok(), "step": step})
@@ -162,52 +163,50 @@ class CorpusClustering:
         append_batch(quarantine, f"{self.sink.target}/quarantine", batch_id)
 
     def _take_steps(self, steps: Sequence[int]) -> None:
-        """Commit step after step. The feed of each is written while the next is under way."""
-        done = self.steps()
-        for step in steps:
-            folder, write = f"{self.state}/steps/through={step}", partial(self._advance, done, step)
-            commit = partial(commit_folder, self.spark, folder, write)
-            run_together(self.spark, partial(self._publish, done), commit)
-            done = [*done, step]
-        self._publish(done)
-
-    @releasing_stages()
-    def _advance(self, done: Sequence[int], step: int, folder: str) -> None:
-        """Fit a step's arrivals, regroup all documents, and identify the clusters."""
-        arrivals = self._arrivals().where(F.col("step") <= step)
-        arrivals = arrivals.withColumn("is_new", F.col("step") == step)
-        prior = self._stored("summaries", done[-1:]) if done else None
-        before = self._stored("assignments", done[-1:])
-        fit = fit_global(as_summaries(arrivals.where("is_new")), self.rule, prior, self.layout)
+        """Complete those of `steps`, which start with the very first, that the feed still lacks."""
+
+        def commit(table: str, write: Callable[[Sequence[int], int, str], None], at: int) -> None:
+            folder = f"{self.state}/{table}/through={steps[at]}"
+            with releasing_stages():
+                commit_folder(self.spark, folder, partial(write, steps[:at], steps[at]))
 
-        def identify() -> None:
-            placed = regroup_documents(arrivals, before, fit.changes, self.rule.tie)
-            self._identify(write_table(placed, f"{folder}/assignments"), done, step, folder)
+        writers = {"summaries": self._fit, "assignments": self._regroup, "registry": self._identify}
+        phases = [partial(commit, *writer) for writer in writers.items()]
+        published = folder_numbers(self.spark, f"{self.sink.target}/updates/through")
+        due = [at for at, step in enumerate(steps) if not published or step > published[-1]]
+        run_in_line(self.spark, [*phases, lambda at: self._publish(steps[at])], due)
 
-        store_model = partial(fit.changes.write.parquet, f"{folder}/summaries")
-        run_together(self.spark, identify, store_model)
+    def _fit(self, done: Sequence[int], step: int, folder: str) -> None:
+        new = as_summaries(self._arrivals().where(F.col("step") == step))
+        prior = self._stored("summaries", done[-1:]) if done else None
+        fit_global(new, self.rule, prior, self.layout).changes.write.parquet(folder)
+
+    def _regroup(self, done: Sequence[int], step: int, folder: str) -> None:
+        arrivals = self._arrivals().where(F.col("step") <= step)
+        arrivals = arrivals.withColumn("is_new", F.col("step") == step)
+        before, model = self._stored("assignments", done[-1:]), self._stored("summaries", [step])
+        regroup_documents(arrivals, before, model, self.rule.tie).write.parquet(folder)
 
-    def _identify(self, placed: DataFrame, done: Sequence[int], step: int, folder: str) -> None:
+    def _identify(self, done: Sequence[int], step: int, folder: str) -> None:
         """Write the step's live clusters, and only what it adds to the remembered sets."""
         # An entry changes only when it is announced, which raises its counter.
-        announced = self._stored("registry", done).where("emitted").drop("label", "emitted")
+        announced = self._stored("clusters", done).where("emitted").drop("label", "emitted")
         entries = latest_rows(announced, ["cluster_id"], "updates")
         registry = Registry([], entries, self._stored("members", done))
-        before, named = (self._stored(name, done[-1:]) for name in ("assignments", "registry"))
+        before, named = (self._stored(name, done[-1:]) for name in ("assignments", "clusters"))
+        placed = self._stored("assignments", [step])
         labels = tracking.with_previous_ids(placed, before.join(named, "label"), [])
 
         matches = tracking.count_updates(tracking.match_previous_clusters(labels, registry))
         clusters = tracking.stabilize_cluster_ids(matches, [], F.lit(step))
         clusters = clusters.withColumnRenamed("n_documents", "size").select(*named.columns)
-        clusters = write_table(clusters, f"{folder}/registry")
+        clusters = write_table(clusters, f"{folder}/clusters")
         member = registry.members.columns
         listed = placed.join(clusters.where("emitted"), "label").select(*member)
         listed.join(registry.members, member, "left_anti").write.parquet(f"{folder}/members")
 
-    def _publish(self, done: Sequence[int]) -> None:
-        """Append the changed clusters of those committed steps that the feed still lacks."""
-        prefix = f"{self.sink.target}/updates/through"
-        for step in sorted(set(done).difference(folder_numbers(self.spark, prefix))):
-            members = self._members([step], "text").withColumn("step", F.lit(step).cast("bigint"))
-            announced = tracking.format_updates(members.where("emitted"))
-            commit_table(announced.drop("last_seq", "label", "emitted"), f"{prefix}={step}")
+    def _publish(self, step: int) -> None:
+        members = self._members([step], "text").withColumn("step", F.lit(step).cast("bigint"))
+        announced = tracking.format_updates(members.where("emitted"))
+        folder = f"{self.sink.target}/updates/through={step}"
+        commit_table(announced.drop("last_seq", "label", "emitted"), folder)
