@@ -43,7 +43,8 @@ def shared_entries(
     """
     spark = texts.sparkSession
     use_small_batches(spark)
-    buckets = max(math.ceil(expected / _BUCKET_ENTRIES), 8 * shuffle_partitions(spark))
+    # Every task sends every bucket a parcel, so there are no more buckets than balance needs.
+    buckets = max(math.ceil(expected / _BUCKET_ENTRIES), 2 * shuffle_partitions(spark))
     entry = StructType.fromDDL(f"bucket int, {schema}")
     lists = [StructField(field.name, ArrayType(field.dataType)) for field in entry]
 
