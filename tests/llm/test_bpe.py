@@ -41,7 +41,7 @@ def coders(request):
 @given(text=st.one_of(st.text(), st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_any_text_is_coded_as_the_library_codes_it(coders, text):
     encoder, decoder, library = coders
-    ids = encoder.encode(pa.array([text.encode()]))
+    ids = encoder.encode(pa.array([text]))
     expected = library.encode(text, add_special_tokens=False).ids
     assert ids.to_pylist() == [expected]
     assert decoder.decode(ids) == [library.decode(expected, skip_special_tokens=False)]
@@ -49,10 +49,12 @@ def test_any_text_is_coded_as_the_library_codes_it(coders, text):
 
 def test_runs_of_one_symbol_merge_from_the_left_even_with_a_tiny_memory(coders, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED", 8)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 5000)
     encoder, _, library = coders
     texts = [symbol * length for symbol in "a!.-=o" for length in range(70)]
     expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == expected
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_odd_and_repeated_rows(spark):
@@ -72,7 +74,8 @@ def test_a_byte_level_tokenizer_restores_the_text(spark):
 
 
 def test_decoding_skips_null_and_unknown_ids(spark):
-    lists = table(spark, [(None,), ([],), ([320, None, -1, 10**6],)], token_ids=pa.list_(pa.int32()))
+    rows = [(None,), ([],), ([320, None, -1, 10**6],)]
+    lists = table(spark, rows, token_ids=pa.list_(pa.int32()))
     assert_same(bpe.decode(lists).select("decoded"), [("",), ("",), ("a</w>",)])
 
 

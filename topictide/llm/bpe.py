@@ -13,15 +13,16 @@ import json
 import math
 import os
 import re
-from array import array
-from collections.abc import Callable, Hashable
+import string
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from itertools import chain
 from pathlib import Path
+from unicodedata import is_normalized
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,11 +32,13 @@ from topictide.llm.tasks import PerWorker, batch_function
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_REMEMBERED = 340_000
+_REMEMBERED = 250_000
+_REMEMBERED_BYTES = 16 * 1024 * 1024
 # A prime above every token id, by which a pair of ids becomes one well-spread dictionary key.
 _ID_RANGE = 12_345_701
 # Byte-level symbols lie below this code point; adding it marks the last symbol of a word.
 _WORD_END = 0x200
+_BEFORE_SPACE = re.compile("(?<=[!-~])(?= )")
 
 
 def encode(documents: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
@@ -46,16 +49,20 @@ def encode(documents: DataFrame, tokenizer: str | None = None, text_col: str = "
     ids, and none is added. Null and empty texts have no tokens, bytes that are not UTF-8 count as
     U+FFFD, and repeated rows are encoded alike.
     """
-    spark = documents.sparkSession
-    encoder = PerWorker(spark, Encoder, read_tokenizer(tokenizer))
-    ids_of = batch_function(spark, lambda texts: encoder.get().encode(texts), "array<int>")
     return with_outputs(
         documents,
-        ids_of(text_of(text_col).cast("binary")),
+        token_ids(documents.sparkSession, text_col, tokenizer),
         lambda ids: {"token_ids": ids, "n_tokens": F.size(ids).cast("long")},
     )
 
 
+def token_ids(spark: SparkSession, text_col: str = "text", tokenizer: str | None = None) -> Column:
+    """Like `encode`, as a column expression."""
+    encoder = PerWorker(spark, Encoder, read_tokenizer(tokenizer))
+    ids_of = batch_function(spark, lambda texts: encoder.get().encode(texts), "array<int>")
+    return ids_of(F.make_valid_utf8(text_of(text_col)))
+
+
 def decode(rows: DataFrame, tokenizer: str | None = None, ids_col: str = "token_ids") -> DataFrame:
     """Add the text `decoded` from each list of ids, special tokens included.
 
@@ -83,21 +90,68 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class _Memo(dict):
-    """Remembers results. When full it forgets the newer half, as common keys turn up early."""
+    """Remembers the results of a function, and starts afresh when it is full."""
 
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
 
     def __missing__(self, key: Hashable):
         if len(self) >= _REMEMBERED:
-            for _ in range(_REMEMBERED // 2):
-                self.popitem()
+            self.clear()
         value = self[key] = self._compute(key)
         return value
 
 
+class _BatchMemo:
+    """Maps strings to lists of ids, computing only the distinct new ones, in sorted order.
+
+    Results are kept in Arrow arrays, which take far less memory than a dict. When those are full
+    the newer half is forgotten, since common strings turn up early.
+    """
+
+    def __init__(self, compute: Callable[[np.ndarray], pa.ListArray]) -> None:
+        self._compute = compute
+        self._keys, self._ids = pa.array([], pa.string()), _lists([], pa.int32())
+
+    def __call__(self, keys: pa.StringArray) -> pa.ListArray:
+        while self._keys.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            half = len(self._keys) // 2
+            self._keys, self._ids = self._keys[:half], self._ids[:half]
+        coded = keys.dictionary_encode()
+        found = pc.index_in(self._keys, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(coded.dictionary.take(new)).to_numpy()]
+        places[new], unknown = len(self._keys) + np.arange(len(new)), coded.dictionary.take(new)
+        self._ids = pa.concat_arrays([self._ids, self._compute(np.asarray(unknown))])
+        self._keys = pa.concat_arrays([self._keys, unknown])
+        return self._ids.take(places).take(coded.indices)
+
+
+class SuffixAutomaton:
+    """Tells, symbol by symbol, which tokens end the text read so far.
+
+    A state is the longest suffix of that text with which some token begins. `moves` maps a state
+    followed by a symbol to the next state and its (token, length) matches, longest first.
+    """
+
+    def __init__(self, tokens: Mapping[str, int]) -> None:
+        """`tokens` maps spellings to ids. Moves are worked out when they are first taken."""
+        self._matches = {symbols: (token, len(symbols)) for symbols, token in tokens.items()}
+        self._states = {symbols[:end] for symbols in tokens for end in range(len(symbols) + 1)}
+        self.moves = _Memo(self._move)
+
+    def _move(self, read: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        shorter = self.moves[read[1:]] if read else ("", ())
+        if read not in self._states:
+            return shorter
+        return read, (self._matches[read], *shorter[1]) if read in self._matches else shorter[1]
+
+
 class PrefixCoder:
-    """Encodes single words, given as byte-level symbols."""
+    """Encodes words, given as byte-level symbols."""
 
     def __init__(self, model: dict) -> None:
         """Index the `model` section of a tokenizer file."""
@@ -116,11 +170,7 @@ class PrefixCoder:
         for token, (rank, left, right) in self._origins.items():
             if left in reachable and right in reachable and self._stay_apart(left, right, rank):
                 reachable.add(token)
-        self._lengths = [len(spellings.get(token, "")) for token in range(max(spellings) + 1)]
-        self._endings = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token in reachable:
-            self._endings.add_word(spellings[token], token)
-        self._endings.make_automaton()
+        self._automaton = SuffixAutomaton({spellings[token]: token for token in reachable})
         self._compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, _ID_RANGE)))
 
     def _symbols(self, spelled: str) -> str:
@@ -142,61 +192,118 @@ class PrefixCoder:
                 return True
         return False
 
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word, in time proportional to its length."""
-        last, lengths, compatible = [None] * len(word), self._lengths, self._compatible
-        for end, token in self._endings.iter(_mark_end(word) if self._suffix else word):
-            if last[end] is None:
-                before = end - lengths[token]
-                if before < 0 or compatible[last[before] * _ID_RANGE + token]:
-                    last[end] = token
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= lengths[last[end]]
-        return ids[::-1]
+    def encode(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each word. A prefix shared with the word before is not solved again."""
+        moves, compatible = self._automaton.moves, self._compatible
+        # For each prefix: its last token, the length of what precedes that, and its state.
+        solved, previous = [(None, 0, "")], ""
+        for word in map(_mark_end, words) if self._suffix else words:
+            end = min(len(previous), len(word))
+            while not word.startswith(previous[:end]):
+                end -= 1
+            del solved[end + 1 :]
+            state, previous = solved[end][2], word
+            for symbol in word[end:]:
+                end += 1
+                state, matches = moves[state + symbol]
+                for token, length in matches:
+                    if length == end or compatible[solved[end - length][0] * _ID_RANGE + token]:
+                        solved.append((token, end - length, state))
+                        break
+            ids = []
+            while end:
+                token, end, _ = solved[end]
+                ids.append(token)
+            yield ids[::-1]
 
 
 def _mark_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END)
 
 
+class WordSplitter:
+    """Applies a tokenizer file's normalizer and word pattern, with their own Unicode tables."""
+
+    def __init__(self, spec: dict) -> None:
+        """Load the rules of a tokenizer file, without its model."""
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        rules = Tokenizer.from_str(json.dumps(spec | no_model))
+        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
+        self._pieces = rules.pre_tokenizer.pre_tokenize_str
+        self._letters, self._endings = _Memo(self._letter), _Memo(self._by_rules)
+
+    def _by_rules(self, text: str) -> list[str]:
+        return [word for word, _ in self._pieces(self._normalize(text))]
+
+    def _letter(self, point: int) -> str:
+        """The symbols of a letter that stays inside its word; for anything else, a space."""
+        match self._by_rules(f"a{chr(point)}a."):
+            case [word, "."] if chr(point).isalpha() and word[0] == word[-1] == "a":
+                return word[1:-1]
+        return " "
+
+    def chunks(self, texts: pa.StringArray) -> pa.ListArray:
+        """Cut texts at spaces that no word crosses."""
+        if self._by_rules(string.whitespace):
+            return pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.string()))
+        return pc.ascii_split_whitespace(texts)
+
+    def words(self, chunk: str) -> list[str]:
+        """The words of a chunk. Most are letters and a little punctuation, which is looked up."""
+        letters = chunk.rstrip(string.punctuation)
+        word, ending = letters.translate(self._letters), chunk[len(letters) :]
+        if word and " " not in word and len(ending) < 8 and is_normalized("NFKC", letters):
+            return [word, *self._endings[ending]]
+        return self._by_rules(chunk)
+
+
 class Encoder:
-    """Cuts texts at spaces, which no token crosses, and remembers the ids of each chunk."""
+    """Cuts texts into chunks and those into words, and remembers the ids of both."""
 
     def __init__(self, content: str) -> None:
         """Prepare from the content of a tokenizer file."""
         spec = json.loads(content)
-        coder = PrefixCoder(spec["model"])
-        self._word_ids = _Memo(lambda word: array("i", coder.encode(word)).tobytes())
-        self._chunk_ids = _Memo(self._encode_chunk)
-        # Only the file's normalizer and word splitter are loaded, for their Unicode tables.
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        rules = Tokenizer.from_str(json.dumps(spec | no_model))
-        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self._words = rules.pre_tokenizer.pre_tokenize_str
-        keeps_spaces = bool(self._words(" \t\n\v\f\r"))
-        self._chunks = re.compile(rb"(?<=[!-~])(?= )").split if keeps_spaces else bytes.split
+        self._coder, self._splitter = PrefixCoder(spec["model"]), WordSplitter(spec)
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         choices = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({choices or '(?!)'})").split
+        self._chunk_ids = _BatchMemo(self._encode_chunks)
+        self._word_ids = _BatchMemo(self._encode_words)
+
+    def _words(self, chunk: str) -> list[str]:
+        """A special token is marked by a leading space, which is no symbol and sorts first."""
+        first, *others = self._around_special(chunk)
+        words = self._splitter.words(first)
+        for part in others:
+            words += [f" {part}"] if part in self._special else self._splitter.words(part)
+        return words
+
+    def _encode_words(self, ordered: np.ndarray) -> pa.ListArray:
+        special, plain = np.split(ordered, [ordered.searchsorted("!")])
+        special_ids = ([self._special[word[1:]]] for word in special)
+        return _lists(chain(special_ids, self._coder.encode(plain)), pa.int32())
+
+    def _encode_chunks(self, chunks: np.ndarray) -> pa.ListArray:
+        words = _lists(map(self._words, chunks), pa.string())
+        return _joined(self._word_ids(words.flatten()), words)
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text."""
+        chunks = self._splitter.chunks(texts)
+        return _joined(self._chunk_ids(chunks.flatten()), chunks)
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for part in self._around_special(chunk.decode(errors="replace")):
-            if part in self._special:
-                ids.append(self._special[part])
-            else:
-                for word, _ in self._words(self._normalize(part)):
-                    ids.frombytes(self._word_ids[word])
-        return ids.tobytes()
 
-    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
-        """The ids of each text."""
-        ids_of = self._chunk_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._chunks(text))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return cut_into_lists(pa.array(ids), [len(part) // ids.itemsize for part in packed])
+def _lists(lists: Iterable[list], kind: pa.DataType) -> pa.ListArray:
+    values, lengths = [], []
+    for each in lists:
+        values += each
+        lengths.append(len(each))
+    return cut_into_lists(pa.array(values, kind), lengths)
+
+
+def _joined(lists: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
+    """Concatenate the lists that stand for the items of each group."""
+    return pa.ListArray.from_arrays(lists.offsets.take(groups.offsets), lists.values)
 
 
 class Decoder:

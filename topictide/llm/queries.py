@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from topictide.llm.licenses import scan_licenses
 from topictide.llm.lines import dedup_lines
 from topictide.llm.ngram_join import PartEnum, jaccard_components
 from topictide.llm.substrings import remove_repeated_passages
-from topictide.llm.tasks import batch_function
+from topictide.llm.tasks import PerWorker, batch_function
 from topictide.llm.toxicity import fit_toxicity_model, score_toxicity
 from topictide.sources.tables import table_path
 
@@ -34,17 +34,20 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    decoder = PerWorker(spark, bpe.Decoder, bpe.read_tokenizer())
 
-    def digests(lists: pa.ListArray) -> list[str]:
-        return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
+    def describe(lists: pa.ListArray) -> list[tuple[int, str, str]]:
+        arrays = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return [
+            (len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+            for ids, text in zip(arrays, decoder.get().decode(lists))
+        ]
 
-    decoded = bpe.decode(bpe.encode(read(spark, folder, "documents").select("doc_id", "text")))
-    return decoded.select(
-        "doc_id",
-        "n_tokens",
-        batch_function(spark, digests, "string")(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    # Nested in this way, encoding and decoding share one Python process and the ids never leave it.
+    fields = "struct<n_tokens:bigint, ids_sha256:string, decoded_sha256:string>"
+    report = batch_function(spark, describe, fields)(bpe.token_ids(spark))
+    reported = read(spark, folder, "documents").select("doc_id", report.alias("report"))
+    return reported.select("doc_id", "report.*")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +89,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words, and a digest of the rest."""
     cut = remove_repeated_passages(read(spark, folder, "documents"), window=35)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    kept = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", kept)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

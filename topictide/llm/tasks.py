@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -33,7 +33,10 @@ def batch_function(
     expected = to_arrow_type(declared)
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.array(compute(values), expected)
+        results = pa.array(compute(values), expected)
+        # Arrow would otherwise keep the peak of every batch for the life of the worker.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(run, declared).asNondeterministic()
 
