@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topictide.functions.scalars import computed_once
 from topictide.llm.columns import digest_of, text_of, with_lookup, with_outputs
 from topictide.llm.hashing import code_points, scramble, sorted_distinct, window_hashes
 from topictide.llm.shuffles import settle
@@ -105,7 +106,7 @@ def dedup_lines(
         }
 
     marked = with_lookup(documents, document, settle(_later_lines(places, groups)), removed)
-    return with_outputs(marked, F.split(text, "\n"), rewritten)
+    return with_outputs(marked, computed_once(F.split(text, "\n")), rewritten)
 
 
 def _later_lines(places: DataFrame, groups: DataFrame) -> DataFrame:
