@@ -25,7 +25,6 @@ from topictide.llm.shuffles import shuffle_partitions
 from topictide.llm.tasks import gathered, text_slices, use_small_batches
 from topictide.operators.groups import Columns, apply_to_groups
 
-_SLICE_BYTES = 96 * 1024
 _CHUNK_ENTRIES = 500_000
 _BUCKET_ENTRIES = 500_000
 _SPREAD_ENTRIES = 2_000
@@ -51,7 +50,7 @@ def shared_entries(
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = batch.take(run_starts(batch["handle"].to_numpy()))
-            for rows in text_slices(distinct["text"], _SLICE_BYTES, overhead=8):
+            for rows in text_slices(distinct["text"]):
                 found = entries_of(distinct[rows])
                 yield pa.record_batch({**found, "bucket": found["bucket"] % buckets})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 # The increment and multipliers of SplitMix64.
@@ -22,14 +24,31 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every `size` consecutive values, of which there must be that many."""
-    count = len(values) - size + 1
-    hashes = values[:count].astype(np.uint64)
+def window_hashes(
+    values: np.ndarray, lengths: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every `size` consecutive values of texts that lie end to end, and count each text's."""
+    counts, starts = np.maximum(lengths - size + 1, 0), max(len(values) - size + 1, 0)
+    values = values.astype(np.uint64, copy=False)
+    hashes = values[:starts].copy()
     for offset in range(1, size):
         hashes *= _GOLDEN_GAMMA
-        hashes += values[offset : offset + count]
-    return scramble(hashes)
+        hashes += values[offset : offset + starts]
+    inside = np.tile([True, False], len(counts)).repeat(np.c_[counts, lengths - counts].ravel())
+    return scramble(hashes[inside[:starts]]), counts
+
+
+def as_sets(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Cut the result of `window_hashes` into the distinct hashes of each text."""
+    bounds = np.append(0, np.cumsum(counts))
+    for start, end in pairwise(bounds.tolist()):
+        hashes[start:end].sort()
+    is_new = np.ones(len(hashes) + 1, bool)
+    is_new[1:-1] = hashes[1:] != hashes[:-1]
+    is_new[bounds] = True
+    places = np.flatnonzero(is_new[:-1])
+    distinct = hashes[places]
+    return [distinct[start:end] for start, end in pairwise(places.searchsorted(bounds).tolist())]
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import whitespace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,20 +17,24 @@ from pyspark.sql import functions as F
 
 from topictide.functions.scalars import computed_once
 from topictide.llm.columns import digest_of, text_of, with_lookup, with_outputs
-from topictide.llm.hashing import code_points, scramble, sorted_distinct, window_hashes
+from topictide.llm.hashing import as_sets, code_points, scramble, window_hashes
 from topictide.llm.shuffles import settle
 from topictide.llm.similar_sets import TILE_BYTES, similar_groups
-from topictide.llm.union_find import with_group
 from topictide.operators.groups import join_on
 
+_EMPTY = np.uint32(2**32 - 1)
+
 
 @dataclass(frozen=True)
 class MinHash:
     """Sets of `size`-character shingles, linked at a Jaccard similarity of `percent` or more.
 
     A shorter line is its own one shingle. Two lines of similarity s share one of the `bands` of
-    `rows` minima with probability 1 - (1 - s^rows)^bands. With the defaults that is 99.93% at 0.8,
-    99.999% at 0.85 and 0.15% at 0.2.
+    `rows` minima with a probability of about 1 - (1 - s^rows)^bands. With the defaults that is
+    99.9% at 0.8, 99.999% at 0.85 and 0.15% at 0.2.
+
+    One permutation serves a row of all bands: its range is cut into a bin for each band, and an
+    empty bin borrows from another (Shrivastava, Optimal Densification for Minwise Hashing, 2017).
     """
 
     size: int = 5
@@ -41,31 +46,40 @@ class MinHash:
         if min(self.size, self.bands, self.rows) < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"sizes must be positive and percent from 1 to 100: {self}")
 
-    def _padded(self, line: bytes) -> str:
-        return line.decode(errors="replace").ljust(self.size, "\n")
+    def _hashes(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        lines = [text.decode(errors="replace").ljust(self.size, "\n") for text in texts]
+        lengths = np.array([len(line) for line in lines])
+        return window_hashes(code_points("".join(lines)), lengths, self.size)
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The set of a line, as 64-bit hashes."""
-        return sorted_distinct(window_hashes(code_points(self._padded(text)), self.size))
+    def shingles(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The set of each line, as 64-bit hashes."""
+        return as_sets(*self._hashes(texts))
 
     def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each band of each line in turn, and the position of its line."""
-        lines = [self._padded(text) for text in texts]
-        lengths = np.array([len(line) for line in lines])
-        hashes = window_hashes(code_points("".join(lines)), self.size).astype(np.uint32)
-        across_lines = np.cumsum(lengths)[:-1, None] - np.arange(1, self.size)
-        hashes, counts = np.delete(hashes, across_lines), lengths - self.size + 1
-        starts = np.cumsum(counts) - counts
-
+        hashes, counts = self._hashes(texts)
+        hashes, lines = hashes.astype(np.uint32), np.arange(len(texts))
+        first_bins = np.repeat(lines * self.bands, counts)
+        minima = np.full((self.rows, len(texts) * self.bands), _EMPTY)
         # Multiplying by an odd number permutes the 32-bit hashes.
-        factors = scramble(np.arange(self.rows * self.bands)).astype(np.uint32) | 1
-        minima, permuted = np.empty((len(factors), len(lines)), np.uint32), np.empty_like(hashes)
-        for factor, lowest in zip(factors, minima):
-            np.minimum.reduceat(np.multiply(hashes, factor, out=permuted), starts, out=lowest)
-        signatures = scramble(np.arange(self.bands))[:, None]
-        for row in minima.reshape(self.rows, self.bands, -1):
+        for row, factor in zip(minima, scramble(np.arange(self.rows)).astype(np.uint32) | 1):
+            permuted = hashes * factor
+            np.minimum.at(row, first_bins + ((permuted >> 16) * self.bands >> 16), permuted)
+
+        signatures = np.tile(scramble(np.arange(self.bands)), len(texts))
+        for row in self._densified(minima.ravel()).reshape(minima.shape):
             signatures = scramble(signatures + row)
-        return signatures.T.ravel(), np.repeat(np.arange(len(lines)), self.bands)
+        return signatures, lines.repeat(self.bands)
+
+    def _densified(self, minima: np.ndarray) -> np.ndarray:
+        """Fill each empty bin from the first full one in a fixed random order of its own."""
+        bins = np.arange(self.bands)
+        orders = scramble(bins[:, None] * self.bands + bins).argsort(axis=0)
+        filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY)
+        for steps in orders - bins:
+            filled[empty] = borrowed = minima[empty + steps[empty % self.bands]]
+            empty = empty[borrowed == _EMPTY]
+        return filled
 
 
 def dedup_lines(
@@ -89,7 +103,7 @@ def dedup_lines(
     lines = (
         documents.select(document.alias("key"), F.split(text, "\n").alias("lines"))
         .select("key", F.posexplode_outer("lines").alias("line", "text"))
-        .where(F.col("text").rlike(r"\S"))
+        .where(F.ltrim("text", F.lit(whitespace)) != "")
     )
     places = settle(lines.select("key", "line", digest_of("text").alias("digest")))
     groups = similar_groups(lines, scheme, places.count() * scheme.bands, tile_bytes)
@@ -112,9 +126,10 @@ def dedup_lines(
 def _later_lines(places: DataFrame, groups: DataFrame) -> DataFrame:
     """For each document `key`, its `lines` that are not the first of their group."""
     repeated = places.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    linked = groups.select(F.explode(F.array("node", "other")).alias("digest")).distinct()
-    contested = places.join(repeated.union(linked), "digest", "left_semi")
-    contested = settle(with_group(contested, groups, "digest"))
+    linked = groups.select(F.explode(F.array("node", "other")), "other")
+    named = repeated.withColumn("group", F.col("digest")).union(linked)
+    named = named.groupBy("digest").agg(F.min("group").alias("group"))
+    contested = settle(join_on(places, named, ["digest"]).drop("digest"))
     place = F.struct("key", "line")
     firsts = contested.groupBy("group").agg(F.min(place).alias("first"))
     later = join_on(contested, firsts, ["group"]).where(place != F.col("first"))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from topictide.llm.columns import digest_of, text_of, unused_name, with_lookup
-from topictide.llm.hashing import scramble, sorted_distinct, window_hashes
+from topictide.llm.hashing import as_sets, scramble, window_hashes
 from topictide.llm.shuffles import settle
-from topictide.llm.similar_sets import TILE_BYTES, similar_groups
+from topictide.llm.similar_sets import TILE_BYTES, shingle_sets, similar_groups
 from topictide.llm.tasks import batch_function
 from topictide.llm.union_find import with_group
 from topictide.operators.groups import join_on
@@ -50,16 +50,20 @@ class PartEnum:
         if self.size < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"size must be positive and percent from 1 to 100: {self}")
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The set of a text, as 64-bit hashes."""
-        words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-        if len(words) == 0:
-            return words
-        return sorted_distinct(window_hashes(words, min(self.size, len(words))))
+    def shingles(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The set of each text, as 64-bit hashes."""
+        words, lengths = [], []
+        for text in texts:
+            if own := text.lower().split():
+                own += [b""] * (self.size - len(own))
+            words += own
+            lengths.append(len(own))
+        hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        return as_sets(*window_hashes(hashed, np.array(lengths), self.size))
 
     def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of some texts, and for each the position of its text."""
-        return self.sign([self.shingles(text) for text in texts])
+        return self.sign(self.shingles(texts))
 
     def sign(self, sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Sign each set in its own band of sizes and, if its partners can lie there, the next."""
@@ -126,7 +130,7 @@ def jaccard_components(
     """
 
     def set_sizes(texts: pa.BinaryArray) -> list[int]:
-        return [len(scheme.shingles(text)) for text in texts.to_pylist()]
+        return [len(own) for own in shingle_sets(texts, scheme)]
 
     sizes = batch_function(documents.sparkSession, set_sizes, "bigint")
     return with_lookup(

@@ -30,6 +30,7 @@ from topictide.kernels.linking import unite
 from topictide.llm.collisions import shared_entries, split_hashes
 from topictide.llm.columns import digest_of
 from topictide.llm.shuffles import having_key, settle
+from topictide.llm.tasks import text_slices
 from topictide.llm.union_find import connected_groups, with_group
 from topictide.operators.groups import Columns, join_on
 
@@ -49,8 +50,8 @@ class Scheme(Protocol):
 
     percent: int
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The set of a text: a 64-bit hash of each distinct shingle."""
+    def shingles(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The set of each text: a 64-bit hash of each distinct shingle."""
 
     def signatures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit signatures of some texts, and for each the position of its text."""
@@ -92,6 +93,12 @@ def similar_groups(
     return connected_groups(settle(links_in(across).unionByName(groups)))
 
 
+def shingle_sets(texts: pa.BinaryArray, scheme: Scheme) -> Iterator[np.ndarray]:
+    """The set of each text of a batch, worked out a few texts at a time."""
+    for rows in text_slices(texts):
+        yield from scheme.shingles(texts[rows].to_pylist())
+
+
 def _neighbourhoods(texts: DataFrame, scheme: Scheme, signatures: float) -> DataFrame:
     """Rows (pivot, handle, reach), where `reach` counts the signatures that a text has matched."""
 
@@ -146,7 +153,8 @@ def _hopeful(members: DataFrame, bodies: DataFrame, scheme: Scheme) -> DataFrame
     schema = "pivot bigint, shingle bigint, digest binary, spare bigint"
     hopeless = (
         _in_tiles(members.withColumn("tile", _one_of("tiles")), bodies, scheme, holders, schema)
-        .withColumn("tiles", F.count("*").over(Window.partitionBy("pivot", "shingle")))
+        .groupBy("pivot", "shingle")
+        .agg(F.count("*").alias("tiles"), *(F.first(n).alias(n) for n in ("digest", "spare")))
         .where(F.col("tiles") == 1)
         .groupBy("pivot", "digest", "spare")
         .count()
@@ -175,11 +183,15 @@ def _in_tiles(
     """Fetch the texts of rows (pivot, tile, digest), and give `work` each tile in digest order."""
     expected = to_arrow_schema(StructType.fromDDL(schema))
 
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            named = [np.asarray(batch[name]).tolist() for name in ("pivot", "tile", "digest")]
+            yield from zip(*named, shingle_sets(batch["text"], scheme))
+
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (pivot, _), tile in groupby(rows, itemgetter(0, 1)):
-            _, _, digests, texts = zip(*tile)
-            if columns := work(pivot, digests, [scheme.shingles(text) for text in texts]):
+        for (pivot, _), tile in groupby(members(batches), itemgetter(0, 1)):
+            _, _, digests, sets = zip(*tile)
+            if columns := work(pivot, digests, sets):
                 yield pa.Table.from_arrays(columns, schema=expected)
 
     tiles = placed.join(bodies, "digest").select("pivot", "tile", "digest", "text")

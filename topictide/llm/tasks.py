@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES, _ROW_BYTES = 64 * 1024, 8
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -57,10 +58,11 @@ class PerWorker:
         return held["built"]
 
 
-def text_slices(texts: pa.Array, size: int, overhead: int = 0) -> Iterator[slice]:
-    """Cut whole texts into runs of about `size` bytes, counting `overhead` more for each text."""
-    weights = pc.binary_length(texts).to_numpy().astype(np.int64) + overhead
-    starts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // size, prepend=-1)).tolist()
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts whose working arrays stay in the processor's cache."""
+    weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    runs = (np.cumsum(weights) - weights) // _SLICE_BYTES
+    starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
