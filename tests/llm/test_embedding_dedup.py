@@ -54,6 +54,22 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not any(found[at]["n_links"] for at in range(2000, 3000))
 
 
+def test_a_third_of_all_vectors_may_be_near_copies(spark):
+    chance = np.random.default_rng(3)
+    matrix = chance.normal(size=(9000, 16))
+    # Most copies form a clique, and the rest a fringe that links with only some of it.
+    noise = chance.choice([0.01, 0.04], (3000, 1), p=[0.9, 0.1])
+    matrix[::3] = unit(matrix[:1]) + noise * chance.normal(size=(3000, 16))
+    matrix = np.concatenate([matrix, matrix[:30]]).astype(np.float32).astype(float)
+    copies = unit(matrix[::3])
+    expected = (copies @ copies.T >= 0.98).sum(axis=1) - 1
+    rows = vectors(spark, [(at, vector, 1) for at, vector in enumerate(matrix.tolist())])
+    found = by_id(dedup_embeddings(rows).drop("embedding"), "vec_id")
+    found = [found[at] for at in range(0, len(matrix), 3)]
+    assert [row["n_links"] for row in found] == expected.tolist()
+    assert len({row["component_id"] for row in found if row["n_links"] > 1000}) == 1
+
+
 def test_nulls_repeats_and_odd_vectors(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(at, vector, 1, 0, at, True) for at, vector in enumerate(useless * 2)]

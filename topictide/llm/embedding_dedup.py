@@ -4,6 +4,9 @@ A vector is placed in its few nearest cells, so that neighbours on two sides of
 meet, and blocked matrix products compare the vectors of a cell (Abbas et al., SemDeDup, 2023).
 Exact copies are compared once. A crowded cell is cut into blocks, and every two of them meet in a
 task that returns only counts and a spanning forest. A pair is counted in the first cell it shares.
+
+Near copies get one centroid however many they are. Those within half the threshold's angle of it
+all link with each other, so a large such *clique* is counted and never compared within itself.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ from topictide.operators.groups import Columns, apply_to_groups, join_on
 
 _CELL = ["label", "width", "cell"]
 _PRODUCT_ROWS = 128
+_NO_CLIQUE = -1
+# Keeps rounding from admitting a vector to a clique.
+_COSINE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,9 +52,12 @@ class CellIndex:
     iterations: int = 8
     block_rows: int = 4_096
 
-    def fit(self, sample: np.ndarray, total: int) -> np.ndarray:
-        """Unit centroids for `total` vectors, from a sample of unit vectors in random order."""
-        centroids = sample[: min(math.isqrt(total), self.most_cells)]
+    def fit(self, sample: np.ndarray, total: int, threshold: float) -> np.ndarray:
+        """Unit centroids for `total` vectors, from a sample of unit vectors in random order.
+
+        No two seeds link at `threshold`, or they would part a large group of near copies.
+        """
+        centroids = _unlinked(sample[: min(math.isqrt(total), self.most_cells)], threshold)
         for _ in range(self.iterations):
             sums = np.zeros_like(centroids)
             np.add.at(sums, _nearest(sample, centroids, 1).ravel(), sample)
@@ -85,7 +94,7 @@ def dedup_embeddings(
         .agg(F.min(id_col).alias("id"), F.count("*").alias("copies"))
     )
 
-    found = settle(_compare(_blocks(_with_cells(distinct, index), index), threshold))
+    found = settle(_links(_with_cells(distinct, index, threshold), index, threshold))
     links = found.where(F.col("key") != F.col("root")).select("key", "root").toDF("node", "other")
     degrees = found.groupBy("key").agg(F.sum("links").alias("links"))
     grouped = with_group(distinct.select("key", "id", "copies"), connected_groups(links), "key")
@@ -128,36 +137,83 @@ def _nearest(directions: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return nearest
 
 
-def _with_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
-    """Fit the centroids on the vectors with the lowest digests, and add each vector's `cells`."""
+def _unlinked(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The vectors that link with no earlier one."""
+    kept = np.ones(len(units), bool)
+    for start in range(0, len(units), _PRODUCT_ROWS):
+        rows = slice(start, start + _PRODUCT_ROWS)
+        kept[rows] = ~np.tril(units[rows] @ units.T >= threshold, start - 1).any(axis=1)
+    return units[kept]
+
+
+def _with_cells(distinct: DataFrame, index: CellIndex, threshold: float) -> DataFrame:
+    """Fit the centroids on the vectors with the lowest digests, and add each vector's `cells`.
+
+    Its `core` is the nearest of them if that lies within half the threshold's angle, else null.
+    """
     spark, total = distinct.sparkSession, distinct.count()
     # Thinning first keeps every task from sending a whole sample of its own.
     thinned = distinct.where(F.xxhash64("key") % max(total // index.sample_rows, 1) == 0)
     sample = thinned.orderBy("key").limit(index.sample_rows).toArrow()["vector"].combine_chunks()
     width = int(np.median(sample.value_lengths())) if len(sample) else 1
-    centroids = spark.sparkContext.broadcast(index.fit(_directions(sample, width), total))
+    centroids = index.fit(_directions(sample, width), total, threshold)
+    shared = spark.sparkContext.broadcast(centroids)
+    core_cosine = math.sqrt(max(1 + threshold, 0) / 2) + _COSINE_MARGIN
+
+    def place(vectors: pa.ListArray) -> pa.StructArray:
+        directions, centres = _directions(vectors, width), shared.value
+        cells = _nearest(directions, centres, index.probes)
+        cosines = np.column_stack([(directions * centres[probe]).sum(axis=1) for probe in cells.T])
+        # Wrapping a longer vector around changes its angles.
+        unwrapped = vectors.value_lengths().to_numpy() <= width
+        inside = unwrapped & (cosines.max(axis=1) >= core_cosine)
+        cores = pa.array(cells[np.arange(len(cells)), cosines.argmax(axis=1)], mask=~inside)
+        return pa.StructArray.from_arrays([to_lists(cells), cores], ["cells", "core"])
+
+    place_of = batch_function(spark, place, "struct<cells:array<int>, core:int>")
+    placed = distinct.withColumns({"place": place_of(F.col("vector")), "width": F.size("vector")})
+    return settle(placed.select(*distinct.columns, "width", "place.*"))
+
+
+def _links(indexed: DataFrame, index: CellIndex, threshold: float) -> DataFrame:
+    """Rows (key, links, root): some of a vector's links, and a vector that it is connected with."""
+    even_share = indexed.count() * index.probes // shuffle_partitions(indexed.sparkSession)
+    block_rows = min(index.block_rows, max(even_share, _PRODUCT_ROWS))
+    core = ["label", "width", "core"]
+    cliques = settle(
+        indexed.where(F.col("core").isNotNull())
+        .groupBy(*core)
+        .agg(F.count("*").alias("size"), F.sum("copies").alias("rows"), F.min("key").alias("root"))
+        .where(F.col("size") > block_rows)
+    )
+    marked, in_clique = join_on(indexed, cliques, core, "left"), F.col("root").isNotNull()
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    clique = F.when(in_clique, F.col("core")).otherwise(_NO_CLIQUE).alias("clique")
+    vectors = marked.select("key", "copies", "vector", "label", "width", "cells", clique)
+    compared = _compare(_blocks(vectors, block_rows), threshold)
+    return compared.unionByName(marked.where(in_clique).select("key", links, "root"))
 
-    def cells(vectors: pa.ListArray) -> pa.ListArray:
-        return to_lists(_nearest(_directions(vectors, width), centroids.value, index.probes))
 
-    cells_of = batch_function(spark, cells, "array<int>")
-    return settle(
-        distinct.withColumns({"cells": cells_of(F.col("vector")), "width": F.size("vector")})
-    )
+def _blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Send each vector to every pair (low, high) of blocks of a cell that has its `block`.
 
+    A clique has blocks of its own, which meet all blocks of the cell but each other.
+    """
 
-def _blocks(indexed: DataFrame, index: CellIndex) -> DataFrame:
-    """Send each vector to every pair (low, high) of blocks of a cell that has its `block`."""
-    even_share = indexed.count() * index.probes // shuffle_partitions(indexed.sparkSession)
-    block_rows = min(index.block_rows, max(even_share, _PRODUCT_ROWS))
-    placed = indexed.withColumn("cell", F.explode("cells"))
-    sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    def block(clique: str, number: Column) -> Column:
+        return F.shiftleft(F.col(clique).cast("long"), 32) + number
+
+    placed, part = vectors.withColumn("cell", F.explode("cells")), [*_CELL, "clique"]
+    sizes = settle(placed.groupBy(*part).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    others = sizes.withColumnsRenamed({"clique": "other", "blocks": "other_blocks"})
+    undecided = (F.col("clique") != F.col("other")) | (F.col("clique") == _NO_CLIQUE)
     return (
-        join_on(placed, sizes, _CELL)
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_on(placed, sizes.join(others, _CELL).where(undecided), part)
+        .withColumn("block", block("clique", F.pmod(F.xxhash64("key"), "blocks")))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumn("partner", block("other", F.col("number")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("id", "blocks", "partner")
+        .select(*_CELL, "low", "high", "block", "key", "copies", "vector", "cells")
     )
 
 
