@@ -13,6 +13,7 @@ from tests.llm.support import (
     table,
 )
 from topictide.llm.label_model import fit_label_model
+from topictide.llm.terms import telling_terms
 from topictide.llm.toxicity import fit_toxicity_model, score_toxicity
 from topictide.llm.voters import DEFAULT_VOTERS
 
@@ -57,6 +58,16 @@ def test_each_kind_of_voter_fires():
     assert fired == list(cases.values())
 
 
+def test_a_term_tells_by_its_frequency_but_never_from_one_text(spark):
+    rows = [(f"{prose(at, 20)} {'grobnix ' * 4}", 1.0) for at in range(5)]
+    rows += [(f"{prose(at, 2000)} grobnix", 0.0) for at in range(5, 20)]
+    rows += [("snarfle " * 50, 1.0), ("", 0.0), ("kalo " * 4_000_000 + "stray", 0.0)]
+    examples = table(spark, rows, text=pa.string(), target=pa.float64())
+    found = {each.term for each in telling_terms(examples, 0.25, 1000)}
+    assert "grobnix" in found
+    assert "snarfle" not in found
+
+
 def test_classifier_learns_beyond_its_voters_and_reads_whole_texts(spark, model):
     assert not any(term.startswith("snar") for term in model.voters.vocabulary)
     rows = [

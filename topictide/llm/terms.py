@@ -17,6 +17,9 @@ from topictide.llm.tasks import use_small_batches
 
 # A stem is the start of a word and a hyphen, and stands for all words that begin so.
 _STEM_LETTERS = (4, 5, 6, 7)
+_SHORT_TEXT = 1_000
+# The least sum of targets of the texts that hold a telling term: one text alone proves nothing.
+_LEAST_SUPPORT = 1.5
 
 
 class TermCounts(NamedTuple):
@@ -49,28 +52,46 @@ def find_terms(texts: pa.StringArray, vocabulary: pa.StringArray | None = None)
     return TermCounts(*np.divmod(cells, 1 << 32), counts, vocabulary)
 
 
+def term_frequencies(texts: pa.StringArray, vocabulary: pa.StringArray | None = None) -> TermCounts:
+    """The counts of `find_terms`, damped by length so that a stray word weighs less."""
+    found = find_terms(texts, vocabulary)
+    damping = np.sqrt(1 + pc.utf8_length(texts).to_numpy() / _SHORT_TEXT)
+    return found._replace(counts=found.counts / damping[found.rows])
+
+
 def telling_terms(examples: DataFrame, base_rate: float, most: int) -> list[Row]:
     """The terms of examples (text, target) that best foretell a high target, which is 0 to 1.
 
     Each has its `precision`, the mean target of the texts that hold it, and its `evidence`, the
-    log-likelihood ratio of that against `base_rate`, which must lie between 0 and 1.
+    log-likelihood ratio of that against `base_rate`, which must lie between 0 and 1. A text weighs
+    as much as the term is frequent in it, since long texts hold nearly every term once.
     """
     use_small_batches(examples.sparkSession)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns, _, vocabulary = find_terms(batch["text"])
-            targets = np.bincount(columns, batch["target"].to_numpy()[rows]).astype(float)
-            yield pa.record_batch({"term": vocabulary, "n": np.bincount(columns), "sum": targets})
+            rows, columns, weights, vocabulary = term_frequencies(batch["text"])
+            weights, targets = _coarse(weights), _coarse(batch["target"].to_numpy())[rows]
+            addends = {"n": weights, "sum": weights * targets, "support": targets}
+            sums = {name: np.bincount(columns, own).astype(float) for name, own in addends.items()}
+            yield pa.record_batch({"term": vocabulary, **sums})
 
     def surprise(share: Column, expected: float) -> Column:
         return F.zeroifnull(share * F.log(share / expected))
 
-    tallies = examples.mapInArrow(tally, "term string, n bigint, sum double")
-    precision = F.sum("sum") / F.sum("n")
+    tallies = examples.mapInArrow(tally, "term string, n double, sum double, support double")
+    precision = F.try_divide(F.sum("sum"), F.sum("n"))
     divergence = surprise(precision, base_rate) + surprise(1 - precision, 1 - base_rate)
     evidence = F.round(F.sum("n") * divergence, 6)
-    terms = tallies.groupBy("term").agg(precision.alias("precision"), evidence.alias("evidence"))
-    telling = terms.where(F.col("precision") > (1 + base_rate) / 2)
+    supported = (F.sum("support") >= _LEAST_SUPPORT).alias("supported")
+    terms = tallies.groupBy("term").agg(
+        precision.alias("precision"), evidence.alias("evidence"), supported
+    )
+    telling = terms.where(F.col("supported") & (F.col("precision") > (1 + base_rate) / 2))
     with freeing_shuffles(examples.sparkSession):
         return telling.orderBy(F.desc("evidence"), "term").limit(most).collect()
+
+
+def _coarse(values: np.ndarray) -> np.ndarray:
+    """Round to 64ths, whose sums are exact in any order and compress well in a shuffle."""
+    return np.round(values * 64) / 64

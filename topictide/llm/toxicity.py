@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -27,13 +26,12 @@ from topictide.llm.columns import text_of, uniform_hash, with_outputs
 from topictide.llm.label_model import LabelModel, fit_label_model
 from topictide.llm.shuffles import settle
 from topictide.llm.tasks import batch_function
-from topictide.llm.terms import find_terms, telling_terms
+from topictide.llm.terms import telling_terms, term_frequencies
 from topictide.llm.voters import DEFAULT_VOTERS, Voters
 
 # The least (evidence, precision) of a term in each lexicon that is learned from hand labels.
 _LEARNED_LEXICONS = {"certain": (14, 0.9), "likely": (10, 0.75), "possible": (6, 0.5)}
 _LEAST_EVIDENCE = 6
-_SHORT_TEXT = 1_000
 _PENALTY, _MOST_PASSES = 0.3, 25
 _MOST_VOTERS = 63
 _MOST_BALLOTS = 100_000
@@ -94,7 +92,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
     vocabulary = pa.array(model.vocabulary, pa.string())
 
     def scores(texts: pa.StringArray) -> np.ndarray:
-        rows, columns, values = _features(texts, vocabulary)
+        rows, columns, values, _ = term_frequencies(texts, vocabulary)
         margins = np.bincount(rows, values * model.weights[columns], len(texts)) + model.intercept
         return np.exp(-np.logaddexp(0, -margins))
 
@@ -109,13 +107,6 @@ def _readable(text_col: str) -> Column:
     return F.make_valid_utf8(text_of(text_col))
 
 
-def _features(texts: pa.StringArray, vocabulary: pa.StringArray) -> tuple[np.ndarray, ...]:
-    """Sparse (rows, columns, values): counts, damped by length so that a stray word weighs less."""
-    rows, columns, counts, _ = find_terms(texts, vocabulary)
-    damping = np.sqrt(1 + pc.utf8_length(texts).to_numpy() / _SHORT_TEXT)
-    return rows, columns, counts / damping[rows]
-
-
 def _once_each(texts: DataFrame) -> DataFrame:
     """Copies are one example, or all the words of a much-copied text would seem telling."""
     return texts.groupBy("text").agg(F.avg("target").alias("target"))
@@ -167,7 +158,7 @@ def _fit_classifier(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns, values = _features(batch["text"], vocabulary)
+            rows, columns, values, _ = term_frequencies(batch["text"], vocabulary)
             counts = np.bincount(rows, minlength=len(batch))
             fields = {
                 "type": np.zeros(len(batch), np.int8),
