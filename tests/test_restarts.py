@@ -114,6 +114,7 @@ def test_keyed_consumer_keeps_documents_and_quarantine_across_a_restart(
     updates = run_with_stops(spark, tmp_path, "messages", messages, start)
     target = str(tmp_path / "target")
     assert folder_numbers(spark, f"{target}/large_keys/arrivals/batch") == [1, 2] * outgrows
+    assert bool(folder_numbers(spark, f"{target}/large_keys/snapshots/*/before")) == outgrows
     forget_last_commit(f"{target}/_checkpoint")
     source = stream_parquet(spark, str(tmp_path / "source"), SCHEMAS["messages"], 1)
     assert_same_rows(rows_of(start(source, Sink(target)).result()), rows_of(updates))

@@ -31,7 +31,7 @@ from topictide.operators.groups import (
 )
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
 from topictide.operators.ordered import number_rows
-from topictide.session import materialize, run_together, scratch_folder, stage
+from topictide.session import materialize, run_together, stage, staging_folder
 from topictide.settings import DEFAULT_RULE, FitRule, Limits
 from topictide.sources.commits import append_batch, read_batches
 from topictide.sources.tables import SUMMARY_SCHEMA
@@ -162,7 +162,7 @@ class _ModelLog:
 
     def __init__(self, prior: DataFrame, keys: Sequence[str]) -> None:
         self._spark, self._keys, self._schema = prior.sparkSession, keys, prior.schema
-        self._table = scratch_folder(self._spark, "fitted-slices")
+        self._table = staging_folder(self._spark)
         append_batch(prior, self._table, 0)
         self._snapshot, self._snapshot_batch, self._last_batch = self._changes(after=-1), 0, 0
 

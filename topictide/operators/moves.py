@@ -69,13 +69,14 @@ def _versions(block: pa.Table, name: str) -> Versions:
 
 
 def track_moves(
-    moves: DataFrame, past: DataFrame, entries: DataFrame, keys: Sequence[str]
+    moves: DataFrame, past: DataFrame, labels: DataFrame, entries: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Give stable ids to the clusters that a slice's `moves` change.
 
     Whether a remembered set lies inside a cluster does not depend on any id, so blocks of entries
     settle that in parallel. A key's own task then gets only the entries that could be inherited,
-    the `past` moves of the documents that move again, and a count of the others.
+    the `past` moves of the documents that move again, and a count of the others by `labels`, which
+    holds each document's last move before the slice.
 
     Returns:
         The updates, and all entries as they stand afterwards.
@@ -87,12 +88,10 @@ def track_moves(
     )
     paths = materialize(paths.withColumn("weight", F.lit(1)))
     staying = (
-        join_on(earlier, movers, document, "left_anti")
-        .groupBy(*document, "kind")
-        .agg(F.max_by("label", "step").alias("label"))
-        .groupBy(*cluster, "kind")
+        join_on(labels, movers, document, "left_anti")
+        .groupBy(*cluster)
         .agg(F.min("document").alias("document"), F.count("*").alias("weight"))
-        .withColumn("step", F.lit(0))
+        .withColumns({"step": F.lit(0), "kind": F.lit("past")})
     )
     bystanders = join_on(staying, paths.select(*cluster).distinct(), cluster, "left_semi")
 

@@ -82,19 +82,22 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Readers can then skip columns and partitions, and joins are planned from the true size.
     """
-    spark = rows.sparkSession
+    return write_table(rows, staging_folder(rows.sparkSession), partition_by)
+
+
+def staging_folder(spark: SparkSession) -> str:
+    """Name an unused folder for an intermediate table, which `releasing_stages` will remove."""
     shared_folder(spark)
     folder = f"{spark.sparkContext.getCheckpointDir()}/stage-{uuid.uuid4().hex}"
-    stored = write_table(rows, folder, partition_by)
     if releases := _RELEASES.get():
         file_system, location = locate(spark, folder)
         releases.callback(file_system.delete, location, True)
-    return stored
+    return folder
 
 
 @contextmanager
 def releasing_stages() -> Iterator[None]:
-    """On leaving, remove the tables that `stage` has made inside, and nothing else.
+    """On leaving, remove the staging folders that were made inside, and nothing else.
 
     Long-running jobs wrap each step in this, once its results are stored elsewhere.
     """

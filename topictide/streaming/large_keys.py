@@ -5,6 +5,7 @@ Arrivals are taken a bounded slice at a time, all large keys side by side. The s
     <folder>/arrivals/batch=B/slice=N   the numbered arrivals, written once
     <folder>/slices/slice=N/            the moves and updates of slice N, and the summaries and
                                         registry entries after it
+    <folder>/snapshots/                 now and then, each document's latest version and label
 
 A slice reads only committed folders, so a batch that is repeated goes on where it stopped.
 """
@@ -12,6 +13,7 @@ A slice reads only committed folders, so a batch that is repeated goes on where
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,7 @@ from topictide.sources.commits import (
     read_committed,
 )
 from topictide.sources.tables import SUMMARY_SCHEMA
+from topictide.streaming.snapshots import latest_before
 
 _SCHEMAS = {
     "arrivals": (
@@ -105,6 +108,10 @@ class LargeKeys:
         folders = [f"{self.folder}/slices/slice={number}/{name}" for number in slices]
         return self.spark.read.schema(self._schema(name)).parquet(*folders)
 
+    def _versions(self, slices: range) -> DataFrame:
+        landed = self._arrivals().where(F.col("slice").between(slices.start, slices.stop - 1))
+        return landed.select(*self._keys, "step", "document", "vector")
+
     def _next_slice(self) -> int:
         return len(folder_numbers(self.spark, f"{self.folder}/slices/slice"))
 
@@ -129,17 +136,19 @@ class LargeKeys:
     def _take_slice(self, number: int) -> None:
         """Fit, regroup and identify for one slice, and commit its four tables together."""
         keys, before = self._keys, range(number)
-        arrivals = self._arrivals().select(*keys, "slice", "step", "document", "vector")
-        new = arrivals.where(F.col("slice") == number)
+        new = self._versions(range(number, number + 1))
         prior = self._table("summaries", before[-1:])
         trace = materialize(fit_history(new.withColumn("seq", new["step"]), keys, self.rule, prior))
 
-        old = latest_rows(arrivals.where(F.col("slice") < number), [*keys, "document"], "step")
+        logs = {"versions": self._versions, "labels": partial(self._table, "moves")}
+        old, labels = (
+            latest_before(number, log, [*keys, "document"], f"{self.folder}/snapshots/{name}")
+            for name, log in logs.items()
+        )
         concerned = stack(join_on(old, new.select(*keys).distinct(), keys, "left_semi"), new)
-        documents = materialize(concerned.drop("slice"))
-        moves = materialize(follow_documents(documents, trace, keys, self.rule.tie))
+        moves = materialize(follow_documents(materialize(concerned), trace, keys, self.rule.tie))
         updates, entries = track_moves(
-            moves, self._table("moves", before), self._table("entries", before[-1:]), keys
+            moves, self._table("moves", before), labels, self._table("entries", before[-1:]), keys
         )
         summaries = latest_rows(trace, [*keys, "cf_id"], "n").drop("step")
         tables = {"summaries": summaries, "entries": entries, "moves": moves, "updates": updates}
