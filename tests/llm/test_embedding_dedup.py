@@ -25,6 +25,23 @@ def unit(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def turned(chance, units, cosines):
+    aside = chance.normal(size=units.shape)
+    aside = unit(aside - (aside * units).sum(axis=1, keepdims=True) * units)
+    return cosines * units + np.sqrt(1 - cosines**2) * aside
+
+
+def assert_all_links_found(found, matrix, threshold=0.98):
+    units = unit(matrix.astype(np.float32).astype(float))
+    neighbours = [np.flatnonzero(units @ own >= threshold) for own in units]
+    found = by_id(found.drop("embedding"), "vec_id")
+    assert sum(found[at]["n_links"] != len(own) - 1 for at, own in enumerate(neighbours)) == 0
+    groups, before = np.arange(len(units)), None
+    while not np.array_equal(groups, before):
+        groups, before = np.array([groups[own].min() for own in neighbours]), groups
+    assert [found[at]["component_id"] for at in range(len(units))] == groups.tolist()
+
+
 @pytest.mark.parametrize("block_rows", [4096, 10])
 def test_links_are_counted_once_whatever_the_blocks(spark, block_rows):
     chance = np.random.default_rng(1)
@@ -36,7 +53,6 @@ def test_links_are_counted_once_whatever_the_blocks(spark, block_rows):
     groups = lowest_connected(len(matrix), linked.item)
     expected = [(at, linked[at].sum().item() - 1, low, at == low) for at, low in enumerate(groups)]
     rows = vectors(spark, zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
-    # Any two vectors share a cell when each is in more than half of them.
     found = dedup_embeddings(rows, index=CellIndex(most_cells=5, block_rows=block_rows))
     assert_same(found.drop("embedding", "label"), expected)
 
@@ -70,6 +86,32 @@ def test_a_third_of_all_vectors_may_be_near_copies(spark):
     assert len({row["component_id"] for row in found if row["n_links"] > 1000}) == 1
 
 
+def test_copies_that_link_with_their_original_but_seldom_with_each_other(spark):
+    chance = np.random.default_rng(4)
+    matrix = unit(chance.normal(size=(9000, 64)))
+    matrix[1:3000] = turned(chance, matrix[[0] * 2999], chance.uniform(0.982, 0.985, (2999, 1)))
+    rows = vectors(spark, [(at, vector, 1) for at, vector in enumerate(matrix.tolist())])
+    assert_all_links_found(dedup_embeddings(rows), matrix)
+
+
+@pytest.mark.parametrize(("threshold", "block_rows"), [(0.98, 4096), (0.9, 100)])
+def test_no_link_is_lost_at_the_borders_of_cells(spark, threshold, block_rows):
+    matrix = np.random.default_rng(5).normal(size=(3000, 6))
+    rows = vectors(spark, [(at, vector, 1) for at, vector in enumerate(matrix.tolist())])
+    found = dedup_embeddings(rows, threshold, CellIndex(block_rows=block_rows))
+    assert_all_links_found(found, matrix, threshold)
+
+
+@pytest.mark.parametrize("width", [3, 256])
+def test_no_link_is_lost_among_vectors_of_an_unusual_length(spark, width):
+    chance = np.random.default_rng(6)
+    first = unit(chance.normal(size=(700, width)))
+    matrix = np.concatenate([first, turned(chance, first, 0.9801)])
+    mixed = matrix.tolist() + chance.normal(size=(2000, 4)).tolist()
+    rows = vectors(spark, [(at, vector, 1) for at, vector in enumerate(mixed)])
+    assert_all_links_found(dedup_embeddings(rows), matrix)
+
+
 def test_nulls_repeats_and_odd_vectors(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(at, vector, 1, 0, at, True) for at, vector in enumerate(useless * 2)]

@@ -1,9 +1,10 @@
 """Finding near-duplicate vectors within the cells of a spherical k-means model.
 
-A vector is placed in its few nearest cells, so that neighbours on two sides of a border still
-meet, and blocked matrix products compare the vectors of a cell (Abbas et al., SemDeDup, 2023).
-Exact copies are compared once. A crowded cell is cut into blocks, and every two of them meet in a
-task that returns only counts and a spanning forest. A pair is counted in the first cell it shares.
+A vector lives in its nearest cell, and blocked matrix products compare the vectors of a cell (Abbas
+et al., SemDeDup, 2023). It also visits every cell whose border with its own is within half the
+length of a link. A link that crosses a border has an end that near to it, so no link is missed.
+Exact copies are compared once. A crowded cell is cut into blocks, and two of them meet in a task
+that returns only counts and a spanning forest. A pair is counted in the first cell where it meets.
 
 Near copies get one centroid however many they are. Those within half the threshold's angle of it
 all link with each other, so a large such *clique* is counted and never compared within itself.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.kernels.arrow import to_lists, to_matrix
+from topictide.kernels.arrow import cut_into_lists, to_matrix
 from topictide.kernels.linking import unite
 from topictide.llm.columns import digest_of, with_lookup
 from topictide.llm.shuffles import settle, shuffle_partitions
@@ -29,8 +30,9 @@ from topictide.operators.groups import Columns, apply_to_groups, join_on
 
 _CELL = ["label", "width", "cell"]
 _PRODUCT_ROWS = 128
-_NO_CLIQUE = -1
-# Keeps rounding from admitting a vector to a clique.
+# What a vector is to a cell, in the order of the cell's blocks.
+_CLIQUE, _RESIDENT, _VISITOR = range(3)
+# Keeps rounding from admitting a vector to a clique, or from sparing it a visit.
 _COSINE_MARGIN = 1e-9
 
 
@@ -38,15 +40,15 @@ _COSINE_MARGIN = 1e-9
 class CellIndex:
     """How vectors are dealt into cells. There are about as many as the root of their number.
 
+    These settings change the work, never the result.
+
     Attributes:
-        probes: The cells that each vector is placed in; more find more pairs.
         sample_rows: The most vectors that the centroids are fitted on. All vectors are indexed.
         most_cells: The most centroids, which bounds the broadcast model.
         iterations: The passes of k-means over the sample.
-        block_rows: The most vectors, on average, of a block; it does not affect the result.
+        block_rows: The most vectors, on average, of a block.
     """
 
-    probes: int = 3
     sample_rows: int = 32_768
     most_cells: int = 4_096
     iterations: int = 8
@@ -55,12 +57,14 @@ class CellIndex:
     def fit(self, sample: np.ndarray, total: int, threshold: float) -> np.ndarray:
         """Unit centroids for `total` vectors, from a sample of unit vectors in random order.
 
-        No two seeds link at `threshold`, or they would part a large group of near copies.
+        Seeds are twice the angle of `threshold` apart, as far as two copies of one vector can be.
+        Closer ones would part a large group of copies into cells that all visit each other.
         """
-        centroids = _unlinked(sample[: min(math.isqrt(total), self.most_cells)], threshold)
+        seeds = sample[: min(math.isqrt(total), self.most_cells)]
+        centroids = _unlinked(seeds, 2 * max(threshold, 0) ** 2 - 1)
         for _ in range(self.iterations):
             sums = np.zeros_like(centroids)
-            np.add.at(sums, _nearest(sample, centroids, 1).ravel(), sample)
+            np.add.at(sums, _nearest(sample, centroids), sample)
             centroids = _unit(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
         return centroids
 
@@ -76,7 +80,7 @@ def dedup_embeddings(
     """Link vectors of equal label whose cosine, in double precision, is `threshold` or more.
 
     Adds `n_links` (other rows linked directly), `component_id` (the smallest id that links reach)
-    and `kept` (the row has that id). No link is false, but a pair that shares no cell is missed.
+    and `kept` (the row has that id). The links are those that comparing all pairs would find.
     Without `label_col` all vectors are comparable.
 
     A vector links with nothing if its label is null, or it is null, empty or zero, or holds a null
@@ -120,23 +124,34 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Unit rows of one width, for finding cells. Other lengths are padded or wrapped around."""
-    lengths = vectors.value_lengths().to_numpy()
-    rows = np.repeat(np.arange(len(vectors)), lengths)
-    places = (np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]) % width
-    sums = np.bincount(rows * width + places, vectors.flatten().to_numpy(), len(vectors) * width)
-    return _unit(sums.reshape(-1, width))
+    """Unit vectors, then padded or projected to one width, which never moves two of them apart."""
+    lengths, directions = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), width))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        directions[rows, :length] = _unit(to_matrix(vectors.take(rows)))[:, :width]
+    return directions
 
 
-def _nearest(directions: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centroids))
-    nearest = np.empty((len(directions), count), np.int32)
+def _nearest(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    nearest = np.empty(len(directions), np.int32)
     for start in range(0, len(directions), _PRODUCT_ROWS):
         rows = slice(start, start + _PRODUCT_ROWS)
-        nearest[rows] = np.argpartition(directions[rows] @ centroids.T, -count)[:, -count:]
+        nearest[rows] = (directions[rows] @ centroids.T).argmax(axis=1)
     return nearest
 
 
+def _place(directions: np.ndarray, centroids: np.ndarray, threshold: float) -> pa.StructArray:
+    cosines = directions @ centroids.T
+    homes, best = cosines.argmax(axis=1).astype(np.int32), cosines.max(axis=1)
+    # The border of cells a and b is (x.a - x.b) / sqrt(2 - 2 a.b) away from x, and a link is at
+    # most sqrt(2 - 2 threshold) long.
+    gaps = 1 + _COSINE_MARGIN - centroids[homes] @ centroids.T
+    near = (best[:, None] - cosines) ** 2 <= (max(1 - threshold, 0) + _COSINE_MARGIN) * gaps
+    cells = cut_into_lists(pa.array(near.nonzero()[1], pa.int32()), near.sum(axis=1))
+    in_core = best >= math.sqrt(max(1 + threshold, 0) / 2) + _COSINE_MARGIN
+    return pa.StructArray.from_arrays([homes, cells, in_core], ["home", "cells", "in_core"])
+
+
 def _unlinked(units: np.ndarray, threshold: float) -> np.ndarray:
     """The vectors that link with no earlier one."""
     kept = np.ones(len(units), bool)
@@ -149,71 +164,70 @@ def _unlinked(units: np.ndarray, threshold: float) -> np.ndarray:
 def _with_cells(distinct: DataFrame, index: CellIndex, threshold: float) -> DataFrame:
     """Fit the centroids on the vectors with the lowest digests, and add each vector's `cells`.
 
-    Its `core` is the nearest of them if that lies within half the threshold's angle, else null.
+    The nearest of them is its `home`. It is `in_core` within half the threshold's angle of that.
     """
     spark, total = distinct.sparkSession, distinct.count()
     # Thinning first keeps every task from sending a whole sample of its own.
     thinned = distinct.where(F.xxhash64("key") % max(total // index.sample_rows, 1) == 0)
     sample = thinned.orderBy("key").limit(index.sample_rows).toArrow()["vector"].combine_chunks()
     width = int(np.median(sample.value_lengths())) if len(sample) else 1
-    centroids = index.fit(_directions(sample, width), total, threshold)
+    centroids = index.fit(_unit(_directions(sample, width)), total, threshold)
     shared = spark.sparkContext.broadcast(centroids)
-    core_cosine = math.sqrt(max(1 + threshold, 0) / 2) + _COSINE_MARGIN
 
     def place(vectors: pa.ListArray) -> pa.StructArray:
-        directions, centres = _directions(vectors, width), shared.value
-        cells = _nearest(directions, centres, index.probes)
-        cosines = np.column_stack([(directions * centres[probe]).sum(axis=1) for probe in cells.T])
-        # Wrapping a longer vector around changes its angles.
-        unwrapped = vectors.value_lengths().to_numpy() <= width
-        inside = unwrapped & (cosines.max(axis=1) >= core_cosine)
-        cores = pa.array(cells[np.arange(len(cells)), cosines.argmax(axis=1)], mask=~inside)
-        return pa.StructArray.from_arrays([to_lists(cells), cores], ["cells", "core"])
-
-    place_of = batch_function(spark, place, "struct<cells:array<int>, core:int>")
+        directions = _directions(vectors, width)
+        parts = np.split(directions, range(_PRODUCT_ROWS, len(directions), _PRODUCT_ROWS))
+        return pa.concat_arrays([_place(part, shared.value, threshold) for part in parts])
+
+    place_of = batch_function(spark, place, "struct<home:int, cells:array<int>, in_core:boolean>")
     placed = distinct.withColumns({"place": place_of(F.col("vector")), "width": F.size("vector")})
     return settle(placed.select(*distinct.columns, "width", "place.*"))
 
 
 def _links(indexed: DataFrame, index: CellIndex, threshold: float) -> DataFrame:
     """Rows (key, links, root): some of a vector's links, and a vector that it is connected with."""
-    even_share = indexed.count() * index.probes // shuffle_partitions(indexed.sparkSession)
+    placements = indexed.agg(F.sum(F.size("cells"))).first()[0] or 0
+    even_share = placements // shuffle_partitions(indexed.sparkSession)
     block_rows = min(index.block_rows, max(even_share, _PRODUCT_ROWS))
-    core = ["label", "width", "core"]
+    core = ["label", "width", "home", "in_core"]
     cliques = settle(
-        indexed.where(F.col("core").isNotNull())
+        indexed.where("in_core")
         .groupBy(*core)
         .agg(F.count("*").alias("size"), F.sum("copies").alias("rows"), F.min("key").alias("root"))
         .where(F.col("size") > block_rows)
     )
     marked, in_clique = join_on(indexed, cliques, core, "left"), F.col("root").isNotNull()
     links = (F.col("rows") - F.col("copies")).alias("links")
-    clique = F.when(in_clique, F.col("core")).otherwise(_NO_CLIQUE).alias("clique")
-    vectors = marked.select("key", "copies", "vector", "label", "width", "cells", clique)
-    compared = _compare(_blocks(vectors, block_rows), threshold)
+    compared = _compare(_blocks(marked.withColumn("in_clique", in_clique), block_rows), threshold)
     return compared.unionByName(marked.where(in_clique).select("key", links, "root"))
 
 
 def _blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
     """Send each vector to every pair (low, high) of blocks of a cell that has its `block`.
 
-    A clique has blocks of its own, which meet all blocks of the cell but each other.
+    The clique has blocks of its own, which meet all blocks of the cell but each other. So have the
+    visitors. At home, a vector brings along the `earlier` cells that it visits.
     """
 
-    def block(clique: str, number: Column) -> Column:
-        return F.shiftleft(F.col(clique).cast("long"), 32) + number
+    def block(role: str, number: Column) -> Column:
+        return F.shiftleft(F.col(role).cast("long"), 32) + number
 
-    placed, part = vectors.withColumn("cell", F.explode("cells")), [*_CELL, "clique"]
+    away = F.col("cell") != F.col("home")
+    placed = vectors.withColumn("cell", F.explode("cells")).withColumn(
+        "role", F.when(away, _VISITOR).when(F.col("in_clique"), _CLIQUE).otherwise(_RESIDENT)
+    )
+    part, earlier = [*_CELL, "role"], F.filter("cells", lambda cell: cell < F.col("home"))
     sizes = settle(placed.groupBy(*part).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
-    others = sizes.withColumnsRenamed({"clique": "other", "blocks": "other_blocks"})
-    undecided = (F.col("clique") != F.col("other")) | (F.col("clique") == _NO_CLIQUE)
+    others = sizes.withColumnsRenamed({"role": "other", "blocks": "other_blocks"})
+    undecided = (F.col("role") != F.col("other")) | (F.col("role") == _RESIDENT)
+    meetings = sizes.join(others, _CELL).where(undecided)
     return (
-        join_on(placed, sizes.join(others, _CELL).where(undecided), part)
-        .withColumn("block", block("clique", F.pmod(F.xxhash64("key"), "blocks")))
+        join_on(placed.withColumn("earlier", F.when(~away, earlier)), meetings, part)
+        .withColumn("block", block("role", F.pmod(F.xxhash64("key"), "blocks")))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
         .withColumn("partner", block("other", F.col("number")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*_CELL, "low", "high", "block", "key", "copies", "vector", "cells")
+        .select(*_CELL, "low", "high", "block", "key", "copies", "vector", "home", "earlier")
     )
 
 
@@ -222,16 +236,16 @@ def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
 
     def compare(pair: pa.Table) -> Columns:
         units, copies = _unit(to_matrix(pair["vector"])), pair["copies"].to_numpy()
-        cells, size = to_matrix(pair["cells"]), len(pair)
-        earlier = np.where(cells < pair["cell"][0].as_py(), cells, np.nan)
+        homes, earlier, size = pair["home"].to_numpy(), pair["earlier"].combine_chunks(), len(pair)
         in_low = np.count_nonzero(pair["block"].to_numpy() == pair["low"][0].as_py())
         first_right = 0 if pair["low"][0] == pair["high"][0] else in_low
+        visited = np.zeros((size, homes.max() + 1), bool)
+        visited[earlier.value_parent_indices().to_numpy(), earlier.flatten().to_numpy()] = True
         links, roots = np.zeros(size, np.int64), np.arange(size)
         for start in range(0, in_low, _PRODUCT_ROWS):
             cosines = units[start : min(start + _PRODUCT_ROWS, in_low)] @ units[first_right:].T
             left, right = np.nonzero(cosines >= threshold) + np.array([[start], [first_right]])
-            met_before = (earlier[left, :, None] == earlier[right, None, :]).any(axis=(1, 2))
-            new = (left < right) & ~met_before
+            new = (left < right) & ~visited[left, homes[right]]
             left, right = left[new], right[new]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
