@@ -106,7 +106,8 @@ def dedup_lines(
         .where(F.ltrim("text", F.lit(whitespace)) != "")
     )
     places = settle(lines.select("key", "line", digest_of("text").alias("digest")))
-    groups = similar_groups(lines, scheme, places.count() * scheme.bands, tile_bytes)
+    size = places.count()
+    groups = similar_groups(lines, scheme, size * scheme.bands, tile_bytes)
 
     def removed(found: Column) -> dict[str, Column]:
         return {"removed_lines": F.coalesce(found["lines"], F.array().cast("array<int>"))}
@@ -119,18 +120,19 @@ def dedup_lines(
             "kept_text": F.when(F.isnotnull(text_col), kept_text),
         }
 
-    marked = with_lookup(documents, document, settle(_later_lines(places, groups)), removed)
+    marked = with_lookup(documents, document, _later_lines(places, groups, size), removed)
     return with_outputs(marked, computed_once(F.split(text, "\n")), rewritten)
 
 
-def _later_lines(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each document `key`, its `lines` that are not the first of their group."""
+def _later_lines(places: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """Of `size` places, store each document `key`'s `lines` that are not first in their group."""
     repeated = places.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     linked = groups.select(F.explode(F.array("node", "other")), "other")
     named = repeated.withColumn("group", F.col("digest")).union(linked)
     named = named.groupBy("digest").agg(F.min("group").alias("group"))
-    contested = settle(join_on(places, named, ["digest"]).drop("digest"))
+    contested = settle(join_on(places, named, ["digest"]).drop("digest"), size)
     place = F.struct("key", "line")
     firsts = contested.groupBy("group").agg(F.min(place).alias("first"))
     later = join_on(contested, firsts, ["group"]).where(place != F.col("first"))
-    return later.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    lines = F.sort_array(F.collect_set("line")).alias("lines")
+    return settle(later.groupBy("key").agg(lines), size)

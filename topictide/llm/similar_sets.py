@@ -66,6 +66,7 @@ def similar_groups(
     """
     texts = texts.select(F.xxhash64("text").alias("handle"), F.col("text").cast("binary"))
     members = _neighbourhoods(texts, scheme, signatures)
+    size = members.count()
     bodies = having_key(texts, members, "handle").distinct()
     weight = F.octet_length("text").cast("long") + _ROW_BYTES
     bodies = settle(bodies.withColumns({"digest": digest_of("text"), "weight": weight}))
@@ -80,17 +81,19 @@ def similar_groups(
     layout = members.groupBy("pivot").agg(
         tiles("weight").alias("tiles"), F.max(F.struct("reach", "handle"))["handle"].alias("hub")
     )
-    members = settle(join_on(members, layout, ["pivot"]))
+    members = settle(join_on(members, layout, ["pivot"]), size)
     own_tiles = F.when(F.col("handle") == F.col("hub"), _all("tiles")).otherwise(
         F.array(_one_of("tiles"))
     )
-    groups = connected_groups(settle(links_in(members.withColumn("tile", F.explode(own_tiles)))))
+    within = members.withColumn("tile", F.explode(own_tiles))
+    groups = connected_groups(settle(links_in(within), size))
 
     crowded = members.where(F.col("tiles") > 1)
-    if crowded.count() == 0 or (unsettled := settle(_unsettled(crowded, groups))).count() == 0:
+    crowd = crowded.count()
+    if crowd == 0 or (unsettled := settle(_unsettled(crowded, groups), crowd)).count() == 0:
         return groups
-    across = _across_tiles(settle(_hopeful(unsettled, bodies, scheme)), tiles)
-    return connected_groups(settle(links_in(across).unionByName(groups)))
+    across = _across_tiles(settle(_hopeful(unsettled, bodies, scheme), crowd), tiles)
+    return connected_groups(settle(links_in(across).unionByName(groups), size))
 
 
 def shingle_sets(texts: pa.BinaryArray, scheme: Scheme) -> Iterator[np.ndarray]:
@@ -110,7 +113,8 @@ def _neighbourhoods(texts: DataFrame, scheme: Scheme, signatures: float) -> Data
     signature = ["bucket", "key"]
     pivots = shared.groupBy(*signature).agg(F.min("handle").alias("pivot"), F.count("*").alias("n"))
     members = join_on(shared, pivots, signature).groupBy("pivot", "handle")
-    return settle(members.agg(F.sum(F.sum("n")).over(Window.partitionBy("handle")).alias("reach")))
+    reach = F.sum(F.sum("n")).over(Window.partitionBy("handle"))
+    return settle(members.agg(reach.alias("reach")), shared.count())
 
 
 def _all(tiles: str) -> Column:

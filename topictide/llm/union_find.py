@@ -30,7 +30,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     tasks = math.ceil(count / _TASK_LINKS)
     layout = (tasks, "node") if tasks > shuffle_partitions(links.sparkSession) else ("node",)
     while count:
-        forest = settle(links.repartition(*layout).mapInArrow(_spanning_stars, links.schema))
+        forest = settle(links.repartition(*layout).mapInArrow(_spanning_stars, links.schema), count)
         if _is_stars(forest):
             return forest
         links = _jump(forest)
