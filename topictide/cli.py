@@ -77,10 +77,10 @@ def _tail(spark: SparkSession, args: Namespace) -> None:
     """Show the last updates that either consumer wrote, each with its documents."""
     updates = spark.read.parquet(f"{args.source}/updates")
     # The corpus-wide feed lists its members; the keyed one keeps them in other tables.
-    if "text" in updates.columns:
+    if "through" in updates.columns:
         order, update = "step", ["step", "cluster_id"]
         last = updates.select(*update).distinct().orderBy(F.desc(order), "cluster_id")
-        members = updates.join(last.limit(args.updates), update)
+        members = read_feed(spark, args.source).join(last.limit(args.updates), update)
     else:
         order = "seq"
         last = updates.orderBy(F.desc(order), "cluster_id").limit(args.updates)

@@ -21,7 +21,13 @@ from topictide.kernels.arrow import cut_into_lists
 from topictide.kernels.fold import Summaries, fold
 from topictide.operators.cells import train_cells
 from topictide.operators.fitting import SUMMARY_COLUMNS
-from topictide.operators.groups import Columns, Transform, apply_to_groups, join_on
+from topictide.operators.groups import (
+    Columns,
+    Transform,
+    apply_to_groups,
+    broadcast_if_small,
+    join_on,
+)
 from topictide.operators.nearest import NeighbourSearch, centroids_of
 from topictide.session import stage
 from topictide.settings import DEFAULT_RULE, FitRule
@@ -103,7 +109,10 @@ def fit_global(
 
 
 def _headings(prior: DataFrame | None, rule: FitRule) -> Transform:
-    """A function that adds `heading`, the direction by which each row is to be routed."""
+    """A function that adds `heading`, the direction by which each row is to be routed.
+
+    Its result can be read twice without repeating a shuffle.
+    """
     if prior is None:
         return lambda rows: rows.withColumn("heading", F.col("linear_sum"))
     heading = F.col("linear_sum").cast("array<float>").alias("heading")
@@ -117,7 +126,8 @@ def _headings(prior: DataFrame | None, rule: FitRule) -> Transform:
     def with_heading(rows: DataFrame) -> DataFrame:
         points = rows.withColumn("vector", F.when(~F.col("fitted"), summary_mean()))
         chosen = F.when(has_room, nearest["heading"]).otherwise(heading)
-        return search.find(points, ["cf_id"]).select(*rows.columns, chosen.alias("heading"))
+        headed = search.find(points, ["cf_id"]).select(*rows.columns, chosen.alias("heading"))
+        return headed if search.in_place else stage(headed)
 
     return with_heading
 
@@ -134,10 +144,11 @@ def _into_blocks(
     if size <= layout.block_rows:
         # No region can be crowded, so they need not be counted.
         return placed.withColumn("salt", F.lit(0))
-    placed = stage(placed)
+    # Only the counts are stored, so that the vectors go to disk once, on the way to their block.
     salts = placed.groupBy("region").agg(F.ceil(F.count("*") / layout.block_rows).alias("salt"))
-    salt = F.pmod(F.xxhash64("cf_id", F.lit(seed)), "salt")
-    return join_on(placed, salts, ["region"]).withColumn("salt", salt)
+    crowded = broadcast_if_small(stage(salts.where(F.col("salt") > 1)))
+    salt = F.pmod(F.xxhash64("cf_id", F.lit(seed)), F.coalesce("salt", F.lit(1)))
+    return join_on(placed, crowded, ["region"], "left").withColumn("salt", salt)
 
 
 def _merge_blocks(rows: DataFrame, rule: FitRule) -> DataFrame:

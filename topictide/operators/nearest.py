@@ -70,6 +70,11 @@ class NeighbourSearch:
         if (size or 0) <= self._limits.broadcast_bytes:
             self._shared = spark.sparkContext.broadcast(arrange(self._model.toArrow()))
 
+    @property
+    def in_place(self) -> bool:
+        """Whether rows are searched where they lie, without a shuffle."""
+        return self._shared is not None
+
     def find(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add `neighbours`: the centroids nearest to each row's `vector`, as a list of structs.
 

@@ -17,7 +17,7 @@ from topictide.kernels.geometry import ROUNDING
 from topictide.operators.documents import latest_versions
 from topictide.operators.groups import broadcast_if_small
 from topictide.operators.nearest import NeighbourSearch, Wanted, centroids_of
-from topictide.session import stage
+from topictide.session import DENSE_CODEC, stage
 
 PLACEMENT_SCHEMA = (
     "uuid string, first_seq bigint, last_seq bigint, label bigint, distance double, horizon double"
@@ -45,7 +45,7 @@ def regroup_documents(
     # Searching replaced versions too costs less than shuffling vectors to find the latest.
     vectors = arrivals.select(*_ARRIVAL, "vector", F.col("is_new").alias("in_full"))
     latest = latest_versions(search.find(vectors, _ARRIVAL), [], ["in_full", "neighbours"])
-    placed = stage(_with_memory(latest, before, model, tie))
+    placed = stage(_with_memory(latest, before, model, tie), codec=DENSE_CODEC)
     doubtful = placed.where(~F.col("sure")).select("uuid", "first_seq", "last_seq")
     if doubtful.isEmpty():
         return placed.drop("sure")

@@ -23,7 +23,7 @@ from topictide.session import scratch_folder
 from topictide.sources.state import FEED, read_state
 from topictide.sources.tables import read_table, stream_table
 from topictide.streaming import keyed
-from topictide.streaming.corpus_wide import CorpusClustering
+from topictide.streaming.corpus_wide import CorpusClustering, read_feed, read_feed_members
 
 
 def cluster_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +76,15 @@ def cluster_texts_global(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_stream_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the clusters that each day changed, in one model for all feeds."""
     day = day_of_number(F.col("step")).alias("day")
-    return _daily_feed(spark, data_dir).select(day, "uuid", "cluster_id", "updates")
+    members = read_feed_members(spark, _daily_feed(spark, data_dir))
+    return members.select(day, "uuid", "cluster_id", "updates")
 
 
 def announce_global_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write that daily feed as text for readers, and give each member's line in it."""
     feed, target = _daily_feed(spark, data_dir), scratch_folder(spark, "announcements")
     day = day_of_number(F.col("step")).alias("day")
-    return announce.announce_updates(feed, target).select(
+    return announce.announce_updates(read_feed(spark, feed), target).select(
         day, "uuid", "cluster_id", "updates", "heading", "place", "text"
     )
 
@@ -127,8 +128,9 @@ def cluster_documents_by_source(spark: SparkSession, data_dir: str) -> DataFrame
     return cluster_text_table(texts, "doc_id", ["source"], BigramEncoder())
 
 
-def _daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily_feed(spark: SparkSession, data_dir: str) -> str:
+    """Run the corpus-wide consumer a day at a time, and return the folder of its feed."""
     state, sink = scratch_folder(spark, "state"), fresh_sink(spark, "feed")
     consumer = CorpusClustering(spark, state, sink, daily=True)
     consumer.run(stream_arrivals(spark, data_dir))
-    return consumer.updates()
+    return sink.target

@@ -45,9 +45,12 @@ def commit_folder(spark: SparkSession, folder: str, write: Callable[[str], None]
     return True
 
 
-def commit_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
+def commit_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> bool:
     """Write `rows` as a Parquet folder. Return False, and do nothing, if it is already there."""
-    return commit_folder(rows.sparkSession, folder, rows.write.partitionBy(*partition_by).parquet)
+    write = partial(rows.write.partitionBy(*partition_by).parquet, compression=codec)
+    return commit_folder(rows.sparkSession, folder, write)
 
 
 def commit_tables(tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -6,10 +6,14 @@ The state is a set of tables, and every part of a step is a parallel job:
     <state>/summaries/through=S             the model after step S
     <state>/assignments/through=S           each document's cluster, without text or vector
     <state>/registry/through=S/clusters     the live clusters, with their ids and counters
-    <state>/registry/through=S/members      the members that ids have gained in this step
+    <state>/registry/through=S/gains        the members that ids have gained in this step
+    <target>/texts/through=S                the texts that arrived in the step
     <target>/updates/through=S              a row per member of each cluster that the step changed
     <target>/quarantine/batch=B             the other arrivals, whole, with their status
 
+Since `seq` is unique, `first_seq` names a document and `last_seq` one of its versions. The registry
+and the feed refer to them by these numbers, so a text is published once however often it is listed.
+
 A step is fitted, regrouped, identified and published. Each of these phases reads only committed
 tables and commits its own, so a stop at any point counts nothing twice and loses only the phases
 under way. With a backlog, the phases work on consecutive steps at the same time.
@@ -32,9 +36,9 @@ from topictide.operators.global_fit import DEFAULT_LAYOUT, FitLayout, fit_global
 from topictide.operators.groups import latest_rows
 from topictide.operators.nearest import centroids_of
 from topictide.operators.regrouping import PLACEMENT_SCHEMA, regroup_documents
-from topictide.operators.registry import ENTRY_SCHEMA, MEMBER_SCHEMA, Registry
+from topictide.operators.registry import ENTRY_SCHEMA, Registry
 from topictide.operators.validity import is_ok, rejected
-from topictide.session import releasing_stages, run_in_line, write_table
+from topictide.session import DENSE_CODEC, releasing_stages, run_in_line, write_table
 from topictide.settings import DEFAULT_RULE, FitRule
 from topictide.sources.commits import (
     append_batch,
@@ -52,22 +56,37 @@ _ARRIVAL_SCHEMA = (
 )
 _UPDATE_SCHEMA = (
     "step bigint, cluster_id string, updates bigint, heading string, n_documents bigint, "
-    "uuid string, first_seq bigint, text string"
+    "uuid string, first_seq bigint, last_seq bigint"
 )
+_TEXT_SCHEMA = "last_seq bigint, uuid string, text string"
 # Each state table's place for a step, and its schema.
 _STATE_TABLES = {
     "summaries": ("summaries/through={}", f"{SUMMARY_SCHEMA}, moved boolean"),
     "assignments": ("assignments/through={}", PLACEMENT_SCHEMA),
     "clusters": ("registry/through={}/clusters", f"{ENTRY_SCHEMA}, label bigint, emitted boolean"),
-    "members": ("registry/through={}/members", MEMBER_SCHEMA),
+    "gains": ("registry/through={}/gains", "cluster_id string, first_seq bigint"),
 }
 
 
 def read_feed(spark: SparkSession, target: str) -> DataFrame:
     """A consumer's feed: for each `step`, the full membership of the clusters that it changed."""
+    members, texts = read_feed_members(spark, target), read_feed_texts(spark, target)
+    return members.join(texts.drop("uuid"), "last_seq").drop("last_seq")
+
+
+def read_feed_members(spark: SparkSession, target: str) -> DataFrame:
+    """Like `read_feed`, but with the `last_seq` of each member's version in place of its text."""
     return read_committed(spark, f"{target}/updates", _UPDATE_SCHEMA).drop("through")
 
 
+def read_feed_texts(spark: SparkSession, target: str) -> DataFrame:
+    """The `uuid` and `text` of each `last_seq`. Of a running feed, read the members first."""
+    if not folder_numbers(spark, f"{target}/updates/through"):
+        return empty_table(spark, _TEXT_SCHEMA)
+    texts = spark.read.schema(_TEXT_SCHEMA).parquet(f"{target}/texts")
+    return texts.drop("through").dropDuplicates(["last_seq"])
+
+
 @dataclass(frozen=True)
 class CorpusClustering:
     """The corpus-wide consumer.
@@ -124,7 +143,9 @@ class CorpusClustering:
     def documents(self) -> DataFrame:
         """Each document as of the last step, with its cluster's id, centroid, size and counter."""
         centroids = centroids_of(self.state_table("summaries")).withColumnRenamed("cf_id", "label")
-        return self._members(self.steps()[-1:], "text", "vector").join(centroids, "label")
+        versions = self._arrivals().select("uuid", F.col("seq").alias("last_seq"), "text", "vector")
+        members = self._members(self.steps()[-1:])
+        return members.join(versions, ["uuid", "last_seq"]).join(centroids, "label")
 
     def _arrivals(self) -> DataFrame:
         landed = read_committed(self.spark, f"{self.state}/documents", _ARRIVAL_SCHEMA)
@@ -137,12 +158,11 @@ class CorpusClustering:
         folders = [f"{self.state}/{place.format(step)}" for step in steps]
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _members(self, step: Sequence[int], *content: str) -> DataFrame:
-        """The documents of a step, if one is given, with their cluster and `content` columns."""
+    def _members(self, step: Sequence[int]) -> DataFrame:
+        """The documents of a step, if one is given, with the columns of their cluster."""
         clusters = self._stored("clusters", step).withColumnRenamed("size", "n_documents")
-        versions = self._arrivals().select("uuid", F.col("seq").alias("last_seq"), *content)
         placed = self._stored("assignments", step).drop("distance", "horizon")
-        return placed.join(clusters.drop("stored"), "label").join(versions, ["uuid", "last_seq"])
+        return placed.join(clusters.drop("stored"), "label")
 
     def _landed_steps(self) -> list[int]:
         return folder_numbers(self.spark, f"{self.state}/documents/batch=*/usable=true/step")
@@ -185,28 +205,43 @@ class CorpusClustering:
         arrivals = self._arrivals().where(F.col("step") <= step)
         arrivals = arrivals.withColumn("is_new", F.col("step") == step)
         before, model = self._stored("assignments", done[-1:]), self._stored("summaries", [step])
-        regroup_documents(arrivals, before, model, self.rule.tie).write.parquet(folder)
+        placed = regroup_documents(arrivals, before, model, self.rule.tie)
+        placed.write.parquet(folder, compression=DENSE_CODEC)
 
     def _identify(self, done: Sequence[int], step: int, folder: str) -> None:
         """Write the step's live clusters, and only what it adds to the remembered sets."""
         # An entry changes only when it is announced, which raises its counter.
         announced = self._stored("clusters", done).where("emitted").drop("label", "emitted")
         entries = latest_rows(announced, ["cluster_id"], "updates")
-        registry = Registry([], entries, self._stored("members", done))
-        before, named = (self._stored(name, done[-1:]) for name in ("assignments", "clusters"))
-        placed = self._stored("assignments", [step])
+        remembered, named = self._stored("gains", done), self._stored("clusters", done[-1:])
+        # Every document is matched in every step, so its short number stands in for its uuid.
+        registry = Registry([], entries, remembered.withColumnRenamed("first_seq", "uuid"))
+        before, placed = (
+            self._stored("assignments", steps).withColumn("uuid", F.col("first_seq"))
+            for steps in (done[-1:], [step])
+        )
         labels = tracking.with_previous_ids(placed, before.join(named, "label"), [])
 
         matches = tracking.count_updates(tracking.match_previous_clusters(labels, registry))
         clusters = tracking.stabilize_cluster_ids(matches, [], F.lit(step))
         clusters = clusters.withColumnRenamed("n_documents", "size").select(*named.columns)
         clusters = write_table(clusters, f"{folder}/clusters")
-        member = registry.members.columns
-        listed = placed.join(clusters.where("emitted"), "label").select(*member)
-        listed.join(registry.members, member, "left_anti").write.parquet(f"{folder}/members")
+        emitted = clusters.where("emitted").select("label", "cluster_id")
+        # An inherited set lies wholly inside its heir, so its members need not be compared by id.
+        inherited = remembered.join(emitted, "cluster_id", "left_semi")
+        gains = placed.join(inherited, "first_seq", "left_anti").join(emitted, "label")
+        _by_cluster(gains).select(*remembered.columns).write.parquet(f"{folder}/gains")
 
     def _publish(self, step: int) -> None:
-        members = self._members([step], "text").withColumn("step", F.lit(step).cast("bigint"))
-        announced = tracking.format_updates(members.where("emitted"))
-        folder = f"{self.sink.target}/updates/through={step}"
-        commit_table(announced.drop("last_seq", "label", "emitted"), folder)
+        """Commit the step's texts, and only then the updates that refer to them."""
+        new = self._arrivals().where(F.col("step") == step)
+        texts = new.select(F.col("seq").alias("last_seq"), "uuid", "text")
+        members = self._members([step]).withColumn("step", F.lit(step).cast("bigint"))
+        announced = tracking.format_updates(_by_cluster(members.where("emitted")))
+        for name, rows in (("texts", texts), ("updates", announced.drop("label", "emitted"))):
+            commit_table(rows, f"{self.sink.target}/{name}/through={step}", (), DENSE_CODEC)
+
+
+def _by_cluster(members: DataFrame) -> DataFrame:
+    """Put a cluster's rows side by side, so that what they share compresses in later shuffles."""
+    return members.sortWithinPartitions("label", "first_seq")
