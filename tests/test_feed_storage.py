@@ -1,9 +1,13 @@
 """What the corpus-wide feed stores when a cluster is announced again and again."""
 
+import json
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from topictide.cli import main
 from topictide.streaming.corpus_wide import CorpusClustering
 from topictide.streaming.sinks import Sink
 
@@ -42,3 +46,20 @@ def test_a_text_is_stored_once_however_often_it_is_listed(consumed):
     feed = consumer.updates().orderBy("step", "first_seq").select("step", "uuid", "text")
     assert list(map(tuple, feed.collect())) == list(expected_listings())
     assert bytes_in(folder / "feed") < 1.2 * TEXT_BYTES
+
+
+def test_announcing_stages_a_text_once_and_writes_every_listing(spark, consumed, tmp_path):
+    consumer, _ = consumed
+    scratch = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(scratch.glob("stage-*"))
+    main(["announce", consumer.sink.target, str(tmp_path)], spark)
+    assert sum(map(bytes_in, set(scratch.glob("stage-*")) - earlier)) < 0.8 * TEXT_BYTES
+
+    written = [
+        (step, *json.loads(line.partition(". ")[2]).values())
+        for step in range(len(STEPS))
+        for path in sorted(tmp_path.glob(f"*/step={step}/*.txt"))
+        for line in path.read_text().splitlines()
+        if line.startswith(" ")
+    ]
+    assert written == list(expected_listings())

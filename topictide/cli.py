@@ -29,7 +29,12 @@ from topictide.sources.corpus import load_corpus
 from topictide.sources.state import FEED, read_state
 from topictide.sources.tables import DIMENSION, SCHEMAS
 from topictide.sources.topics import is_kafka, read_messages, read_published
-from topictide.streaming.corpus_wide import CorpusClustering, read_feed
+from topictide.streaming.corpus_wide import (
+    CorpusClustering,
+    read_feed,
+    read_feed_members,
+    read_feed_texts,
+)
 from topictide.streaming.keyed import cluster_texts, read_update_documents
 from topictide.streaming.sinks import Sink
 
@@ -91,7 +96,8 @@ def _tail(spark: SparkSession, args: Namespace) -> None:
 
 def _announce(spark: SparkSession, args: Namespace) -> None:
     """Write the feed of consume as text files for readers, a folder for each step."""
-    announce_updates(read_feed(spark, args.source), args.target)
+    members, texts = read_feed_members(spark, args.source), read_feed_texts(spark, args.source)
+    announce_updates(members, args.target, texts)
 
 
 def _republish(spark: SparkSession, args: Namespace) -> None:

@@ -6,24 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictide.operators.ordered import number_rows
-from topictide.session import stage
+from topictide.session import DENSE_CODEC, stage
 from topictide.sources.commits import commit_version
 
 _ANNOUNCEMENT = ["step", "cluster_id"]
+# A task writes a range of members for this many steps, so the copies of a text are shuffled side by
+# side and compress. Each of these steps costs the task a file.
+_STEPS_PER_TASK = 32
 
 
-def announce_updates(feed: DataFrame, target: str) -> DataFrame:
+def announce_updates(feed: DataFrame, target: str, texts: DataFrame | None = None) -> DataFrame:
     """Write a new version of `target`, with a folder of text files for each step of the feed.
 
     An announcement is its heading, and then a line for each member in order of arrival, with its
     uuid and text quoted as in JSON. The files of a step are read in the order of their names.
 
+    Args:
+        feed: A row per announced member, with its `text` unless `texts` is given.
+        target: The folder of the versions.
+        texts: The `uuid` and `text` of each `last_seq` in the feed. Members are then numbered
+            without them, which takes a fraction of the disk.
+
     Returns:
-        The feed, with each member's `place` in its announcement from 1.
+        The feed, with each member's `text` and its `place` in its announcement from 1.
     """
-    members = stage(number_rows(feed, _ANNOUNCEMENT, ["first_seq", "uuid"], "place"))
+    if texts is None:
+        members = number_rows(feed, _ANNOUNCEMENT, ["first_seq", "uuid"], "place")
+    else:
+        places = number_rows(feed.drop("uuid"), _ANNOUNCEMENT, ["first_seq"], "place")
+        # A merge join leaves the copies of a text side by side, where they take the room of one.
+        members = places.join(texts.hint("merge"), "last_seq").drop("last_seq")
+    members = stage(members, codec=DENSE_CODEC)
+    period = F.floor(F.col("step") / _STEPS_PER_TASK)
+    ranges = members.repartitionByRange(period, "cluster_id", "first_seq")
     entry = F.format_string("  %d. %s", "place", F.to_json(F.struct("uuid", "text")))
     line = F.concat_ws("\n", F.when(F.col("place") == 1, F.col("heading")), entry)
-    lines = members.orderBy(*_ANNOUNCEMENT, "place").select("step", line.alias("line"))
+    lines = ranges.sortWithinPartitions(*_ANNOUNCEMENT, "place").select("step", line.alias("line"))
     commit_version(feed.sparkSession, target, lines.write.partitionBy("step").text)
     return members

@@ -23,7 +23,7 @@ from topictide.session import scratch_folder
 from topictide.sources.state import FEED, read_state
 from topictide.sources.tables import read_table, stream_table
 from topictide.streaming import keyed
-from topictide.streaming.corpus_wide import CorpusClustering, read_feed, read_feed_members
+from topictide.streaming.corpus_wide import CorpusClustering, read_feed_members, read_feed_texts
 
 
 def cluster_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def announce_global_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write that daily feed as text for readers, and give each member's line in it."""
     feed, target = _daily_feed(spark, data_dir), scratch_folder(spark, "announcements")
     day = day_of_number(F.col("step")).alias("day")
-    return announce.announce_updates(read_feed(spark, feed), target).select(
+    members, texts = read_feed_members(spark, feed), read_feed_texts(spark, feed)
+    return announce.announce_updates(members, target, texts).select(
         day, "uuid", "cluster_id", "updates", "heading", "place", "text"
     )
 
